@@ -69,8 +69,8 @@ class LookupJoin:
         return materialize(keys.where("_lanes > 1").orderBy(F.desc("_lanes")).limit(_MAX_HOT_KEYS))
 
     def _in_lanes(self, side: DataFrame, lane: Column) -> DataFrame:
-        key_types = self.rows.select(self.on).schema
-        key = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in key_types))
+        key_types = self.rows.select(self.on).dtypes
+        key = F.xxhash64(*(F.col(name).cast(kind) for name, kind in key_types))
         marked = side.withColumn("_key", key).join(F.broadcast(self.hot_keys), "_key", "left")
         return marked.withColumn("_lane", lane).drop("_key", "_lanes")
 

@@ -4,7 +4,6 @@ import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +13,7 @@ from vitrine.operators.joins import LookupJoin
 from vitrine.session import WHOLE_FILE_BYTES, small_frame
 from vitrine.sources import csv_text
 from vitrine.sources.csv_blocks import read_blocks
+from vitrine.storage.files import opening_input
 
 
 @dataclass(frozen=True)
@@ -122,12 +122,8 @@ def read_csv_files(spark: SparkSession, paths: str | Sequence[str]) -> CsvFolder
 
 def _scan_text(spark: SparkSession, paths: str | Sequence[str], **options) -> DataFrame:
     paths = [paths] if isinstance(paths, str) else list(paths)
-    try:
+    with opening_input():
         return spark.read.text(paths, recursiveFileLookup=True, **options)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        raise FileNotFoundError(f"no such input: {error.getMessageParameters()['path']}") from None
 
 
 def _headers(contents: DataFrame) -> DataFrame:

@@ -2,13 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitrine.storage.files import opening_input
 from vitrine.transform.cleaning import clean
 from vitrine.transform.enrichment import lean_products
 
 
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet file or folder. A missing path raises `FileNotFoundError`."""
+    with opening_input():
+        return spark.read.parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a dataset, be it a file or a folder of files."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """One table of a dataset."""
+    return read_parquet(spark, f"{data_dir}/{name}.parquet")
 
 
 def read_products(spark: SparkSession, data_dir: str, export: str = "raw_products") -> DataFrame:

@@ -2,7 +2,10 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
@@ -28,6 +31,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+@contextmanager
+def opening_input() -> Iterator[None]:
+    """Raise `FileNotFoundError` where Spark finds that a path does not exist."""
+    try:
+        yield
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise FileNotFoundError(f"no such input: {error.getMessageParameters()['path']}") from None
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in `folder`; none when it does not exist."""
     file_system, location = _open(spark, folder)
