@@ -15,15 +15,15 @@ from vitrine.analytics import ingredients, prices, queries
 from vitrine.analytics.alternatives import find_alternatives
 from vitrine.analytics.brands import adjust_ratings
 from vitrine.analytics.tiers import fit_tiers
-from vitrine.sources.dataset import read_products_with_ingredients
 from vitrine.storage.scratch import materialize
 from vitrine.transform.cleaning import clean
+from vitrine.transform.queries import clean_products
 
 
 @pytest.fixture(params=["data_dir", "awkward_dir", "awkward_dir as_if_large"])
 def products(request, spark):
     folder, *_ = map(request.getfixturevalue, request.param.split())
-    return materialize(read_products_with_ingredients(spark, folder))
+    return materialize(clean_products(spark, folder))
 
 
 def grouped(rows, key) -> dict:

@@ -13,7 +13,7 @@ from tests.support import assert_same_rows, rows_of, settings
 from vitrine.plans.extract import export_columns, extract
 from vitrine.session import WHOLE_FILE_BYTES, small_frame
 from vitrine.sources.csv_files import parse_csv_contents, read_csv_files
-from vitrine.sources.csv_text import MISSING_MARKERS
+from vitrine.sources.csv_records import MISSING_MARKERS
 from vitrine.transform.cleaning import MissingColumnsError
 
 BOM = "\N{BYTE ORDER MARK}"
@@ -92,7 +92,7 @@ def test_compressed_files_subfolders_and_odd_names(spark, tmp_path):
     (tmp_path / "day=1" / "b 100% [\xe9].csv").write_text("Name\nsecond\n")
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b"Name\nfirst\n"))
     folder = read_csv_files(spark, str(tmp_path))
-    pooled = folder.pool(folder.well_formed()).orderBy("row_id")
+    pooled = folder.pool(folder.products()).orderBy("row_id")
     assert rows_of(pooled.select("name", folder.file_no())) == [("first", 0), ("second", 1)]
     assert unquote(rows_of(folder.listing)[1][1]).endswith("/day=1/b 100% [\xe9].csv")
 
@@ -119,3 +119,23 @@ def test_every_part_of_an_export_needs_the_required_columns(spark, tmp_path):
     contents = {"a.csv": "Name,Brand,Price,Rank\n", "b.csv": "Name,Brand,Rank\n"}
     with pytest.raises(MissingColumnsError, match="price"):
         export_columns(read_csv_files(spark, write_files(tmp_path, contents)))
+
+
+def test_no_record_is_lost_when_the_cluster_shrinks_during_a_read(spark, tmp_path, monkeypatch):
+    contents = {"large.csv": csv_content(product(name=f"two\nlines {n}") for n in range(2000))}
+    write = type(spark.range(0).write).parquet
+
+    def write_then_shrink(*arguments, **options):
+        write(*arguments, **options)
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", 3)
+
+    # Spark sizes the blocks of each scan by the cores that it has at that moment.
+    limits = {
+        WHOLE_FILE_BYTES.key: 0,
+        "spark.sql.files.openCostInBytes": 1,
+        "spark.sql.leafNodeDefaultParallelism": 8,
+    }
+    monkeypatch.setattr("pyspark.sql.DataFrameWriter.parquet", write_then_shrink)
+    with settings(spark, limits):
+        files = read_csv_files(spark, write_files(tmp_path, contents))
+        assert_same_rows(by_name(files.records), expected_records(contents))

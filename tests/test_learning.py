@@ -15,9 +15,9 @@ from vitrine.learning.examples import choose_held_out
 from vitrine.learning.formula_families import assign_families, compare_categories, with_comparison
 from vitrine.learning.price import estimate_prices
 from vitrine.learning.sensitive_skin import estimate_sensitive_skin
-from vitrine.sources.dataset import read_products_with_ingredients
 from vitrine.storage.scratch import materialize
 from vitrine.transform.cleaning import clean
+from vitrine.transform.queries import clean_products
 
 # Each model with its target, a wrong value for that target, and its predicted column.
 MODELS = [
@@ -29,7 +29,7 @@ MODELS = [
 
 @pytest.fixture(scope="module")
 def products(spark, data_dir):
-    return materialize(read_products_with_ingredients(spark, data_dir))
+    return materialize(clean_products(spark, data_dir))
 
 
 def test_categories_beat_the_commonest_label(products):
@@ -88,7 +88,7 @@ def test_every_odd_row_gets_a_prediction(spark, awkward_dir, predict, predicted)
     bare = product(label=None, name="", ingredients=None, sensitive=None)
     featureless = [product(name="", ingredients=None, sensitive=n % 2, price=f"1e{99 * n}") for n in range(-2, 3)]
     inputs = [clean(export(spark, bare)), clean(export(spark, *featureless))]
-    for products in [*inputs, read_products_with_ingredients(spark, awkward_dir).where("price < 1e300")]:
+    for products in [*inputs, clean_products(spark, awkward_dir).where("price < 1e300")]:
         values = [value for (value,) in rows_of(predict(products).rows.select(predicted))]
         assert len(values) == products.count()
         assert all(isinstance(value, str) or 0 <= value < math.inf for value in values)

@@ -163,8 +163,8 @@ def test_an_export_without_labels_leaves_nothing_stale(spark, warehouse):
 def test_a_restart_after_a_crash_equals_an_undisturbed_refresh(spark, warehouse, monkeypatch):
     refresh(export(spark, product(brand="old", label="old")), warehouse)
     raw = export(spark, product(brand="X"), product(brand="Y", label="Balm"))
-    monkeypatch.setattr(warehouse, "load", lambda tables: 1 / 0)
-    with pytest.raises(ZeroDivisionError):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("vitrine.transform.star.build_facts", lambda staging: 1 / 0)
         refresh(raw, warehouse)
     assert (warehouse.read(STAGING).count(), warehouse.read(FACTS).count()) == (2, 1)
 

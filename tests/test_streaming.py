@@ -80,7 +80,7 @@ def assert_summaries_are_current(job: LiveCatalog) -> None:
 
 
 def test_each_update_is_stored_once(spark, site):
-    outcomes = site.run_in_waves(CleanUpdates).outcomes()
+    outcomes = site.run_in_waves(CleanUpdates).read()
     expected = feed(spark, UPDATES).select("update_id", update_status()).distinct()
     assert_same_rows(outcomes.select("update_id", "status"), expected)
 
@@ -98,7 +98,7 @@ def test_hours_are_revised_by_late_rows_and_redeliveries(spark, site):
         is_bad = statuses[row["update_id"]] != ACCEPTED
         counts.update(all=1, bad=int(is_bad), late=int(delay > timedelta(hours=1)))
     assert_same_rows(
-        site.run_in_waves(FeedQuality).hours().drop("statut"),
+        site.run_in_waves(FeedQuality).read().drop("statut"),
         [(hour, n["all"], n["again"], n["bad"], n["late"]) for hour, n in hours.items()],
     )
 
@@ -151,7 +151,7 @@ def test_a_running_job_picks_up_new_files_and_leaves_the_session_as_it_was(spark
     finally:
         for query in running:
             query.stop()
-    assert job.outcomes().count() == 2
+    assert job.read().count() == 2
     assert spark.conf.getAll == before
 
 
@@ -165,7 +165,7 @@ def test_ingested_files_equal_a_folder_refresh(site, warehouse):
         site.forget_last_commits()
 
     folder.refresh_from_folder(str(site.landing), warehouse)
-    assert_same_rows(job.facts(), warehouse.read(FACTS))
+    assert_same_rows(job.read(), warehouse.read(FACTS))
     malformed = job.warehouse.table(file_ingest.MALFORMED_RECORDS).read()
     assert_same_rows(malformed, warehouse.read(folder.MALFORMED_RECORDS))
     rejected = job.warehouse.table(file_ingest.REJECTED_FILES).read()

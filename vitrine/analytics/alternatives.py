@@ -8,9 +8,9 @@ the pairs that hold are expanded back to products. No bucket is capped or skippe
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.ingredients import ingredient_set
+from vitrine.functions.ingredients import ingredient_hashes, similarity
 from vitrine.functions.text import fingerprint
-from vitrine.operators.joins import join_lookup
+from vitrine.operators.joins import LookupJoin, join_lookup
 from vitrine.operators.minhash import Banding
 from vitrine.operators.pairs import join_unlike, tiled_join
 from vitrine.storage.scratch import materialize
@@ -29,21 +29,22 @@ def find_alternatives(
     `similarity` is the shared ingredients over those in either list. Every pair returned meets the
     conditions. A pair right at the threshold has a 0.5% chance of being missed, others far less.
     """
-    members = F.sort_array(F.transform(ingredient_set(), lambda name: F.xxhash64(name)))
-    listed = products.select("row_id", "label", "brand", "price", members.alias("members"))
     listed = materialize(
-        listed.withColumns({"formula": fingerprint("label", "members"), "size": F.size("members")})
+        products.select("row_id", "label", "brand", "price", ingredient_hashes().alias("members"))
+        .withColumn("formula", fingerprint("label", "members"))
+        .withColumn("size", F.size("members"))
     ).where(F.col("size") >= max(min_ingredients, 1))
 
     formulas = _distinct_formulas(listed)
-    links = _verify(_candidates(formulas, min_similarity), formulas, min_similarity)
+    similar = _verify(_candidates(formulas, min_similarity), formulas, min_similarity)
     varied = formulas.where("sole_brand IS NULL AND sole_price IS NULL")
-    links = materialize(links.union(varied.select("formula", "formula", F.lit(1.0))))
+    links = materialize(similar.union(varied.select("formula", "formula", F.lit(1.0))))
     return _product_pairs(listed.select("formula", "row_id", "brand", "price"), links)
 
 
-def _prefixed(rows: DataFrame, keep: str) -> DataFrame:
-    return rows.withColumnsRenamed({name: f"other_{name}" for name in rows.columns if name != keep})
+def _as_other(rows: DataFrame, *shared: str) -> DataFrame:
+    """`rows` as the second side of a self-join: all but the `shared` columns become `other_*`."""
+    return rows.toDF(*(name if name in shared else f"other_{name}" for name in rows.columns))
 
 
 def _distinct_formulas(listed: DataFrame) -> DataFrame:
@@ -61,19 +62,24 @@ def _distinct_formulas(listed: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(formulas: DataFrame, min_similarity: float) -> DataFrame:
-    """Distinct `(id, other_id)` of the formulas that share a bucket and could yield a pair."""
+def _shared_buckets(formulas: DataFrame, min_similarity: float) -> DataFrame:
+    """One row per formula and each `bucket` in which it is not alone, as it is in most."""
     banding = Banding.choose(formulas.count(), min_similarity)
-    entries = materialize(
-        formulas.withColumn("band", F.explode(banding.buckets("members"))).select(
-            F.xxhash64("label", "band").alias("bucket"), "id", "size", "sole_brand", "sole_price"
-        )
+    entries = formulas.withColumn("band", F.explode(banding.buckets("members"))).select(
+        F.xxhash64("label", "band").alias("bucket"), "id", "size", "sole_brand", "sole_price"
     )
+    shared = entries.groupBy("bucket").count().where("count > 1").select("bucket")
+    return materialize(join_lookup(entries, shared, ["bucket"], "left_semi"))
+
+
+def _candidates(formulas: DataFrame, min_similarity: float) -> DataFrame:
+    """Distinct `(id, other_id)` of the formulas that share a bucket and could yield a pair."""
+    entries = _shared_buckets(formulas, min_similarity)
     traits = [("sole_brand", "other_sole_brand"), ("sole_price", "other_sole_price")]
-    sizes_allow = F.least("size", "other_size") / F.greatest("size", "other_size") >= min_similarity
-    return (
-        join_unlike(entries, _prefixed(entries, "bucket"), ["bucket"], traits)
-        .where((F.col("id") < F.col("other_id")) & sizes_allow)
+    size_ratio = F.least("size", "other_size") / F.greatest("size", "other_size")
+    return materialize(
+        join_unlike(entries, _as_other(entries, "bucket"), ["bucket"], traits)
+        .where((F.col("id") < F.col("other_id")) & (size_ratio >= min_similarity))
         .select("id", "other_id")
         .distinct()
     )
@@ -81,14 +87,12 @@ def _candidates(formulas: DataFrame, min_similarity: float) -> DataFrame:
 
 def _verify(candidates: DataFrame, formulas: DataFrame, min_similarity: float) -> DataFrame:
     """`(formula, other_formula, similarity)` of the candidates that are similar enough."""
-    candidates = materialize(candidates)
-    sets = formulas.select("id", "formula", "label", "members", "size")
-    pairs = candidates
-    for key, side in (("id", sets), ("other_id", _prefixed(sets, ""))):
-        pairs = join_lookup(pairs, side.join(candidates.select(key).distinct(), key), [key])
-    shared = F.size(F.array_intersect("members", "other_members"))
+    ids = candidates.select(F.explode(F.array("id", "other_id")).alias("id")).distinct()
+    sets = materialize(formulas.join(ids, "id").select("id", "formula", "label", "members"))
+    pairs = LookupJoin(candidates, ["id"], sets).join(sets)
+    pairs = LookupJoin(pairs, ["other_id"], sets).join(_as_other(sets))
     return (
-        pairs.withColumn("similarity", shared / (F.col("size") + F.col("other_size") - shared))
+        pairs.withColumn("similarity", similarity("members", "other_members"))
         .where((F.col("label") == F.col("other_label")) & (F.col("similarity") >= min_similarity))
         .select("formula", "other_formula", "similarity")
     )
@@ -97,13 +101,12 @@ def _verify(candidates: DataFrame, formulas: DataFrame, min_similarity: float) -
 def _product_pairs(products: DataFrame, links: DataFrame) -> DataFrame:
     linked = materialize(tiled_join(products, links, ["formula"]))
     traits = [("brand", "other_brand"), ("price", "other_price")]
-    pairs = join_unlike(linked, _prefixed(products, ""), ["other_formula"], traits)
+    pairs = join_unlike(linked, _as_other(products), ["other_formula"], traits)
     # A link between two formulas yields each pair once; a formula's link to itself yields it twice.
-    is_dearer = F.col("price") > F.col("other_price")
-    return pairs.where(is_dearer | (F.col("formula") != F.col("other_formula"))).select(
-        F.when(is_dearer, F.col("row_id")).otherwise(F.col("other_row_id")).alias("row_id"),
-        F.when(is_dearer, F.col("other_row_id")).otherwise(F.col("row_id")).alias("alternative_row_id"),
-        F.greatest("price", "other_price").alias("price"),
-        F.least("price", "other_price").alias("alternative_price"),
+    return pairs.where("price > other_price OR formula != other_formula").selectExpr(
+        "if(price > other_price, row_id, other_row_id) AS row_id",
+        "if(price > other_price, other_row_id, row_id) AS alternative_row_id",
+        "greatest(price, other_price) AS price",
+        "least(price, other_price) AS alternative_price",
         "similarity",
     )

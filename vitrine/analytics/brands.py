@@ -1,6 +1,6 @@
 """Analyses that compare brands."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.analytics.models import VALUE_CLASS_SQL
@@ -29,23 +29,36 @@ def adjust_ratings(products: DataFrame, sweeps: int = 10) -> DataFrame:
 
     A rating is modelled as a brand's score plus a category's effect. Each sweep sets the scores
     that best fit the current effects, then the effects that best fit those scores (backfitting).
-    The sweeps read only the totals per brand and category, never the products.
+
+    The sweeps read one cell of totals per brand and category, so the largest brand weighs no more
+    than one with a product in every category. The cells are laid out by brand once and stay there.
     """
-    cells = materialize(
-        products.groupBy("brand", "label").agg(F.count("*").alias("n"), F.sum("rank").alias("total"))
-    )
-    join_scores = LookupJoin(cells, ["brand"], cells.groupBy("brand").count())
-    join_effects = LookupJoin(cells, ["label"], cells.groupBy("label").count())
-    score = F.expr("sum(total - n * effect) / sum(n)")
-    effect = F.expr("sum(total - n * score) / sum(n)")
-
-    adjusted = cells.withColumn("effect", F.lit(0.0))
-    for _ in range(sweeps - 1):
-        scores = adjusted.groupBy("brand").agg(score.alias("score"))
-        effects = join_scores(scores).groupBy("label").agg(effect.alias("effect"))
-        adjusted = join_effects(effects)
-    return adjusted.groupBy(F.col("brand").alias("marque")).agg(
-        F.sum("n").alias("nb_produits"),
-        (F.sum("total") / F.sum("n")).alias("score_moyen"),
-        score.alias("adjusted_score"),
+    totals = F.count("*").alias("n"), F.sum("rank").alias("total")
+    cells = materialize(products.groupBy("brand", "label").agg(*totals))
+    by_brand = cells.repartition("brand").sortWithinPartitions("brand").persist()
+    try:
+        effects = _fit_category_effects(by_brand, sweeps - 1)
+    finally:
+        by_brand.unpersist()
+    return (
+        LookupJoin(cells, ["label"], effects)
+        .join(effects)
+        .groupBy(F.col("brand").alias("marque"))
+        .agg(
+            F.expr("sum(n) AS nb_produits"),
+            F.expr("sum(total) / sum(n) AS score_moyen"),
+            F.expr("sum(total - n * effect) / sum(n) AS adjusted_score"),
+        )
     )
+
+
+def _fit_category_effects(cells: DataFrame, sweeps: int) -> DataFrame:
+    brand = Window.partitionBy("brand")
+    score = F.sum(F.expr("total - n * effect")).over(brand) / F.sum("n").over(brand)
+    effect = F.expr("sum(total - n * score) / sum(n) AS effect")
+    effects = cells.select("label", F.lit(0.0).alias("effect")).distinct()
+    by_category = LookupJoin(cells, ["label"], effects)
+    for _ in range(sweeps):
+        scored = by_category.join(effects).withColumn("score", score)
+        effects = materialize(scored.groupBy("label").agg(effect))
+    return effects

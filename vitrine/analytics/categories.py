@@ -34,7 +34,8 @@ def leading_brands(products: DataFrame, size: int = TOP_SIZE) -> DataFrame:
         )
     )
     largest_first = Window.partitionBy("categorie").orderBy(F.desc("nb_produits"), "marque")
-    leaders = cells.withColumn("place", F.row_number().over(largest_first)).where(F.col("place") <= size)
+    ranked = cells.withColumn("place", F.row_number().over(largest_first))
+    leaders = ranked.where(F.col("place") <= size)
     totals = cells.groupBy("categorie").agg(F.sum("nb_produits").alias("category_size"))
     return leaders.join(totals, "categorie").select(
         "categorie",

@@ -3,11 +3,12 @@
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.ingredients import ingredient_pieces, ingredient_set
 from vitrine.operators.itemsets import frequent_itemsets
+from vitrine.operators.joins import join_lookup
 from vitrine.storage.scratch import materialize
 
 MIN_SUPPORT = Fraction(2, 100)
@@ -37,12 +38,12 @@ def bridge(products: DataFrame) -> DataFrame:
 
 def usage(products: DataFrame) -> DataFrame:
     """Per ingredient: the products, brands and categories that use it, and the products' means."""
-    uses = products.select(F.explode(ingredient_set()).alias("ingredient"), "brand", "label", "price", "rank")
+    uses = products.withColumn("ingredient", F.explode(ingredient_set()))
     cells = uses.groupingSets(
         [("ingredient", "brand"), ("ingredient", "label")], "ingredient", "brand", "label"
     ).agg(F.count("*").alias("n"), F.sum("price").alias("price"), F.sum("rank").alias("rank"))
 
-    def over_categories(column: str):
+    def over_categories(column: str) -> Column:
         return F.sum(F.when(F.isnotnull("label"), F.col(column)))
 
     return cells.groupBy("ingredient").agg(
@@ -56,9 +57,7 @@ def usage(products: DataFrame) -> DataFrame:
 
 def frequent_sets(products: DataFrame, min_support: Fraction = MIN_SUPPORT) -> DataFrame:
     """The sets of two or more ingredients that at least `min_support` of the products contain."""
-    baskets = materialize(products.select(F.col("row_id").alias("id"), ingredient_set().alias("items")))
-    nb_products = max(baskets.count(), 1)
-    sets = frequent_itemsets(baskets, math.ceil(min_support * nb_products))
+    sets, nb_products = _mine(products, min_support)
     return sets.where("size(items) > 1").select(
         F.array_join("items", ",").alias("ingredient_set"),
         F.size("items").cast("bigint").alias("set_size"),
@@ -67,6 +66,39 @@ def frequent_sets(products: DataFrame, min_support: Fraction = MIN_SUPPORT) -> D
     )
 
 
+def association_rules(products: DataFrame, min_support: Fraction = MIN_SUPPORT) -> DataFrame:
+    """For each member of each frequent set: how well the others, `given`, predict the `ingredient`.
+
+    `confidence` is the share of the products with the given ingredients that also have this one.
+    `lift` is that over its share of all products, so 1 means that they meet only by chance.
+    """
+    sets, nb_products = _mine(products, min_support)
+    singles = sets.where("size(items) = 1").selectExpr("items[0] AS ingredient", "count AS nb_with")
+    premises = sets.selectExpr("array_join(items, ',') AS given", "count AS nb_given")
+    rules = (
+        sets.where("size(items) > 1")
+        .withColumn("ingredient", F.explode("items"))
+        .withColumn("given", F.expr("array_join(array_remove(items, ingredient), ',')"))
+        .join(premises, "given")
+    )
+    confidence = F.col("count") / F.col("nb_given")
+    return join_lookup(rules, singles, ["ingredient"]).select(
+        "given",
+        "ingredient",
+        F.col("count").alias("nb_produits"),
+        confidence.alias("confidence"),
+        (confidence * nb_products / F.col("nb_with")).alias("lift"),
+    )
+
+
+def _mine(products: DataFrame, min_support: Fraction) -> tuple[DataFrame, int]:
+    """The frequent sets, single ingredients included, and the number of products."""
+    baskets = products.select(F.col("row_id").alias("id"), ingredient_set().alias("items"))
+    baskets = materialize(baskets)
+    nb_products = max(baskets.count(), 1)
+    return frequent_itemsets(baskets, math.ceil(min_support * nb_products)), nb_products
+
+
 def most_common(
     products: DataFrame, share: float = COMMON_SHARE, counters: int = _FIRST_SKETCH_COUNTERS
 ) -> DataFrame:
@@ -86,7 +118,8 @@ def most_common(
                 F.count("ingredient").alias("nb_uses"),
             )
         )
-        nb_products, most_uses = sketches.agg(F.sum("nb_products"), F.max("nb_uses")).fillna(0).first()
+        sizes = sketches.agg(F.sum("nb_products"), F.max("nb_uses"))
+        nb_products, most_uses = sizes.fillna(0).first()
         margin = share * nb_products / 10
         if _SKETCH_ERROR_FACTOR * most_uses <= margin * counters:
             break

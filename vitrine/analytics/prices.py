@@ -34,7 +34,7 @@ def _value_places(values: DataFrame, group: Sequence[str], value: str) -> DataFr
 
 
 def percentiles_in_category(products: DataFrame) -> DataFrame:
-    """The share of its category's other products that are cheaper than each one, and worse rated."""
+    """Per product: the shares of the others in its category that are cheaper, and worse rated."""
     measures = ["price", "rank"]
     rows = materialize(products.select("row_id", F.col("label").alias("categorie"), *measures))
     values = rows.unpivot("categorie", measures, "measure", "value")
@@ -85,7 +85,9 @@ def outliers(products: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
     )
 
 
-def approximate_percentiles(products: DataFrame, percents: Sequence[int] = PERCENTILES) -> DataFrame:
+def approximate_percentiles(
+    products: DataFrame, percents: Sequence[int] = PERCENTILES
+) -> DataFrame:
     """Prices close to the given percentiles of each category, from one mergeable sketch each."""
     fractions = [percent / 100 for percent in percents]
     sketched = products.groupBy(F.col("label").alias("categorie")).agg(
@@ -93,7 +95,8 @@ def approximate_percentiles(products: DataFrame, percents: Sequence[int] = PERCE
         F.lit(list(percents)).cast("array<bigint>").alias("pct"),
         F.percentile_approx("price", fractions, _PERCENTILE_ACCURACY).alias("approx_price"),
     )
-    rows = sketched.select("categorie", "nb_produits", F.inline(F.arrays_zip("pct", "approx_price")))
+    percentiles = F.inline(F.arrays_zip("pct", "approx_price"))
+    rows = sketched.select("categorie", "nb_produits", percentiles)
     return rows.select("categorie", "pct", "nb_produits", "approx_price")
 
 

@@ -1,14 +1,18 @@
-"""Analyses of a dataset's latest export, which each query cleans first."""
+"""Analyses of a dataset's latest export, of which each query cleans the columns that it needs."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.analytics import brands, categories, ingredients, models, prices, reports
 from vitrine.analytics.alternatives import find_alternatives
 from vitrine.analytics.tiers import fit_tiers
-from vitrine.sources.dataset import read_products, read_products_with_ingredients, read_table
+from vitrine.domain import MEASURES, SKIN_FLAGS
+from vitrine.sources.dataset import read_products, read_table
 from vitrine.storage.scratch import materialize
+from vitrine.transform.corrections import apply_corrections, find_corrections
 from vitrine.transform.star import summarize_brands
 
+_LISTING = ("name", "brand", "label", *MEASURES, "segment_prix")
+
 
 def staging_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts that have a name, price and rating, under the warehouse's column names."""
@@ -17,27 +21,35 @@ def staging_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every brand's price positioning, and its rank by rating and by number of products."""
-    return models.BRAND_RANKING(materialize(summarize_brands(read_products(spark, data_dir))))
+    products = read_products(spark, data_dir, "brand", *MEASURES)
+    return models.BRAND_RANKING(materialize(summarize_brands(products)))
 
 
 def category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's size, price range, means and share of premium products."""
-    return models.CATEGORY_STATS(read_products(spark, data_dir))
+    return models.CATEGORY_STATS(read_products(spark, data_dir, "label", *MEASURES, "est_premium"))
+
+
+def corrected_category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same figures after stray spellings of a category are merged into its usual one."""
+    products = materialize(read_products(spark, data_dir, "label", *MEASURES, "est_premium"))
+    corrections = find_corrections(products, "label")
+    return models.CATEGORY_STATS(apply_corrections(products, "label", corrections))
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best-rated products of each category, the cheaper first among equals."""
-    return models.TOP_PRODUCTS(read_products(spark, data_dir))
+    return models.TOP_PRODUCTS(read_products(spark, data_dir, *_LISTING))
 
 
 def value_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product as a bargain, a justified premium, overpriced or standard."""
-    return models.VALUE_MATRIX(read_products(spark, data_dir))
+    return models.VALUE_MATRIX(read_products(spark, data_dir, *_LISTING))
 
 
 def top_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best-rated brands."""
-    return reports.best_brands(summarize_brands(read_products(spark, data_dir)))
+    return reports.best_brands(summarize_brands(read_products(spark, data_dir, "brand", *MEASURES)))
 
 
 def categories_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,84 +59,94 @@ def categories_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many products each price segment has, at what mean price and rating."""
-    return reports.summarize_segments(read_products(spark, data_dir))
+    return reports.summarize_segments(read_products(spark, data_dir, "segment_prix", *MEASURES))
 
 
 def warehouse_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole catalogue in one row."""
-    return reports.summarize_warehouse(read_products(spark, data_dir))
+    products = read_products(spark, data_dir, "brand", "label", *MEASURES, "nb_ingredients")
+    return reports.summarize_warehouse(products)
 
 
 def catalog_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and means by brand, category and price segment, with every subtotal."""
-    return categories.cube(read_products(spark, data_dir))
+    columns = ("brand", "label", "segment_prix", "est_premium", *MEASURES)
+    return categories.cube(read_products(spark, data_dir, *columns))
 
 
 def category_leading_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five brands with the most products in each category."""
-    return categories.leading_brands(read_products(spark, data_dir))
+    return categories.leading_brands(read_products(spark, data_dir, "brand", "label", "rank"))
 
 
 def skin_type_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each category serves each skin type."""
-    return categories.skin_coverage(read_products(spark, data_dir))
+    return categories.skin_coverage(read_products(spark, data_dir, "label", *MEASURES, *SKIN_FLAGS))
 
 
 def brand_value_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's price positioning beside its numbers of bargains and overpriced products."""
-    return brands.value_mix(read_products(spark, data_dir))
+    return brands.value_mix(read_products(spark, data_dir, "brand", *MEASURES))
 
 
 def adjusted_brand_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brand ratings without the effect of the categories that each brand sells in."""
-    return brands.adjust_ratings(read_products(spark, data_dir))
+    return brands.adjust_ratings(read_products(spark, data_dir, "brand", "label", "rank"))
 
 
 def price_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's price and rating as percentiles of its own category."""
-    return prices.percentiles_in_category(read_products(spark, data_dir))
+    products = read_products(spark, data_dir, "row_id", "label", *MEASURES)
+    return prices.percentiles_in_category(products)
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices that are an order of magnitude off their category's median."""
-    return prices.outliers(read_products(spark, data_dir))
+    return prices.outliers(read_products(spark, data_dir, "row_id", "label", "price"))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate price percentiles per category, to hold against the fixed segment edges."""
-    return prices.approximate_percentiles(read_products(spark, data_dir))
+    return prices.approximate_percentiles(read_products(spark, data_dir, "label", "price"))
 
 
 def price_rating_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether dearer products are rated better, in each category."""
-    return prices.rating_against_price(read_products(spark, data_dir))
+    return prices.rating_against_price(read_products(spark, data_dir, "label", *MEASURES))
 
 
 def fitted_price_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four price segments, refitted to each category's own prices."""
-    return fit_tiers(read_products(spark, data_dir))
+    return fit_tiers(read_products(spark, data_dir, "label", "price"))
 
 
 def ingredient_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product-to-ingredient table."""
-    return ingredients.bridge(read_products_with_ingredients(spark, data_dir))
+    return ingredients.bridge(read_products(spark, data_dir, "row_id", "ingredients"))
 
 
 def ingredient_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How widely each ingredient is used, and at what mean price and rating."""
-    return ingredients.usage(read_products_with_ingredients(spark, data_dir))
+    products = read_products(spark, data_dir, "ingredients", "brand", "label", *MEASURES)
+    return ingredients.usage(products)
 
 
 def approx_common_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingredients of at least 1% of the products, with approximate counts."""
-    return ingredients.most_common(read_products_with_ingredients(spark, data_dir))
+    return ingredients.most_common(read_products(spark, data_dir, "ingredients"))
 
 
 def frequent_ingredient_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combinations of ingredients that at least 2% of the products share."""
-    return ingredients.frequent_sets(read_products_with_ingredients(spark, data_dir))
+    return ingredients.frequent_sets(read_products(spark, data_dir, "row_id", "ingredients"))
+
+
+def ingredient_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which ingredients go together more often than their popularity alone would explain."""
+    return ingredients.association_rules(read_products(spark, data_dir, "row_id", "ingredients"))
 
 
 def cheaper_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product, cheaper ones of other brands with nearly the same ingredients."""
-    return find_alternatives(read_products_with_ingredients(spark, data_dir))
+    products = read_products(spark, data_dir, "row_id", "label", "brand", "price", "ingredients")
+    return find_alternatives(products)

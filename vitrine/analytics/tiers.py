@@ -28,11 +28,13 @@ def fit_tiers(products: DataFrame) -> DataFrame:
     Tiers keep the number, 1 to 4, of the segment that they start from. One that empties is gone.
     """
     first_tier = sum((F.col("price") >= edge).cast("bigint") for edge in PRICE_SEGMENTS.edges) + 1
-    counts = products.where(has_finite_price()).groupBy(F.col("label").alias("categorie"), "price").count()
+    priced = products.where(has_finite_price()).withColumnRenamed("label", "categorie")
+    counts = priced.groupBy("categorie", "price").count()
     prices = materialize(counts.withColumn("tier", first_tier))
 
-    sizes = prices.groupBy("categorie").agg(F.count("*").alias("nb_prices"))
-    large = sizes.where(F.col("nb_prices") > ROWS_PER_TASK.get(products.sparkSession)).select("categorie")
+    is_large = F.count("*") > ROWS_PER_TASK.get(products.sparkSession)
+    sizes = prices.groupBy("categorie").agg(is_large.alias("is_large"))
+    large = sizes.where("is_large").select("categorie")
     if large.isEmpty():
         fitted = _fit_in_tasks(prices)
     else:
@@ -79,9 +81,9 @@ def _fit_across_cluster(prices: DataFrame) -> DataFrame:
         f"ln(price) > (get(tiers, at - 1).centre + upper.centre) / 2 + {_TIE_MARGIN}), -1).tier"
     )
     centres = _tier_centres(prices)
-    join_centres = LookupJoin(prices, ["categorie"], centres)
+    by_category = LookupJoin(prices, ["categorie"], centres)
     while True:
-        fitted = join_centres(centres).withColumn("tier", nearest).drop("tiers")
+        fitted = by_category.join(centres).withColumn("tier", nearest).drop("tiers")
         before, centres = centres, _tier_centres(fitted)
         # Tiers are consecutive price ranges, so equal sizes mean that no price has moved.
         sizes = ("categorie", "tiers.tier", "tiers.size")

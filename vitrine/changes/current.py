@@ -1,6 +1,6 @@
 """The stored table of each product's current state, and the merge of updates into it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.changes.feed import UPSERT, accepted_updates
@@ -12,7 +12,8 @@ from vitrine.transform.enrichment import enrich
 
 CURRENT_PRODUCTS = "mart.current_products"
 
-_STATE = [*(name for name in FACT_COLUMNS if name not in PRODUCT_KEY), "changed_at", "update_id", "is_live"]
+_VERSION = ("changed_at", "update_id")
+_STATE = (*(name for name in FACT_COLUMNS if name not in PRODUCT_KEY), *_VERSION, "is_live")
 
 
 class CurrentCatalog:
@@ -28,17 +29,14 @@ class CurrentCatalog:
 
     def products(self) -> DataFrame:
         """The live products. `changed_at` and `update_id` are null for rows from an export."""
-        return self.table.read().where("is_live").select(*FACT_COLUMNS, "changed_at", "update_id")
+        return self.table.read().where("is_live").select(*FACT_COLUMNS, *_VERSION)
 
     def start_from(self, raw: DataFrame) -> None:
         """Replace the table with the first valid row of each product of an export."""
         rows = enrich(clean_records(raw)).selectExpr(
             "*", "timestamp(NULL) AS changed_at", "bigint(NULL) AS update_id", "true AS is_live"
         )
-        firsts = rows.groupBy(*PRODUCT_KEY).agg(F.min_by(F.struct(_STATE), "row_id").alias("state"))
-        self.table.replace(
-            firsts.selectExpr(*PRODUCT_KEY, "state.*", "double(NULL) old_price", "double(NULL) old_rank")
-        )
+        self.table.replace(_as_new(_per_product(rows, F.min_by(F.struct(*_STATE), "row_id"))))
 
     def merge(self, feed: DataFrame, batch: str | None = None) -> DataFrame:
         """Apply raw updates, and return the rows that this changed. Only those are written.
@@ -51,16 +49,26 @@ class CurrentCatalog:
         return self.table.latest_rows()
 
     def _changes(self, feed: DataFrame) -> DataFrame:
+        version = F.struct(*_VERSION)
         updates = enrich(accepted_updates(feed)).withColumn("is_live", F.col("op") == UPSERT)
-        rivals = updates.select(*PRODUCT_KEY, *_STATE, F.lit(False).alias("is_stored"))
-        if self.table.exists():
-            stored = self.table.lookup(updates)
-            rivals = rivals.union(stored.select(*PRODUCT_KEY, *_STATE, F.lit(True)))
-        recency = F.struct("changed_at", "update_id", "is_stored")
-        contests = rivals.groupBy(*PRODUCT_KEY).agg(
-            F.max_by(F.struct(*_STATE, "is_stored"), recency).alias("winner"),
-            F.expr("max(price) FILTER (WHERE is_stored)").alias("old_price"),
-            F.expr("max(rank) FILTER (WHERE is_stored)").alias("old_rank"),
+        latest = _per_product(updates, F.max_by(F.struct(*_STATE), version))
+        if not self.table.exists():
+            return _as_new(latest)
+        stored = self.table.lookup(updates).select(
+            *PRODUCT_KEY,
+            version.alias("old_version"),
+            F.col("price").alias("old_price"),
+            F.col("rank").alias("old_rank"),
         )
-        changed = contests.where("NOT winner.is_stored")
-        return changed.select(*PRODUCT_KEY, "winner.*", "old_price", "old_rank").drop("is_stored")
+        # Nulls sort first inside a struct, so any update is newer than a row from an export.
+        is_newer = F.isnull("old_version") | (version > F.col("old_version"))
+        return latest.join(stored, list(PRODUCT_KEY), "left").where(is_newer).drop("old_version")
+
+
+def _per_product(rows: DataFrame, chosen_state: Column) -> DataFrame:
+    states = rows.groupBy(*PRODUCT_KEY).agg(chosen_state.alias("state"))
+    return states.select(*PRODUCT_KEY, "state.*")
+
+
+def _as_new(states: DataFrame) -> DataFrame:
+    return states.selectExpr("*", "double(NULL) AS old_price", "double(NULL) AS old_rank")

@@ -3,18 +3,20 @@
 A product is an exact brand and name pair. In each export its first valid row stands for it.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.analytics.models import BRAND_RANKING
-from vitrine.domain import PRODUCT_KEY, SKIN_FLAGS
+from vitrine.domain import MEASURES, PRODUCT_KEY, SKIN_FLAGS
+from vitrine.functions.ingredients import ingredient_set
 from vitrine.functions.text import fingerprint
 from vitrine.session import map_concurrently
 from vitrine.storage.scratch import materialize
 from vitrine.transform.cleaning import clean_records
-from vitrine.transform.enrichment import lean_products, price_segment
+from vitrine.transform.enrichment import price_segment, product_columns
 from vitrine.transform.star import summarize_brands
 
 ABSENT = "absent"
@@ -63,17 +65,58 @@ def diff(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def segment_moves(old: DataFrame, new: DataFrame) -> DataFrame:
     """Per old and new price segment: the products, and how many got dearer or cheaper."""
-    segments = (
-        F.when(F.isnull(side), ABSENT).otherwise(price_segment(f"{side}.price")).alias(f"{side}_segment")
-        for side in ("old", "new")
-    )
+
+    def segment(side: str) -> Column:
+        return F.when(F.isnull(side), ABSENT).otherwise(price_segment(f"{side}.price"))
+
     return (
         side_by_side(old, new, ["price"])
-        .groupBy(*segments)
+        .groupBy(segment("old").alias("old_segment"), segment("new").alias("new_segment"))
+        .agg(
+            F.count("*").alias("nb_produits"),
+            F.expr("count_if(new.price > old.price)").alias("nb_dearer"),
+            F.expr("count_if(new.price < old.price)").alias("nb_cheaper"),
+        )
+    )
+
+
+def price_index(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per category of the new export: how the prices of the products in both exports moved.
+
+    `price_index` is the geometric mean of their new prices over their old ones (a Jevons index).
+    Unlike a change in the mean price, it is not swayed by which products came and went.
+    """
+    both = side_by_side(old, new, ["label", "price"])
+    is_comparable = (F.col("old.price") < math.inf) & (F.col("new.price") < math.inf)
+    return (
+        both.where(is_comparable)
+        .groupBy(F.col("new.label").alias("categorie"))
         .agg(
             F.count("*").alias("nb_produits"),
             F.expr("count_if(new.price > old.price)").alias("nb_dearer"),
             F.expr("count_if(new.price < old.price)").alias("nb_cheaper"),
+            F.expr("exp(avg(ln(new.price) - ln(old.price)))").alias("price_index"),
+        )
+    )
+
+
+def ingredient_moves(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per ingredient: how many products of both exports took it up, and how many dropped it.
+
+    Two lists with nothing in common are passed over: that is a placeholder, not a reformulation.
+    """
+    lists = (
+        side_by_side(old, new, ["ingredients"])
+        .where("old.ingredients != new.ingredients")
+        .select([ingredient_set(f"{side}.ingredients").alias(side) for side in ("old", "new")])
+    )
+    changed = F.concat(F.array_except("new", "old"), F.array_except("old", "new"))
+    return (
+        lists.withColumn("ingredient", F.explode(F.when(F.arrays_overlap("old", "new"), changed)))
+        .groupBy("ingredient")
+        .agg(
+            F.expr("count_if(array_contains(new, ingredient))").alias("nb_added"),
+            F.expr("count_if(array_contains(old, ingredient))").alias("nb_removed"),
         )
     )
 
@@ -82,8 +125,8 @@ def rank_moves(old: DataFrame, new: DataFrame) -> DataFrame:
     """Every brand's rating and place in each export's brand ranking, and the places it gained."""
 
     def places(export: DataFrame) -> DataFrame:
-        ranking = BRAND_RANKING(materialize(summarize_brands(lean_products(export))))
-        return ranking.select("marque", "score_moyen", "rang_score")
+        brands = materialize(summarize_brands(product_columns(export, "brand", *MEASURES)))
+        return BRAND_RANKING(brands).select("marque", "score_moyen", "rang_score")
 
     before, after = map_concurrently(new.sparkSession, places, [old, new])
     return (

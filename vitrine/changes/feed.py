@@ -37,7 +37,8 @@ def accepted_updates(feed: DataFrame) -> DataFrame:
     """The sound updates, cleaned like export rows. A delete keeps only its brand and name."""
     cleaned = type_numbers(strip_text(feed.where(update_status() == ACCEPTED)))
     record = [field for field in PRODUCT_FIELDS if field not in PRODUCT_KEY]
-    return cleaned.withColumns({field: F.expr(f"if(op = '{UPSERT}', {field}, NULL)") for field in record})
+    is_upsert = F.col("op") == UPSERT
+    return cleaned.withColumns({field: F.when(is_upsert, F.col(field)) for field in record})
 
 
 def rejected_updates(feed: DataFrame) -> DataFrame:

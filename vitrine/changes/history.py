@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from vitrine.changes.feed import accepted_updates
 from vitrine.domain import PRODUCT_KEY
+from vitrine.functions.times import utc_date
 from vitrine.operators.ordering import SLICE, slice_by_range
+from vitrine.transform.enrichment import price_segment
 
 
 def price_periods(feed: DataFrame) -> DataFrame:
@@ -20,8 +22,14 @@ def price_periods(feed: DataFrame) -> DataFrame:
         .groupBy(*PRODUCT_KEY, F.col("changed_at").alias("valid_from"))
         .agg(F.max_by("price", "update_id").alias("price"))
     )
+    periods = _join_slices(_periods_in_slices(states)).where("price IS NOT NULL")
+    return periods.select(*PRODUCT_KEY, "valid_from", "valid_to", "price")
+
+
+def _periods_in_slices(states: DataFrame) -> DataFrame:
+    """The periods as each slice sees them. `ends_at` is null for a product's last in the slice."""
     in_slice = Window.partitionBy(*PRODUCT_KEY, SLICE).orderBy("valid_from")
-    periods = (
+    return (
         slice_by_range(states, [*PRODUCT_KEY, "valid_from"])
         .withColumn("is_first", F.isnull(F.lag("valid_from").over(in_slice)))
         .withColumn("is_repeat", F.col("price").eqNullSafe(F.lag("price").over(in_slice)))
@@ -29,16 +37,37 @@ def price_periods(feed: DataFrame) -> DataFrame:
         .withColumn("ends_at", F.lead("valid_from").over(in_slice))
     )
 
+
+def _join_slices(periods: DataFrame) -> DataFrame:
+    """Merge a slice's first period into the one before if it has the same price; add `valid_to`."""
     # Inner periods stay grouped by slice, where the steps below leave them as they are.
     inner_slice = F.when(~F.col("is_first") & F.isnotnull("ends_at"), F.col(SLICE))
     newest_first = Window.partitionBy(*PRODUCT_KEY, "inner_slice").orderBy(F.desc("valid_from"))
     later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
     continues = F.col("is_first") & F.col("price").eqNullSafe(F.lead("price").over(newest_first))
-    first_change = F.when(F.col("continues"), F.col("ends_at")).otherwise(F.col("valid_from"))
+    first_change = F.expr("if(continues, ends_at, valid_from)")
     return (
         periods.withColumn("inner_slice", inner_slice)
         .withColumn("continues", continues)
         .withColumn("valid_to", F.coalesce("ends_at", F.min(first_change).over(later)))
-        .where("price IS NOT NULL AND NOT continues")
-        .select(*PRODUCT_KEY, "valid_from", "valid_to", "price")
+        .where("NOT continues")
+    )
+
+
+def daily_segment_sizes(periods: DataFrame) -> DataFrame:
+    """Per price segment and UTC `day` on which its size changed: `net_change` and the size then.
+
+    Each period adds one when it starts and takes one away when it ends, so no period is copied for
+    the days that it lasts, and the running total is over days only.
+    """
+    steps = periods.withColumn("segment_prix", price_segment()).selectExpr(
+        "segment_prix", "stack(2, valid_from, 1, valid_to, -1) AS (instant, step)"
+    )
+    so_far = Window.partitionBy("segment_prix").orderBy("day")
+    return (
+        steps.where("instant IS NOT NULL")
+        .groupBy(utc_date("instant").alias("day"), "segment_prix")
+        .agg(F.sum("step").alias("net_change"))
+        .where("net_change != 0")
+        .withColumn("nb_produits", F.sum("net_change").over(so_far))
     )

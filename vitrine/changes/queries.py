@@ -1,14 +1,16 @@
-"""Queries that compare a dataset's previous export, `prior_products`, with its latest."""
+"""Queries on what changed since a dataset's previous export, and along its change feed."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.changes import exports
+from vitrine.changes.history import daily_segment_sizes, price_periods
 from vitrine.changes.relisting import find_relistings
 from vitrine.sources.dataset import read_table
 
 
 def _old_and_new(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "prior_products"), read_table(spark, data_dir, "raw_products")
+    old = read_table(spark, data_dir, "prior_products")
+    return old, read_table(spark, data_dir, "raw_products")
 
 
 def export_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +23,16 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.segment_moves(*_old_and_new(spark, data_dir))
 
 
+def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each category's prices rose, measured on the products that stayed."""
+    return exports.price_index(*_old_and_new(spark, data_dir))
+
+
+def ingredient_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which ingredients reformulated products took up or dropped."""
+    return exports.ingredient_moves(*_old_and_new(spark, data_dir))
+
+
 def brand_rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which brands climbed or fell in the ranking by rating."""
     return exports.rank_moves(*_old_and_new(spark, data_dir))
@@ -29,3 +41,8 @@ def brand_rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_relisted_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that look removed and added, but were only renamed or misspelt."""
     return find_relistings(*_old_and_new(spark, data_dir))
+
+
+def segment_sizes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the feed's products each price segment held at the end of each day."""
+    return daily_segment_sizes(price_periods(read_table(spark, data_dir, "product_updates")))

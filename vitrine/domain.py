@@ -8,6 +8,7 @@ SKIN_FLAGS = ("combination", "dry", "normal", "oily", "sensitive")
 PRODUCT_FIELDS = (*EXPECTED_FIELDS, *SKIN_FLAGS)
 REQUIRED_FIELDS = ("name", "brand", "price", "rank")
 PRODUCT_KEY = ("brand", "name")
+MEASURES = ("price", "rank")
 
 # How each field is spelt in the header of a CSV file.
 CSV_HEADERS = {field: field.capitalize() for field in PRODUCT_FIELDS}

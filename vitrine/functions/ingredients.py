@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from vitrine.domain import MISSING_TEXT
 from vitrine.functions.text import strip
 
+# Text of printable characters below U+1680, whose only white space can be the plain space.
+_PLAINLY_SPACED = r"\A(?>[ -~\x{A1}-\x{167F}]*)\z"
+
 
 def _given(ingredients: str) -> Column:
     return F.when(F.col(ingredients) != MISSING_TEXT, F.col(ingredients))
@@ -21,9 +24,23 @@ def ingredient_count(ingredients: str = "ingredients") -> Column:
 def ingredient_pieces(ingredients: str = "ingredients") -> Column:
     """Every entry in list order, stripped and in lower case; empty without a list."""
     pieces = F.coalesce(F.split(F.lower(_given(ingredients)), ","), F.array())
-    return F.transform(pieces, strip)
+    # Where it gives the same result, Spark's plain `trim` is several times faster than `strip`.
+    trimmed = F.transform(pieces, lambda piece: F.trim(piece))
+    is_plain = F.col(ingredients).rlike(_PLAINLY_SPACED)
+    return F.when(is_plain, trimmed).otherwise(F.transform(pieces, strip))
 
 
 def ingredient_set(ingredients: str = "ingredients") -> Column:
     """The distinct non-empty entries of the list."""
     return F.array_distinct(F.array_remove(ingredient_pieces(ingredients), ""))
+
+
+def ingredient_hashes(ingredients: str = "ingredients") -> Column:
+    """The sorted 64-bit hashes of `ingredient_set`, which are cheaper to shuffle and compare."""
+    return F.sort_array(F.transform(ingredient_set(ingredients), lambda name: F.xxhash64(name)))
+
+
+def similarity(left: str, right: str) -> Column:
+    """The members that two sets share over those in either (Jaccard); null if both are empty."""
+    shared = F.size(F.array_intersect(left, right))
+    return F.try_divide(shared, F.size(left) + F.size(right) - shared)

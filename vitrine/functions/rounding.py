@@ -2,7 +2,7 @@
 
 A floating-point sum depends on the order of its terms, so a mean close to a half could round
 differently from one run to the next. Here values are summed as decimals, and the rounding is
-decided from the remainder of a whole-number division.
+decided by whole-number division.
 """
 
 from enum import Enum
@@ -31,13 +31,12 @@ def outsized_sql(value: str) -> str:
 
 def rounded_ratio_sql(total: str, count: str, ties: Ties, places: int) -> str:
     """The decimal or integer `total` over `count`, rounded; null when `count` is 0."""
-    step = f"(nullif({count}, 0) * 1E-{places}BD)"
-    half_step = f"({count} * 5E-{places + 1}BD)"
-    steps = f"(abs({total}) DIV {step})"
-    rest = f"(abs({total}) % {step})"
-    on_tie = f"{steps} % 2" if ties is Ties.TO_EVEN else "1"
-    carry = f"CASE WHEN {rest} > {half_step} THEN 1 WHEN {rest} = {half_step} THEN {on_tie} ELSE 0 END"
-    return f"(signum({total}) * ({steps} + {carry}) / 1E{places}D)"
+    half_step = f"(nullif({count}, 0) * 5E-{places + 1}BD)"
+    steps = f"(abs({total}) DIV {half_step} + 1) DIV 2"
+    if ties is Ties.TO_EVEN:
+        # Take back the step that an exact half above an even number has just gained.
+        steps += f" - int(abs({total}) % (4 * {half_step}) = {half_step})"
+    return f"(signum({total}) * ({steps}) / 1E{places}D)"
 
 
 def mean_of_totals_sql(exact: str, outsized: str, count: str, ties: Ties, places: int = 2) -> str:

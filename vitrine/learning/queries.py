@@ -2,34 +2,34 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.learning import formula_families
 from vitrine.learning.category import suggest_categories
 from vitrine.learning.examples import EVALUATION_SCHEMA
+from vitrine.learning.formula_families import assign_families, compare_categories, with_comparison
 from vitrine.learning.price import estimate_prices
 from vitrine.learning.sensitive_skin import estimate_sensitive_skin
 from vitrine.session import map_concurrently, small_frame
-from vitrine.sources.dataset import read_products_with_ingredients
 from vitrine.storage.scratch import materialize
+from vitrine.transform.queries import clean_products
 
 
 def predict_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested category for every product, above all for those that arrived without one."""
-    return suggest_categories(read_products_with_ingredients(spark, data_dir)).rows
+    return suggest_categories(clean_products(spark, data_dir)).rows
 
 
 def predict_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each product should cost, to spot bargains and overpricing beyond fixed thresholds."""
-    return estimate_prices(read_products_with_ingredients(spark, data_dir)).rows
+    return estimate_prices(clean_products(spark, data_dir)).rows
 
 
 def predict_sensitive_skin(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each product is to suit sensitive skin, for rows whose flag is missing."""
-    return estimate_sensitive_skin(read_products_with_ingredients(spark, data_dir)).rows
+    return estimate_sensitive_skin(clean_products(spark, data_dir)).rows
 
 
 def prediction_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out quality of the three predictive models, each beside its baseline."""
-    products = materialize(read_products_with_ingredients(spark, data_dir))
+    products = materialize(clean_products(spark, data_dir))
     models = (suggest_categories, estimate_prices, estimate_sensitive_skin)
     evaluations = map_concurrently(spark, lambda predict: predict(products).evaluation, models)
     return small_frame(spark, evaluations, EVALUATION_SCHEMA)
@@ -37,11 +37,9 @@ def prediction_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def formula_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's family of similar formulas, with that family's prices and ratings."""
-    members = formula_families.assign_families(read_products_with_ingredients(spark, data_dir))
-    return formula_families.with_comparison(members)
+    return with_comparison(assign_families(clean_products(spark, data_dir)))
 
 
 def formula_group_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each family of formulas costs, and how it is rated, under each declared category."""
-    members = formula_families.assign_families(read_products_with_ingredients(spark, data_dir))
-    return formula_families.compare_categories(members)
+    return compare_categories(assign_families(clean_products(spark, data_dir)))

@@ -3,8 +3,9 @@
 Spark's FP-growth keeps a tree of all the baskets of an item group in one task's memory. Here no
 task holds more than a hash table of counters, which can spill.
 
-Items are ordered from the rarest up. A *hit* is a frequent set that occurs in a basket, with the
-`rest` of that basket's items that come after it, and so may extend it.
+Items get codes that rise from the rarest to the commonest. A *hit* is a frequent set, its `parent`,
+that occurs in `weight` baskets, with the `rest` of their codes that come after it and so may extend
+it. The first hits are those of the empty set.
 """
 
 from functools import reduce
@@ -13,12 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.operators.joins import LookupJoin
-from vitrine.operators.ordering import with_row_number
+from vitrine.session import shuffle_partitions
 from vitrine.storage.scratch import materialize
 
 # Hits are recomputed from the last stored ones, which is cheaper than storing them at every size.
 _STORE_HITS_EVERY = 4
 
+_EMPTY_SET = -1
+
 
 def frequent_itemsets(baskets: DataFrame, min_count: int) -> DataFrame:
     """Every set that `min_count` or more baskets contain, as its sorted `items` and its `count`.
@@ -26,47 +29,66 @@ def frequent_itemsets(baskets: DataFrame, min_count: int) -> DataFrame:
     `baskets` has a unique `id` and `items`, an array without repeats. It is read twice.
     """
     entries = baskets.select("id", F.explode("items").alias("item"))
+    singles = _frequent_items(entries, min_count)
+    hits, sets_by_size = _store(_first_hits(entries, singles)), [singles]
+    while not sets_by_size[-1].isEmpty():
+        hits = _next_hits(hits, sets_by_size[-1])
+        if len(sets_by_size) % _STORE_HITS_EVERY == 0:
+            hits = _store(hits)
+        counts = _extensions(hits).groupBy("parent", "code").agg(F.sum("weight").alias("count"))
+        frequent = counts.where(F.col("count") >= min_count)
+        sets_by_size.append(_name_sets(frequent, sets_by_size[-1], singles))
+    found = (sets.select(F.sort_array("items").alias("items"), "count") for sets in sets_by_size)
+    return reduce(DataFrame.union, found)
+
+
+def _frequent_items(entries: DataFrame, min_count: int) -> DataFrame:
+    """The sets of one item. Each has its item's `code` as its `set_id`."""
     counts = entries.groupBy("item").count().where(F.col("count") >= min_count)
-    codes = materialize(with_row_number(counts, "code", ["count", "item"]).drop("count"))
-    hits = (
-        LookupJoin(entries, ["item"], codes)(codes)
+    coded = counts.orderBy("count", "item").withColumn("code", F.monotonically_increasing_id())
+    return materialize(coded).selectExpr(
+        "*", f"{_EMPTY_SET}L AS parent", "code AS set_id", "array(item) AS items"
+    )
+
+
+def _first_hits(entries: DataFrame, singles: DataFrame) -> DataFrame:
+    codes = singles.select("item", "code")
+    return (
+        LookupJoin(entries, ["item"], codes)
+        .join(codes)
         .groupBy("id")
         .agg(F.sort_array(F.collect_list("code")).alias("rest"))
-        .select(F.lit(0).cast("bigint").alias("parent"), "rest", F.lit(1).alias("weight"))
+        .selectExpr(f"{_EMPTY_SET}L AS parent", "rest", "1 AS weight")
+    )
+
+
+def _extensions(hits: DataFrame) -> DataFrame:
+    return hits.select("*", F.posexplode("rest").alias("at", "code"))
+
+
+def _next_hits(hits: DataFrame, sets: DataFrame) -> DataFrame:
+    """The hits of `sets`, given those of their parents."""
+    steps = sets.select("parent", "code", "set_id")
+    unfinished = _extensions(hits).where("at + 1 < size(rest)")
+    return (
+        LookupJoin(unfinished, ["parent", "code"], steps)
+        .join(steps)
+        .selectExpr("set_id AS parent", "slice(rest, at + 2, size(rest)) AS rest", "weight")
     )
-    found: list[DataFrame] = []
-    while True:
-        if len(found) % _STORE_HITS_EVERY == 0:
-            hits = _store(hits)
-        extended = hits.select("*", F.posexplode("rest").alias("at", "code"))
-        frequent = (
-            extended.groupBy("parent", "code")
-            .agg(F.sum("weight").alias("count"))
-            .where(F.col("count") >= min_count)
-        )
-        found.append(_name_sets(frequent, codes, found[-1] if found else None))
-        if found[-1].isEmpty():
-            break
-        steps = found[-1].select("parent", "code", "set_id")
-        hits = LookupJoin(extended.where("at + 1 < size(rest)"), ["parent", "code"], steps)(steps)
-        hits = hits.selectExpr("set_id AS parent", "slice(rest, at + 2, size(rest)) AS rest", "weight")
-    return reduce(DataFrame.union, found).select(F.sort_array("items").alias("items"), "count")
 
 
 def _store(hits: DataFrame) -> DataFrame:
-    """Merge equal hits, and spread them widely, as each stands for much more work than its bytes."""
-    partitions = int(hits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = hits.groupBy("parent", "rest").agg(F.sum("weight").alias("weight"))
-    return materialize(spread.repartition(partitions, "parent", "rest"))
-
-
-def _name_sets(frequent: DataFrame, codes: DataFrame, parents: DataFrame | None) -> DataFrame:
-    """Store the sets of one size, each with a `set_id` and the names of its items."""
-    named = LookupJoin(frequent, ["code"], codes)(codes)
-    if parents is None:
-        named = named.withColumn("items", F.array("item"))
-    else:
-        named = named.join(parents.selectExpr("set_id AS parent", "items"), "parent")
-        named = named.withColumn("items", F.array_append("items", F.col("item")))
-    set_id = F.monotonically_increasing_id().alias("set_id")
-    return materialize(named.select("parent", "code", set_id, "items", "count"))
+    """Merge equal hits and spread them widely, as each stands for much more work than its bytes."""
+    merged = hits.groupBy("parent", "rest").agg(F.sum("weight").alias("weight"))
+    return materialize(merged.repartition(shuffle_partitions(hits.sparkSession), "parent", "rest"))
+
+
+def _name_sets(frequent: DataFrame, parents: DataFrame, singles: DataFrame) -> DataFrame:
+    """Store the sets of one size, each with a `set_id` and the names of its `items`."""
+    return materialize(
+        frequent.join(singles.select("code", "item"), "code")
+        .join(parents.selectExpr("set_id AS parent", "items"), "parent")
+        .withColumn("items", F.array_append("items", F.col("item")))
+        .withColumn("set_id", F.monotonically_increasing_id())
+        .drop("item")
+    )

@@ -12,6 +12,10 @@ from vitrine.storage.scratch import materialize
 
 _FIELD_BYTES = 16
 
+# Key sizes are estimated from a sample, in which a key that fills one task has this many rows. The
+# estimate only decides how finely a key is salted: the join itself takes every row.
+_SAMPLED_ROWS_PER_TASK = 100
+
 # Bounds the broadcast list of hot keys, of 16 bytes each. At the default rows per task, it takes
 # a trillion rows to have that many; any further ones would only be joined without salt.
 _MAX_HOT_KEYS = 1_000_000
@@ -32,23 +36,23 @@ def fits_broadcast(table: DataFrame) -> bool:
     return total <= BROADCAST_BYTES.get(table.sparkSession)
 
 
-def own_lane(rows: DataFrame, lanes: Column) -> Column:
-    """Which of `lanes` parts of its key a row goes to. A retried task makes the same choice."""
+def one_salt(rows: DataFrame, nb_salts: Column) -> Column:
+    """Which of `nb_salts` parts of its key a row goes to. A retried task makes the same choice."""
     spread = F.xxhash64(F.spark_partition_id(), *map(sql_name, rows.columns))
-    return F.pmod(spread, F.coalesce(lanes, F.lit(1)))
+    return F.pmod(spread, F.coalesce(nb_salts, F.lit(1)))
 
 
-def every_lane(lanes: Column) -> Column:
-    """One copy of a row for each of the `lanes` parts of its key."""
-    return F.explode(F.sequence(F.lit(0), F.coalesce(lanes, F.lit(1)) - 1))
+def every_salt(nb_salts: Column) -> Column:
+    """One copy of a row for each of the `nb_salts` parts of its key."""
+    return F.explode(F.sequence(F.lit(0), F.coalesce(nb_salts, F.lit(1)) - 1))
 
 
 class LookupJoin:
     """Joins tables with one row per key onto `rows`, choosing once how to do it.
 
     Tables of the size of `sized_like` are broadcast if they fit. Otherwise the rows of each hot
-    key are split into lanes, and the key's lookup row is copied to each lane. Finding the hot keys
-    reads `rows` once more, so they should be stored or cheap to compute.
+    key are salted, and the key's lookup row is copied for every salt. Finding the hot keys reads
+    `rows` once more, so they should be stored or cheap to compute.
     """
 
     def __init__(self, rows: DataFrame, on: Sequence[str], sized_like: DataFrame):
@@ -56,28 +60,34 @@ class LookupJoin:
         self.on = list(on)
         self.hot_keys = None if fits_broadcast(sized_like) else self._find_hot_keys()
 
-    def __call__(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
+    def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """The rows joined with `lookup`: inner, left, left_semi or left_anti."""
         if self.hot_keys is None:
             return self.rows.join(F.broadcast(lookup), self.on, how)
-        rows = self._in_lanes(self.rows, own_lane(self.rows, F.col("_lanes")))
-        copies = self._in_lanes(lookup, every_lane(F.col("_lanes")))
-        return rows.join(copies, [*self.on, "_lane"], how).drop("_lane")
+        rows = self._salted(self.rows, one_salt(self.rows, F.col("_nb_salts")))
+        copies = self._salted(lookup, every_salt(F.col("_nb_salts")))
+        return rows.join(copies, [*self.on, "_salt"], how).drop("_salt")
 
     def _find_hot_keys(self) -> DataFrame:
-        lanes = F.ceil(F.count("*") / ROWS_PER_TASK.get(self.rows.sparkSession))
-        keys = self.rows.groupBy(F.xxhash64(*self.on).alias("_key")).agg(lanes.alias("_lanes"))
-        return materialize(keys.where("_lanes > 1").orderBy(F.desc("_lanes")).limit(_MAX_HOT_KEYS))
-
-    def _in_lanes(self, side: DataFrame, lane: Column) -> DataFrame:
+        rows_per_task = ROWS_PER_TASK.get(self.rows.sparkSession)
+        rate = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)
+        sampled = self.rows.select(self.on).sample(rate, seed=0)
+        keys = sampled.groupBy(F.xxhash64(*self.on).alias("_key")).agg(
+            F.ceil(F.count("*") / (rate * rows_per_task)).alias("_nb_salts")
+        )
+        hot = keys.where("_nb_salts > 1").orderBy(F.desc("_nb_salts"))
+        return materialize(hot.limit(_MAX_HOT_KEYS))
+
+    def _salted(self, side: DataFrame, salt: Column) -> DataFrame:
         key_types = self.rows.select(self.on).dtypes
         key = F.xxhash64(*(F.col(name).cast(kind) for name, kind in key_types))
         marked = side.withColumn("_key", key).join(F.broadcast(self.hot_keys), "_key", "left")
-        return marked.withColumn("_lane", lane).drop("_key", "_lanes")
+        return marked.withColumn("_salt", salt).drop("_key", "_nb_salts")
 
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join `lookup`, which has one row per key, onto `rows`: inner, left, left_semi or left_anti."""
+    """Compute `lookup`, which has one row per key, and join it onto `rows` by a `LookupJoin`."""
     lookup = materialize(lookup)
-    return LookupJoin(rows, on, lookup)(lookup, how)
+    return LookupJoin(rows, on, lookup).join(lookup, how)

@@ -5,55 +5,37 @@ Both sides are read more than once, so they should be stored or cheap to compute
 
 import math
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.operators.joins import LookupJoin, every_lane, own_lane
-from vitrine.session import ROWS_PER_TASK
+from vitrine.operators.joins import LookupJoin, every_salt, one_salt
+from vitrine.session import ROWS_PER_TASK, shuffle_partitions
 from vitrine.storage.scratch import materialize
 
 
-def _crowded_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The keys with more pairs than suit one task, and into how many lanes to cut each side."""
-    limit = ROWS_PER_TASK.get(left.sparkSession)
-    sides = left.select(*on, F.lit(True).alias("_left")).union(right.select(*on, F.lit(False)))
-    sizes = sides.groupBy(*on).agg(
-        F.count_if("_left").alias("_left"), F.count_if(~F.col("_left")).alias("_right")
-    )
-    # Tiles are square, unless one side is so short that the other's lanes can be longer.
-    lane_size = F.greatest(F.lit(math.sqrt(limit)), limit / F.least("_left", "_right"))
-    return sizes.where(F.col("_left").cast("double") * F.col("_right") > limit).select(
-        *on,
-        F.ceil(F.col("_left") / lane_size).alias("_left_lanes"),
-        F.ceil(F.col("_right") / lane_size).alias("_right_lanes"),
-    )
-
-
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """An inner join that cuts each crowded key into a grid of tiles, for separate tasks."""
+    """An inner join that salts a crowded key on both sides, so that its tiles go to many tasks."""
     on = list(on)
     crowded = _crowded_keys(left, right, on)
     if crowded.isEmpty():
         return left.join(right, on)
     crowded = materialize(crowded)
+    tile = [*on, "_left_salt", "_right_salt"]
 
-    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+    def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (
-            LookupJoin(side, on, crowded)(crowded, "left")
-            .withColumn(f"{own}_lane", own_lane(side, F.col(f"{own}_lanes")))
-            .withColumn(f"{other}_lane", every_lane(F.col(f"{other}_lanes")))
-            .drop("_left_lanes", "_right_lanes")
+            LookupJoin(rows, on, crowded)
+            .join(crowded, "left")
+            .withColumn(f"_{own}_salt", one_salt(rows, F.col(f"_nb_{own}_salts")))
+            .withColumn(f"_{other}_salt", every_salt(F.col(f"_nb_{other}_salts")))
+            .drop("_nb_left_salts", "_nb_right_salts")
+            # A fixed number, as merging partitions by input size would ignore the pairs to come.
+            .repartition(shuffle_partitions(rows.sparkSession), *tile)
         )
 
-    tile = [*on, "_left_lane", "_right_lane"]
-    # A fixed number of partitions: merging them by input size would ignore the pairs to come.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left_tiles = tiled(left, "_left", "_right").repartition(partitions, *tile)
-    right_tiles = tiled(right, "_right", "_left").repartition(partitions, *tile)
-    return left_tiles.join(right_tiles.hint("merge"), tile).drop("_left_lane", "_right_lane")
+    left_tiles, right_tiles = in_tiles(left, "left", "right"), in_tiles(right, "right", "left")
+    return left_tiles.join(right_tiles.hint("merge"), tile).drop("_left_salt", "_right_salt")
 
 
 def join_unlike(
@@ -66,28 +48,55 @@ def join_unlike(
     nothing, cost work in proportion to their number and not to its square.
     """
     on = list(on)
-    differ = reduce(and_, (F.expr(f"coalesce({ours} != {theirs}, true)") for ours, theirs in traits))
+    differ = " AND ".join(f"coalesce({ours} != {theirs}, true)" for ours, theirs in traits)
     crowded = _crowded_keys(left, right, on).select(on)
     if crowded.isEmpty():
         return left.join(right, on).where(differ)
 
-    usual = crowded = materialize(crowded)
-    members = LookupJoin(right, on, crowded)(crowded)
-    for bit, (_, theirs) in enumerate(traits):
-        counts = members.where(F.isnotnull(theirs)).groupBy(*on, theirs).count()
-        commonest = counts.groupBy(on).agg(F.max_by(theirs, "count").alias(f"_usual_{bit}"))
-        usual = usual.join(commonest, on, "left")
-    usual = materialize(usual.withColumn("_crowded", F.lit(True)))
-
-    def marked(side: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Add `_mask`, with one bit for each trait in which the row has the commonest value."""
-        bits = (f"if({name} = _usual_{bit}, {1 << bit}, 0)" for bit, name in enumerate(columns))
-        joined = LookupJoin(side, on, usual)(usual, "left")
-        return joined.select(*side.columns, "_crowded", F.expr(" + ".join(bits)).alias("_mask"))
-
-    left_traits, right_traits = zip(*traits)
-    last_mask = f"if(_crowded, {2 ** len(traits) - 1}, 0)"
-    disjoint = F.explode(F.expr(f"filter(sequence(0, {last_mask}), mask -> (mask & _mask) = 0)"))
-    probes = marked(left, left_traits).withColumn("_mask", disjoint).drop("_crowded")
-    targets = marked(right, right_traits).drop("_crowded")
+    left_traits, right_traits = zip(*traits, strict=True)
+    usual = _commonest_values(right, materialize(crowded), right_traits)
+    targets = _with_mask(right, usual, on, right_traits).drop("_is_crowded")
+
+    # A left row is copied for each mask that has no bit in common with its own.
+    all_masks = f"sequence(0, if(_is_crowded, {2 ** len(traits) - 1}, 0))"
+    disjoint_masks = F.expr(f"filter({all_masks}, mask -> (mask & _mask) = 0)")
+    probes = _with_mask(left, usual, on, left_traits)
+    probes = probes.withColumn("_mask", F.explode(disjoint_masks)).drop("_is_crowded")
     return tiled_join(probes, targets, [*on, "_mask"]).where(differ).drop("_mask")
+
+
+def _crowded_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The keys with more pairs than suit one task, and how many salts each side then needs."""
+    limit = ROWS_PER_TASK.get(left.sparkSession)
+    sides = left.select(*on, F.lit(True).alias("_left")).union(right.select(*on, F.lit(False)))
+    sizes = sides.groupBy(*on).agg(
+        F.count_if("_left").alias("_left"), F.count_if(~F.col("_left")).alias("_right")
+    )
+    # Tiles are square, unless one side is so short that the other's can be longer.
+    tile_side = F.greatest(F.lit(math.sqrt(limit)), limit / F.least("_left", "_right"))
+    return sizes.where(F.col("_left").cast("double") * F.col("_right") > limit).select(
+        *on,
+        F.ceil(F.col("_left") / tile_side).alias("_nb_left_salts"),
+        F.ceil(F.col("_right") / tile_side).alias("_nb_right_salts"),
+    )
+
+
+def _commonest_values(rows: DataFrame, keys: DataFrame, traits: Sequence[str]) -> DataFrame:
+    """For each of `keys`, the commonest value of every trait, as `_usual_0`, `_usual_1`..."""
+    on = keys.columns
+    members = LookupJoin(rows, on, keys).join(keys)
+    usual = keys.withColumn("_is_crowded", F.lit(True))
+    for bit, trait in enumerate(traits):
+        counts = members.where(F.isnotnull(trait)).groupBy(*on, trait).count()
+        commonest = counts.groupBy(on).agg(F.max_by(trait, "count").alias(f"_usual_{bit}"))
+        usual = usual.join(commonest, on, "left")
+    return materialize(usual)
+
+
+def _with_mask(
+    rows: DataFrame, usual: DataFrame, on: Sequence[str], traits: Sequence[str]
+) -> DataFrame:
+    """Add `_mask`, with one bit for each trait in which the row has its key's commonest value."""
+    bits = (f"if({trait} = _usual_{bit}, {1 << bit}, 0)" for bit, trait in enumerate(traits))
+    joined = LookupJoin(rows, on, usual).join(usual, "left")
+    return joined.select(*rows.columns, "_is_crowded", F.expr(" + ".join(bits)).alias("_mask"))

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.domain import CSV_HEADERS, EXPECTED_FIELDS, REQUIRED_FIELDS
-from vitrine.sources.csv_files import CsvFiles, all_cells, read_csv_files
-from vitrine.sources.csv_profiles import profile_files
+from vitrine.sources.csv_files import CsvFiles, read_csv_files
+from vitrine.sources.csv_profiles import infer_types, profile_files
+from vitrine.sources.csv_records import all_cells
 from vitrine.storage.scratch import materialize
 from vitrine.transform.cleaning import MissingColumnsError
 
@@ -25,12 +26,14 @@ class Extraction:
     """The raw content of some files.
 
     `records` has `(file, record_no, header, cells)`, with a cell for each field of the header.
-    `malformed` has the records with too many fields. `profile` has one row per file.
+    `malformed` has the records with too many fields. `profile` has one row per file, and `columns`
+    one per file and header field, with its type and missing values.
     """
 
     records: DataFrame
     malformed: DataFrame
     profile: DataFrame
+    columns: DataFrame
 
 
 def extract(spark: SparkSession, paths: str | Sequence[str]) -> Extraction:
@@ -41,32 +44,43 @@ def extract(spark: SparkSession, paths: str | Sequence[str]) -> Extraction:
     for name, nb_files in sorted(lacking.take(len(EXPECTED_FIELDS))):
         log.warning("%d of %d files lack the column %s", nb_files, files.nb_files, name)
     records = files.well_formed().select("file", "record_no", "header", all_cells().alias("cells"))
-    return Extraction(records, files.malformed(), profile)
+    return Extraction(records, files.malformed(), profile, infer_types(files))
 
 
 def export_columns(parts: CsvFiles) -> dict[str, str]:
     """The `column: header name` pairs of an export that comes in one or more files.
 
-    Every file must have the required columns. Unexpected ones are kept as `extra_<name>`.
+    Every file that is not empty must have the required columns. Unexpected ones are kept as
+    `extra_<name>`.
     """
-    found = (
-        parts.headers.select(F.posexplode(F.array_distinct("header")).alias("place", "name"))
-        .groupBy("name")
-        .agg(F.expr("min(place) place"), F.expr("count(*) files"), F.expr("count_if(place = 0) led"))
-        .orderBy("place", "name")
-        .take(MAX_EXPORT_COLUMNS + 1)
-    )
-    if len(found) > MAX_EXPORT_COLUMNS:
-        raise ValueError(f"the headers name more than {MAX_EXPORT_COLUMNS} columns")
-    files_with, nb_files = {row.name: row.files for row in found}, sum(row.led for row in found)
-    if missing := [name for name in REQUIRED_FIELDS if files_with.get(CSV_HEADERS[name]) != nb_files]:
+    is_everywhere = _header_names(parts)
+    if missing := [name for name in REQUIRED_FIELDS if not is_everywhere.get(CSV_HEADERS[name])]:
         raise MissingColumnsError(missing)
 
-    columns = {field: name for field, name in CSV_HEADERS.items() if name in files_with}
-    for name in files_with:
+    columns = {field: name for field, name in CSV_HEADERS.items() if name in is_everywhere}
+    for name in is_everywhere:
         if name not in CSV_HEADERS.values():
             column = "extra_" + re.sub(r"[^a-z0-9]+", "_", name.lower())
             while column in columns:
                 column += "_"
             columns[column] = name
     return columns
+
+
+def _header_names(parts: CsvFiles) -> dict[str, bool]:
+    """The names that occur in any header, leftmost first, and whether each is in all of them."""
+    names = (
+        parts.headers.select(F.posexplode(F.array_distinct("header")).alias("place", "name"))
+        .groupBy("name")
+        .agg(
+            F.min("place").alias("first_place"),
+            F.count("*").alias("nb_files"),
+            F.count_if(F.col("place") == 0).alias("nb_files_begun"),
+        )
+        .orderBy("first_place", "name")
+        .take(MAX_EXPORT_COLUMNS + 1)
+    )
+    if len(names) > MAX_EXPORT_COLUMNS:
+        raise ValueError(f"the headers name more than {MAX_EXPORT_COLUMNS} columns")
+    nb_headers = sum(row.nb_files_begun for row in names)
+    return {row.name: row.nb_files == nb_headers for row in names}

@@ -1,29 +1,19 @@
 """A refresh from suppliers' CSV files, which differ in their headers and may be unusable."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.domain import REQUIRED_FIELDS, STAGING
+from vitrine.domain import STAGING
 from vitrine.plans.refresh import MALFORMED_RECORDS, load_star
 from vitrine.plans.views import publish_models
-from vitrine.sources.csv_files import CsvFiles, is_malformed, missing_headers, read_csv_files
-from vitrine.storage.scratch import materialize
+from vitrine.session import run_concurrently
+from vitrine.sources.csv_files import CsvFolder, Triage, read_csv_files
+from vitrine.storage.scratch import scratch_scope
 from vitrine.storage.warehouse import Warehouse
 
 REJECTED_FILES = "staging.rejected_files"
 
 
-def has_required_columns() -> Column:
-    """Whether a file's header lets it be loaded."""
-    return F.size(missing_headers(REQUIRED_FIELDS)) == 0
-
-
-def rejected_files(files: CsvFiles) -> DataFrame:
-    """The files that cannot be loaded, with the required columns that they lack."""
-    unusable = files.headers.where(~has_required_columns())
-    return unusable.withColumn("missing_columns", missing_headers(REQUIRED_FIELDS))
-
-
 def refresh_from_folder(path: str, warehouse: Warehouse) -> DataFrame:
     """Rebuild the star schema and its views from the files under `path`, and account for each.
 
@@ -32,23 +22,33 @@ def refresh_from_folder(path: str, warehouse: Warehouse) -> DataFrame:
     Rejected files and malformed records are set aside in staging tables. The account is also
     saved as the report `files`.
     """
-    folder = read_csv_files(warehouse.spark, path)
-    records = folder.data_records().where(has_required_columns())
-    records = materialize(records.withColumn("is_malformed", is_malformed()))
-    malformed = records.where("is_malformed").drop("is_malformed")
-    warehouse.load({REJECTED_FILES: rejected_files(folder), MALFORMED_RECORDS: malformed})
-    load_star(folder.pool(records.where("NOT is_malformed")), warehouse)
-    publish_models(warehouse)
+    with scratch_scope(warehouse.spark):
+        folder = read_csv_files(warehouse.spark, path)
+        triage = folder.triage()
+        run_concurrently(
+            warehouse.spark,
+            lambda: load_star(folder.pool(triage.loadable), warehouse),
+            lambda: warehouse.store(REJECTED_FILES, triage.rejected_files(folder.listing)),
+            lambda: warehouse.store(MALFORMED_RECORDS, triage.malformed),
+        )
+        publish_models(warehouse)
+        return warehouse.save_report("files", _account(folder, triage, warehouse))
+
+
+def _account(folder: CsvFolder, triage: Triage, warehouse: Warehouse) -> DataFrame:
+    """Per file: its `status`, and how many records were read, malformed and loaded."""
+
+    def count_by(rows: DataFrame, key: str, name: str) -> DataFrame:
+        return rows.groupBy(key).agg(F.count("*").alias(name))
 
     rejected = warehouse.read(REJECTED_FILES).select("file", F.lit("rejected").alias("status"))
-    read = records.groupBy("file").agg(
-        F.count("*").alias("nb_records"), F.count_if("is_malformed").alias("nb_malformed")
-    )
-    loaded = warehouse.read(STAGING).groupBy(folder.file_no().alias("file_no"))
-    account = (
+    staged = warehouse.read(STAGING).withColumn("file_no", folder.file_no())
+    return (
         folder.listing.join(rejected, "file", "left")
-        .join(read, "file", "left")
-        .join(loaded.agg(F.count("*").alias("nb_loaded")), "file_no", "left")
-        .fillna({"status": "loaded", "nb_records": 0, "nb_malformed": 0, "nb_loaded": 0})
+        .join(count_by(triage.loadable, "file", "nb_sound"), "file", "left")
+        .join(count_by(triage.malformed, "file", "nb_malformed"), "file", "left")
+        .join(count_by(staged, "file_no", "nb_loaded"), "file_no", "left")
+        .fillna({"status": "loaded", "nb_sound": 0, "nb_malformed": 0, "nb_loaded": 0})
+        .withColumn("nb_records", F.col("nb_sound") + F.col("nb_malformed"))
+        .select("file", "status", "nb_records", "nb_malformed", "nb_loaded")
     )
-    return warehouse.save_report("files", account.drop("file_no"))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from vitrine.changes.history import price_periods
 from vitrine.session import small_frame
 from vitrine.storage.warehouse import Warehouse
-from vitrine.transform.enrichment import lean_products
+from vitrine.transform.enrichment import product_columns
 from vitrine.transform.star import extend_brand_keys
 
 BRAND_KEYS = "dimensions.brand_keys"
@@ -30,7 +30,8 @@ def upsert_brand_keys(
     spare = issued.join(in_use, "marque_id", "left_anti").selectExpr(
         "marque", "marque_id", f"'{_SUPERSEDED}'", "0L"
     )
-    stored = warehouse.store(BRAND_KEYS, extend_brand_keys(issued, lean_products(raw)).union(spare))
+    extended = extend_brand_keys(issued, product_columns(raw, "brand"))
+    stored = warehouse.store(BRAND_KEYS, extended.union(spare))
     return stored.where(stored.status != _SUPERSEDED)
 
 

@@ -33,16 +33,16 @@ def publish_sound_loads(facts: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     verdicts = materialize(violations_by_load(facts, standard_row_checks()))
     unsound = verdicts.where("nb_bad_rows > 0").select("load_id")
-    join = LookupJoin(facts, ["load_id"], unsound)
+    by_load = LookupJoin(facts, ["load_id"], unsound)
     warehouse.load(
         {
-            PUBLISHED_FACTS: join(unsound, "left_anti").select(facts.columns),
-            HELD_FACTS: join(unsound, "left_semi").select(facts.columns),
+            PUBLISHED_FACTS: by_load.join(unsound, "left_anti").select(facts.columns),
+            HELD_FACTS: by_load.join(unsound, "left_semi").select(facts.columns),
         }
     )
     published = warehouse.table(PUBLISHED_FACTS).read().groupBy("load_id")
     return (
-        verdicts.withColumn("status", F.when(F.col("nb_bad_rows") == 0, "published").otherwise("held"))
+        verdicts.withColumn("status", F.expr("if(nb_bad_rows = 0, 'published', 'held')"))
         .join(published.agg(F.count("*").alias("nb_published")), "load_id", "left")
         .fillna({"nb_published": 0})
     )

@@ -14,9 +14,9 @@ from vitrine.storage.warehouse import TableExistsError, scratch_warehouse
 def layered_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star schema and `stored_brands` into their layers, and count what was stored."""
     with scratch_warehouse(spark) as warehouse:
-        star_counts, _ = load_star(read_table(spark, data_dir, "raw_products"), warehouse)
-        other_counts = warehouse.load({"stored_brands": read_table(spark, data_dir, "stored_brands")})
-        return star_counts.union(other_counts)
+        star_tables, _ = load_star(read_table(spark, data_dir, "raw_products"), warehouse)
+        warehouse.store("stored_brands", read_table(spark, data_dir, "stored_brands"))
+        return warehouse.row_counts([*star_tables, "stored_brands"])
 
 
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,9 +56,10 @@ def quality_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the sound loads of the stored facts, hold the others, and give each load's verdict."""
+    """Publish the sound loads of the stored facts, hold the others, and give each one's verdict."""
     with scratch_warehouse(spark) as warehouse:
-        return quarantine.publish_sound_loads(read_table(spark, data_dir, "stored_facts"), warehouse)
+        facts = read_table(spark, data_dir, "stored_facts")
+        return quarantine.publish_sound_loads(facts, warehouse)
 
 
 def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,10 +75,12 @@ def brand_key_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend the issued brand keys to the latest export, changing none of them."""
     with scratch_warehouse(spark) as warehouse:
         raw = read_table(spark, data_dir, "raw_products")
-        return incremental.upsert_brand_keys(raw, warehouse, read_table(spark, data_dir, "stored_brands"))
+        issued = read_table(spark, data_dir, "stored_brands")
+        return incremental.upsert_brand_keys(raw, warehouse, issued)
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each product's prices from the change feed, with the periods in which they held."""
     with scratch_warehouse(spark) as warehouse:
-        return incremental.store_price_history(read_table(spark, data_dir, "product_updates"), warehouse)
+        feed = read_table(spark, data_dir, "product_updates")
+        return incremental.store_price_history(feed, warehouse)

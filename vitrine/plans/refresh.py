@@ -17,14 +17,15 @@ from vitrine.domain import BRANDS, CATEGORIES, EXPECTED_FIELDS, FACTS, STAGING
 from vitrine.plans.extract import export_columns
 from vitrine.plans.views import publish_models
 from vitrine.quality.checks import PASS, QualityGateError, QualityReport
-from vitrine.quality.profiling import observe_profile
+from vitrine.quality.profiling import Profile, observe_profile
 from vitrine.quality.suite import run_standard_suite
-from vitrine.session import map_concurrently, small_frame
+from vitrine.session import map_concurrently, run_concurrently, small_frame
 from vitrine.sources.csv_files import read_csv_files
+from vitrine.storage.scratch import scratch_scope
 from vitrine.storage.warehouse import Warehouse
 from vitrine.transform.cleaning import clean_records, collapse_repeats, require_fields
 from vitrine.transform.enrichment import enrich
-from vitrine.transform.star import derive_tables
+from vitrine.transform.star import table_builders
 
 log = logging.getLogger(__name__)
 
@@ -33,9 +34,9 @@ MALFORMED_RECORDS = "staging.malformed_records"
 
 @dataclass(frozen=True)
 class RefreshReport:
-    """What a refresh did: records read, rows per stored table, views, checks and saved reports."""
+    """What a refresh did: the raw profile, rows per stored table, views, checks and reports."""
 
-    nb_records: int
+    profile: Profile
     tables: dict[str, int]
     views: dict[str, bool]
     quality: QualityReport
@@ -44,7 +45,7 @@ class RefreshReport:
     def summary(self) -> DataFrame:
         """The run in one row."""
         counts = {
-            "nb_lignes": self.nb_records,
+            "nb_lignes": self.profile.nb_rows,
             "nb_produits": self.tables[FACTS],
             "nb_marques": self.tables[BRANDS],
             "nb_categories": self.tables.get(CATEGORIES, 0),
@@ -65,25 +66,21 @@ class RefreshFailedError(RuntimeError):
         self.report = report
 
 
-def load_star(raw: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
-    """Replace the star schema's tables from raw rows. Returns their row counts and the raw profile.
+def refresh_from_csv(path: str, warehouse: Warehouse, *, strict: bool = False) -> RefreshReport:
+    """Run a full refresh from an export that is one CSV file, or a folder of its parts.
 
-    The export is read and shuffled once, into the staging table, from which the others derive.
-    Rows without a `row_id` are taken in the order in which they come.
+    A missing path raises `FileNotFoundError` before any write. Records with too many fields are
+    set aside in `staging.malformed_records`.
     """
-    require_fields(raw)
-    if missing := [field for field in EXPECTED_FIELDS if field not in raw.columns]:
-        log.warning("the export lacks the columns %s", ", ".join(missing))
-    if "row_id" not in raw.columns:
-        raw = raw.withColumn("row_id", F.monotonically_increasing_id())
-
-    records, profile = observe_profile(collapse_repeats(raw))
-    staging = warehouse.store(STAGING, enrich(clean_records(records.drop("nb_copies"))))
-    derived = derive_tables(staging)
-    warehouse.load(derived)
-    if CATEGORIES not in derived and warehouse.table(CATEGORIES).exists():
-        warehouse.store(CATEGORIES, warehouse.table(CATEGORIES).read().limit(0))
-    return warehouse.row_counts([STAGING, *derived]), profile.result()
+    with scratch_scope(warehouse.spark):
+        export = read_csv_files(warehouse.spark, path)
+        triage = export.triage(export_columns(export))
+        _, report = run_concurrently(
+            warehouse.spark,
+            lambda: warehouse.store(MALFORMED_RECORDS, triage.malformed),
+            lambda: refresh(export.pool(triage.loadable), warehouse, strict=strict),
+        )
+    return report
 
 
 def refresh(raw: DataFrame, warehouse: Warehouse, *, strict: bool = False) -> RefreshReport:
@@ -92,13 +89,17 @@ def refresh(raw: DataFrame, warehouse: Warehouse, *, strict: bool = False) -> Re
     Raises `MissingColumnsError` before any write if a required column is absent. Raises
     `RefreshFailedError` after saving the reports if a check fails or, when `strict`, cannot run.
     """
-    row_counts, profile = load_star(raw, warehouse)
-    tables = {row.table_name: row.nb_lignes for row in row_counts.collect()}
+    names, profile = load_star(raw, warehouse)
+    row_counts, views, quality = run_concurrently(
+        warehouse.spark,
+        lambda: warehouse.row_counts(names).collect(),
+        lambda: publish_models(warehouse),
+        lambda: run_standard_suite(warehouse.read(FACTS), warehouse.read(BRANDS)),
+    )
+    tables = {row.table_name: row.nb_lignes for row in row_counts}
     log.info("stored rows: %s", tables)
-    views = publish_models(warehouse)
-    quality = run_standard_suite(warehouse.read(FACTS), warehouse.read(BRANDS))
     saved = _save_reports(warehouse, profile, quality, views)
-    report = RefreshReport(profile.first().nb_lignes, tables, views, quality, saved)
+    report = RefreshReport(profile, tables, views, quality, saved)
     try:
         quality.enforce(strict=strict)
     except QualityGateError as error:
@@ -106,23 +107,35 @@ def refresh(raw: DataFrame, warehouse: Warehouse, *, strict: bool = False) -> Re
     return report
 
 
-def refresh_from_csv(path: str, warehouse: Warehouse, *, strict: bool = False) -> RefreshReport:
-    """Run a full refresh from an export that is one CSV file, or a folder of its parts.
+def load_star(raw: DataFrame, warehouse: Warehouse) -> tuple[list[str], Profile]:
+    """Replace the star schema's tables from raw rows. Returns their names and the raw profile.
 
-    A missing path raises `FileNotFoundError` before any write. Records with too many fields are
-    set aside in `staging.malformed_records`.
+    The export is read and shuffled once, into the staging table, from which the others derive.
+    Rows without a `row_id` are taken in the order in which they come.
     """
-    export = read_csv_files(warehouse.spark, path)
-    raw = export.pool(export.well_formed(), export_columns(export))
-    warehouse.store(MALFORMED_RECORDS, export.malformed())
-    return refresh(raw, warehouse, strict=strict)
+    require_fields(raw)
+    if missing := [field for field in EXPECTED_FIELDS if field not in raw.columns]:
+        log.warning("the export lacks the columns %s", ", ".join(missing))
+    if "row_id" not in raw.columns:
+        raw = raw.withColumn("row_id", F.monotonically_increasing_id())
+
+    records, measured_profile = observe_profile(collapse_repeats(raw))
+    staging = warehouse.store(STAGING, enrich(clean_records(records.drop("nb_copies"))))
+    profile = measured_profile()
+    log.info("read %d rows, of which %d are repeats", profile.nb_rows, profile.nb_repeats)
+
+    builders = table_builders(staging)
+    map_concurrently(warehouse.spark, lambda name: warehouse.store(name, builders[name]()), builders)
+    if CATEGORIES not in builders and warehouse.table(CATEGORIES).exists():
+        warehouse.store(CATEGORIES, warehouse.table(CATEGORIES).read().limit(0))
+    return [STAGING, *builders], profile
 
 
 def _save_reports(
-    warehouse: Warehouse, profile: DataFrame, quality: QualityReport, views: dict[str, bool]
+    warehouse: Warehouse, profile: Profile, quality: QualityReport, views: dict[str, bool]
 ) -> dict[str, DataFrame]:
     builders: dict[str, Callable[[], DataFrame]] = {
-        "profile": lambda: profile.coalesce(1),
+        "profile": lambda: profile.details().coalesce(1),
         "quality": lambda: quality.details().coalesce(1),
         "top_brands": lambda: reports.best_brands(warehouse.read(BRANDS)),
         "categories": lambda: reports.rank_categories(warehouse.read(CATEGORY_STATS.view)),
@@ -133,4 +146,4 @@ def _save_reports(
     saved = map_concurrently(
         warehouse.spark, lambda name: warehouse.save_report(name, builders[name]()), builders
     )
-    return dict(zip(builders, saved))
+    return dict(zip(builders, saved, strict=True))

@@ -1,6 +1,6 @@
 """Profiles of raw exports. Only nulls are missing: blank text is a value."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,71 +14,70 @@ from vitrine.transform.cleaning import record_fields
 # Sketches of 2**16 registers have a standard error of 0.4%.
 _SKETCH_BITS = 16
 
-
-def _per_column(fields: Sequence[str], figures: Callable[[str], dict[str, Column]]) -> Column:
-    """An array with one struct per field: `column_name`, then the figures for that field."""
-    return F.array(
-        *(
-            F.struct(
-                F.lit(field).alias("column_name"),
-                *(figure.alias(name) for name, figure in figures(field).items()),
-            )
-            for field in fields
-        )
-    )
-
-
-def _profile_figures(is_null: dict[str, Column]) -> Column:
-    """Aggregate over distinct records with `nb_copies`: the profile, as an array of its rows."""
-
-    def nb_rows(where: Column) -> Column:
-        return F.coalesce(F.sum(F.when(where, F.col("nb_copies"))), F.lit(0))
-
-    nulls = {field: nb_rows(condition) for field, condition in is_null.items()}
-    overall = {
-        "nb_lignes": nb_rows(F.lit(True)),
-        "nb_colonnes": F.lit(len(nulls)).cast("bigint"),
-        "doublons": nb_rows(F.lit(True)) - F.count("*"),
-        "total_manquants": sum(nulls.values()),
-    }
-    return _per_column(list(nulls), lambda field: {"nb_manquants": nulls[field], **overall})
-
-
-def profile(raw: DataFrame) -> DataFrame:
-    """One row per field with its nulls, beside the export's size, repeats and total of nulls."""
-    fields = record_fields(raw)
-    flags = {field: f"null_{number}" for number, field in enumerate(fields)}
-    records = raw.groupBy(
-        fingerprint(*fields).alias("record"),
-        *(F.isnull(sql_name(field)).alias(flag) for field, flag in flags.items()),
-    ).agg(F.count("*").alias("nb_copies"))
-    figures = _profile_figures({field: F.col(flag) for field, flag in flags.items()})
-    return records.agg(figures.alias("figures")).select(F.inline("figures"))
+# Sketches are merged in groups first, so that no task reads those of every input split.
+_SKETCH_GROUPS = 256
 
 
 @dataclass(frozen=True)
-class PendingProfile:
-    """A profile that is measured while another job consumes the rows."""
+class Profile:
+    """An export's rows, those that repeat an earlier one, and the nulls of each field."""
 
     spark: SparkSession
-    observation: Observation
+    nb_rows: int
+    nb_repeats: int
+    nb_nulls: dict[str, int]
 
-    def result(self) -> DataFrame:
-        """The same rows as `profile` gives. Waits for that job to end."""
+    def details(self) -> DataFrame:
+        """One row per field with its nulls, beside the figures of the whole export."""
+        overall = (self.nb_rows, len(self.nb_nulls), self.nb_repeats, sum(self.nb_nulls.values()))
         return small_frame(
             self.spark,
-            self.observation.get["figures"],
+            [(field, nb_nulls, *overall) for field, nb_nulls in self.nb_nulls.items()],
             "column_name string, nb_manquants bigint, nb_lignes bigint, nb_colonnes bigint, "
             "doublons bigint, total_manquants bigint",
         )
 
 
-def observe_profile(records: DataFrame) -> tuple[DataFrame, PendingProfile]:
-    """Profile the output of `collapse_repeats` in passing, which saves a scan and a shuffle."""
-    fields = record_fields(records.drop("nb_copies"))
-    figures = _profile_figures({field: F.isnull(sql_name(field)) for field in fields})
-    pending = PendingProfile(records.sparkSession, Observation())
-    return records.observe(pending.observation, figures.alias("figures")), pending
+def profile(raw: DataFrame) -> Profile:
+    """Profile an export in one scan. Only a fingerprint and null flags per row are shuffled."""
+    fields = record_fields(raw)
+    flags = {f"null_{number}": F.isnull(sql_name(field)) for number, field in enumerate(fields)}
+    records = (
+        raw.withColumns(flags)
+        .groupBy(fingerprint(*fields).alias("record"), *flags)
+        .agg(F.count("*").alias("nb_copies"))
+    )
+    totals = records.agg(*_profile_totals(map(F.col, flags))).first()
+    return _to_profile(raw.sparkSession, fields, totals.asDict())
+
+
+def observe_profile(records: DataFrame) -> tuple[DataFrame, Callable[[], Profile]]:
+    """Profile the output of `collapse_repeats` in passing, which saves a scan and a shuffle.
+
+    Returns the same rows, and a function that gives their profile once a job has consumed them.
+    """
+    fields, observation = record_fields(records.drop("nb_copies")), Observation()
+    totals = _profile_totals(F.isnull(sql_name(field)) for field in fields)
+    observed = records.observe(observation, *totals)
+    return observed, lambda: _to_profile(records.sparkSession, fields, observation.get)
+
+
+def _profile_totals(null_flags: Iterable[Column]) -> list[Column]:
+    """Aggregates over distinct records that have `nb_copies`."""
+
+    def nb_rows(where: Column) -> Column:
+        return F.coalesce(F.sum(F.when(where, F.col("nb_copies"))), F.lit(0))
+
+    return [
+        nb_rows(F.lit(True)).alias("nb_rows"),
+        F.count("*").alias("nb_distinct"),
+        F.array(*map(nb_rows, null_flags)).alias("nb_nulls"),
+    ]
+
+
+def _to_profile(spark: SparkSession, fields: Sequence[str], totals: dict) -> Profile:
+    nb_nulls = dict(zip(fields, totals["nb_nulls"], strict=True))
+    return Profile(spark, totals["nb_rows"], totals["nb_rows"] - totals["nb_distinct"], nb_nulls)
 
 
 def estimate_distinct(raw: DataFrame) -> DataFrame:
@@ -90,48 +89,63 @@ def estimate_distinct(raw: DataFrame) -> DataFrame:
         sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
         return {"nb_values": F.count(value), "sketch": sketch}
 
-    # Merging in two levels keeps any one task from reading the sketches of every input split.
-    groups = raw.groupBy((F.spark_partition_id() % 256).alias("group"))
-    sketches = groups.agg(_per_column(record_fields(raw), figures).alias("figures"))
-    merged = sketches.select(F.inline("figures")).groupBy("column_name").agg(
-        F.sum("nb_values").alias("nb_values"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
+    estimates = (
+        raw.groupBy((F.spark_partition_id() % _SKETCH_GROUPS).alias("group"))
+        .agg(_per_column(record_fields(raw), figures).alias("figures"))
+        .select(F.inline("figures"))
+        .groupBy("column_name")
+        .agg(
+            F.sum("nb_values").alias("nb_values"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
+        )
     )
-    return _column_names(raw).join(merged, "column_name", "left").fillna(0)
-
-
-def _column_names(raw: DataFrame) -> DataFrame:
-    return small_frame(raw.sparkSession, zip(record_fields(raw)), "column_name string")
+    return _column_names(raw).join(estimates, "column_name", "left").fillna(0)
 
 
 def drift(old: DataFrame, new: DataFrame) -> DataFrame:
     """Per field: each export's share of nulls and distinct values, and the values that are new."""
     fields = record_fields(new)
-
-    def cells(export: DataFrame, is_new: bool) -> DataFrame:
-        as_text = export.select([F.col(sql_name(field)).cast("string") for field in fields])
-        values = _per_column(
-            fields, lambda name: {"value": F.when(F.isnotnull(sql_name(name)), fingerprint(name))}
-        )
-        return as_text.select(F.inline(values)).select("column_name", "value.*", F.lit(is_new).alias("is_new"))
-
     values = (
-        cells(old, False)
-        .union(cells(new, True))
-        .groupBy("column_name", "high", "low")
+        _cells(old, fields, is_new=False)
+        .union(_cells(new, fields, is_new=True))
+        .groupBy("column_name", "value.high", "value.low")
         .agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
+        .withColumn("is_null", F.isnull("high"))
     )
     figures = values.groupBy("column_name").agg(
-        F.expr("try_divide(sum(if(high IS NULL, old, 0)), sum(old))").alias("old_null_share"),
-        F.expr("try_divide(sum(if(high IS NULL, new, 0)), sum(new))").alias("new_null_share"),
-        F.expr("count(high) FILTER (WHERE old > 0)").alias("old_distinct"),
-        F.expr("count(high) FILTER (WHERE new > 0)").alias("new_distinct"),
-        F.expr("count(high) FILTER (WHERE old = 0)").alias("nb_unseen"),
+        F.expr("try_divide(sum(if(is_null, old, 0)), sum(old))").alias("old_null_share"),
+        F.expr("try_divide(sum(if(is_null, new, 0)), sum(new))").alias("new_null_share"),
+        F.expr("count_if(NOT is_null AND old > 0)").alias("old_distinct"),
+        F.expr("count_if(NOT is_null AND new > 0)").alias("new_distinct"),
+        F.expr("count_if(NOT is_null AND old = 0)").alias("nb_unseen"),
     )
     counts = ["old_distinct", "new_distinct", "nb_unseen"]
     return _column_names(new).join(figures, "column_name", "left").fillna(0, counts)
 
 
+def _cells(export: DataFrame, fields: Sequence[str], *, is_new: bool) -> DataFrame:
+    """One row per cell: `column_name`, the fingerprint of its text as `value`, and `is_new`."""
+
+    def figures(field: str) -> dict[str, Column]:
+        return {"value": F.when(F.isnotnull(sql_name(field)), fingerprint(field))}
+
+    as_text = export.select([F.col(sql_name(field)).cast("string") for field in fields])
+    return as_text.select(F.inline(_per_column(fields, figures)), F.lit(is_new).alias("is_new"))
+
+
+def _column_names(raw: DataFrame) -> DataFrame:
+    return small_frame(raw.sparkSession, zip(record_fields(raw)), "column_name string")
+
+
+def _per_column(fields: Sequence[str], figures: Callable[[str], dict[str, Column]]) -> Column:
+    """An array with one struct per field: `column_name`, then the figures for that field."""
+    structs = []
+    for field in fields:
+        named = (figure.alias(name) for name, figure in figures(field).items())
+        structs.append(F.struct(F.lit(field).alias("column_name"), *named))
+    return F.array(structs)
+
+
 def unparsable(raw: DataFrame, fields: Sequence[str] = ("price", "rank")) -> DataFrame:
     """The texts that are not numbers, with how often and where each first occurs."""
     return (

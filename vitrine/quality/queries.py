@@ -10,7 +10,7 @@ from vitrine.sources.dataset import read_products, read_table
 
 def profile_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw export's size and repeats, and the nulls of each field."""
-    return profiling.profile(read_table(spark, data_dir, "raw_products"))
+    return profiling.profile(read_table(spark, data_dir, "raw_products")).details()
 
 
 def approx_profile_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,8 @@ def quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that are still listed more than once after cleaning."""
-    return audits.repeated_products(read_products(spark, data_dir))
+    products = read_products(spark, data_dir, "row_id", "brand", "name", "price")
+    return audits.repeated_products(products)
 
 
 def check_brand_references(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,4 +84,4 @@ def derived_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brands that the dimension splits over spelling, each with its usual form."""
-    return audits.spelling_variants(read_products(spark, data_dir))
+    return audits.spelling_variants(read_products(spark, data_dir, "brand"))

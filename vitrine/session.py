@@ -1,10 +1,12 @@
 """Spark sessions, the library's settings, and helpers that work on a session."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from dataclasses import dataclass
-from typing import TypeVar
+from functools import partial
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -44,6 +46,24 @@ def build_session() -> SparkSession:
     )
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session gives a shuffle before Spark merges the small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those settings that the session has not chosen itself."""
+    unset = defaults.keys() - spark.conf.getAll.keys()
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A DataFrame of a few Python rows, sent through Arrow so that no Python worker starts."""
     schema = StructType.fromDDL(ddl)
@@ -51,16 +71,20 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def map_concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def run_concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent Spark jobs side by side, so that small ones leave no executor idle.
 
-    All jobs end before the first failure, if any, is raised.
+    Returns their results in order. All jobs end before the first failure, if any, is raised.
     """
     with ThreadPoolExecutor() as pool:
         futures = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
-            for item in items
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
         ]
     return [future.result() for future in futures]
+
+
+def map_concurrently(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run the same job for each item, side by side."""
+    return run_concurrently(spark, *(partial(job, item) for item in items))

@@ -1,108 +1,191 @@
-"""Reading of large CSV files by many tasks at once, although quoted fields may span lines.
+"""Cutting of large CSV files into stretches of whole records, by many tasks at once.
 
-A task that starts in the middle of a file cannot know whether it is inside quotes. A first pass
-therefore finds how each block would end in either case, which settles how every block begins.
-The second pass assembles the records (Ge et al., "Speculative Distributed CSV Data Parsing for
-Big Data Analytics", SIGMOD 2019, call this the two-pass approach).
+A quoted field may span lines, so a task that starts in the middle of a file cannot know whether it
+is inside quotes. It reads its block both ways, and chaining the blocks of the file then settles
+which reading was right. Ge et al. call this the two-pass approach ("Speculative Distributed CSV
+Data Parsing for Big Data Analytics", SIGMOD 2019).
 
-Lines and blocks both carry two flags. `opens`: it ends inside quotes if it began outside.
-`stays_open`: it ends inside quotes if it began inside.
+Spark sizes the blocks of a scan by the cores that it has at the time, so a second scan might cut
+the file elsewhere. The text is therefore scanned once, and stored in pieces with their readings.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from collections.abc import Iterator, Sequence
+from itertools import batched, groupby
+from operator import attrgetter
+from typing import NamedTuple
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from vitrine.operators.joins import join_lookup
-from vitrine.sources.csv_text import ends_in_quotes, split_fields
+from vitrine.sources.csv_text import first_record
 from vitrine.storage.scratch import materialize
 
 _BLOCK = ["file", "block"]
+_LINES_PER_PIECE = 500
+
+# Pieces are long, and Spark would read a whole row group of them into memory at once.
+_ROW_GROUP_BYTES = 8 << 20
+
+# Lines that end inside quotes, having begun outside them (`_OPENS`) or inside (`_STAYS_OPEN`).
+_QUOTED_TEXT = '(?:[^"]|"")*'
+_PLAIN_TEXT = '(?:[^",][^,]*)?'
+_OPENS = f'(?:(?:"{_QUOTED_TEXT}")?{_PLAIN_TEXT},)*"{_QUOTED_TEXT}'
+_STAYS_OPEN = f'{_QUOTED_TEXT}(?:"{_PLAIN_TEXT},{_OPENS})?'
+
+
+class _Line(NamedTuple):
+    file: str
+    block: int
+    text: bytes
+    opens: bool
+    stays_open: bool
 
 
-def read_blocks(text: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Headers and records of a text scan that was split at LF.
+class _Reading(NamedTuple):
+    """A piece as it reads under one assumption about the start of its block.
 
-    Returns `(file, header)` and `(file, record_no, header, text)`; the header is record 0.
+    The counts are of the block's records that begin before the piece, and up to its end. The bytes
+    from `body_start` to `body_end` are whole records. Those on either side belong to records that
+    straddle pieces.
     """
-    lines = text.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("text"),
-        ends_in_quotes(F.col("value"), starts_in_quotes=False).alias("opens"),
-        ends_in_quotes(F.col("value"), starts_in_quotes=True).alias("stays_open"),
-    )
-    pieces = materialize(_join_lines(join_lookup(lines, _block_beginnings(lines), _BLOCK)))
-    pieces = join_lookup(pieces, _records_before(pieces), _BLOCK).withColumn(
-        "record_no", F.col("records_before") + F.col("piece_no") - 1
-    )
-    first_records = _join_pieces(pieces.where("piece_no <= 1 AND record_no = 0"))
-    headers = materialize(first_records.select("file", split_fields(F.col("text")).alias("header")))
-    return headers, join_lookup(_join_pieces(pieces), headers, ["file"])
 
+    ends_in_quotes: bool
+    records_before: int = 0
+    records_so_far: int = 0
+    body_start: int = 0
+    body_end: int = 0
 
-def _earlier(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
 
+_READING = pa.struct(dict.fromkeys(_Reading._fields, pa.int64()) | {"ends_in_quotes": pa.bool_()})
+_PIECE = pa.schema(
+    {
+        "file": pa.string(),
+        "block": pa.int64(),
+        "piece_no": pa.int64(),
+        "text": pa.binary(),
+        "if_outside": _READING,
+        "if_inside": _READING,
+    }
+)
 
-def _with_begins_open(parts: DataFrame, in_order: WindowSpec, at_first: Column) -> DataFrame:
-    """Add `begins_open`: whether each of a sequence of lines or blocks begins inside quotes.
 
-    A part whose two flags agree fixes the state. Any other part either keeps or flips it.
+def cut_at_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The headers and the stretches of a text scan that was split at LF.
+
+    Returns `(file, header)` and `(file, first_record_no, header, text)`.
     """
-    flips = F.count_if(F.col("opens") & ~F.col("stays_open")).over(_earlier(in_order))
-    fixed = F.when(F.col("opens") == F.col("stays_open"), F.col("opens").cast("int") - F.col("flips"))
-    last_fixed = F.last(fixed, ignorenulls=True).over(_earlier(in_order))
-    state = F.coalesce(last_fixed, at_first.cast("int")) + F.col("flips")
-    return parts.withColumn("flips", flips).withColumn("begins_open", state % 2 == 1).drop("flips")
-
-
-def _block_beginnings(lines: DataFrame) -> DataFrame:
-    """Whether each block begins inside quotes."""
-    blocks = lines.groupBy(_BLOCK).agg(
-        F.expr("max(line_no) FILTER (WHERE opens = stays_open)").alias("fixed_at"),
-        F.expr("max_by(opens, line_no) FILTER (WHERE opens = stays_open)").alias("fixed"),
-        F.expr("collect_list(line_no) FILTER (WHERE opens AND NOT stays_open)").alias("flips"),
+    pieces = _settled_pieces(lines)
+    bodies = pieces.where("body_end > body_start").selectExpr(
+        "file",
+        "records_before AS first_record_no",
+        "substring(text, body_start + 1, body_end - body_start) AS text",
     )
-    flipped = "size(filter(flips, at -> at > coalesce(fixed_at, -1))) % 2 = 1"
-    blocks = blocks.selectExpr(
-        *_BLOCK,
-        f"coalesce(fixed, false) != ({flipped}) AS opens",
-        f"coalesce(fixed, true) != ({flipped}) AS stays_open",
+    stretches = bodies.unionByName(materialize(_straddling_records(pieces)))
+    beginnings = stretches.where("first_record_no = 0")
+    headers = beginnings.select("file", first_record("text").alias("header"))
+    headers = materialize(headers).where("size(header) > 0")
+    return headers, join_lookup(stretches, headers, ["file"])
+
+
+def _settled_pieces(lines: DataFrame) -> DataFrame:
+    """Every piece under its true reading, with records counted from the start of the file."""
+    in_blocks = lines.selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS block",
+        "binary(value) AS text",
     )
-    blocks = _with_begins_open(blocks, Window.partitionBy("file").orderBy("block"), F.lit(False))
-    return blocks.select(*_BLOCK, F.col("begins_open").alias("block_begins_open"))
-
-
-def _glued(position: str) -> Column:
-    """Aggregate: the texts of one record's parts, in order."""
-    parts = F.sort_array(F.collect_list(F.struct(position, "text")))
-    return F.array_join(parts["text"], "\n").alias("text")
-
-
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """The share of each record that lies in one block. Piece 0 continues an earlier block's."""
-    in_order = Window.partitionBy(_BLOCK).orderBy("line_no")
-    lines = _with_begins_open(lines, in_order, F.col("block_begins_open"))
-    lines = lines.where(F.col("begins_open") | ~F.col("text").isin("", "\r"))
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    lines = lines.withColumn("piece_no", F.count_if(~F.col("begins_open")).over(so_far))
-    ends_open = F.expr("max_by(if(begins_open, stays_open, opens), line_no)")
-    return lines.groupBy(*_BLOCK, "piece_no").agg(
-        _glued("line_no"), (ends_open | (F.col("piece_no") == 0)).alias("is_partial")
+    pieces = in_blocks.mapInArrow(_read_blocks, from_arrow_schema(_PIECE))
+    pieces = materialize(pieces, row_group_bytes=_ROW_GROUP_BYTES)
+    return (
+        join_lookup(pieces, _block_beginnings(pieces), _BLOCK)
+        .withColumn("reading", _true_reading())
+        .selectExpr(
+            *_BLOCK,
+            "piece_no",
+            "text",
+            "records_before_block + reading.records_before AS records_before",
+            "records_before_block + reading.records_so_far AS records_so_far",
+            "reading.body_start",
+            "reading.body_end",
+        )
     )
 
 
-def _records_before(pieces: DataFrame) -> DataFrame:
-    blocks = pieces.groupBy(_BLOCK).agg(F.max("piece_no").alias("nb_begun"))
-    before = F.sum("nb_begun").over(_earlier(Window.partitionBy("file").orderBy("block")))
-    return blocks.select(*_BLOCK, F.coalesce(before, F.lit(0)).alias("records_before"))
+def _true_reading() -> Column:
+    return F.expr("if(begins_in_quotes, if_inside, if_outside)")
+
 
+def _block_beginnings(pieces: DataFrame) -> DataFrame:
+    """Per block: `begins_in_quotes` and `records_before_block`.
 
-def _join_pieces(pieces: DataFrame) -> DataFrame:
-    """Whole records. Only the one record that straddles each block boundary is shuffled."""
-    straddling = pieces.where("is_partial").groupBy("file", "record_no").agg(_glued("block"))
-    records = pieces.where("NOT is_partial").select(straddling.columns).union(straddling)
-    text = F.col("text")
-    without_cr = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return records.withColumn("text", without_cr)
+    A block that ends the same way under both readings fixes the state. Any other block either keeps
+    or flips it. The windows see one small row per block, so 8,000 for a file of a terabyte.
+    """
+    blocks = pieces.groupBy(_BLOCK).agg(
+        *(F.max_by(reading, "piece_no").alias(reading) for reading in ("if_outside", "if_inside"))
+    )
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    opens, stays_open = F.col("if_outside.ends_in_quotes"), F.col("if_inside.ends_in_quotes")
+    fixed = F.when(opens == stays_open, F.struct(opens.alias("in_quotes"), "flips"))
+    flipped_since = F.expr("(flips - coalesce(last_fixed.flips, 0)) % 2 = 1")
+    begins_in_quotes = F.expr("coalesce(last_fixed.in_quotes, false)") != flipped_since
+    records_before = F.sum(_true_reading()["records_so_far"]).over(earlier)
+    return (
+        blocks.withColumn("flips", F.count_if(opens & ~stays_open).over(earlier))
+        .withColumn("last_fixed", F.last(fixed, ignorenulls=True).over(earlier))
+        .withColumn("begins_in_quotes", begins_in_quotes)
+        .withColumn("records_before_block", F.coalesce(records_before, F.lit(0)))
+        .select(*_BLOCK, "begins_in_quotes", "records_before_block")
+    )
+
+
+def _straddling_records(pieces: DataFrame) -> DataFrame:
+    """The records that reach over the end of a piece, put together. No other text is shuffled."""
+    place = (*_BLOCK, "piece_no")
+    beginnings = pieces.where("body_end < length(text)").selectExpr(
+        *place, "records_so_far - 1 AS first_record_no", "substring(text, body_end + 1) AS text"
+    )
+    continuations = pieces.where("body_start > 0").selectExpr(
+        *place, "records_before - 1 AS first_record_no", "substring(text, 1, body_start) AS text"
+    )
+    parts = F.sort_array(F.collect_list(F.struct("block", "piece_no", "text")))["text"]
+    text = F.array_join(parts.cast("array<string>"), "").cast("binary").alias("text")
+    return beginnings.union(continuations).groupBy("file", "first_record_no").agg(text)
+
+
+def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gather the lines of each block, which a scan delivers in order, into pieces."""
+    for (file, block), lines in groupby(_lines(batches), key=attrgetter(*_BLOCK)):
+        readings = [_Reading(ends_in_quotes=False), _Reading(ends_in_quotes=True)]
+        for piece_no, piece in enumerate(batched(lines, _LINES_PER_PIECE)):
+            readings = [_read_piece(piece, before) for before in readings]
+            text = b"\n".join(line.text for line in piece) + b"\n"
+            row = (file, block, piece_no, text, *readings)
+            yield pa.record_batch([[value] for value in row], schema=_PIECE)
+
+
+def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[_Line]:
+    for batch in batches:
+        flags = (pc.match_substring_regex(batch["text"], f"^{p}$") for p in (_OPENS, _STAYS_OPEN))
+        columns = (c.to_numpy(zero_copy_only=False).tolist() for c in (*batch.columns, *flags))
+        yield from map(_Line, *columns)
+
+
+def _read_piece(lines: Sequence[_Line], before: _Reading) -> _Reading:
+    in_quotes, size, record_starts = before.ends_in_quotes, 0, []
+    for line in lines:
+        if not in_quotes and line.text not in (b"", b"\r"):
+            record_starts.append(size)
+        in_quotes = line.stays_open if in_quotes else line.opens
+        size += len(line.text) + 1
+    return _Reading(
+        ends_in_quotes=in_quotes,
+        records_before=before.records_so_far,
+        records_so_far=before.records_so_far + len(record_starts),
+        body_start=record_starts[0] if record_starts else size,
+        body_end=record_starts[-1] if record_starts and in_quotes else size,
+    )

@@ -1,27 +1,50 @@
 """Catalogue CSV files, each read by its own header."""
 
-import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.domain import CSV_HEADERS
-from vitrine.functions.text import sql_text
+from vitrine.domain import CSV_HEADERS, REQUIRED_FIELDS
 from vitrine.operators.joins import LookupJoin
 from vitrine.session import WHOLE_FILE_BYTES, small_frame
-from vitrine.sources import csv_text
-from vitrine.sources.csv_blocks import read_blocks
-from vitrine.storage.files import opening_input
+from vitrine.sources.csv_blocks import cut_at_records
+from vitrine.sources.csv_records import is_data, is_malformed, missing_headers, named_cells
+from vitrine.sources.csv_text import first_record, parse_stretches
+from vitrine.storage.files import input_files, literal_path, opening_input
+from vitrine.storage.scratch import materialize
+
+# The extensions of the compressed files that Spark's text source unpacks.
+_COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+
+
+@dataclass(frozen=True)
+class Triage:
+    """The content of some files, sorted by what becomes of it.
+
+    `headers` has `(file, header)` for each file with any record. The records of files that have the
+    required columns are either in `loadable`, as `(file, record_no)` and their named cells, or in
+    `malformed`, as they were read.
+    """
+
+    headers: DataFrame
+    loadable: DataFrame
+    malformed: DataFrame
+
+    def rejected_files(self, listing: DataFrame) -> DataFrame:
+        """Each listed `file` that lacks required columns, with its header and those columns."""
+        files = _headers_of_all(listing, self.headers)
+        lacking = files.withColumn("missing_columns", missing_headers(REQUIRED_FIELDS))
+        return lacking.where("size(missing_columns) > 0")
 
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """A set of parsed files, each identified by `file`.
+    """A set of files, each identified by `file`, that are parsed when their rows are used.
 
-    `headers` has `(file, header)` for every file, with an empty header for an empty file.
-    `records` has `(file, record_no, header, fields)`; record 0 is the header itself.
+    `headers` has `(file, header)`, with an empty header for a file without records. `records` has
+    `(file, record_no, header, fields)`, and record 0 is the header itself.
     """
 
     headers: DataFrame
@@ -29,7 +52,7 @@ class CsvFiles:
 
     def data_records(self) -> DataFrame:
         """The records after the header, malformed ones included."""
-        return self.records.where("record_no > 0")
+        return self.records.where(is_data())
 
     def well_formed(self) -> DataFrame:
         """The data records with no more fields than their header."""
@@ -43,19 +66,38 @@ class CsvFiles:
         """`file`, `record_no` and the product fields of the well-formed records, as text."""
         return self.well_formed().select("file", "record_no", *named_cells(CSV_HEADERS))
 
+    def triage(self, columns: Mapping[str, str] = CSV_HEADERS) -> Triage:
+        """Parse the files once, into a scratch table, for a job that uses all parts of them."""
+        has_required_columns = F.size(missing_headers(REQUIRED_FIELDS)) == 0
+        is_loadable = is_data() & ~is_malformed()
+        parsed = materialize(
+            self.records.where(has_required_columns | ~is_data()).select(
+                "file",
+                "record_no",
+                is_loadable.alias("is_loadable"),
+                *named_cells(columns),
+                *(F.when(~is_loadable, F.col(name)).alias(name) for name in ("header", "fields")),
+            )
+        )
+        return Triage(
+            headers=parsed.where(~is_data()).select("file", "header"),
+            loadable=parsed.where("is_loadable").select("file", "record_no", *columns),
+            malformed=parsed.where(is_data() & ~F.col("is_loadable")).select(self.records.columns),
+        )
+
 
 @dataclass(frozen=True)
 class CsvFolder(CsvFiles):
-    """Files read from storage. `listing` has their `(file, file_no)`, numbered in path order."""
+    """Files read from storage. `listing` has their `(file_no, file)`, numbered in path order."""
 
     listing: DataFrame
     nb_files: int
 
-    def pool(self, records: DataFrame, columns: Mapping[str, str] = CSV_HEADERS) -> DataFrame:
+    def pool(self, records: DataFrame) -> DataFrame:
         """`records` as one raw export, whose `row_id` follows file order, then record order."""
-        numbered = LookupJoin(records, ["file"], self.listing)(self.listing)
+        numbered = LookupJoin(records, ["file"], self.listing).join(self.listing)
         row_id = F.shiftleft("file_no", self._record_bits) + F.col("record_no")
-        return numbered.select(row_id.alias("row_id"), *named_cells(columns))
+        return numbered.select(row_id.alias("row_id"), *records.drop("file", "record_no").columns)
 
     def file_no(self, row_id: str = "row_id") -> Column:
         """The number of the file that a pooled row came from."""
@@ -66,82 +108,60 @@ class CsvFolder(CsvFiles):
         return 63 - self.nb_files.bit_length()
 
 
-def is_malformed() -> Column:
-    """Whether a record has more fields than its header."""
-    return F.size("fields") > F.size("header")
+def read_csv_files(spark: SparkSession, paths: str | Sequence[str]) -> CsvFolder:
+    """Read the files at one or more paths, which may be files, folders or glob patterns."""
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    with opening_input():
+        scan = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    files = parse_files(*split_by_size(scan))
 
+    # Scans skip files of no bytes, so only the listing that Spark already holds is complete.
+    names = input_files(scan)
+    listing = small_frame(spark, enumerate(names), "file_no bigint, file string")
+    return CsvFolder(_headers_of_all(listing, files.headers), files.records, listing, len(names))
 
-def missing_headers(fields: Iterable[str]) -> Column:
-    """The header names of those product `fields` that the file's header lacks."""
-    return F.array_except(F.lit([CSV_HEADERS[field] for field in fields]), F.col("header"))
 
+def split_by_size(scan: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From a `binaryFile` scan or stream: `(file, text)` of small files, and the `file` of others.
 
-def named_cells(columns: Mapping[str, str]) -> list[Column]:
-    """A record's value for each `column: header name`; null when the record has none."""
-    cells = []
-    for column, header_name in columns.items():
-        field = f"get(fields, int(array_position(header, {sql_text(header_name)})) - 1)"
-        cells.append(F.expr(csv_text.cell_value_sql(field)).alias(column))
-    return cells
+    A compressed file counts as large, since its size says little about that of its text.
+    """
+    fits = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES.get(scan.sparkSession)
+    is_small = fits & ~F.col("_metadata.file_name").rlike(_COMPRESSED)
+    file = F.col("_metadata.file_path").alias("file")
+    small = scan.where(is_small).select(file, F.col("content").alias("text"))
+    return small, scan.where(~is_small).select(file)
 
 
-def all_cells() -> Column:
-    """A record's values in the order of its header, with nulls for those that it lacks."""
-    return F.expr(f"transform(header, (name, at) -> {csv_text.cell_value_sql('get(fields, at)')})")
+def parse_files(small: DataFrame, large: DataFrame) -> CsvFiles:
+    """Parse what `split_by_size` gives: a small file in one task, and a large one in many."""
+    headers, stretches = _whole_files(small)
+    if paths := [literal_path(row.file) for row in large.collect()]:
+        more_headers, more_stretches = cut_at_records(
+            large.sparkSession.read.text(paths, lineSep="\n")
+        )
+        headers, stretches = headers.union(more_headers), stretches.unionByName(more_stretches)
+    return CsvFiles(headers, parse_stretches(stretches))
 
 
 def parse_csv_contents(contents: DataFrame) -> CsvFiles:
     """Parse files that a table holds as `(file, content)`.
 
-    Their sizes may be very uneven, so the records are rebalanced before they are split.
+    Their sizes may be very uneven, so the records are rebalanced for the work that follows.
     """
-    return CsvFiles(_or_empty(_headers(contents)), _with_fields(_records(contents).hint("rebalance")))
-
-
-def read_csv_files(spark: SparkSession, paths: str | Sequence[str]) -> CsvFolder:
-    """Read the files at one or more paths, which may be files, folders or glob patterns.
-
-    A small file is parsed by one task, without a shuffle. A large one is read in blocks.
-    """
-    size, limit = F.col("_metadata.file_size"), WHOLE_FILE_BYTES.get(spark)
-    whole_files = _scan_text(spark, paths, wholetext=True)
-    small = whole_files.where(size <= limit).selectExpr("_metadata.file_path file", "value content")
-    headers, records = _headers(small), _records(small)
-    by_lines = _scan_text(spark, paths, lineSep="\n").where(size > limit)
-    if not by_lines.isEmpty():
-        more_headers, more_records = read_blocks(by_lines)
-        headers, records = headers.unionByName(more_headers), records.unionByName(more_records)
-
-    # Scans skip files of no bytes, so Spark's listing is the only complete one. It spells local
-    # paths with three slashes where scans use one.
-    names = sorted(re.sub(r"^(\w+):///", r"\1:/", name) for name in whole_files.inputFiles())
-    listing = small_frame(spark, enumerate(names), "file_no bigint, file string")
-    headers = _or_empty(listing.select("file").join(headers, "file", "left"))
-    return CsvFolder(headers, _with_fields(records), listing, len(names))
-
-
-def _scan_text(spark: SparkSession, paths: str | Sequence[str], **options) -> DataFrame:
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    with opening_input():
-        return spark.read.text(paths, recursiveFileLookup=True, **options)
-
-
-def _headers(contents: DataFrame) -> DataFrame:
-    return contents.select("file", csv_text.header_of(F.col("content")).alias("header"))
-
-
-def _or_empty(headers: DataFrame) -> DataFrame:
-    return headers.withColumn("header", F.coalesce("header", F.array()))
+    headers, stretches = _whole_files(contents.selectExpr("file", "binary(content) AS text"))
+    return CsvFiles(headers, parse_stretches(stretches).hint("rebalance"))
 
 
-def _records(contents: DataFrame) -> DataFrame:
-    content = F.col("content")
-    return contents.withColumn("header", csv_text.header_of(content)).select(
-        "file", F.posexplode(csv_text.split_records(content)).alias("record_no", "text"), "header"
+def _whole_files(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The headers and the stretches of files that are each a single stretch."""
+    no_header = F.lit(None).cast("array<string>")
+    return (
+        texts.select("file", first_record("text").alias("header")),
+        texts.withColumns({"first_record_no": F.lit(0), "header": no_header}),
     )
 
 
-def _with_fields(records: DataFrame) -> DataFrame:
-    # Exploding a single element keeps Catalyst from copying the split into every later filter.
-    fields = F.explode(F.array(csv_text.split_fields(F.col("text"))))
-    return records.select("file", F.col("record_no").cast("bigint"), "header", fields.alias("fields"))
+def _headers_of_all(listing: DataFrame, headers: DataFrame) -> DataFrame:
+    listed = listing.select("file").join(headers, "file", "left")
+    return listed.withColumn("header", F.coalesce("header", F.array()))

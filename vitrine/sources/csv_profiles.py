@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from vitrine.domain import CSV_HEADERS, EXPECTED_FIELDS
 from vitrine.functions.numbers import is_number, parse_whole_number
 from vitrine.functions.text import fingerprint
-from vitrine.sources.csv_files import CsvFiles, all_cells, is_malformed, missing_headers
+from vitrine.sources.csv_files import CsvFiles
+from vitrine.sources.csv_records import all_cells, is_data, is_malformed, missing_headers
 
 
 def locate_columns(files: CsvFiles, fields: Sequence[str] = EXPECTED_FIELDS) -> DataFrame:
@@ -28,13 +29,14 @@ def infer_types(files: CsvFiles) -> DataFrame:
 
     Whole numbers with gaps are `double`, and so is a column of nothing but gaps.
     """
-    is_data, cell = F.col("record_no") > 0, F.col("cell")
+    cell = F.col("cell")
     cells = files.records.where(~is_malformed()).select(
         "file", "record_no", "header", F.posexplode(all_cells()).alias("at", "cell")
     )
-    nb_records = F.count_if(is_data)
-    nb_whole = F.count_if(is_data & parse_whole_number(cell).isNotNull())
-    nb_text = F.count_if(is_data & ~is_number(cell))
+    nb_records = F.count_if(is_data())
+    nb_whole = F.count_if(is_data() & parse_whole_number(cell).isNotNull())
+    nb_text = F.count_if(is_data() & ~is_number(cell))
+    nb_missing = F.count_if(is_data() & cell.isNull())
     type_name = (
         F.when((nb_records == 0) | (nb_text > 0), "string")
         .when(nb_whole == nb_records, "bigint")
@@ -44,7 +46,7 @@ def infer_types(files: CsvFiles) -> DataFrame:
         "file",
         (F.col("at") + 1).cast("bigint").alias("column_no"),
         F.get("header", "at").alias("column_name"),
-    ).agg(type_name.alias("type_name"), F.count_if(is_data & cell.isNull()).alias("nb_manquants"))
+    ).agg(type_name.alias("type_name"), nb_missing.alias("nb_manquants"))
 
 
 def profile_files(files: CsvFiles) -> DataFrame:

@@ -1,80 +1,90 @@
-"""Expressions that cut CSV text into records and fields.
+"""Parsing of CSV text in Spark tasks.
 
-Spark's CSV source wants one schema for all files and cannot tell an absent field from an empty
-one, whereas suppliers' files each have their own header and must be judged by field counts.
+Spark's CSV source applies one schema to all files and cannot tell an absent field from an empty
+one. Suppliers' files each have their own header, and their records are judged by their number of
+fields, so Python's `csv` module reads them instead.
 
-The dialect: lines end in LF or CRLF; a leading byte-order mark and empty lines are ignored; a
-field that starts with a quote may hold commas, newlines and doubled quotes. Backslashes, and
-quotes inside an unquoted field, are ordinary characters.
+The dialect: text is UTF-8 and lines end in LF or CRLF. A leading byte-order mark and empty lines
+are ignored. A field that starts with a quote may hold commas, newlines and doubled quotes.
+Backslashes, and quotes inside an unquoted field, are ordinary characters.
 """
 
-from pyspark.sql import Column
+import csv
+import io
+import re
+import sys
+from collections.abc import Iterator
+from itertools import batched
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.text import sql_text
-
-# The texts that spreadsheets and statistics tools write for a missing value.
-MISSING_MARKERS = (
-    "",
-    "NA",
-    "N/A",
-    "n/a",
-    "NULL",
-    "null",
-    "None",
-    "NaN",
-    "nan",
-    "-NaN",
-    "-nan",
-    "<NA>",
-    "#NA",
-    "#N/A",
-    "#N/A N/A",
-    "1.#IND",
-    "-1.#IND",
-    "1.#QNAN",
-    "-1.#QNAN",
-)
-
-# All repetition is possessive, so matching takes linear time and constant stack.
-_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
-_QUOTED = rf'(?:"{_INSIDE_QUOTES}"?+)?+'
-_BYTE_ORDER_MARK = r"\A\x{FEFF}"
-_LINE_END = r"\r?(?:\n|\z)"
-_FIELD_OF_FILE = rf"{_QUOTED}[^,\r\n]*+(?:(?!{_LINE_END})\r[^,\r\n]*+)*+"
-_RECORD = rf"(?!{_LINE_END}|{_BYTE_ORDER_MARK}){_FIELD_OF_FILE}(?:,{_FIELD_OF_FILE})*+"
-_FIELD_OF_RECORD = rf"{_QUOTED}[^,]*+"
-_UNFINISHED_LINE = rf'\A(?:{_FIELD_OF_RECORD},)*+"{_INSIDE_QUOTES}\z'
-
-
-def split_records(content: Column) -> Column:
-    """The text of every record of a file, header included, without line ends."""
-    return F.regexp_extract_all(content, F.lit(_RECORD), 0)
-
-
-def header_of(content: Column) -> Column:
-    """The fields of a file's first record; null when it has none."""
-    first = F.regexp_extract(content, _RECORD, 0)
-    return F.when(first != "", split_fields(first))
-
-
-def split_fields(record: Column) -> Column:
-    """The fields of a record, with their quoting removed."""
-    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD_OF_RECORD})"))
-    return F.transform(written, _unquote)
-
-
-def _unquote(field: Column) -> Column:
-    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inside).otherwise(field)
-
-
-def cell_value_sql(field: str) -> str:
-    """The text of the SQL expression `field`, or null for a missing-value marker."""
-    markers = ", ".join(map(sql_text, MISSING_MARKERS))
-    return f"CASE WHEN {field} NOT IN ({markers}) THEN {field} END"
-
-
-def ends_in_quotes(line: Column, *, starts_in_quotes: bool) -> Column:
-    """Whether a quoted field is still open at the end of `line`."""
-    return (F.concat(F.lit('"'), line) if starts_in_quotes else line).rlike(_UNFINISHED_LINE)
+_FIELDS = pa.list_(pa.string())
+_RECORDS_PER_BATCH = 2000
+
+# The `csv` module would end a record at a lone carriage return. It is hidden meanwhile behind a
+# surrogate, which decoded text never contains.
+_LONE_CR = r"\r(?!\n|\Z)"
+_HIDDEN_CR = "\ud800"
+
+
+def parse_stretches(stretches: DataFrame) -> DataFrame:
+    """Turn `(file, first_record_no, header, text)` into `(file, record_no, header, fields)`.
+
+    `text` is the bytes of whole records. `header` may be null for a stretch that begins its file.
+    """
+    file_type = stretches.schema["file"].dataType.simpleString()
+    schema = f"file {file_type}, record_no bigint, header array<string>, fields array<string>"
+    return stretches.mapInArrow(_parse_batches, schema)
+
+
+def first_record(text: Column | str) -> Column:
+    """The fields of the first record in the bytes that begin a file; empty when there is none."""
+
+    @F.arrow_udf("array<string>")
+    def read_first(texts: pa.Array) -> pa.Array:
+        return pa.array(map(_read_header, texts.to_pylist()), _FIELDS)
+
+    return read_first(text)
+
+
+def _read_header(text: bytes | None) -> list[str]:
+    return next(_read_records(text, begins_file=True), [])
+
+
+def _read_records(text: bytes | None, *, begins_file: bool) -> Iterator[list[str]]:
+    text = text or b""
+    csv.field_size_limit(sys.maxsize)
+    encoding = "utf-8-sig" if begins_file else "utf-8"
+    lines = io.TextIOWrapper(io.BytesIO(text), encoding, errors="replace", newline="\n")
+    if not re.search(_LONE_CR.encode(), text):
+        return filter(None, csv.reader(lines))
+    records = csv.reader(re.sub(_LONE_CR, _HIDDEN_CR, line) for line in lines)
+    return ([field.replace(_HIDDEN_CR, "\r") for field in fields] for fields in records if fields)
+
+
+def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        stretches = batch.to_pylist()
+        headers = pa.array([s["header"] or _read_header(s["text"]) for s in stretches], _FIELDS)
+        for records in batched(_numbered_records(stretches), _RECORDS_PER_BATCH):
+            positions, record_nos, fields = zip(*records, strict=True)
+            origins = pa.array(positions)
+            yield pa.record_batch(
+                {
+                    "file": batch["file"].take(origins),
+                    "record_no": pa.array(record_nos, pa.int64()),
+                    "header": headers.take(origins),
+                    "fields": pa.array(fields, _FIELDS),
+                }
+            )
+
+
+def _numbered_records(stretches: list[dict]) -> Iterator[tuple[int, int, list[str]]]:
+    """Every record, after the position of its stretch and its own number in the file."""
+    for position, stretch in enumerate(stretches):
+        first_no = stretch["first_record_no"]
+        records = _read_records(stretch["text"], begins_file=first_no == 0)
+        for record_no, fields in enumerate(records, first_no):
+            yield position, record_no, fields

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.storage.files import opening_input
-from vitrine.transform.cleaning import clean
-from vitrine.transform.enrichment import lean_products
+from vitrine.transform.enrichment import product_columns
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -18,11 +17,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, f"{data_dir}/{name}.parquet")
 
 
-def read_products(spark: SparkSession, data_dir: str, export: str = "raw_products") -> DataFrame:
-    """An export's cleaned and enriched rows, without their ingredient lists."""
-    return lean_products(read_table(spark, data_dir, export))
-
-
-def read_products_with_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest export's cleaned rows, with every field."""
-    return clean(read_table(spark, data_dir, "raw_products"))
+def read_products(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Some columns, derived ones among them, of the latest export's cleaned rows."""
+    return product_columns(read_table(spark, data_dir, "raw_products"), *columns)

@@ -4,12 +4,14 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
+from py4j.java_gateway import JavaObject
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
-def _open(spark: SparkSession, path: str):
+def _open(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -20,9 +22,14 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def escape_glob(path: str) -> str:
-    """`path` as a glob pattern that matches nothing else."""
-    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path)
+def literal_path(uri: str) -> str:
+    """The path to give a reader for exactly the file that a scan reported as `uri`."""
+    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", unquote(uri))
+
+
+def input_files(scan: DataFrame) -> list[str]:
+    """The sorted files of a scan, spelt as in its `_metadata.file_path`."""
+    return sorted(re.sub(r"^(\w+):///", r"\1:/", uri) for uri in scan.inputFiles())
 
 
 def exists(spark: SparkSession, path: str) -> bool:

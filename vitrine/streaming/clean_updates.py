@@ -16,16 +16,24 @@ class CleanUpdates(StreamJob):
     """Appends each update once: cleaned to a staging table, or as it came to a quarantine."""
 
     def writers(self) -> list[DataStreamWriter]:
-        routes = self._routes().items()
-        return [self._append_to(rows.dropDuplicates(["update_id"]), table) for table, rows in routes]
+        return [
+            self._append_to(updates.dropDuplicates(["update_id"]), table)
+            for table, updates in self._routes().items()
+        ]
 
-    def outcomes(self) -> DataFrame:
+    def read(self) -> DataFrame:
         """Both tables together: the `status` of every update so far, and its cleaned values."""
         accepted, quarantined = (self._read_appended(*route) for route in self._routes().items())
         common = ["update_id", "status", "op", "changed_at", "brand", "name"]
-        accepted = accepted.withColumn("status", F.lit(ACCEPTED)).select(*common, "label", "price", "rank")
-        return accepted.unionByName(strip_text(quarantined.select(common)), allowMissingColumns=True)
+        return (
+            accepted.withColumn("status", F.lit(ACCEPTED))
+            .select(*common, "label", "price", "rank")
+            .unionByName(strip_text(quarantined.select(common)), allowMissingColumns=True)
+        )
 
     def _routes(self) -> dict[str, DataFrame]:
         feed = read_feed(self.spark, self.landing)
-        return {ACCEPTED_UPDATES: accepted_updates(feed), QUARANTINED_UPDATES: rejected_updates(feed)}
+        return {
+            ACCEPTED_UPDATES: accepted_updates(feed),
+            QUARANTINED_UPDATES: rejected_updates(feed),
+        }

@@ -43,10 +43,10 @@ class FeedQuality(StreamJob):
             .withColumn("statut", F.when(F.col("nb_rejected") == 0, PASS).otherwise(FAIL))
         )
         # The rows are whole totals, so a replayed batch can simply be written again.
-        writer = self._writer(hours, FEED_QUALITY).foreachBatch(lambda rows, _: self._table().add(rows))
-        return [writer.outputMode("update")]
+        writer = self._writer(hours, FEED_QUALITY).outputMode("update")
+        return [writer.foreachBatch(lambda revised, _: self._table().add(revised))]
 
-    def hours(self) -> DataFrame:
+    def read(self) -> DataFrame:
         """The stored counts and status of every hour that has rows."""
         return self._table().read()
 

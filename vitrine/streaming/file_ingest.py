@@ -1,16 +1,13 @@
 """Loading of suppliers' CSV files into a fact table as they land."""
 
-from urllib.parse import unquote
-
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from vitrine.domain import CSV_HEADERS, FACT_COLUMNS, PRODUCT_FIELDS
+from vitrine.domain import FACT_COLUMNS, PRODUCT_FIELDS
 from vitrine.functions.text import fingerprint
-from vitrine.plans.folder import has_required_columns, rejected_files
-from vitrine.session import map_concurrently, small_frame
-from vitrine.sources.csv_files import named_cells, read_csv_files
-from vitrine.storage.files import escape_glob
+from vitrine.session import run_concurrently, small_frame
+from vitrine.sources.csv_files import parse_files, split_by_size
 from vitrine.streaming.job import StreamJob
 from vitrine.transform.cleaning import clean_records
 from vitrine.transform.enrichment import enrich
@@ -20,53 +17,58 @@ REJECTED_FILES = "staging.ingest_rejected_files"
 MALFORMED_RECORDS = "staging.ingest_malformed_records"
 INGESTED_FACTS = "mart.ingested_facts"
 
-# Bounds the list of file names that one batch hands to the reader.
 FILES_PER_BATCH = 10_000
 
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 class FileIngest(StreamJob):
     """Appends every distinct valid record once, however far apart its copies arrive.
 
-    The first query takes only the names of new files from the stream and parses them with the
-    batch reader, which spreads a large file over many tasks. The second drops repeats by a
-    fingerprint of the raw record, and with them anything that a replay of the first wrote twice.
+    The first query parses new files with the batch reader, which spreads a large file over many
+    tasks. The second drops repeats by a fingerprint of the raw record, and with them anything that
+    a replay of the first wrote twice.
     """
 
     def writers(self) -> list[DataStreamWriter]:
-        arrivals = (
-            self.spark.readStream.format("binaryFile")
-            .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .load(self.landing, maxFilesPerTrigger=FILES_PER_BATCH, recursiveFileLookup=True)
-            .select("_metadata.file_path")
-        )
-        parsed = self.spark.readStream.schema(self._no_facts().schema).parquet(
-            f"{self.warehouse.path(PARSED_RECORDS)}*"
+        scan = self.spark.readStream.schema(_BINARY_FILE_SCHEMA).load(
+            self.landing, "binaryFile", maxFilesPerTrigger=FILES_PER_BATCH, recursiveFileLookup=True
         )
+        small, large = split_by_size(scan)
+        arrivals = small.unionByName(large, allowMissingColumns=True)
+        # A pattern, unlike a plain path, need not exist before the first query has written to it.
+        pattern = f"{self.warehouse.path(PARSED_RECORDS)}*"
+        parsed = self.spark.readStream.schema(self._no_facts().schema).parquet(pattern)
         return [
-            self._for_each_batch(arrivals, PARSED_RECORDS, self._parse),
+            self._for_each_batch(arrivals, PARSED_RECORDS, self._take_batch),
             self._append_to(parsed.dropDuplicates(["record"]).drop("record"), INGESTED_FACTS),
         ]
 
-    def facts(self) -> DataFrame:
+    def read(self) -> DataFrame:
         """The stored fact table."""
         return self._read_appended(INGESTED_FACTS, self._no_facts().drop("record"))
 
     def _no_facts(self) -> DataFrame:
-        return _to_facts(small_frame(self.spark, [], ", ".join(f"{f} string" for f in PRODUCT_FIELDS)))
+        raw_schema = ", ".join(f"{field} string" for field in PRODUCT_FIELDS)
+        return _to_facts(small_frame(self.spark, [], raw_schema))
+
+    def _take_batch(self, arrivals: DataFrame, batch: str) -> None:
+        arrivals.persist(StorageLevel.DISK_ONLY)
+        try:
+            self._parse(arrivals, batch)
+        finally:
+            arrivals.unpersist()
 
     def _parse(self, arrivals: DataFrame, batch: str) -> None:
-        paths = [escape_glob(unquote(row.file_path)) for row in arrivals.collect()]
-        if not paths:
-            return
-        files = read_csv_files(self.spark, paths)
-        raw = files.well_formed().where(has_required_columns()).select(named_cells(CSV_HEADERS))
-        malformed = files.malformed().where(has_required_columns())
-        writes = [
-            lambda: _to_facts(raw).write.parquet(self.warehouse.path(PARSED_RECORDS), mode="append"),
-            lambda: self.warehouse.table(REJECTED_FILES).add(rejected_files(files), batch),
-            lambda: self.warehouse.table(MALFORMED_RECORDS).add(malformed, batch),
-        ]
-        map_concurrently(self.spark, lambda write: write(), writes)
+        small, large = arrivals.where("text IS NOT NULL"), arrivals.where("text IS NULL")
+        triage = parse_files(small, large).triage()
+        facts, rejected = _to_facts(triage.loadable), triage.rejected_files(arrivals)
+        run_concurrently(
+            self.spark,
+            lambda: facts.write.parquet(self.warehouse.path(PARSED_RECORDS), mode="append"),
+            lambda: self.warehouse.table(REJECTED_FILES).add(rejected, batch),
+            lambda: self.warehouse.table(MALFORMED_RECORDS).add(triage.malformed, batch),
+        )
 
 
 def _to_facts(raw: DataFrame) -> DataFrame:

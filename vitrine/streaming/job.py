@@ -7,25 +7,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vitrine.changes.feed import FEED_SCHEMA
-from vitrine.session import BATCH_BYTES
+from vitrine.session import BATCH_BYTES, session_defaults
 from vitrine.storage import files
 from vitrine.storage.scratch import scratch_scope
 from vitrine.storage.warehouse import Warehouse
 
-# A redelivery counts as one however late it comes, so no watermark may expire the keys seen.
-# RocksDB keeps that state on disk. A session's own choice of these settings takes precedence.
-_STATE_SETTINGS = {
+_STREAM_DEFAULTS = {
+    # A redelivery counts as one however late it comes, so no watermark may expire the keys seen.
+    # RocksDB keeps that state on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Spark would otherwise start a task for each file of a batch, only to look up its size.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 
 def read_feed(spark: SparkSession, landing: str) -> DataFrame:
     """The change feed, as a stream of the Parquet files that arrive in the folder `landing`."""
-    reader = spark.readStream.schema(FEED_SCHEMA).option("maxBytesPerTrigger", BATCH_BYTES.get(spark))
-    return reader.parquet(landing, recursiveFileLookup=True)
+    return (
+        spark.readStream.schema(FEED_SCHEMA)
+        .option("maxBytesPerTrigger", BATCH_BYTES.get(spark))
+        .parquet(landing, recursiveFileLookup=True)
+    )
 
 
 class StreamJob(ABC):
@@ -44,25 +49,24 @@ class StreamJob(ABC):
     def writers(self) -> list[DataStreamWriter]:
         """The job's queries. One that reads another's output comes after it."""
 
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """What the job has stored so far."""
+
     def catch_up(self) -> None:
         """Process everything that has landed so far, then stop."""
-        for writer in self.writers():
-            self._launch(writer.trigger(availableNow=True)).awaitTermination()
+        with session_defaults(self.spark, _STREAM_DEFAULTS):
+            for writer in self._open():
+                writer.trigger(availableNow=True).start().awaitTermination()
 
     def start(self, interval: str) -> list[StreamingQuery]:
         """Keep looking for new input at an interval such as `1 minute`, until stopped."""
-        return [self._launch(writer.trigger(processingTime=interval)) for writer in self.writers()]
-
-    def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
-        # A query copies the session's settings when it starts, so they can be restored at once.
-        unset = _STATE_SETTINGS.keys() - self.spark.conf.getAll.keys()
-        for key in unset:
-            self.spark.conf.set(key, _STATE_SETTINGS[key])
-        try:
-            return writer.start()
-        finally:
-            for key in unset:
-                self.spark.conf.unset(key)
+        with session_defaults(self.spark, _STREAM_DEFAULTS):
+            return [writer.trigger(processingTime=interval).start() for writer in self._open()]
+
+    def _open(self) -> list[DataStreamWriter]:
+        with files.opening_input():
+            return self.writers()
 
     def _writer(self, rows: DataFrame, name: str) -> DataStreamWriter:
         checkpoint = f"{self.warehouse.root}/checkpoints/{name}"
@@ -70,7 +74,8 @@ class StreamJob(ABC):
 
     def _append_to(self, rows: DataFrame, table: str) -> DataStreamWriter:
         """Append through Spark's file sink, whose manifest shows each batch exactly once."""
-        return self._writer(rows, table).format("parquet").option("path", self.warehouse.path(table))
+        writer = self._writer(rows, table).format("parquet")
+        return writer.option("path", self.warehouse.path(table))
 
     def _read_appended(self, table: str, like: DataFrame) -> DataFrame:
         """A table that `_append_to` fills from rows `like` these; empty before its first batch."""

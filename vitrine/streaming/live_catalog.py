@@ -47,7 +47,12 @@ class LiveCatalog(StreamJob):
         self.summaries = summaries
 
     def writers(self) -> list[DataStreamWriter]:
-        return [self._for_each_batch(read_feed(self.spark, self.landing), CURRENT_PRODUCTS, self._apply)]
+        feed = read_feed(self.spark, self.landing)
+        return [self._for_each_batch(feed, CURRENT_PRODUCTS, self._apply)]
+
+    def read(self) -> DataFrame:
+        """The live products."""
+        return self.catalog.products()
 
     def _apply(self, feed: DataFrame, batch: str) -> None:
         changes = self.catalog.merge(feed, batch)

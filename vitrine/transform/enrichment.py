@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from vitrine.domain import MAX_RATING, PREMIUM_ABOVE, PRICE_SEGMENTS, SKIN_FLAGS
 from vitrine.functions.ingredients import ingredient_count
 from vitrine.functions.text import fingerprint
-from vitrine.transform.cleaning import clean
+from vitrine.transform.cleaning import clean_records, record_fields, require_fields
 
 
 def price_segment(price: str = "price") -> Column:
@@ -46,14 +46,14 @@ def enrich(products: DataFrame) -> DataFrame:
     return products.withColumns(derived)
 
 
-def lean_products(raw: DataFrame) -> DataFrame:
-    """`enrich(clean(raw))` without the ingredient lists, for analyses that do not read them.
+def product_columns(raw: DataFrame, *columns: str) -> DataFrame:
+    """The same rows as `enrich(clean(raw)).select(*columns)`, at a fraction of the cost.
 
-    The lists are nine tenths of an export's bytes. Only their count and fingerprint go through the
-    shuffle that removes repeats.
+    Repeats are recognised by a fingerprint of the whole raw record, so the shuffle that removes
+    them carries only that and the wanted columns.
     """
-    if "ingredients" in raw.columns:
-        raw = raw.withColumns(
-            {"nb_ingredients": ingredient_count(), "ingredients": fingerprint("ingredients")}
-        )
-    return enrich(clean(raw).drop("ingredients"))
+    require_fields(raw)
+    rows = enrich(clean_records(raw.withColumn("_record", fingerprint(*record_fields(raw)))))
+    values = [name for name in columns if name != "row_id"]
+    records = rows.groupBy("_record.high", "_record.low", *values)
+    return records.agg(F.min("row_id").alias("row_id")).select(*columns)

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.domain import BRANDS, CATEGORIES, FACTS, PRODUCT_FIELDS
+from vitrine.domain import BRANDS, CATEGORIES, FACTS, MEASURES, PRODUCT_FIELDS
 from vitrine.sources.dataset import read_products, read_table
 from vitrine.storage.scratch import materialize
 from vitrine.transform import cleaning, star
+from vitrine.transform.corrections import find_corrections
 from vitrine.transform.enrichment import enrich
 
 
@@ -42,19 +43,30 @@ def star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's product count, mean price, mean rating and surrogate key."""
-    return star.build_brands(read_products(spark, data_dir))
+    return star.build_brands(read_products(spark, data_dir, "brand", *MEASURES))
 
 
 def category_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's surrogate key, in order of first appearance."""
     # Repeats cannot change where a category first appears, so they need not be removed.
-    return star.build_categories(cleaning.clean_records(read_table(spark, data_dir, "raw_products")))
+    valid_rows = cleaning.clean_records(read_table(spark, data_dir, "raw_products"))
+    return star.build_categories(valid_rows)
 
 
 def keyed_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned row with the surrogate keys of its brand and category."""
-    columns = ("row_id", "brand", "label", "name", "price", "rank")
-    products = materialize(read_products(spark, data_dir).select(*columns))
+    columns = ("row_id", "brand", "label", "name", *MEASURES)
+    products = materialize(read_products(spark, data_dir, *columns))
     tables = star.derive_tables(products)
     keyed = star.with_surrogate_keys(products, tables[BRANDS], tables[CATEGORIES])
-    return keyed.select("row_id", "marque_id", "categorie_id", "name", "price", "rank")
+    return keyed.select("row_id", "marque_id", "categorie_id", "name", *MEASURES)
+
+
+def brand_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The respelt and mistyped brands, each with the spelling that was most likely meant."""
+    return find_corrections(read_products(spark, data_dir, "brand"), "brand")
+
+
+def category_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The respelt and mistyped categories, each with the spelling that was most likely meant."""
+    return find_corrections(read_products(spark, data_dir, "label"), "label")

@@ -1,5 +1,8 @@
 """The star schema: a staging table, the brand and category dimensions, and the fact table."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +10,7 @@ from vitrine.domain import BRANDS, CATEGORIES, FACT_COLUMNS, FACTS, STAGING
 from vitrine.functions.rounding import Ties, rounded_mean_sql
 from vitrine.operators.joins import join_lookup
 from vitrine.operators.ordering import with_row_number, with_running_total
-from vitrine.session import map_concurrently
+from vitrine.session import run_concurrently
 from vitrine.storage.scratch import materialize
 from vitrine.transform.cleaning import clean
 from vitrine.transform.enrichment import enrich
@@ -43,13 +46,19 @@ def build_facts(products: DataFrame) -> DataFrame:
     return products.select([name for name in FACT_COLUMNS if name in products.columns])
 
 
-def derive_tables(staging: DataFrame) -> dict[str, DataFrame]:
-    """The dimensions and facts of a stored staging table. Without labels, no categories."""
+def table_builders(staging: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """By name, what builds each other table from a stored staging table that allows it."""
     builders = {BRANDS: build_brands, CATEGORIES: build_categories, FACTS: build_facts}
     if "label" not in staging.columns:
         del builders[CATEGORIES]
-    tables = map_concurrently(staging.sparkSession, lambda build: build(staging), builders.values())
-    return dict(zip(builders, tables))
+    return {name: partial(build, staging) for name, build in builders.items()}
+
+
+def derive_tables(staging: DataFrame) -> dict[str, DataFrame]:
+    """The dimensions and facts of a stored staging table, built side by side."""
+    builders = table_builders(staging)
+    tables = run_concurrently(staging.sparkSession, *builders.values())
+    return dict(zip(builders, tables, strict=True))
 
 
 def build_star(raw: DataFrame) -> dict[str, DataFrame]:
