@@ -22,7 +22,13 @@ _RECORD = dict.fromkeys(EXPECTED_FIELDS, _TEXT) | dict.fromkeys(SKIN_FLAGS, pa.i
 SCHEMAS = {
     "raw_products": {"row_id": _LONG} | _RECORD,
     "prior_products": {"row_id": _LONG} | _RECORD,
-    "product_updates": {"update_id": _LONG, "changed_at": _INSTANT, "received_at": _INSTANT, "op": _TEXT} | _RECORD,
+    "product_updates": {
+        "update_id": _LONG,
+        "changed_at": _INSTANT,
+        "received_at": _INSTANT,
+        "op": _TEXT,
+        **_RECORD,
+    },
     "catalog_files": {"file_id": _LONG, "received_at": _INSTANT, "content": _TEXT},
     "stored_facts": {
         "fact_id": _LONG,
@@ -92,7 +98,9 @@ def facts(spark: SparkSession, *rows: Mapping) -> DataFrame:
     return spark.createDataFrame(table("stored_facts", numbered))
 
 
-def csv_content(records: Iterable[Mapping], fields: Iterable[str] = PRODUCT_FIELDS, **dialect) -> str:
+def csv_content(
+    records: Iterable[Mapping], fields: Iterable[str] = PRODUCT_FIELDS, **dialect
+) -> str:
     """The records as a headed CSV file."""
     fields, text = list(fields), io.StringIO()
     writer = csv.writer(text, **dialect)
@@ -108,11 +116,13 @@ def write_dataset(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
     return str(folder)
 
 
-_BRANDS = ["B", "b", " B\t", "B  Co", "B\xa0co", "\xc9t\xe9", "E\N{COMBINING ACUTE ACCENT}t\xe9", "", None]
+_BRANDS = ["B", "b", " B\t", "B  Co", "B\xa0co"]
+_BRANDS += ["\xc9t\xe9", "E\N{COMBINING ACUTE ACCENT}t\xe9", "", None]
 _BRANDS += ["\N{HERB}", "\N{FULLWIDTH TILDE}", 'say "hi", \\']
 _LABELS = ["Balm", "balm", " Balm\N{IDEOGRAPHIC SPACE}", "Bath, Shower", "\x1c", "nan", None]
-_PRICES = ["15", "30", "40", "60", "80", "60.0", " 12 ", "+15", "1e2", ".5", "45.", "1.005", "1.015"]
-_PRICES += ["14.999", "2499", "0", "-5", "inf", "-INF", "NaN", "12d", "0x1p3", "$5", "1,2", " ", None]
+_PRICES = ["15", "30", "40", "60", "80", "60.0", " 12 ", "+15", "1e2", ".5", "45."]
+_PRICES += ["1.005", "1.015", "14.999", "2499", "0", "-5", "inf", "-INF"]
+_PRICES += ["NaN", "12d", "0x1p3", "$5", "1,2", " ", None]
 _RANKS = ["0", "3", "4", "5", "4.125", "4.25", "2.995", "3e0", "5.5", "-1", "4f", "NaN", None]
 _LISTS = ["nan", "NaN", "", " ", ",", "a,", "A ,\xa0a, a", "1,2-diol", "line\nbreak", "x; y", None]
 
@@ -164,13 +174,18 @@ def random_files(rng: random.Random, count: int) -> list[dict]:
     for _ in range(count):
         fields = rng.sample([*PRODUCT_FIELDS, "Sku"], rng.choice([12, 12, 12, 11, 9]))
         records = [random_product(rng) for _ in range(rng.randrange(25))] + rng.choices(shared, k=3)
-        content = csv_content(records, fields, quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
+        quoting = rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        content = csv_content(records, fields, quoting=quoting)
         mark = rng.choice(["", "\N{BYTE ORDER MARK}"])
         contents.append(mark + content + rng.choice(["", "\n" + "," * 12 + "\n", "short,one"]))
     contents.append(contents[-1])
     ids = rng.sample(range(-50, 1000), len(contents))
     return [
-        {"file_id": file_id, "received_at": START + timedelta(hours=rng.randrange(99)), "content": content}
+        {
+            "file_id": file_id,
+            "received_at": START + timedelta(hours=rng.randrange(99)),
+            "content": content,
+        }
         for file_id, content in zip(ids, contents)
     ]
 
@@ -218,6 +233,8 @@ def write_awkward_dataset(folder: Path, seed: int = 7) -> str:
             "catalog_files": random_files(rng, 14),
             "stored_facts": _random_facts(rng, 400),
             "stored_brands": [{"marque_id": key, "marque": brand} for key, brand in brands],
-            "quality_rules": [{"rule_id": 20 - 2 * n, "test": "rule", **rule} for n, rule in enumerate(rules)],
+            "quality_rules": [
+                {"rule_id": 20 - 2 * n, "test": "rule", **rule} for n, rule in enumerate(rules)
+            ],
         },
     )

@@ -5,7 +5,7 @@ import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from itertools import permutations
-from statistics import fmean
+from statistics import fmean, geometric_mean
 
 import pytest
 
@@ -44,9 +44,18 @@ def test_adjusted_ratings(products):
     brands, labels = grouped(rows, lambda row: row.brand), grouped(rows, lambda row: row.label)
     of_label = dict.fromkeys(labels, 0.0)
     for _ in range(10):
-        of_brand = {k: fmean(r.rank - mean - of_label[r.label] for r in v) for k, v in brands.items()}
-        of_label = {k: fmean(r.rank - mean - of_brand[r.brand] for r in v) for k, v in labels.items()}
-    expected = [(k, len(v), fmean(r.rank for r in v), mean + of_brand[k]) for k, v in brands.items()]
+        of_brand = {
+            brand: fmean(row.rank - mean - of_label[row.label] for row in own)
+            for brand, own in brands.items()
+        }
+        of_label = {
+            label: fmean(row.rank - mean - of_brand[row.brand] for row in own)
+            for label, own in labels.items()
+        }
+    expected = [
+        (brand, len(own), fmean(row.rank for row in own), mean + of_brand[brand])
+        for brand, own in brands.items()
+    ]
     assert_same_rows(adjust_ratings(products), expected)
 
 
@@ -54,7 +63,10 @@ def settle_tiers(values: list[float]) -> dict[int, list[float]]:
     tiers, before = grouped(values, lambda price: 1 + bisect_right([15, 40, 80], price)), None
     while tiers != before:
         centres = [(tier, fmean(map(math.log, members))) for tier, members in tiers.items()]
-        nearest = {p: min((round(abs(math.log(p) - c), 11), t) for t, c in centres)[1] for p in values}
+        nearest = {
+            price: min((round(abs(math.log(price) - at), 11), tier) for tier, at in centres)[1]
+            for price in values
+        }
         tiers, before = grouped(values, nearest.get), tiers
     return tiers
 
@@ -62,7 +74,7 @@ def settle_tiers(values: list[float]) -> dict[int, list[float]]:
 def test_fitted_tiers(products):
     rows = [row for row in products.collect() if math.isfinite(row.price)]
     expected = [
-        (label, tier, len(members), min(members), max(members), math.exp(fmean(map(math.log, members))))
+        (label, tier, len(members), min(members), max(members), geometric_mean(members))
         for label, category in grouped(rows, lambda row: row.label).items()
         for tier, members in settle_tiers([row.price for row in category]).items()
     ]
@@ -88,7 +100,8 @@ def test_approximate_percentiles(products):
     assert len(found) == 5 * len(categories)
     for label, percent, size, price in found:
         ordered = sorted(row.price for row in categories[label])
-        first, last, slack = bisect_left(ordered, price) + 1, bisect_right(ordered, price), size / 100 + 1
+        first, last = bisect_left(ordered, price) + 1, bisect_right(ordered, price)
+        slack = size / 100 + 1
         assert size == len(ordered) and first <= last
         assert first - slack <= size * percent / 100 <= last + slack
 
@@ -109,7 +122,8 @@ def test_common_ingredients(products):
 
 def test_sketches_that_prove_too_small_are_enlarged(spark):
     tail = "array_join(transform(sequence(1, 60), n -> concat(id, '-', n)), ',')"
-    lists = spark.range(20_000).selectExpr(f"concat_ws(',', id % 97, -(id % 131) - 1, {tail}) ingredients")
+    text = f"concat_ws(',', id % 97, -(id % 131) - 1, {tail})"
+    lists = spark.range(20_000).selectExpr(f"{text} AS ingredients")
     assert_common_ingredients_are_found(lists, counters=8)
 
 
@@ -133,7 +147,9 @@ def test_cheaper_alternatives(products):
 
 def test_one_imitation_of_a_large_range_of_near_copies(spark):
     rng, base = random.Random(6), ", ".join(f"i{n}" for n in range(20))
-    shades = [product(ingredients=f"{base}, shade {n}", price=rng.choice("789")) for n in range(30_000)]
+    shades = [
+        product(ingredients=f"{base}, shade {n}", price=rng.choice("789")) for n in range(30_000)
+    ]
     raw = export(spark, product(brand="Imitator", ingredients=base, price="1"), *shades)
     found = find_alternatives(clean(raw))
     assert rows_of(found.groupBy("alternative_row_id").count()) == [(1, len(shades))]

@@ -52,8 +52,10 @@ def test_brand_keys_are_never_changed_or_reused(spark, warehouse):
 
 
 def test_price_periods_reach_across_many_slices(spark, either_size):
-    steps = [None] * 30 + ["10"] * 90 + ["10.0"] * 30 + [None] * 60 + ["10", "12", "10"] + ["10"] * 60
-    updates = [update(n, n, "upsert" if price else "delete", price=price) for n, price in enumerate(steps)]
+    steps = [None] * 30 + ["10"] * 90 + ["10.0"] * 30 + [None] * 60 + ["10", "12"] + ["10"] * 61
+    updates = [
+        update(n, n, "upsert" if price else "delete", price=price) for n, price in enumerate(steps)
+    ]
     expected = [(30, 150, 10.0), (210, 211, 10.0), (211, 212, 12.0), (212, None, 10.0)]
     assert_same_rows(
         price_periods(feed(spark, updates)).drop("brand", "name"),
@@ -73,24 +75,34 @@ def test_relistings_by_kind(spark):
         ({"name": "Night Oil"}, {"name": "Moon Elixir", "price": "11"}, "renamed"),
         ({"name": "Hush Balm"}, {"name": "Hush Balm Mini", "price": "9"}, None),
         ({"name": "Sun SPF 30"}, {"name": "Sun SPF 50", "price": "14"}, None),
-        ({"name": "Rose Mist"}, {"name": "Rosa Mist", "price": "7", "ingredients": "x, y, z"}, None),
-        ({"name": "Kit", "ingredients": "See box"}, {"name": "Set", "ingredients": "See box"}, None),
+        (
+            {"name": "Rose Mist"},
+            {"name": "Rosa Mist", "price": "7", "ingredients": "x, y, z"},
+            None,
+        ),
+        (
+            {"name": "Kit", "ingredients": "See box"},
+            {"name": "Set", "ingredients": "See box"},
+            None,
+        ),
     ]
     old, new = (
         [product(ingredients=f"a{n}, b{n}, c{n}") | case[side] for n, case in enumerate(cases)]
         for side in (0, 1)
     )
     links = find_relistings(export(spark, *old), export(spark, *new))
-    expected = [(before["name"], after["name"], reason) for before, after, reason in cases if reason]
+    expected = [(was["name"], now["name"], reason) for was, now, reason in cases if reason]
     assert_same_rows(links.select("old_name", "new_name", "reason"), expected)
 
 
 def test_typos_are_traced_among_many_products_of_one_brand_and_formula(spark):
     rng = random.Random(9)
     names = ["".join(rng.choices("abcdefghijklmnop", k=14)) for _ in range(3000)]
-    typos = {name: name[:at] + name[at + 1 :] for name in names[:1000] for at in [rng.randrange(14)]}
+    lost_at = {name: rng.randrange(14) for name in names[:1000]}
+    typos = {name: name[:at] + name[at + 1 :] for name, at in lost_at.items()}
     old = export(spark, *(product(name=name, ingredients="a, b, c") for name in names[:2000]))
-    new = export(spark, *(product(name=n, ingredients="a, b, c") for n in [*typos.values(), *names[2000:]]))
+    new_names = [*typos.values(), *names[2000:]]
+    new = export(spark, *(product(name=name, ingredients="a, b, c") for name in new_names))
     assert_same_rows(find_relistings(old, new).select("old_name", "new_name"), typos.items())
 
 

@@ -4,13 +4,15 @@ import pytest
 
 from tests.samples import csv_content, product
 from vitrine.cli import BAD_INPUT, CHECKS_FAILED, main
+from vitrine.queries import find_queries
 
 
 @pytest.fixture
 def run(spark, warehouse, capsys):
     def command(*arguments, in_warehouse=True) -> tuple[int, str]:
-        where = ["--warehouse", warehouse.root, "--prefix", warehouse.prefix] if in_warehouse else []
-        return main([*map(str, arguments), *where], spark), capsys.readouterr().out
+        if in_warehouse:
+            arguments += ("--warehouse", warehouse.root, "--prefix", warehouse.prefix)
+        return main(list(map(str, arguments)), spark), capsys.readouterr().out
 
     return command
 
@@ -19,14 +21,16 @@ def test_refresh_then_query_and_check(run, warehouse, tmp_path, awkward_dir):
     (tmp_path / "export.csv").write_text(csv_content([product(brand="Only Brand")]))
     status, printed = run("refresh", "--input", tmp_path)
     assert status == 0 and "top_brands" in printed
-    assert "Only Brand" in run("sql", f"SELECT marque FROM {warehouse.prefix}mart.analyse_marques")[1]
+    _, printed = run("sql", f"SELECT marque FROM {warehouse.prefix}mart.analyse_marques")
+    assert "Only Brand" in printed
     assert run("check")[0] == 0
     status, printed = run("check", "--rules", f"{awkward_dir}/quality_rules.parquet")
     assert status == CHECKS_FAILED and "taux_reussite" in printed
 
 
 def test_a_failed_refresh_still_prints_its_reports(run, empty_dir):
-    status, printed = run("refresh", "--format", "parquet", "--input", f"{empty_dir}/raw_products.parquet")
+    export = f"{empty_dir}/raw_products.parquet"
+    status, printed = run("refresh", "--format", "parquet", "--input", export)
     assert status == CHECKS_FAILED and "FAIL" in printed
 
 
@@ -52,7 +56,8 @@ def test_table_jobs(run, awkward_dir, command, table, column):
 
 
 def test_a_stream_catches_up_and_stops(spark, run, warehouse, awkward_dir, tmp_path):
-    spark.read.parquet(f"{awkward_dir}/product_updates.parquet").write.parquet(f"{tmp_path}/landing")
+    updates = spark.read.parquet(f"{awkward_dir}/product_updates.parquet")
+    updates.write.parquet(f"{tmp_path}/landing")
     assert run("stream", "catalog", "--input", tmp_path / "landing")[0] == 0
     assert warehouse.table("mart.live_brands").exists()
 
@@ -61,3 +66,17 @@ def test_a_query_writes_its_whole_result(spark, run, awkward_dir, tmp_path):
     output = str(tmp_path / "funnel")
     run("query", "cleaning_funnel", "--input", awkward_dir, "--output", output, in_warehouse=False)
     assert spark.read.parquet(output).count() == 5
+
+
+def test_every_query_is_listed_with_its_purpose(run):
+    lines = run("queries", in_warehouse=False)[1].splitlines()
+    assert [line.split()[0] for line in lines] == list(find_queries())
+    assert all(line.endswith(".") for line in lines)
+
+
+def test_only_replaced_versions_are_listed_as_superseded(spark, run, warehouse):
+    warehouse.store("t", spark.range(1))
+    first_version = warehouse.table("t").latest_folder()
+    assert run("superseded") == (0, "")
+    warehouse.store("t", spark.range(2))
+    assert run("superseded") == (0, f"{first_version}\n")

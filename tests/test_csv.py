@@ -7,6 +7,7 @@ import random
 from urllib.parse import unquote
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.samples import csv_content, product
 from tests.support import assert_same_rows, rows_of, settings
@@ -24,7 +25,8 @@ FIELDS += ['"two\nlines"', '"\r\n\r\n"', '",\n"', '"\n""\n,"', '"' + "long line\
 def random_content(rng: random.Random) -> str:
     lines = [",".join(rng.choices(FIELDS, k=rng.randint(1, 4))) for _ in range(rng.randrange(30))]
     text = "".join(line + rng.choice(["\n", "\r\n", "\n\r\n"]) for line in lines)
-    return rng.choice(["", BOM]) + rng.choice(["", "\n" * 50]) + rng.choice([text, text.rstrip("\r\n")])
+    start = rng.choice(["", BOM]) + rng.choice(["", "\n" * 50])
+    return start + rng.choice([text, text.rstrip("\r\n")])
 
 
 def expected_records(contents: dict[str, str]) -> list[tuple]:
@@ -56,9 +58,26 @@ def test_contents_in_a_table(spark, contents):
     assert_same_rows(parse_csv_contents(table).records, expected_records(contents))
 
 
-@pytest.mark.parametrize(("whole_file", "block"), [(10**6, 10**6), (0, 10**6), (0, 37), (600, 101)])
-def test_files_read_whole_or_in_blocks(spark, tmp_path, contents, whole_file, block):
-    limits = {WHOLE_FILE_BYTES.key: whole_file, "spark.sql.files.maxPartitionBytes": block}
+@pytest.fixture
+def set_after_scan(spark, monkeypatch):
+    """Changes a setting once the text of the large files has been scanned and stored."""
+    write = DataFrameWriter.parquet
+
+    def arrange(key: str, value: int) -> None:
+        def write_then_set(*arguments, **options):
+            write(*arguments, **options)
+            spark.conf.set(key, value)
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", write_then_set)
+
+    return arrange
+
+
+@pytest.mark.parametrize(("whole", "block"), [(10**6, 10**6), (0, 10**6), (0, 37), (600, 101)])
+def test_files_read_whole_or_in_blocks(spark, tmp_path, contents, set_after_scan, whole, block):
+    limits = {WHOLE_FILE_BYTES.key: whole, "spark.sql.files.maxPartitionBytes": block}
+    # The tiny blocks are meant for the text. Its Parquet copy would need far too many of them.
+    set_after_scan("spark.sql.files.maxPartitionBytes", 128 << 20)
     expected = expected_records(contents)
     headers = dict.fromkeys(contents, []) | {name: header for name, _, header, _ in expected}
     with settings(spark, limits):
@@ -105,37 +124,32 @@ def test_extraction_profiles_every_file_and_names_missing_columns(spark, tmp_pat
         [("empty.csv", False, 0, 0, 0, 0), ("odd.csv", False, 4, 3, 2, 4)],
     )
     assert rows_of(extraction.malformed.select("record_no")) == [(5,)]
-    assert rows_of(extraction.records.where("record_no = 3").select("cells")) == [(["a", None, None],)]
+    short = extraction.records.where("record_no = 3")
+    assert rows_of(short.select("cells")) == [(["a", None, None],)]
     assert "2 of 2 files lack the column Brand" in caplog.text
 
 
 def test_an_export_keeps_unexpected_columns_under_safe_names(spark, tmp_path):
     contents = {"a.csv": "Name,Brand,Price,Rank,name,row id,Row.Id\n", "empty.csv": ""}
-    columns = export_columns(read_csv_files(spark, write_files(tmp_path, contents)))
+    columns = export_columns(read_csv_files(spark, write_files(tmp_path, contents)).headers)
     assert list(columns)[4:] == ["extra_name", "extra_row_id", "extra_row_id_"]
 
 
 def test_every_part_of_an_export_needs_the_required_columns(spark, tmp_path):
     contents = {"a.csv": "Name,Brand,Price,Rank\n", "b.csv": "Name,Brand,Rank\n"}
     with pytest.raises(MissingColumnsError, match="price"):
-        export_columns(read_csv_files(spark, write_files(tmp_path, contents)))
+        export_columns(read_csv_files(spark, write_files(tmp_path, contents)).headers)
 
 
-def test_no_record_is_lost_when_the_cluster_shrinks_during_a_read(spark, tmp_path, monkeypatch):
+def test_no_record_is_lost_when_the_cluster_shrinks_during_a_read(spark, tmp_path, set_after_scan):
     contents = {"large.csv": csv_content(product(name=f"two\nlines {n}") for n in range(2000))}
-    write = type(spark.range(0).write).parquet
-
-    def write_then_shrink(*arguments, **options):
-        write(*arguments, **options)
-        spark.conf.set("spark.sql.leafNodeDefaultParallelism", 3)
-
     # Spark sizes the blocks of each scan by the cores that it has at that moment.
     limits = {
         WHOLE_FILE_BYTES.key: 0,
         "spark.sql.files.openCostInBytes": 1,
         "spark.sql.leafNodeDefaultParallelism": 8,
     }
-    monkeypatch.setattr("pyspark.sql.DataFrameWriter.parquet", write_then_shrink)
+    set_after_scan("spark.sql.leafNodeDefaultParallelism", 3)
     with settings(spark, limits):
         files = read_csv_files(spark, write_files(tmp_path, contents))
         assert_same_rows(by_name(files.records), expected_records(contents))

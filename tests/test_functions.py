@@ -36,23 +36,23 @@ def test_strip_agrees_with_python(evaluate):
 
 def test_numbers_in_odd_spellings_are_read(evaluate):
     texts = [" 12 ", "\t+15\n", "1e2", "-2.5E-1", ".5", "45.", "007", "inf", " -Infinity", "1e999"]
-    assert evaluate(parse_number(F.col("x")), texts) == [float(text) for text in texts]
+    assert evaluate(parse_number("x"), texts) == [float(text) for text in texts]
 
 
 def test_other_texts_are_not_numbers(evaluate):
     texts = ["", " ", ".", "e5", "1e", "12d", "9f", "0x1p3", "NaN", "1_000", "1,2", "$5", "--1"]
     texts += ["infinit", "\xa012", "\x1c12", "\N{ARABIC-INDIC DIGIT ONE}", "1\n2", None]
-    assert set(evaluate(parse_number(F.col("x")), texts)) == {None}
+    assert set(evaluate(parse_number("x"), texts)) == {None}
 
 
 def test_numbers_that_are_already_typed_pass_but_for_nan(evaluate):
     values = [1.5, 1e-7, 1e22, INF, math.nan]
-    assert evaluate(parse_number(F.col("x")), values, "double") == [*values[:-1], None]
+    assert evaluate(parse_number("x"), values, "double") == [*values[:-1], None]
 
 
 def test_whole_numbers_must_fit_64_bits(evaluate):
     texts = [" +7\t", str(-(2**63)), str(2**63), "1.0", "1e2"]
-    assert evaluate(parse_whole_number(F.col("x")), texts) == [7, -(2**63), None, None, None]
+    assert evaluate(parse_whole_number("x"), texts) == [7, -(2**63), None, None, None]
 
 
 def exact_mean(values: list[str], ties: Ties) -> float:
@@ -66,10 +66,12 @@ def exact_mean(values: list[str], ties: Ties) -> float:
 def test_rounded_means_are_exact(spark, ties):
     rng = random.Random(1)
     groups = [[str(n / 200)] for n in range(-500, 4000)]
-    groups += [[str(rng.randrange(10**5) / 100) for _ in range(rng.choice([2, 4]))] for _ in range(2000)]
+    for _ in range(2000):
+        groups.append([str(rng.randrange(10**5) / 100) for _ in range(rng.choice([2, 4]))])
     groups += [["4.125"] * 300 + ["4.125000000000001"], ["9999999999.995"], ["123456789012.125"]]
     rows = [(number, float(value)) for number, values in enumerate(groups) for value in values]
-    means = small_frame(spark, rows, "g int, x double").groupBy("g").agg(F.expr(rounded_mean_sql("x", ties)))
+    mean = F.expr(rounded_mean_sql("x", ties))
+    means = small_frame(spark, rows, "g int, x double").groupBy("g").agg(mean)
     assert dict(rows_of(means)) == {n: exact_mean(values, ties) for n, values in enumerate(groups)}
 
 
@@ -110,7 +112,10 @@ def test_ingredient_lists(evaluate):
 
 
 def test_dates_and_hours_are_in_utc(evaluate):
-    instants = [datetime(2025, 3, 1, 23, 59, 59, 999999, UTC), datetime(1969, 12, 31, 23, 30, tzinfo=UTC)]
+    instants = [
+        datetime(2025, 3, 1, 23, 59, 59, 999999, UTC),
+        datetime(1969, 12, 31, 23, 30, tzinfo=UTC),
+    ]
     assert evaluate(utc_date("x"), instants, "timestamp") == [date(2025, 3, 1), date(1969, 12, 31)]
     hours = [instant.replace(minute=0, second=0, microsecond=0) for instant in instants]
     assert evaluate(utc_hour("x"), instants, "timestamp") == hours

@@ -67,10 +67,13 @@ def test_sensitive_skin_beats_chance(products):
 
 
 @pytest.mark.parametrize(("predict", "target", "wrong", "predicted"), MODELS)
-def test_a_rerun_with_other_held_out_targets_predicts_the_same(products, predict, target, wrong, predicted):
+def test_a_rerun_with_other_held_out_targets_predicts_the_same(
+    products, predict, target, wrong, predicted
+):
     first = predict(products).rows.select("row_id", "held_out", predicted)
     marked = products.join(first, "row_id")
-    assert marked.select("brand", "name", "held_out").distinct().count() == marked.select("brand", "name").distinct().count()
+    sides = marked.select("brand", "name", "held_out").distinct()
+    assert sides.count() == sides.drop("held_out").distinct().count()
     spoiled = marked.withColumn(target, F.when(F.col("held_out"), wrong).otherwise(F.col(target)))
     second = predict(spoiled.select(products.columns).repartition(3)).rows.select(first.columns)
     assert sorted(rows_of(first)) == sorted(rows_of(second))
@@ -86,7 +89,10 @@ def test_the_held_out_share_holds_beside_a_huge_product(hot_slot):
 @pytest.mark.parametrize(("predict", "predicted"), [(model[0], model[3]) for model in MODELS])
 def test_every_odd_row_gets_a_prediction(spark, awkward_dir, predict, predicted):
     bare = product(label=None, name="", ingredients=None, sensitive=None)
-    featureless = [product(name="", ingredients=None, sensitive=n % 2, price=f"1e{99 * n}") for n in range(-2, 3)]
+    featureless = [
+        product(name="", ingredients=None, sensitive=n % 2, price=f"1e{99 * n}")
+        for n in range(-2, 3)
+    ]
     inputs = [clean(export(spark, bare)), clean(export(spark, *featureless))]
     for products in [*inputs, clean_products(spark, awkward_dir).where("price < 1e300")]:
         values = [value for (value,) in rows_of(predict(products).rows.select(predicted))]
@@ -104,7 +110,8 @@ def test_families_recover_planted_formulas_across_categories(spark):
         )
         for theme in rng.choices(range(4), k=400)
     ]
-    odd = [product(price="1", ingredients=text) for text in (None, "See the box", "seen, only, here")]
+    odd_lists = (None, "See the box", "seen, only, here")
+    odd = [product(price="1", ingredients=text) for text in odd_lists]
     members = assign_families(clean(export(spark, *records, *odd)), nb_families=4)
     families = defaultdict(set)
     for price, family in rows_of(members.select("price", "family_id")):

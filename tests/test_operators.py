@@ -50,7 +50,8 @@ def test_only_a_lookup_that_measures_small_is_broadcast(spark, skewed):
 def test_running_totals_equal_a_plain_window(skewed, either_size):
     rows, weight = skewed.dropna(), F.col("id") % 7
     group = Window.partitionBy("key")
-    expected = rows.select("*", F.sum(weight).over(group.orderBy(F.desc("id"))), F.sum(weight).over(group))
+    so_far = F.sum(weight).over(group.orderBy(F.desc("id")))
+    expected = rows.select("*", so_far, F.sum(weight).over(group))
     actual = with_running_total(rows, "so_far", weight, [F.desc("id")], ["key"], total="total")
     assert_same_rows(actual, expected)
 
@@ -74,11 +75,17 @@ def test_tiled_join_spreads_a_crowded_key(skewed, as_if_large):
 def test_unlike_join_equals_a_filtered_join(spark, either_size):
     rng = random.Random(4)
     rows = [
-        (rng.choice([0, 0, 1, rng.randrange(30)]), n, rng.choice([1, 1, 1, 2, None]), rng.choice("xxxyz"))
+        (
+            rng.choice([0, 0, 1, rng.randrange(30)]),
+            n,
+            rng.choice([1, 1, 1, 2, None]),
+            rng.choice("xxxyz"),
+        )
         for n in range(90)
     ]
     left = small_frame(spark, rows, "key int, id int, a int, b string")
-    pairs = join_unlike(left, left.toDF("key", "id2", "a2", "b2"), ["key"], [("a", "a2"), ("b", "b2")])
+    right = left.toDF("key", "id2", "a2", "b2")
+    pairs = join_unlike(left, right, ["key"], [("a", "a2"), ("b", "b2")])
     expected = [
         (n, m)
         for key, n, a, b in rows
@@ -97,11 +104,16 @@ def test_unlike_join_does_not_pair_up_a_crowd_of_like_rows(spark):
 
 def test_frequent_itemsets_equal_brute_force(spark, either_size):
     rng = random.Random(5)
-    baskets = [rng.sample("abcdefghijkl", rng.randrange(8)) for _ in range(80)] + [list("uvwxyz")] * 40
+    baskets = [rng.sample("abcdefghijkl", rng.randrange(8)) for _ in range(80)]
+    baskets += [list("uvwxyz")] * 40
     counts = Counter(
-        subset for basket in baskets for size in range(1, 9) for subset in combinations(sorted(basket), size)
+        subset
+        for basket in baskets
+        for size in range(1, 9)
+        for subset in combinations(sorted(basket), size)
     )
-    found = frequent_itemsets(small_frame(spark, enumerate(baskets), "id int, items array<string>"), 5)
+    table = small_frame(spark, enumerate(baskets), "id int, items array<string>")
+    found = frequent_itemsets(table, 5)
     assert_same_rows(found, [(list(items), n) for items, n in counts.items() if n >= 5])
 
 
@@ -110,7 +122,8 @@ def test_banding_keeps_its_miss_rate_at_any_scale(spark, nb_sets):
     banding = Banding.choose(nb_sets, 0.8)
 
     def buckets(first: int):
-        return banding.buckets(F.expr(f"transform(sequence({first}, {first + 8}), n -> xxhash64(id, n))"))
+        members = F.expr(f"transform(sequence({first}, {first + 8}), n -> xxhash64(id, n))")
+        return banding.buckets(members)
 
     # Each pair of sets shares 8 of its 10 members.
     missed = spark.range(4000).where(~F.arrays_overlap(buckets(0), buckets(1))).count()

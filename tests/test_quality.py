@@ -7,6 +7,7 @@ from tests.samples import NAN, export, fact, facts, product
 from tests.support import assert_same_rows, rows_of
 from vitrine.domain import FACTS
 from vitrine.plans import quarantine
+from vitrine.plans.gate import CHECK_DETAILS, CHECK_SUMMARY, pass_gate
 from vitrine.quality.checks import (
     ERROR,
     FAIL,
@@ -59,6 +60,16 @@ def test_a_check_that_cannot_run_fails_only_a_strict_gate(spark):
         report.enforce(strict=True)
 
 
+def test_the_gate_saves_its_reports_before_it_fails(spark, warehouse):
+    quality = run_standard_suite(facts(spark, fact(name=None), fact(name=None)), spark.range(1))
+    for _ in range(2):
+        with pytest.raises(QualityGateError, match=r"nom_produit \(FAIL, 2 errors\)"):
+            pass_gate(quality, warehouse)
+    failed = warehouse.report(CHECK_DETAILS).read().where("statut = 'FAIL'")
+    assert rows_of(failed) == [(1, "not_null: nom_produit", FAIL, 2)]
+    assert rows_of(warehouse.report(CHECK_SUMMARY).read()) == [(10, 9, 1, 0, 90.0, "1", False)]
+
+
 def test_tolerances_custom_queries_and_failures_at_run_time(spark):
     checks = [
         RowCheck("within tolerance", is_missing("name"), tolerance=1),
@@ -97,7 +108,8 @@ def test_every_fact_is_published_or_held_unchanged(spark, warehouse):
 def test_distinct_estimates_are_close_at_every_size(spark):
     sizes = [1, 20, 1000, 50_000, 300_000]
     columns = [f"string(id % {size}) AS of_{size}" for size in sizes]
-    raw = spark.range(300_000).selectExpr(*columns, "string(NULL) AS of_0", "repeat(' ', int(id % 3)) AS of_3")
+    columns += ["string(NULL) AS of_0", "repeat(' ', int(id % 3)) AS of_3"]
+    raw = spark.range(300_000).selectExpr(*columns)
     estimates = rows_of(estimate_distinct(raw))
     assert len(estimates) == len(raw.columns)
     for name, nb_values, estimate in estimates:

@@ -10,7 +10,13 @@ from tests.support import assert_same_rows, rows_of
 from vitrine.analytics.reports import summarize_warehouse
 from vitrine.domain import BRANDS, CATEGORIES, FACTS, SKIN_FLAGS, STAGING
 from vitrine.plans.folder import REJECTED_FILES, refresh_from_folder
-from vitrine.plans.refresh import MALFORMED_RECORDS, RefreshFailedError, load_star, refresh, refresh_from_csv
+from vitrine.plans.refresh import (
+    MALFORMED_RECORDS,
+    RefreshFailedError,
+    load_star,
+    refresh,
+    refresh_from_csv,
+)
 from vitrine.plans.views import describe_views, publish_models, reopen
 from vitrine.quality.checks import FAIL
 from vitrine.storage.warehouse import LAYERS, TABLE_LAYERS, Warehouse, scratch_warehouse
@@ -109,7 +115,8 @@ def test_reports_are_saved_and_come_in_order(refreshed):
         ("luxe", 2, 100.0, 2.75),
     ]
     assert [row[0] for row in rows_of(report.reports["top_brands"])] == list("ABDC")
-    assert [row[:2] for row in rows_of(report.reports["categories"])] == [(1, "Balm"), (2, "Cream"), (3, "nan")]
+    categories = [row[:2] for row in rows_of(report.reports["categories"])]
+    assert categories == [(1, "Balm"), (2, "Cream"), (3, "nan")]
     assert warehouse.report("quality").read().count() == 10
 
 
@@ -155,7 +162,9 @@ def test_an_export_without_labels_leaves_nothing_stale(spark, warehouse):
     refresh(raw, warehouse)
     report = refresh(raw.drop("row_id", "label", *SKIN_FLAGS), warehouse)
     views = rows_of(describe_views(warehouse, report.views))
-    assert [row for row in views if row[1] != "failed"] == [("mart.analyse_marques", "published", 1)]
+    published = [row for row in views if row[1] != "failed"]
+    assert published == [("mart.analyse_marques", "published", 1)]
+    assert warehouse.report("categories").read().isEmpty()
     assert not spark.catalog.tableExists(warehouse.sql_name("mart.analyse_categories"))
     assert warehouse.read(CATEGORIES).isEmpty()
 

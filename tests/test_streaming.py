@@ -89,7 +89,8 @@ def test_hours_are_revised_by_late_rows_and_redeliveries(spark, site):
     statuses = dict(rows_of(feed(spark, UPDATES).select("update_id", update_status())))
     hours, seen = {}, set()
     for row in UPDATES:
-        counts = hours.setdefault((row["changed_at"] or row["received_at"]).replace(minute=0), Counter())
+        hour = (row["changed_at"] or row["received_at"]).replace(minute=0)
+        counts = hours.setdefault(hour, Counter())
         if row["update_id"] in seen:
             counts["again"] += 1
             continue
@@ -113,9 +114,11 @@ def test_the_catalogue_and_its_summaries_equal_one_merge(spark, site, warehouse)
 
 def test_superseded_values_leave_no_trace(spark, site):
     ranked = [update(n, 0, name=f"p{n}", rank=str(n / 2)) for n in range(8)]
-    site.land([*ranked, update(8, 0, name="huge", price="1e300"), update(9, 0, brand="Gone", price="inf")])
+    outsized = [update(8, 0, name="huge", price="1e300"), update(9, 0, brand="Gone", price="inf")]
+    site.land(ranked + outsized)
     site.land([update(10, 1, name="challenger", rank="5")])
-    site.land([update(11, 2, name="huge", price="1.015", rank="0"), update(12, 2, "delete", brand="Gone")])
+    repriced = update(11, 2, name="huge", price="1.015", rank="0")
+    site.land([repriced, update(12, 2, "delete", brand="Gone")])
     site.land([update(13, 3, "delete", name="p7"), update(14, 3, name="p6", label="Balm")])
     with settings(spark, {BATCH_BYTES.key: 1}):
         job = site.run(with_summaries)

@@ -33,23 +33,29 @@ def side_by_side(old: DataFrame, new: DataFrame, values: Sequence[Column | str])
         )
         for side, export in (("old", old), ("new", new))
     ]
-    firsts = (
-        F.min_by("values", F.when(F.col("side") == side, F.col("row_id"))).alias(side)
-        for side in ("old", "new")
-    )
-    return both[0].union(both[1]).groupBy(*PRODUCT_KEY).agg(*firsts)
+    rows = both[0].union(both[1])
+
+    def first_values(side: str) -> Column:
+        # Numbers that are picked one by one are aggregated by hashing. A struct would take a sort.
+        place = F.expr(f"if(side = '{side}', row_id, NULL)")
+        names = rows.schema["values"].dataType.names
+        firsts = (F.min_by(f"values.{name}", place).alias(name) for name in names)
+        return F.when(F.count(place) > 0, F.struct(*firsts)).alias(side)
+
+    return rows.groupBy(*PRODUCT_KEY).agg(first_values("old"), first_values("new"))
 
 
 def diff(old: DataFrame, new: DataFrame) -> DataFrame:
     """The products that were `added`, `removed` or `changed`, with both prices and ratings."""
-    others = fingerprint("label", "ingredients", *SKIN_FLAGS).alias("others")
+    others = fingerprint("label", "ingredients", *SKIN_FLAGS)
+    compared = [*MEASURES, others.high.alias("high"), others.low.alias("low")]
     kind = (
         F.when(F.isnull("old"), "added")
         .when(F.isnull("new"), "removed")
         .when(F.col("old") != F.col("new"), "changed")
     )
     return (
-        side_by_side(old, new, ["price", "rank", others])
+        side_by_side(old, new, compared)
         .withColumn("change_kind", kind)
         .where("change_kind IS NOT NULL")
         .selectExpr(

@@ -1,8 +1,9 @@
 WITH n AS (FROM {{changes/first_listings}}),
 o AS (WITH raw_products AS (FROM prior_products) FROM {{changes/first_listings}})
 SELECT brand, name,
-       CASE WHEN o.row_id IS NULL THEN 'added' WHEN n.row_id IS NULL THEN 'removed' ELSE 'changed' END
-           AS change_kind,
+       CASE WHEN o.row_id IS NULL THEN 'added'
+            WHEN n.row_id IS NULL THEN 'removed'
+            ELSE 'changed' END AS change_kind,
        o.price AS old_price, n.price AS new_price, o.rank AS old_rank, n.rank AS new_rank
 FROM o
 FULL JOIN n USING (brand, name)

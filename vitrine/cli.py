@@ -15,6 +15,7 @@ from vitrine.domain import BRANDS, FACTS
 from vitrine.plans import incremental, quarantine
 from vitrine.plans.extract import extract
 from vitrine.plans.folder import refresh_from_folder
+from vitrine.plans.gate import pass_gate
 from vitrine.plans.refresh import RefreshFailedError, RefreshReport, refresh, refresh_from_csv
 from vitrine.plans.views import reopen
 from vitrine.quality.checks import QualityGateError
@@ -76,7 +77,7 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
 
     def add(name: str, run: Callable, *, about=None, source=True, warehouse=True) -> ArgumentParser:
-        summary = (about or run).__doc__.partition("\n")[0]
+        summary = _summary(about or run)
         command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(run=run)
         if source:
@@ -93,6 +94,7 @@ def _parser() -> ArgumentParser:
     add("refresh-folder", _refresh_folder)
     add("extract", _extract, warehouse=False)
     command = add("check", _check, source=False)
+    command.add_argument("--facts", help="Parquet table to check, instead of the warehouse's")
     command.add_argument("--rules", help="Parquet table of rules, instead of the standard checks")
     command.add_argument("--strict", **strict)
     add("merge", _merge).add_argument("--start-from", help="Parquet export to start the table from")
@@ -102,12 +104,18 @@ def _parser() -> ArgumentParser:
     command.add_argument("job", choices=_STREAMS)
     command.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
     add("sql", _sql, source=False).add_argument("statement")
+    add("superseded", _superseded, source=False)
+    add("queries", _list_queries, source=False, warehouse=False)
     command = add("query", _query, warehouse=False)
-    command.add_argument("name", choices=sorted(find_queries()), metavar="name", help="%(choices)s")
+    command.add_argument("name", choices=sorted(find_queries()), metavar="name")
     command.add_argument("--output", help="new folder for the whole result, as Parquet")
     return parser
 
 
+def _summary(function: Callable) -> str:
+    return function.__doc__.partition("\n")[0]
+
+
 def _show(title: str, rows: DataFrame) -> None:
     print(f"\n{title}")
     rows.show(_ROWS_SHOWN, truncate=False)
@@ -146,14 +154,15 @@ def _extract(args: Namespace) -> None:
 
 def _check(args: Namespace) -> None:
     """Check the stored fact table, and fail after the report if any check does."""
-    facts = args.warehouse.table(FACTS).read()
+    stored = args.warehouse.table(FACTS)
+    facts = read_parquet(args.spark, args.facts) if args.facts else stored.read()
     if args.rules:
         report = run_rules(read_parquet(args.spark, args.rules), facts)
     else:
         report = run_standard_suite(facts, args.warehouse.table(BRANDS).read())
     _show("checks", report.details())
     _show("summary", report.summary())
-    report.enforce(strict=args.strict)
+    pass_gate(report, args.warehouse, strict=args.strict)
 
 
 def _merge(args: Namespace) -> None:
@@ -185,6 +194,18 @@ def _sql(args: Namespace) -> None:
     _show("result", args.spark.sql(args.statement))
 
 
+def _superseded(args: Namespace) -> None:
+    """List the folders of old table versions, which a retention job may remove."""
+    for folder in args.warehouse.superseded_folders():
+        print(folder)
+
+
+def _list_queries(_: Namespace) -> None:
+    """List the ready-made queries, and what each returns."""
+    for name, query in find_queries().items():
+        print(f"{name:28}{_summary(query)}")
+
+
 def _query(args: Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
     rows = find_queries()[args.name](args.spark, args.input)

@@ -4,26 +4,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vitrine.domain import MISSING_TEXT
-from vitrine.functions.text import strip
+from vitrine.functions.text import sql_text, strip
 
 # Text of printable characters below U+1680, whose only white space can be the plain space.
 _PLAINLY_SPACED = r"\A(?>[ -~\x{A1}-\x{167F}]*)\z"
 
 
-def _given(ingredients: str) -> Column:
-    return F.when(F.col(ingredients) != MISSING_TEXT, F.col(ingredients))
+def _given_sql(ingredients: str) -> str:
+    return f"if({ingredients} != {sql_text(MISSING_TEXT)}, {ingredients}, NULL)"
 
 
 def ingredient_count(ingredients: str = "ingredients") -> Column:
     """The commas in the list plus one, empty and repeated entries included; 0 without a list."""
-    text = _given(ingredients)
-    commas = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
-    return F.coalesce(commas + 1, F.lit(0)).cast("bigint")
+    text = _given_sql(ingredients)
+    return F.expr(f"coalesce(octet_length({text}) - octet_length(replace({text}, ',')) + 1L, 0L)")
 
 
 def ingredient_pieces(ingredients: str = "ingredients") -> Column:
     """Every entry in list order, stripped and in lower case; empty without a list."""
-    pieces = F.coalesce(F.split(F.lower(_given(ingredients)), ","), F.array())
+    pieces = F.expr(f"coalesce(split(lower({_given_sql(ingredients)}), ','), array())")
     # Where it gives the same result, Spark's plain `trim` is several times faster than `strip`.
     trimmed = F.transform(pieces, lambda piece: F.trim(piece))
     is_plain = F.col(ingredients).rlike(_PLAINLY_SPACED)
@@ -32,7 +31,7 @@ def ingredient_pieces(ingredients: str = "ingredients") -> Column:
 
 def ingredient_set(ingredients: str = "ingredients") -> Column:
     """The distinct non-empty entries of the list."""
-    return F.array_distinct(F.array_remove(ingredient_pieces(ingredients), ""))
+    return F.array_except(ingredient_pieces(ingredients), F.lit([""]))
 
 
 def ingredient_hashes(ingredients: str = "ingredients") -> Column:

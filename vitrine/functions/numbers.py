@@ -1,35 +1,35 @@
-"""Strict reading of numbers from text."""
+"""Strict reading of numbers from text columns."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.text import sql_name
+from vitrine.functions.text import sql_name, sql_text
 
 _NUMBER = r"(?i)\A\s*+[+-]?(?:(?:\d++\.?+\d*+|\.\d++)(?:e[+-]?\d++)?|inf(?:inity)?)\s*+\z"
 _WHOLE_NUMBER = r"\A\s*+[+-]?\d++\s*+\z"
 
 
-def is_number(text: Column) -> Column:
-    """Whether `text` is a plain decimal, with or without exponent, or an infinity."""
-    return text.rlike(_NUMBER)
+def is_number(column: str) -> Column:
+    """Whether the text is a plain decimal, with or without exponent, or an infinity."""
+    return F.col(sql_name(column)).rlike(_NUMBER)
 
 
-def parse_number(text: Column) -> Column:
-    """`text` as a double, else null. A bare cast would also accept `12d`, `0x1p3` and `NaN`."""
-    return F.when(is_number(text), text.try_cast("double"))
+def parse_number(column: str) -> Column:
+    """The text as a double, else null. A bare cast would also accept `12d`, `0x1p3` and `NaN`."""
+    return _cast_matching(column, _NUMBER, "DOUBLE")
 
 
-def parse_whole_number(text: Column) -> Column:
-    """`text` as a bigint when it is a whole number that fits one, else null."""
-    return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("bigint"))
+def parse_whole_number(column: str) -> Column:
+    """The text as a bigint when it is a whole number that fits one, else null."""
+    return _cast_matching(column, _WHOLE_NUMBER, "BIGINT")
+
+
+def _cast_matching(column: str, pattern: str, kind: str) -> Column:
+    text = sql_name(column)
+    return F.expr(f"if({text} RLIKE {sql_text(pattern)}, try_cast({text} AS {kind}), NULL)")
 
 
 def nan_to_null(rows: DataFrame) -> DataFrame:
     """`rows` with null for every NaN, which Spark would treat as larger than any number."""
-    return rows.withColumns(
-        {
-            name: F.nanvl(sql_name(name), F.lit(None).cast(kind))
-            for name, kind in rows.dtypes
-            if kind in ("float", "double")
-        }
-    )
+    floating = [name for name, kind in rows.dtypes if kind in ("float", "double")]
+    return rows.withColumns({name: F.expr(f"nanvl({sql_name(name)}, NULL)") for name in floating})

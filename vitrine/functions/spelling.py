@@ -3,18 +3,24 @@
 Spark has neither Unicode normalisation nor rolling hashes, so these run in pandas.
 """
 
+import re
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Compiled, since pandas may hand a plain pattern to Arrow, whose classes cover only ASCII.
+_SPACES = re.compile(r"\s+")
+_NON_LETTERS = re.compile(r"[\W_]+")
+
 
 def spelling_key(text: Column | str) -> Column:
     """`text` in NFC form and lower case, with one space for each run of white space."""
 
     @F.pandas_udf("string")
     def normalize(texts: pd.Series) -> pd.Series:
-        return texts.str.normalize("NFC").str.lower().str.replace(r"\s+", " ", regex=True)
+        return texts.str.normalize("NFC").str.lower().str.replace(_SPACES, " ", regex=True)
 
     return normalize(text)
 
@@ -24,7 +30,7 @@ def letters_key(text: Column | str) -> Column:
 
     @F.pandas_udf("string")
     def fold(texts: pd.Series) -> pd.Series:
-        return texts.str.normalize("NFKD").str.casefold().str.replace(r"[\W_]+", "", regex=True)
+        return texts.str.normalize("NFKD").str.casefold().str.replace(_NON_LETTERS, "", regex=True)
 
     return fold(text)
 

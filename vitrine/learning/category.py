@@ -18,7 +18,8 @@ _SMOOTHING = 0.1
 def suggest_categories(products: DataFrame) -> Prediction:
     """`predicted_label` for every product, learned from those with a label that is not blank."""
     is_labelled = ~F.col("label").isin(MISSING_TEXT, "")
-    examples = make_examples(products, F.concat(name_words(), ingredient_set()), is_labelled, ["label"])
+    tokens = F.concat(name_words(), ingredient_set())
+    examples = make_examples(products, tokens, is_labelled, ["label"])
     rows = materialize(_classify(examples).select("row_id", "label", "predicted_label", "held_out"))
     return Prediction(rows, _evaluate(rows.where("held_out")))
 
@@ -32,13 +33,14 @@ def _classify(examples: DataFrame) -> DataFrame:
     known = F.lit(labels)
     training = training.withColumn("class", F.array_position(known, F.col("label")) - 1)
     model = NaiveBayes(labelCol="class", smoothing=_SMOOTHING).fit(training.where("class >= 0"))
-    return model.transform(examples).withColumn("predicted_label", known[F.col("prediction").cast("int")])
+    predicted_label = known[F.col("prediction").cast("int")]
+    return model.transform(examples).withColumn("predicted_label", predicted_label)
 
 
 def _evaluate(held_out: DataFrame) -> Evaluation:
     """Accuracy, against always naming the commonest held-out category."""
     per_label = held_out.groupBy("label").agg(
-        F.count("*").alias("n"), F.count_if(F.col("predicted_label") == F.col("label")).alias("hits")
+        F.count("*").alias("n"), F.expr("count_if(predicted_label = label)").alias("hits")
     )
     figures = per_label.selectExpr("coalesce(sum(n), 0)", "sum(hits) / sum(n)", "max(n) / sum(n)")
     return Evaluation("label", "accuracy", *figures.first())

@@ -35,7 +35,9 @@ class Evaluation(NamedTuple):
     baseline: float | None
 
 
-EVALUATION_SCHEMA = "target string, metric string, nb_held_out bigint, model double, baseline double"
+EVALUATION_SCHEMA = (
+    "target string, metric string, nb_held_out bigint, model double, baseline double"
+)
 
 
 @dataclass(frozen=True)
@@ -75,9 +77,11 @@ def make_examples(
 
     Labelled rows are one or the other, by a hash of their brand and name. The rest are neither.
     """
-    slot = F.pmod(F.xxhash64(*PRODUCT_KEY), F.lit(_SLOTS))
-    rows = products.select("row_id", *keep, tokens.alias("tokens"), F.when(is_labelled, slot).alias("slot"))
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=NB_FEATURES, binary=True)
+    slot = F.when(is_labelled, F.pmod(F.xxhash64(*PRODUCT_KEY), F.lit(_SLOTS)))
+    rows = products.select("row_id", *keep, tokens.alias("tokens"), slot.alias("slot"))
+    hashing = HashingTF(
+        inputCol="tokens", outputCol="features", numFeatures=NB_FEATURES, binary=True
+    )
     examples = materialize(hashing.transform(rows).drop("tokens"))
 
     sizes = examples.where("slot IS NOT NULL").groupBy("slot").count()

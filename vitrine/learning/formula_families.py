@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from vitrine.analytics.prices import has_finite_price
 from vitrine.functions.ingredients import ingredient_set
 from vitrine.operators.joins import join_lookup
+from vitrine.session import shuffle_partitions
 from vitrine.storage.scratch import materialize
 
 NB_FAMILIES = 24
@@ -37,17 +38,14 @@ def assign_families(products: DataFrame, nb_families: int = NB_FAMILIES) -> Data
     listed = materialize(products.select(*columns, ingredient_set().alias("items")))
     has_formula = F.size("items") >= MIN_INGREDIENTS
     weights = _rarity_weights(listed.where(has_formula))
-    unplaced = listed.selectExpr("*", "bigint(NULL) AS family_id", "string(NULL) AS key_ingredients")
     if not weights:
-        return unplaced.drop("items")
+        return _without_family(listed.drop("items"))
 
-    vocabulary = CountVectorizerModel.from_vocabulary(list(weights), "formula", "present")
-    weighting = ElementwiseProduct(scalingVec=list(weights.values()), inputCol="present", outputCol="features")
-    formulas = listed.withColumn("formula", F.when(has_formula, F.col("items")).otherwise(F.array()))
-    vectors = materialize(weighting.transform(vocabulary.transform(formulas)).drop("items", "formula", "present"))
+    formulas = listed.withColumn("items", F.when(has_formula, F.col("items")).otherwise(F.array()))
+    vectors = materialize(_vectorize(formulas, weights))
     is_placeable = F.size(F.unwrap_udt("features")["values"]) > 0
     placed = _cluster(vectors.where(is_placeable), nb_families, list(weights))
-    everyone = placed.unionByName(vectors.where(~is_placeable), allowMissingColumns=True)
+    everyone = placed.unionByName(_without_family(vectors.where(~is_placeable)))
     return materialize(everyone.drop("features"))
 
 
@@ -73,8 +71,13 @@ def compare_categories(members: DataFrame) -> DataFrame:
 def with_comparison(members: DataFrame) -> DataFrame:
     """Add to each product the figures of its family, overall and within the product's category."""
     comparison = compare_categories(members).drop("key_ingredients")
-    compared = join_lookup(members, comparison, ["family_id", "categorie"], "left")
-    return compared.select(*members.columns, *(c for c in comparison.columns if c not in members.columns))
+    key = ["family_id", "categorie"]
+    compared = join_lookup(members, comparison, key, "left")
+    return compared.select(*members.columns, *comparison.drop(*key).columns)
+
+
+def _without_family(products: DataFrame) -> DataFrame:
+    return products.selectExpr("*", "bigint(NULL) AS family_id", "string(NULL) AS key_ingredients")
 
 
 def _rarity_weights(formulas: DataFrame) -> dict[str, float]:
@@ -85,15 +88,28 @@ def _rarity_weights(formulas: DataFrame) -> dict[str, float]:
     return {item: float(np.log((nb_formulas + 1) / count)) for item, count in commonest}
 
 
+def _vectorize(formulas: DataFrame, weights: dict[str, float]) -> DataFrame:
+    """Replace `items` by `features`, which holds the weight of each item that is present."""
+    marking = CountVectorizerModel.from_vocabulary(list(weights), "items", "present")
+    weighting = ElementwiseProduct(
+        scalingVec=list(weights.values()), inputCol="present", outputCol="features"
+    )
+    return weighting.transform(marking.transform(formulas)).drop("items", "present")
+
+
 def _cluster(vectors: DataFrame, nb_families: int, vocabulary: list[str]) -> DataFrame:
     # The seeded start picks rows by position, so the same rows must come in the same order.
-    partitions = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(vectors.sparkSession)
     ordered = vectors.repartition(partitions, "row_id").sortWithinPartitions("row_id")
-    model = KMeans(k=nb_families, distanceMeasure="cosine", maxIter=_MAX_ITERATIONS, seed=0).fit(ordered)
-    names = [
-        ", ".join(vocabulary[at] for at in np.argsort(-centre.round(9), kind="stable")[:_KEY_INGREDIENTS])
-        for centre in model.clusterCenters()
-    ]
+    k_means = KMeans(k=nb_families, distanceMeasure="cosine", maxIter=_MAX_ITERATIONS, seed=0)
+    model = k_means.fit(ordered)
+
+    names = [_name_family(centre, vocabulary) for centre in model.clusterCenters()]
     family = F.col("prediction")
     added = {"family_id": (family + 1).cast("bigint"), "key_ingredients": F.lit(names)[family]}
     return model.transform(vectors).withColumns(added).drop("prediction")
+
+
+def _name_family(centre: np.ndarray, vocabulary: list[str]) -> str:
+    heaviest_first = np.argsort(-centre.round(9), kind="stable")
+    return ", ".join(vocabulary[at] for at in heaviest_first[:_KEY_INGREDIENTS])

@@ -35,19 +35,16 @@ _MAX_LOG_PRICE = 700
 
 def estimate_prices(products: DataFrame) -> Prediction:
     """`expected_price` for every product with a finite price, and `price_ratio`, actual over it."""
-    tokens = F.concat(F.array(F.concat(F.lit("label,"), F.lower("label"))), name_words(), ingredient_set())
-    priced = products.where(has_finite_price())
-    examples = make_examples(priced, tokens, F.lit(True), ["brand", "price"])
-    fitted = materialize(_regress(examples.withColumn("log_price", F.log("price"))).drop("features"))
-
-    residual = F.when(F.col("is_training"), F.col("log_price") - F.col("prediction"))
-    brands = fitted.groupBy("brand").agg(F.sum(residual).alias("total"), F.count(residual).alias("n"))
-    # A training row is left out of its own brand's mark-up, so that an odd price still looks odd.
-    others_total = F.coalesce("total", F.lit(0.0)) - F.coalesce(residual, F.lit(0.0))
-    mark_up = others_total / (F.col("n") - F.col("is_training").cast("int") + _BRAND_PRIOR_ROWS)
-    estimate = F.round(F.col("prediction") + mark_up, PREDICTION_PLACES)
+    # No word or ingredient has a comma, so the category's token is unlike any of them.
+    category = F.array(F.concat(F.lit("label,"), F.lower("label")))
+    tokens = F.concat(category, name_words(), ingredient_set())
+    priced = products.where(has_finite_price()).withColumn("log_price", F.log("price"))
+    examples = make_examples(priced, tokens, F.lit(True), ["brand", "price", "log_price"])
+    fitted = materialize(_regress(examples).drop("features"))
+
+    estimate = F.round(F.col("prediction") + F.col("mark_up"), PREDICTION_PLACES)
     expected = F.exp(F.greatest(F.least(estimate, F.lit(_MAX_LOG_PRICE)), F.lit(-_MAX_LOG_PRICE)))
-    rows = join_lookup(fitted, brands, ["brand"]).select(
+    rows = _with_brand_mark_up(fitted).select(
         "row_id",
         "price",
         expected.alias("expected_price"),
@@ -71,6 +68,15 @@ def _regress(examples: DataFrame) -> DataFrame:
     return lasso.fit(training).transform(examples)
 
 
+def _with_brand_mark_up(fitted: DataFrame) -> DataFrame:
+    """Add `mark_up`. A training row is left out of its own, so an odd price still looks odd."""
+    residual = F.expr("if(is_training, log_price - prediction, 0)")
+    weight = F.col("is_training").cast("int")
+    brands = fitted.groupBy("brand").agg(F.sum(residual).alias("total"), F.sum(weight).alias("n"))
+    mark_up = (F.col("total") - residual) / (F.col("n") - weight + _BRAND_PRIOR_ROWS)
+    return join_lookup(fitted, brands, ["brand"]).withColumn("mark_up", mark_up)
+
+
 def _evaluate(rows: DataFrame, training: DataFrame) -> Evaluation:
     """Mean absolute log ratio, against always guessing the median training price."""
     median = training.agg(F.percentile_approx("price", 0.5)).first()[0]

@@ -17,7 +17,8 @@ _CHANCE = 0.5
 
 def estimate_sensitive_skin(products: DataFrame) -> Prediction:
     """The `probability` that each product's `sensitive` flag is 1, learned where it is 0 or 1."""
-    examples = make_examples(products, ingredient_set(), F.col("sensitive").isin(0, 1), ["sensitive"])
+    is_labelled = F.col("sensitive").isin(0, 1)
+    examples = make_examples(products, ingredient_set(), is_labelled, ["sensitive"])
     rows = materialize(_score(examples).select("row_id", "sensitive", "probability", "held_out"))
     return Prediction(rows, _evaluate(rows.where("held_out")))
 
@@ -45,7 +46,8 @@ def _score(examples: DataFrame) -> DataFrame:
 def _evaluate(held_out: DataFrame) -> Evaluation:
     """The area under the ROC curve, ties counting half, against chance."""
     levels = held_out.groupBy("probability").agg(
-        F.expr("double(count_if(sensitive = 1)) AS suited"), F.expr("count_if(sensitive = 0) AS unsuited")
+        F.expr("double(count_if(sensitive = 1)) AS suited"),
+        F.expr("count_if(sensitive = 0) AS unsuited"),
     )
     # Rounded probabilities have 10,001 levels at most, which one task can order.
     outranked = F.sum("unsuited").over(Window.orderBy("probability")) - F.col("unsuited") / 2

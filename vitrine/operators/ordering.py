@@ -33,23 +33,27 @@ def with_running_total(
     from the sums of the slices before it.
     """
     sliced = materialize(slice_by_range(rows, [*within, *order]))
+    in_slice = Window.partitionBy(*within, SLICE)
+    so_far = in_slice.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running, overall = F.sum(weight).over(so_far), F.sum(weight).over(in_slice)
+    # Spark merges small slices, and a single one has no sums to carry over.
+    if len(sliced.inputFiles()) > 1:
+        sliced = sliced.join(_carried_sums(sliced, weight, within), [*within, SLICE])
+        running, overall = F.col("_start") + running, F.col("_total")
+    added = {name: running} | ({total: overall} if total else {})
+    return sliced.withColumns(added).select(*rows.columns, *added)
+
+
+def _carried_sums(sliced: DataFrame, weight: Column, within: Sequence[str]) -> DataFrame:
+    """Per group and slice: `_start`, the sum over the slices before it, and the `_total`."""
     group = Window.partitionBy(*within)
     slices = sliced.groupBy(*within, SLICE).agg(F.sum(weight).alias("_sum"))
-    slices = slices.withColumns(
+    return slices.withColumns(
         {
             "_start": F.sum("_sum").over(group.orderBy(SLICE)) - F.col("_sum"),
             "_total": F.sum("_sum").over(group),
         }
     )
-    so_far = (
-        Window.partitionBy(*within, SLICE)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    added = [(F.col("_start") + F.sum(weight).over(so_far)).alias(name)]
-    if total:
-        added.append(F.col("_total").alias(total))
-    return sliced.join(slices, [*within, SLICE]).select(*rows.columns, *added)
 
 
 def with_row_number(rows: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.domain import CSV_HEADERS, EXPECTED_FIELDS, REQUIRED_FIELDS
-from vitrine.sources.csv_files import CsvFiles, read_csv_files
+from vitrine.sources.csv_files import read_csv_files
 from vitrine.sources.csv_profiles import infer_types, profile_files
 from vitrine.sources.csv_records import all_cells
 from vitrine.storage.scratch import materialize
@@ -47,13 +47,13 @@ def extract(spark: SparkSession, paths: str | Sequence[str]) -> Extraction:
     return Extraction(records, files.malformed(), profile, infer_types(files))
 
 
-def export_columns(parts: CsvFiles) -> dict[str, str]:
-    """The `column: header name` pairs of an export that comes in one or more files.
+def export_columns(headers: DataFrame) -> dict[str, str]:
+    """The `column: header name` pairs of an export, given the `header` of each of its files.
 
     Every file that is not empty must have the required columns. Unexpected ones are kept as
     `extra_<name>`.
     """
-    is_everywhere = _header_names(parts)
+    is_everywhere = _header_names(headers)
     if missing := [name for name in REQUIRED_FIELDS if not is_everywhere.get(CSV_HEADERS[name])]:
         raise MissingColumnsError(missing)
 
@@ -67,10 +67,10 @@ def export_columns(parts: CsvFiles) -> dict[str, str]:
     return columns
 
 
-def _header_names(parts: CsvFiles) -> dict[str, bool]:
+def _header_names(headers: DataFrame) -> dict[str, bool]:
     """The names that occur in any header, leftmost first, and whether each is in all of them."""
     names = (
-        parts.headers.select(F.posexplode(F.array_distinct("header")).alias("place", "name"))
+        headers.select(F.posexplode(F.array_distinct("header")).alias("place", "name"))
         .groupBy("name")
         .agg(
             F.min("place").alias("first_place"),

@@ -24,12 +24,12 @@ def refresh_from_folder(path: str, warehouse: Warehouse) -> DataFrame:
     """
     with scratch_scope(warehouse.spark):
         folder = read_csv_files(warehouse.spark, path)
-        triage = folder.triage()
+        triage = Triage(folder.records)
         run_concurrently(
             warehouse.spark,
-            lambda: load_star(folder.pool(triage.loadable), warehouse),
+            lambda: load_star(folder.pool(triage.loadable()), warehouse),
             lambda: warehouse.store(REJECTED_FILES, triage.rejected_files(folder.listing)),
-            lambda: warehouse.store(MALFORMED_RECORDS, triage.malformed),
+            lambda: warehouse.store(MALFORMED_RECORDS, triage.malformed()),
         )
         publish_models(warehouse)
         return warehouse.save_report("files", _account(folder, triage, warehouse))
@@ -45,8 +45,8 @@ def _account(folder: CsvFolder, triage: Triage, warehouse: Warehouse) -> DataFra
     staged = warehouse.read(STAGING).withColumn("file_no", folder.file_no())
     return (
         folder.listing.join(rejected, "file", "left")
-        .join(count_by(triage.loadable, "file", "nb_sound"), "file", "left")
-        .join(count_by(triage.malformed, "file", "nb_malformed"), "file", "left")
+        .join(count_by(triage.loadable(), "file", "nb_sound"), "file", "left")
+        .join(count_by(triage.malformed(), "file", "nb_malformed"), "file", "left")
         .join(count_by(staged, "file_no", "nb_loaded"), "file_no", "left")
         .fillna({"status": "loaded", "nb_sound": 0, "nb_malformed": 0, "nb_loaded": 0})
         .withColumn("nb_records", F.col("nb_sound") + F.col("nb_malformed"))

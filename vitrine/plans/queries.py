@@ -1,11 +1,16 @@
 """Trial runs of the batch jobs on a dataset, each in an empty warehouse on scratch storage."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.changes.current import CurrentCatalog
 from vitrine.plans import incremental, quarantine
+from vitrine.plans.gate import CHECK_SUMMARY, pass_gate
 from vitrine.plans.refresh import load_star
 from vitrine.plans.views import describe_views, publish_models
+from vitrine.quality.checks import QualityGateError
+from vitrine.quality.rules import run_rules
 from vitrine.session import small_frame
 from vitrine.sources.dataset import read_table
 from vitrine.storage.warehouse import TableExistsError, scratch_warehouse
@@ -49,6 +54,16 @@ def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         return stored.select("row_id", "reason", "duplicate_of", "brand", "name", "price", "rank")
 
 
+def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the stored facts through the gate of declared rules, and give its saved verdict."""
+    rules = read_table(spark, data_dir, "quality_rules")
+    quality = run_rules(rules, read_table(spark, data_dir, "stored_facts"))
+    with scratch_warehouse(spark) as warehouse:
+        with suppress(QualityGateError):
+            pass_gate(quality, warehouse)
+        return warehouse.report(CHECK_SUMMARY).read()
+
+
 def quality_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store which fact rows violate which standard check, so that their loads can be traced."""
     with scratch_warehouse(spark) as warehouse:

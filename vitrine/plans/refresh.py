@@ -15,12 +15,13 @@ from vitrine.analytics import reports
 from vitrine.analytics.models import CATEGORY_STATS
 from vitrine.domain import BRANDS, CATEGORIES, EXPECTED_FIELDS, FACTS, STAGING
 from vitrine.plans.extract import export_columns
+from vitrine.plans.gate import save_quality_reports
 from vitrine.plans.views import publish_models
 from vitrine.quality.checks import PASS, QualityGateError, QualityReport
 from vitrine.quality.profiling import Profile, observe_profile
 from vitrine.quality.suite import run_standard_suite
 from vitrine.session import map_concurrently, run_concurrently, small_frame
-from vitrine.sources.csv_files import read_csv_files
+from vitrine.sources.csv_files import Triage, read_csv_files
 from vitrine.storage.scratch import scratch_scope
 from vitrine.storage.warehouse import Warehouse
 from vitrine.transform.cleaning import clean_records, collapse_repeats, require_fields
@@ -74,11 +75,12 @@ def refresh_from_csv(path: str, warehouse: Warehouse, *, strict: bool = False) -
     """
     with scratch_scope(warehouse.spark):
         export = read_csv_files(warehouse.spark, path)
-        triage = export.triage(export_columns(export))
+        triage = Triage(export.records)
+        raw = export.pool(triage.loadable(export_columns(triage.headers())))
         _, report = run_concurrently(
             warehouse.spark,
-            lambda: warehouse.store(MALFORMED_RECORDS, triage.malformed),
-            lambda: refresh(export.pool(triage.loadable), warehouse, strict=strict),
+            lambda: warehouse.store(MALFORMED_RECORDS, triage.malformed()),
+            lambda: refresh(raw, warehouse, strict=strict),
         )
     return report
 
@@ -90,16 +92,16 @@ def refresh(raw: DataFrame, warehouse: Warehouse, *, strict: bool = False) -> Re
     `RefreshFailedError` after saving the reports if a check fails or, when `strict`, cannot run.
     """
     names, profile = load_star(raw, warehouse)
-    row_counts, views, quality = run_concurrently(
+    row_counts, views, (quality, check_reports), other_reports = run_concurrently(
         warehouse.spark,
         lambda: warehouse.row_counts(names).collect(),
         lambda: publish_models(warehouse),
-        lambda: run_standard_suite(warehouse.read(FACTS), warehouse.read(BRANDS)),
+        lambda: _check(warehouse),
+        lambda: _save_reports(warehouse, profile),
     )
     tables = {row.table_name: row.nb_lignes for row in row_counts}
     log.info("stored rows: %s", tables)
-    saved = _save_reports(warehouse, profile, quality, views)
-    report = RefreshReport(profile, tables, views, quality, saved)
+    report = RefreshReport(profile, tables, views, quality, check_reports | other_reports)
     try:
         quality.enforce(strict=strict)
     except QualityGateError as error:
@@ -125,25 +127,33 @@ def load_star(raw: DataFrame, warehouse: Warehouse) -> tuple[list[str], Profile]
     log.info("read %d rows, of which %d are repeats", profile.nb_rows, profile.nb_repeats)
 
     builders = table_builders(staging)
-    map_concurrently(warehouse.spark, lambda name: warehouse.store(name, builders[name]()), builders)
+    map_concurrently(
+        warehouse.spark, lambda name: warehouse.store(name, builders[name]()), builders
+    )
     if CATEGORIES not in builders and warehouse.table(CATEGORIES).exists():
         warehouse.store(CATEGORIES, warehouse.table(CATEGORIES).read().limit(0))
     return [STAGING, *builders], profile
 
 
-def _save_reports(
-    warehouse: Warehouse, profile: Profile, quality: QualityReport, views: dict[str, bool]
-) -> dict[str, DataFrame]:
+def _check(warehouse: Warehouse) -> tuple[QualityReport, dict[str, DataFrame]]:
+    quality = run_standard_suite(warehouse.read(FACTS), warehouse.read(BRANDS))
+    return quality, save_quality_reports(quality, warehouse)
+
+
+def _save_reports(warehouse: Warehouse, profile: Profile) -> dict[str, DataFrame]:
+    facts = warehouse.read(FACTS)
     builders: dict[str, Callable[[], DataFrame]] = {
         "profile": lambda: profile.details().coalesce(1),
-        "quality": lambda: quality.details().coalesce(1),
         "top_brands": lambda: reports.best_brands(warehouse.read(BRANDS)),
-        "categories": lambda: reports.rank_categories(warehouse.read(CATEGORY_STATS.view)),
-        "segments": lambda: reports.summarize_segments(warehouse.read(FACTS)),
+        "categories": lambda: reports.rank_categories(CATEGORY_STATS(_labelled(facts))),
+        "segments": lambda: reports.summarize_segments(facts),
     }
-    if not views[CATEGORY_STATS.view]:
-        del builders["categories"]
     saved = map_concurrently(
         warehouse.spark, lambda name: warehouse.save_report(name, builders[name]()), builders
     )
     return dict(zip(builders, saved, strict=True))
+
+
+def _labelled(facts: DataFrame) -> DataFrame:
+    """The facts, or none if they have no labels, so that no older category report lingers."""
+    return facts if "label" in facts.columns else facts.withColumn("label", F.lit("")).limit(0)

@@ -162,7 +162,9 @@ def run_checks(
         elif isinstance(check, InvalidCheck):
             _log_problem(check, check.problem)
     results = (_judge(number, check, counts.get(check)) for number, check in checks.items())
-    return QualityReport(spark, tuple(results))
+    report = QualityReport(spark, tuple(results))
+    log.info("%d of %d checks pass (%s%%)", len(report.having(PASS)), len(checks), report.pass_rate)
+    return report
 
 
 def _count_violations(table: DataFrame, checks: Sequence[RowCheck]) -> dict[Check, int]:

@@ -150,7 +150,7 @@ def unparsable(raw: DataFrame, fields: Sequence[str] = ("price", "rank")) -> Dat
     """The texts that are not numbers, with how often and where each first occurs."""
     return (
         raw.unpivot("row_id", list(fields), "column_name", "raw_text")
-        .where(~is_number(F.col("raw_text")))
+        .where(~is_number("raw_text"))
         .groupBy("column_name", "raw_text")
         .agg(F.count("*").alias("nb_rows"), F.min("row_id").alias("first_row_id"))
     )

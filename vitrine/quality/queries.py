@@ -44,19 +44,10 @@ def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _standard_report(spark, data_dir).summary()
 
 
-def _rule_report(spark: SparkSession, data_dir: str) -> QualityReport:
-    rules = read_table(spark, data_dir, "quality_rules")
-    return run_rules(rules, read_table(spark, data_dir, "stored_facts"))
-
-
 def check_with_tolerance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each declared rule on the stored facts, within its own tolerance."""
-    return _rule_report(spark, data_dir).details("rule_id")
-
-
-def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pass rate and verdict of the declared rules, with the ids of those that failed."""
-    return _rule_report(spark, data_dir).summary()
+    rules = read_table(spark, data_dir, "quality_rules")
+    return run_rules(rules, read_table(spark, data_dir, "stored_facts")).details("rule_id")
 
 
 def quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ WITH cells AS (
 ), counts AS (
     SELECT rule_id, count(cells.target_column) FILTER (CASE kind
         WHEN 'not_null' THEN cell IS NULL
-        WHEN 'range' THEN try_cast(cell AS DOUBLE) < min_value OR try_cast(cell AS DOUBLE) > max_value
+        WHEN 'range' THEN try_cast(cell AS DOUBLE) < min_value
+                       OR try_cast(cell AS DOUBLE) > max_value
         ELSE cell IS NOT NULL AND NOT coalesce(list_contains(accepted, cell), false)
     END) AS n
     FROM runnable

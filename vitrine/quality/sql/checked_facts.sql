@@ -9,7 +9,8 @@ SELECT fact_id, load_id, loaded_at, unnest([
      violated: score_popularite NOT BETWEEN 0 AND 1},
     {test_no: 7, test: 'accepted_values: segment_prix',
      violated: segment_prix NOT IN ('budget', 'milieu_de_gamme', 'premium', 'luxe', 'inconnu')},
-    {test_no: 8, test: 'accepted_values: est_premium (0 ou 1)', violated: est_premium NOT IN (0, 1)},
+    {test_no: 8, test: 'accepted_values: est_premium (0 ou 1)',
+     violated: est_premium NOT IN (0, 1)},
     {test_no: 9, test: 'coherence: produit premium => prix > 60',
      violated: est_premium = 1 AND price <= 60}
 ], recursive := true)

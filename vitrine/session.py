@@ -42,6 +42,8 @@ def build_session() -> SparkSession:
         SparkSession.builder.appName("vitrine")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        # Recording the Python line of every expression costs more than building it.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
 

@@ -10,7 +10,13 @@ from vitrine.domain import CSV_HEADERS, REQUIRED_FIELDS
 from vitrine.operators.joins import LookupJoin
 from vitrine.session import WHOLE_FILE_BYTES, small_frame
 from vitrine.sources.csv_blocks import cut_at_records
-from vitrine.sources.csv_records import is_data, is_malformed, missing_headers, named_cells
+from vitrine.sources.csv_records import (
+    is_data,
+    is_malformed,
+    missing_headers,
+    named_cells,
+    unexpected_headers,
+)
 from vitrine.sources.csv_text import first_record, parse_stretches
 from vitrine.storage.files import input_files, literal_path, opening_input
 from vitrine.storage.scratch import materialize
@@ -19,22 +25,45 @@ from vitrine.storage.scratch import materialize
 _COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 
 
-@dataclass(frozen=True)
 class Triage:
     """The content of some files, sorted by what becomes of it.
 
-    `headers` has `(file, header)` for each file with any record. The records of files that have the
-    required columns are either in `loadable`, as `(file, record_no)` and their named cells, or in
-    `malformed`, as they were read.
+    The files are parsed once, into a scratch table that has the product fields as columns. Of a
+    file that lacks required columns, only the header is kept.
     """
 
-    headers: DataFrame
-    loadable: DataFrame
-    malformed: DataFrame
+    def __init__(self, records: DataFrame):
+        has_required_columns = F.size(missing_headers(REQUIRED_FIELDS)) == 0
+        is_loadable = is_data() & ~is_malformed()
+        keep_whole = ~is_loadable | (F.size(unexpected_headers()) > 0)
+        self._parsed = materialize(
+            records.where(has_required_columns | ~is_data()).select(
+                "file",
+                "record_no",
+                is_loadable.alias("is_loadable"),
+                *named_cells(CSV_HEADERS),
+                *(F.when(keep_whole, F.col(name)).alias(name) for name in ("header", "fields")),
+            )
+        )
+
+    def headers(self) -> DataFrame:
+        """`(file, header)` for each file with any record."""
+        return self._parsed.where(~is_data()).select("file", "header")
+
+    def loadable(self, columns: Mapping[str, str] = CSV_HEADERS) -> DataFrame:
+        """`file`, `record_no` and each `column: header name` of the well-formed records."""
+        unexpected = {column: name for column, name in columns.items() if column not in CSV_HEADERS}
+        records = self._parsed.where("is_loadable").select("*", *named_cells(unexpected))
+        return records.select("file", "record_no", *columns)
+
+    def malformed(self) -> DataFrame:
+        """The records with more fields than their header, as they were read."""
+        records = self._parsed.where(is_data() & ~F.col("is_loadable"))
+        return records.select("file", "record_no", "header", "fields")
 
     def rejected_files(self, listing: DataFrame) -> DataFrame:
         """Each listed `file` that lacks required columns, with its header and those columns."""
-        files = _headers_of_all(listing, self.headers)
+        files = _headers_of_all(listing, self.headers())
         lacking = files.withColumn("missing_columns", missing_headers(REQUIRED_FIELDS))
         return lacking.where("size(missing_columns) > 0")
 
@@ -66,25 +95,6 @@ class CsvFiles:
         """`file`, `record_no` and the product fields of the well-formed records, as text."""
         return self.well_formed().select("file", "record_no", *named_cells(CSV_HEADERS))
 
-    def triage(self, columns: Mapping[str, str] = CSV_HEADERS) -> Triage:
-        """Parse the files once, into a scratch table, for a job that uses all parts of them."""
-        has_required_columns = F.size(missing_headers(REQUIRED_FIELDS)) == 0
-        is_loadable = is_data() & ~is_malformed()
-        parsed = materialize(
-            self.records.where(has_required_columns | ~is_data()).select(
-                "file",
-                "record_no",
-                is_loadable.alias("is_loadable"),
-                *named_cells(columns),
-                *(F.when(~is_loadable, F.col(name)).alias(name) for name in ("header", "fields")),
-            )
-        )
-        return Triage(
-            headers=parsed.where(~is_data()).select("file", "header"),
-            loadable=parsed.where("is_loadable").select("file", "record_no", *columns),
-            malformed=parsed.where(is_data() & ~F.col("is_loadable")).select(self.records.columns),
-        )
-
 
 @dataclass(frozen=True)
 class CsvFolder(CsvFiles):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vitrine.domain import CSV_HEADERS, EXPECTED_FIELDS
 from vitrine.functions.numbers import is_number, parse_whole_number
 from vitrine.functions.text import fingerprint
-from vitrine.sources.csv_files import CsvFiles
+from vitrine.sources.csv_files import CsvFiles, CsvFolder
 from vitrine.sources.csv_records import all_cells, is_data, is_malformed, missing_headers
 
 
@@ -29,14 +29,13 @@ def infer_types(files: CsvFiles) -> DataFrame:
 
     Whole numbers with gaps are `double`, and so is a column of nothing but gaps.
     """
-    cell = F.col("cell")
     cells = files.records.where(~is_malformed()).select(
         "file", "record_no", "header", F.posexplode(all_cells()).alias("at", "cell")
     )
     nb_records = F.count_if(is_data())
-    nb_whole = F.count_if(is_data() & parse_whole_number(cell).isNotNull())
-    nb_text = F.count_if(is_data() & ~is_number(cell))
-    nb_missing = F.count_if(is_data() & cell.isNull())
+    nb_whole = F.count_if(is_data() & parse_whole_number("cell").isNotNull())
+    nb_text = F.count_if(is_data() & ~is_number("cell"))
+    nb_missing = F.count_if(is_data() & F.isnull("cell"))
     type_name = (
         F.when((nb_records == 0) | (nb_text > 0), "string")
         .when(nb_whole == nb_records, "bigint")
@@ -49,28 +48,17 @@ def infer_types(files: CsvFiles) -> DataFrame:
     ).agg(type_name.alias("type_name"), nb_missing.alias("nb_manquants"))
 
 
-def profile_files(files: CsvFiles) -> DataFrame:
+def profile_files(folder: CsvFolder) -> DataFrame:
     """Per file: the expected columns that it lacks, its size, repeats and missing values.
 
     Records are compared on all the header's columns, unexpected ones too.
     """
-    # No value is empty text, so empty text can stand for null in the fingerprint.
-    cells = files.well_formed().select(
-        "file", F.transform(all_cells(), lambda cell: F.coalesce(cell, F.lit(""))).alias("cells")
-    )
-    nb_missing = F.size("cells") - F.size(F.array_remove("cells", ""))
-    records = cells.groupBy("file", fingerprint("cells").alias("record")).agg(
-        F.count("*").alias("nb_copies"), F.sum(nb_missing).alias("nb_missing")
-    )
-    counts = records.groupBy("file").agg(
-        F.sum("nb_copies").alias("nb_lignes"),
-        F.sum(F.col("nb_copies") - 1).alias("doublons"),
-        F.sum("nb_missing").alias("valeurs_manquantes"),
-    )
+    counts = _count_records(folder.records.where(~is_malformed()))
     missing = missing_headers(EXPECTED_FIELDS)
     return (
-        files.headers.join(counts, "file", "left")
-        .fillna(0, counts.columns[1:])
+        folder.listing.join(counts, "file", "left")
+        .fillna(0)
+        .withColumn("header", F.coalesce("header", F.array()))
         .select(
             "file",
             (F.size(missing) == 0).alias("schema_valide"),
@@ -81,3 +69,23 @@ def profile_files(files: CsvFiles) -> DataFrame:
             "valeurs_manquantes",
         )
     )
+
+
+def _count_records(records: DataFrame) -> DataFrame:
+    """Per file: its `header` and its counts. Only a fingerprint of each record is shuffled."""
+    # No value is empty text, so empty text can stand for null in the fingerprint.
+    cells = F.transform(all_cells(), lambda cell: F.coalesce(cell, F.lit("")))
+    rows = records.select(
+        "file",
+        F.when(~is_data(), F.col("header")).alias("header"),
+        F.when(is_data(), cells).alias("cells"),
+    )
+    distinct = rows.groupBy("file", "header", fingerprint("cells").alias("record")).agg(
+        F.count("cells").alias("nb_lignes"),
+        (F.count("*") - 1).alias("doublons"),
+        F.sum(F.size("cells") - F.size(F.array_remove("cells", ""))).alias("valeurs_manquantes"),
+    )
+    totals = [F.sum(name).alias(name) for name in ("nb_lignes", "doublons", "valeurs_manquantes")]
+    # Picking an array takes a sort, so that waits until each file is down to two rows.
+    halves = distinct.groupBy("file", "header").agg(*totals)
+    return halves.groupBy("file").agg(F.max("header").alias("header"), *totals)

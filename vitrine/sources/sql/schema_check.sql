@@ -1,5 +1,6 @@
 WITH expected AS (
-    SELECT file_id, unnest(['Label', 'Brand', 'Name', 'Price', 'Rank', 'Ingredients']) AS column_name
+    SELECT file_id,
+           unnest(['Label', 'Brand', 'Name', 'Price', 'Rank', 'Ingredients']) AS column_name
     FROM catalog_files
 )
 SELECT file_id, column_name, coalesce(list_contains(header, column_name), false) AS present,

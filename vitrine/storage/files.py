@@ -29,7 +29,10 @@ def literal_path(uri: str) -> str:
 
 def input_files(scan: DataFrame) -> list[str]:
     """The sorted files of a scan, spelt as in its `_metadata.file_path`."""
-    return sorted(re.sub(r"^(\w+):///", r"\1:/", uri) for uri in scan.inputFiles())
+    # `DataFrame.inputFiles` would fetch the names from the JVM one call at a time.
+    strings = scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils
+    uris = strings.join("\n", scan._jdf.inputFiles())
+    return sorted(re.sub(r"^(\w+):///", r"\1:/", uri) for uri in uris.split("\n") if uri)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

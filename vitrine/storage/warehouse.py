@@ -24,6 +24,7 @@ LAYERS = ("staging", "dimensions", "mart")
 DEFAULT_LAYER = "staging"
 TABLE_LAYERS = {STAGING: "staging", BRANDS: "dimensions", CATEGORIES: "dimensions", FACTS: "mart"}
 
+_REPORTS = "reports"
 _IDENTIFIER = re.compile(r"[a-z][a-z0-9_]*")
 
 
@@ -74,7 +75,8 @@ class Warehouse:
         for layer in layers:
             # Dropping a database empties its folder, so that folder must hold no table.
             location = sql_text(f"{self.root}/_databases/{layer}")
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} LOCATION {location}")
+            database = self.prefix + layer
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
 
     def store(self, name: str, rows: DataFrame, *, replace: bool = True) -> DataFrame:
         """Make `rows` the whole content of a table, and return the stored table.
@@ -135,7 +137,14 @@ class Warehouse:
         """The files of a report, which need not exist yet."""
         if not _IDENTIFIER.fullmatch(name):
             raise ValueError(f"not a report name: {name!r}")
-        return StoredTable(self.spark, f"{self.root}/reports/{name}")
+        return StoredTable(self.spark, f"{self.root}/{_REPORTS}/{name}")
+
+    def superseded_folders(self) -> Iterator[str]:
+        """The old versions and abandoned writes of all tables and reports."""
+        for area in (*LAYERS, _REPORTS):
+            for name in files.list_names(self.spark, f"{self.root}/{area}"):
+                table = StoredTable(self.spark, f"{self.root}/{area}/{name}")
+                yield from table.superseded_folders()
 
     def _refuse_foreign_table(self, name: str) -> None:
         """Our tables are all external. Dropping a managed one would delete someone's files."""
@@ -161,7 +170,8 @@ def scratch_warehouse(spark: SparkSession) -> Iterator[Warehouse]:
 
     Its names leave the catalog afterwards. DataFrames that were read from it stay valid.
     """
-    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"), f"trial_{uuid.uuid4().hex[:12]}_")
+    prefix = f"trial_{uuid.uuid4().hex[:12]}_"
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"), prefix)
     try:
         yield warehouse
     finally:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from vitrine.domain import FACT_COLUMNS, PRODUCT_FIELDS
 from vitrine.functions.text import fingerprint
 from vitrine.session import run_concurrently, small_frame
-from vitrine.sources.csv_files import parse_files, split_by_size
+from vitrine.sources.csv_files import Triage, parse_files, split_by_size
 from vitrine.streaming.job import StreamJob
 from vitrine.transform.cleaning import clean_records
 from vitrine.transform.enrichment import enrich
@@ -61,13 +61,13 @@ class FileIngest(StreamJob):
 
     def _parse(self, arrivals: DataFrame, batch: str) -> None:
         small, large = arrivals.where("text IS NOT NULL"), arrivals.where("text IS NULL")
-        triage = parse_files(small, large).triage()
-        facts, rejected = _to_facts(triage.loadable), triage.rejected_files(arrivals)
+        triage = Triage(parse_files(small, large).records)
+        facts, rejected = _to_facts(triage.loadable()), triage.rejected_files(arrivals)
         run_concurrently(
             self.spark,
             lambda: facts.write.parquet(self.warehouse.path(PARSED_RECORDS), mode="append"),
             lambda: self.warehouse.table(REJECTED_FILES).add(rejected, batch),
-            lambda: self.warehouse.table(MALFORMED_RECORDS).add(triage.malformed, batch),
+            lambda: self.warehouse.table(MALFORMED_RECORDS).add(triage.malformed(), batch),
         )
 
 

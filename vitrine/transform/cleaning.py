@@ -5,6 +5,9 @@ Repeats are dropped before anything is stripped or parsed, so rows that differ o
 in the spelling of a number all survive.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,8 +43,8 @@ def requirements() -> dict[str, Column]:
     """What a raw row must satisfy, in order, under the reason for rejecting one that does not."""
     return {
         "missing_key": F.expr("name IS NOT NULL AND brand IS NOT NULL"),
-        "invalid_price": parse_number(F.col("price")) > 0,
-        "invalid_rank": parse_number(F.col("rank")).between(0, MAX_RATING),
+        "invalid_price": parse_number("price") > 0,
+        "invalid_rank": parse_number("rank").between(0, MAX_RATING),
     }
 
 
@@ -53,15 +56,13 @@ def first_unmet(conditions: dict[str, Column]) -> Column:
 def collapse_repeats(raw: DataFrame) -> DataFrame:
     """One row per distinct record, with its lowest `row_id` and `nb_copies`."""
     fields = list(map(sql_name, record_fields(raw)))
-    groups = raw.groupBy(fields).agg(F.min("row_id").alias("row_id"), F.count("*").alias("nb_copies"))
-    return groups.select("row_id", *fields, "nb_copies")
+    figures = F.min("row_id").alias("row_id"), F.count("*").alias("nb_copies")
+    return raw.groupBy(fields).agg(*figures).select("row_id", *fields, "nb_copies")
 
 
 def keep_valid(raw: DataFrame) -> DataFrame:
     """The rows with a name, a brand, a price above 0 and a rating on the scale."""
-    for met in requirements().values():
-        raw = raw.where(met)
-    return raw
+    return raw.where(reduce(and_, requirements().values()))
 
 
 def strip_text(rows: DataFrame) -> DataFrame:
@@ -74,10 +75,10 @@ def strip_text(rows: DataFrame) -> DataFrame:
 
 def type_numbers(rows: DataFrame) -> DataFrame:
     """Read price and rating as doubles, and flags that came as text as whole numbers."""
-    typed = {name: parse_number(F.col(name)) for name in ("price", "rank")}
+    typed = {name: parse_number(name) for name in ("price", "rank")}
     for name, kind in rows.dtypes:
         if name in SKIN_FLAGS and kind == "string":
-            typed[name] = parse_whole_number(F.col(name))
+            typed[name] = parse_whole_number(name)
     return rows.withColumns(typed)
 
 
