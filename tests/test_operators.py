@@ -1,5 +1,6 @@
 """The skew-proof operators against their naive equivalents, and how evenly they spread work."""
 
+import math
 import random
 from collections import Counter
 from itertools import combinations
@@ -117,6 +118,21 @@ def test_frequent_itemsets_equal_brute_force(spark, either_size):
     assert_same_rows(found, [(list(items), n) for items, n in counts.items() if n >= 5])
 
 
+def test_frequent_itemsets_are_the_same_in_many_passes_and_many_bitmaps(spark):
+    # Basket n holds the divisors of n, so a set occurs once per multiple of its product.
+    primes, size = (2, 3, 5, 7, 11), 5000
+    divisors = f"filter(array{primes}, p -> id % p = 0)"
+    baskets = spark.range(1, size + 1, 1, 2).selectExpr(f"{divisors}::array<string> AS items")
+    expected = [
+        (sorted(map(str, subset)), count)
+        for length in range(1, 6)
+        for subset in combinations(primes, length)
+        if (count := size // math.prod(subset)) >= 10
+    ]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 70}):
+        assert_same_rows(frequent_itemsets(baskets, 10, codes_per_pass=10), expected)
+
+
 @pytest.mark.parametrize("nb_sets", [0, 10**4, 10**7, 10**11])
 def test_banding_keeps_its_miss_rate_at_any_scale(spark, nb_sets):
     banding = Banding.choose(nb_sets, 0.8)

@@ -93,8 +93,7 @@ def association_rules(products: DataFrame, min_support: Fraction = MIN_SUPPORT)
 
 def _mine(products: DataFrame, min_support: Fraction) -> tuple[DataFrame, int]:
     """The frequent sets, single ingredients included, and the number of products."""
-    baskets = products.select(F.col("row_id").alias("id"), ingredient_set().alias("items"))
-    baskets = materialize(baskets)
+    baskets = materialize(products.select(ingredient_set().alias("items")))
     nb_products = max(baskets.count(), 1)
     return frequent_itemsets(baskets, math.ceil(min_support * nb_products)), nb_products
 

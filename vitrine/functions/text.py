@@ -1,5 +1,8 @@
 """Stripping, quoting and fingerprinting of text."""
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +25,11 @@ def sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def text_array(values: Iterable[str]) -> Column:
+    """A constant array of texts, built in one call where `lit` would make several for each."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+
+
 def fingerprint(*names: str) -> Column:
     """A 128-bit stand-in for the named columns, to compare long text without shuffling it.
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from vitrine.domain import MISSING_TEXT
 from vitrine.functions.ingredients import ingredient_set
+from vitrine.functions.text import text_array
 from vitrine.learning.examples import Evaluation, Prediction, make_examples, name_words
 from vitrine.storage.scratch import materialize
 
@@ -30,7 +31,7 @@ def _classify(examples: DataFrame) -> DataFrame:
     labels = [row.label for row in sizes.take(MAX_CATEGORIES)]
     if not labels:
         return examples.withColumn("predicted_label", F.lit(MISSING_TEXT))
-    known = F.lit(labels)
+    known = text_array(labels)
     training = training.withColumn("class", F.array_position(known, F.col("label")) - 1)
     model = NaiveBayes(labelCol="class", smoothing=_SMOOTHING).fit(training.where("class >= 0"))
     predicted_label = known[F.col("prediction").cast("int")]

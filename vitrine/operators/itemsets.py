@@ -1,94 +1,117 @@
-"""Frequent item sets, grown one item at a time by joins and partial aggregates.
+"""Frequent item sets, counted one size at a time on bitmaps of the baskets.
 
-Spark's FP-growth keeps a tree of all the baskets of an item group in one task's memory. Here no
-task holds more than a hash table of counters, which can spill.
+This is Count Distribution (Agrawal and Shafer, "Parallel Mining of Association Rules", 1996). Each
+task counts the candidate sets in its own baskets and Spark adds up the counts, so no basket is ever
+shuffled and an item that is in all of them costs no more than another. Spark's FP-growth would
+instead hold all the baskets of a group of items in one task's memory.
 
-Items get codes that rise from the rarest to the commonest. A *hit* is a frequent set, its `parent`,
-that occurs in `weight` baskets, with the `rest` of their codes that come after it and so may extend
-it. The first hits are those of the empty set.
+What is sent to the tasks does not grow with the number of baskets. The frequent items are at most
+the mean size of a basket over the support, and candidates are sent in portions of a fixed size.
 """
 
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import batched
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from vitrine.operators.joins import LookupJoin
-from vitrine.session import shuffle_partitions
+from vitrine.functions.text import text_array
 from vitrine.storage.scratch import materialize
 
-# Hits are recomputed from the last stored ones, which is cheaper than storing them at every size.
-_STORE_HITS_EVERY = 4
+# The most item codes that one pass over the bitmaps sends to the tasks.
+CODES_PER_PASS = 10_000_000
 
-_EMPTY_SET = -1
+# Longer bitmaps mean fewer counts to add up. An Arrow batch has 10,000 baskets by default.
+_BATCHES_PER_BITMAP = 16
 
 
-def frequent_itemsets(baskets: DataFrame, min_count: int) -> DataFrame:
+def frequent_itemsets(
+    baskets: DataFrame, min_count: int, codes_per_pass: int = CODES_PER_PASS
+) -> DataFrame:
     """Every set that `min_count` or more baskets contain, as its sorted `items` and its `count`.
 
-    `baskets` has a unique `id` and `items`, an array without repeats. It is read twice.
+    `baskets` has `items`, an array of texts without repeats. It is read twice.
     """
-    entries = baskets.select("id", F.explode("items").alias("item"))
-    singles = _frequent_items(entries, min_count)
-    hits, sets_by_size = _store(_first_hits(entries, singles)), [singles]
-    while not sets_by_size[-1].isEmpty():
-        hits = _next_hits(hits, sets_by_size[-1])
-        if len(sets_by_size) % _STORE_HITS_EVERY == 0:
-            hits = _store(hits)
-        counts = _extensions(hits).groupBy("parent", "code").agg(F.sum("weight").alias("count"))
-        frequent = counts.where(F.col("count") >= min_count)
-        sets_by_size.append(_name_sets(frequent, sets_by_size[-1], singles))
-    found = (sets.select(F.sort_array("items").alias("items"), "count") for sets in sets_by_size)
+    is_frequent = F.col("count") >= min_count
+    uses = baskets.select(F.explode("items").alias("item")).groupBy("item").count()
+    singles = materialize(uses.where(is_frequent))
+    found = [singles.select(F.array("item").alias("items"), "count")]
+
+    # An item's code is its place here. Starting sets from their rarest item keeps candidates few.
+    vocabulary = [item for _, item in sorted(singles.select("count", "item").collect())]
+    if not vocabulary:
+        return found[0]
+    bitmaps = materialize(_to_bitmaps(baskets, vocabulary))
+    families_per_pass = max(1, codes_per_pass // len(vocabulary))
+    items = F.sort_array(F.transform("codes", lambda code: text_array(vocabulary)[code]))
+
+    def grow(families: Sequence[Row]) -> None:
+        sets = materialize(_count_candidates(bitmaps, families).where(is_frequent))
+        found.append(sets.select(items, "count"))
+        for portion in batched(_families(sets).toLocalIterator(), families_per_pass):
+            grow(portion)
+
+    grow([Row(stem=[], endings=list(range(len(vocabulary))))])
     return reduce(DataFrame.union, found)
 
 
-def _frequent_items(entries: DataFrame, min_count: int) -> DataFrame:
-    """The sets of one item. Each has its item's `code` as its `set_id`."""
-    counts = entries.groupBy("item").count().where(F.col("count") >= min_count)
-    coded = counts.orderBy("count", "item").withColumn("code", F.monotonically_increasing_id())
-    return materialize(coded).selectExpr(
-        "*", f"{_EMPTY_SET}L AS parent", "code AS set_id", "array(item) AS items"
-    )
-
+def _families(sets: DataFrame) -> DataFrame:
+    """The frequent sets that share all but their last item, as their `stem` and their `endings`.
 
-def _first_hits(entries: DataFrame, singles: DataFrame) -> DataFrame:
-    codes = singles.select("item", "code")
+    Every frequent set of the next size is such a stem with two of its endings.
+    """
     return (
-        LookupJoin(entries, ["item"], codes)
-        .join(codes)
-        .groupBy("id")
-        .agg(F.sort_array(F.collect_list("code")).alias("rest"))
-        .selectExpr(f"{_EMPTY_SET}L AS parent", "rest", "1 AS weight")
+        sets.groupBy(F.expr("slice(codes, 1, size(codes) - 1)").alias("stem"))
+        .agg(F.sort_array(F.collect_list(F.element_at("codes", -1))).alias("endings"))
+        .where("size(endings) > 1")
     )
 
 
-def _extensions(hits: DataFrame) -> DataFrame:
-    return hits.select("*", F.posexplode("rest").alias("at", "code"))
+def _to_bitmaps(baskets: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """Per run of baskets: `bits`, a matrix of `width` words per item with a bit for each basket."""
 
+    def pack(lists: pa.ListArray) -> np.ndarray:
+        codes = pc.index_in(lists.flatten(), pa.array(vocabulary))
+        places = lists.value_parent_indices().filter(codes.is_valid()).to_numpy().astype(np.uint64)
+        matrix = np.zeros((len(vocabulary), len(lists) // 64 + 1), np.uint64)
+        np.bitwise_or.at(matrix, (codes.drop_null().to_numpy(), places // 64), 1 << places % 64)
+        return matrix
 
-def _next_hits(hits: DataFrame, sets: DataFrame) -> DataFrame:
-    """The hits of `sets`, given those of their parents."""
-    steps = sets.select("parent", "code", "set_id")
-    unfinished = _extensions(hits).where("at + 1 < size(rest)")
-    return (
-        LookupJoin(unfinished, ["parent", "code"], steps)
-        .join(steps)
-        .selectExpr("set_id AS parent", "slice(rest, at + 2, size(rest)) AS rest", "weight")
-    )
+    def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parts in batched((pack(batch["items"]) for batch in batches), _BATCHES_PER_BITMAP):
+            matrix = np.hstack(parts)
+            yield pa.record_batch({"bits": [matrix.tobytes()], "width": [matrix.shape[1]]})
+
+    return baskets.select("items").mapInArrow(pack_all, "bits binary, width bigint")
+
+
+def _count_candidates(bitmaps: DataFrame, families: Sequence[Row]) -> DataFrame:
+    """The `codes` and `count` of each family's stem with two of its endings, where it occurs."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for bits, width in zip(batch["bits"], batch["width"].to_pylist()):
+                matrix = np.frombuffer(bits.as_py(), np.uint64).reshape(-1, width)
+                for stem, endings in families:
+                    yield _count_family(matrix, stem, endings)
 
+    counts = bitmaps.mapInArrow(count, "codes array<bigint>, count bigint")
+    return counts.groupBy("codes").agg(F.sum("count").alias("count"))
 
-def _store(hits: DataFrame) -> DataFrame:
-    """Merge equal hits and spread them widely, as each stands for much more work than its bytes."""
-    merged = hits.groupBy("parent", "rest").agg(F.sum("weight").alias("weight"))
-    return materialize(merged.repartition(shuffle_partitions(hits.sparkSession), "parent", "rest"))
 
+def _count_family(matrix: np.ndarray, stem: list[int], endings: list[int]) -> pa.RecordBatch:
+    members = matrix[endings] & np.bitwise_and.reduce(matrix[stem])
+    together = np.zeros((len(endings), len(endings)), np.int64)
+    for at, member in enumerate(members):
+        together[at, at + 1 :] = np.bitwise_count(member & members[at + 1 :]).sum(axis=1)
 
-def _name_sets(frequent: DataFrame, parents: DataFrame, singles: DataFrame) -> DataFrame:
-    """Store the sets of one size, each with a `set_id` and the names of its `items`."""
-    return materialize(
-        frequent.join(singles.select("code", "item"), "code")
-        .join(parents.selectExpr("set_id AS parent", "items"), "parent")
-        .withColumn("items", F.array_append("items", F.col("item")))
-        .withColumn("set_id", F.monotonically_increasing_id())
-        .drop("item")
+    pairs = np.take(endings, np.argwhere(together))
+    codes = np.hstack([np.tile(np.array(stem, np.int64), (len(pairs), 1)), pairs])
+    sets = pa.FixedSizeListArray.from_arrays(codes.ravel(), codes.shape[1])
+    return pa.record_batch(
+        {"codes": sets.cast(pa.list_(pa.int64())), "count": together[together > 0]}
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vitrine.domain import CSV_HEADERS
-from vitrine.functions.text import sql_text
+from vitrine.functions.text import sql_text, text_array
 
 # The texts that spreadsheets and statistics tools write for a missing value.
 MISSING_MARKERS = (
@@ -44,12 +44,12 @@ def is_malformed() -> Column:
 
 def missing_headers(fields: Iterable[str]) -> Column:
     """The header names of those product `fields` that the file's header lacks."""
-    return F.array_except(F.lit([CSV_HEADERS[field] for field in fields]), F.col("header"))
+    return F.array_except(text_array(CSV_HEADERS[field] for field in fields), "header")
 
 
 def unexpected_headers() -> Column:
     """The names in the file's header that are not those of product fields."""
-    return F.array_except(F.col("header"), F.lit(list(CSV_HEADERS.values())))
+    return F.array_except("header", text_array(CSV_HEADERS.values()))
 
 
 def named_cells(columns: Mapping[str, str]) -> list[Column]:
