@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from tests.samples import write_awkward_dataset, write_dataset
 from tests.support import settings
 from vitrine.session import BROADCAST_BYTES, ROWS_PER_TASK, WHOLE_FILE_BYTES
+from vitrine.storage.scratch import CHECKPOINT_SETTING
 from vitrine.storage.warehouse import scratch_warehouse
 
 # With these limits a few rows take the paths that are meant for very large data.
@@ -28,11 +29,15 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         # Far from UTC and off the hour, so that any reliance on the time zone shows.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
+    if not session.conf.get(CHECKPOINT_SETTING, None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     return session
 
 

@@ -60,6 +60,15 @@ def test_a_stream_catches_up_and_stops(spark, run, warehouse, awkward_dir, tmp_p
     updates.write.parquet(f"{tmp_path}/landing")
     assert run("stream", "catalog", "--input", tmp_path / "landing")[0] == 0
     assert warehouse.table("mart.live_brands").exists()
+    assert run("stream", "updates", "--input", tmp_path / "landing")[0] == 0
+    for table in ("live_brands", "current_products", "accepted_updates"):
+        assert "true" in run("sql", f"SELECT count(*) > 0 FROM {warehouse.prefix}{table}")[1]
+
+
+def test_sql_finds_a_table_of_an_earlier_session(spark, run, warehouse):
+    warehouse.store("mart.extra", spark.range(4321))
+    spark.sql(f"DROP DATABASE {warehouse.prefix}mart CASCADE")
+    assert "4321" in run("sql", f"SELECT count(*) FROM {warehouse.prefix}mart.extra")[1]
 
 
 def test_a_query_writes_its_whole_result(spark, run, awkward_dir, tmp_path):

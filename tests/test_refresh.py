@@ -17,7 +17,8 @@ from vitrine.plans.refresh import (
     refresh,
     refresh_from_csv,
 )
-from vitrine.plans.views import describe_views, publish_models, reopen
+from vitrine.plans.reopen import reopen
+from vitrine.plans.views import describe_views, publish_models
 from vitrine.quality.checks import FAIL
 from vitrine.storage.warehouse import LAYERS, TABLE_LAYERS, Warehouse, scratch_warehouse
 from vitrine.transform.cleaning import MissingColumnsError

@@ -94,10 +94,11 @@ def test_someone_elses_table_is_not_replaced(spark, warehouse):
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
+    shared = spark.conf.get(CHECKPOINT_SETTING, spark.sparkContext.getCheckpointDir())
     kept = local(materialize(spark.range(1)).inputFiles()[0])
     with scratch_scope(spark):
         scoped = local(materialize(spark.range(1)).inputFiles()[0])
-        assert scoped.is_relative_to(spark.conf.get(CHECKPOINT_SETTING))
+        assert scoped.is_relative_to(local(shared))
     assert kept.exists() and not scoped.exists()
 
 

@@ -17,7 +17,7 @@ from vitrine.plans.extract import extract
 from vitrine.plans.folder import refresh_from_folder
 from vitrine.plans.gate import pass_gate
 from vitrine.plans.refresh import RefreshFailedError, RefreshReport, refresh, refresh_from_csv
-from vitrine.plans.views import reopen
+from vitrine.plans.reopen import reopen
 from vitrine.quality.checks import QualityGateError
 from vitrine.quality.rules import run_rules
 from vitrine.quality.suite import run_standard_suite

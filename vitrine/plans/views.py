@@ -34,9 +34,3 @@ def describe_views(warehouse: Warehouse, published: Mapping[str, bool]) -> DataF
     ]
     ddl = "view_name string, status string, nb_lignes bigint"
     return reduce(DataFrame.union, counts, small_frame(warehouse.spark, failed, ddl))
-
-
-def reopen(warehouse: Warehouse) -> None:
-    """Give a new session the tables and views of an earlier one, where no metastore keeps them."""
-    if warehouse.attach():
-        publish_models(warehouse)

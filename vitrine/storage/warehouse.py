@@ -107,7 +107,16 @@ class Warehouse:
             counts.append(self.read(name).select(*labels, F.count("*").alias("nb_lignes")))
         return reduce(DataFrame.unionByName, counts)
 
-    def attach(self, names: Iterable[str] = tuple(TABLE_LAYERS)) -> list[str]:
+    def table_names(self) -> list[str]:
+        """`layer.table` for every table that has a folder."""
+        return [
+            f"{layer}.{name}"
+            for layer in LAYERS
+            for name in files.list_names(self.spark, f"{self.root}/{layer}")
+            if _IDENTIFIER.fullmatch(name)
+        ]
+
+    def attach(self, names: Iterable[str]) -> list[str]:
         """Name tables from an earlier session in this session's catalog. Returns those found."""
         found = [name for name in names if self.table(name).exists()]
         for name in found:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from vitrine.changes.feed import ACCEPTED, accepted_updates, rejected_updates
-from vitrine.streaming.job import StreamJob, read_feed
+from vitrine.streaming.job import StreamJob, drop_redeliveries, read_feed
 from vitrine.transform.cleaning import strip_text
 
 ACCEPTED_UPDATES = "staging.accepted_updates"
@@ -17,7 +17,7 @@ class CleanUpdates(StreamJob):
 
     def writers(self) -> list[DataStreamWriter]:
         return [
-            self._append_to(updates.dropDuplicates(["update_id"]), table)
+            self._append_to(drop_redeliveries(updates), table)
             for table, updates in self._routes().items()
         ]
 

@@ -8,12 +8,18 @@ from vitrine.changes.feed import ACCEPTED, update_status
 from vitrine.functions.times import utc_hour
 from vitrine.quality.checks import FAIL, PASS
 from vitrine.storage.tables import KeyedTable
-from vitrine.streaming.job import StreamJob, read_feed
+from vitrine.storage.warehouse import Warehouse
+from vitrine.streaming.job import StreamJob, drop_redeliveries, read_feed
 
 FEED_QUALITY = "mart.feed_quality"
 LATE_AFTER = "1 HOUR"
 
 
+def hourly_table(warehouse: Warehouse) -> KeyedTable:
+    """The table in which the monitor keeps one row per hour."""
+    return KeyedTable(warehouse.spark, warehouse.path(FEED_QUALITY), ["window_start"])
+
+
 class FeedQuality(StreamJob):
     """Counts rejected, redelivered and late updates per UTC hour in which they were made.
 
@@ -29,7 +35,7 @@ class FeedQuality(StreamJob):
             F.expr(f"received_at > changed_at + INTERVAL {LATE_AFTER}").alias("is_late"),
         )
         # Streams cannot count distinct values. Every delivery is counted, and every update again.
-        updates = deliveries.dropDuplicates(["update_id"]).withColumn("is_update", F.lit(True))
+        updates = drop_redeliveries(deliveries).withColumn("is_update", F.lit(True))
         is_update = F.col("is_update")
         hours = (
             updates.union(deliveries.withColumn("is_update", F.lit(False)))
@@ -44,11 +50,8 @@ class FeedQuality(StreamJob):
         )
         # The rows are whole totals, so a replayed batch can simply be written again.
         writer = self._writer(hours, FEED_QUALITY).outputMode("update")
-        return [writer.foreachBatch(lambda revised, _: self._table().add(revised))]
+        return [writer.foreachBatch(lambda revised, _: hourly_table(self.warehouse).add(revised))]
 
     def read(self) -> DataFrame:
         """The stored counts and status of every hour that has rows."""
-        return self._table().read()
-
-    def _table(self) -> KeyedTable:
-        return KeyedTable(self.spark, self.warehouse.path(FEED_QUALITY), ["window_start"])
+        return hourly_table(self.warehouse).read()

@@ -62,7 +62,9 @@ class FileIngest(StreamJob):
     def _parse(self, arrivals: DataFrame, batch: str) -> None:
         small, large = arrivals.where("text IS NOT NULL"), arrivals.where("text IS NULL")
         triage = Triage(parse_files(small, large).records)
-        facts, rejected = _to_facts(triage.loadable()), triage.rejected_files(arrivals)
+        # The second query would send all the copies of a record to one task.
+        facts = _to_facts(triage.loadable()).distinct()
+        rejected = triage.rejected_files(arrivals)
         run_concurrently(
             self.spark,
             lambda: facts.write.parquet(self.warehouse.path(PARSED_RECORDS), mode="append"),
