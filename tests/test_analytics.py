@@ -15,6 +15,7 @@ from vitrine.analytics import ingredients, prices, queries
 from vitrine.analytics.alternatives import find_alternatives
 from vitrine.analytics.brands import adjust_ratings
 from vitrine.analytics.tiers import fit_tiers
+from vitrine.analytics.variants import find_variants, price_ratios
 from vitrine.storage.scratch import materialize
 from vitrine.transform.cleaning import clean
 from vitrine.transform.queries import clean_products
@@ -94,6 +95,22 @@ def test_a_price_exactly_on_a_limit_is_no_outlier(spark):
     assert_same_rows(found, [(0.1129, "low"), (11.31, "high")])
 
 
+def test_equal_offers_share_a_place_on_the_pareto_front(spark, either_size):
+    front = [("5", "2"), ("5.0", "2"), ("9", "4"), ("inf", "5")]
+    beaten = [("5", "1"), ("9", "3"), ("10", "4"), ("inf", "4.5")]
+    raw = export(spark, *(product(price=price, rank=rank) for price, rank in front + beaten))
+    assert_same_rows(prices.unbeaten(clean(raw)).select("row_id"), zip(range(1, 5)))
+
+
+def test_a_variant_is_a_listed_name_of_the_same_brand_plus_one_word(spark, either_size):
+    listed = {"Dew Gel": "20", "Dew Gel Mini": "10", "Dew Gel, JUMBO": "40", "Dew Gel SPF 30": "25"}
+    listed |= {"Oil": "8", "Oil - mini": "1", "Oil Refill": "inf", "": "3", "Lone Mini": "2"}
+    records = [product(name=name, price=price) for name, price in listed.items()]
+    others = [product(name="Dew Gel", price="99"), product(name="Oil Mini", brand="Other")]
+    variants = find_variants(clean(export(spark, *records, *others)))
+    assert_same_rows(price_ratios(variants), [("mini", 2, 0.25), ("jumbo", 1, 2.0)])
+
+
 def test_approximate_percentiles(products):
     categories = grouped(products.collect(), lambda row: row.label)
     found = rows_of(prices.approximate_percentiles(products))

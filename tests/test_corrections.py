@@ -1,12 +1,15 @@
-"""Corrections of stray spellings. The brands and their misspellings are made up."""
+"""Corrections of stray spellings and unreadable numbers. The damaged texts are made up."""
 
 import random
 
 import pytest
 
+from tests.samples import export, product
 from tests.support import assert_same_rows, rows_of
 from vitrine.session import small_frame
+from vitrine.transform.cleaning import clean
 from vitrine.transform.corrections import apply_corrections, find_corrections
+from vitrine.transform.repairs import find_repairable, repair_numbers
 
 
 @pytest.fixture
@@ -47,3 +50,21 @@ def test_planted_typing_errors_are_undone_and_no_row_is_lost(brands, either_size
     corrected = apply_corrections(rows, "brand", find_corrections(rows, "brand"))
     expected = [(brand, count + (brand is not None)) for brand, count in counts.items()]
     assert_same_rows(corrected.groupBy("brand").count(), expected)
+
+
+def test_only_numbers_with_one_reading_are_repaired(spark):
+    prices = {"$25": 25, "12,50 €": 12.5, "1 200,5": 1200.5, "1_000": 1000, "２４": 24, "\xa07": 7}
+    ranks = {"4,5": 4.5, "3.5 / 5": 3.5}
+    hopeless = [product(price=text) for text in ("1,200", "10-20", "12d", "$0", "1 2000", "$")]
+    hopeless += [product(rank=text) for text in ("8/10", "6/5", "$4", None)]
+    raw = export(
+        spark,
+        *(product(price=text) for text in prices),
+        *(product(rank=text) for text in ranks),
+        *hopeless,
+        product(),
+    )
+    meant = [(float(price), 4.0) for price in prices.values()]
+    meant += [(10.0, rank) for rank in ranks.values()]
+    assert_same_rows(find_repairable(raw).select("price", "rank"), meant)
+    assert_same_rows(clean(repair_numbers(raw)).select("price", "rank"), [*meant, (10.0, 4.0)])

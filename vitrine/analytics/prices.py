@@ -6,12 +6,13 @@ statistics come from running totals over the counts of its distinct values.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.rounding import decimal_sql
 from vitrine.operators.joins import join_lookup
 from vitrine.operators.ordering import with_running_total
+from vitrine.session import shuffle_partitions
 from vitrine.storage.scratch import materialize
 
 OUTLIER_FACTOR = 10
@@ -116,3 +117,19 @@ def rating_against_price(products: DataFrame) -> DataFrame:
             F.when(both_vary, slope).when(price_varies, 0.0).alias("slope"),
         )
     )
+
+
+def unbeaten(products: DataFrame) -> DataFrame:
+    """Each category's Pareto front: the products that no other beats on price and rating.
+
+    One product beats another when it is no dearer, no worse rated, and better in one of the two.
+    """
+    rows = materialize(products)
+    offers = rows.groupBy("label", "rank").agg(F.min("price").alias("price"))
+    # What is beaten within a share of its category need not go to the task that compares the rest.
+    share = F.pmod(F.xxhash64("rank"), F.lit(shuffle_partitions(rows.sparkSession)))
+    for rivals in (Window.partitionBy("label", share), Window.partitionBy("label")):
+        better_rated = rivals.orderBy(F.desc("rank")).rowsBetween(Window.unboundedPreceding, -1)
+        offers = offers.withColumn("to_beat", F.min("price").over(better_rated))
+        offers = offers.where("to_beat IS NULL OR price < to_beat").drop("to_beat")
+    return join_lookup(rows, offers, offers.columns, "left_semi").select(rows.columns)

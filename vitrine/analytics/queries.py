@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from vitrine.analytics import brands, categories, ingredients, models, prices, reports
 from vitrine.analytics.alternatives import find_alternatives
 from vitrine.analytics.tiers import fit_tiers
+from vitrine.analytics.variants import find_variants, price_ratios
 from vitrine.domain import MEASURES, SKIN_FLAGS
 from vitrine.sources.dataset import read_products, read_table
 from vitrine.storage.scratch import materialize
+from vitrine.transform.cleaning import clean_records
 from vitrine.transform.corrections import apply_corrections, find_corrections
 from vitrine.transform.star import summarize_brands
 
@@ -120,6 +122,22 @@ def fitted_price_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_tiers(read_products(spark, data_dir, "label", "price"))
 
 
+def unbeaten_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best buy at every budget: each category's products unbeaten on price and rating."""
+    columns = ("row_id", "label", "brand", "name", *MEASURES)
+    return prices.unbeaten(read_products(spark, data_dir, *columns))
+
+
+def product_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minis, refills and other variants, each with the product that it is a variant of."""
+    return find_variants(clean_records(read_table(spark, data_dir, "raw_products")))
+
+
+def variant_price_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each kind of variant typically costs, relative to the product that it varies."""
+    return price_ratios(product_variants(spark, data_dir))
+
+
 def ingredient_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product-to-ingredient table."""
     return ingredients.bridge(read_products(spark, data_dir, "row_id", "ingredients"))
@@ -138,12 +156,12 @@ def approx_common_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_ingredient_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combinations of ingredients that at least 2% of the products share."""
-    return ingredients.frequent_sets(read_products(spark, data_dir, "row_id", "ingredients"))
+    return ingredients.frequent_sets(read_products(spark, data_dir, "ingredients"))
 
 
 def ingredient_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which ingredients go together more often than their popularity alone would explain."""
-    return ingredients.association_rules(read_products(spark, data_dir, "row_id", "ingredients"))
+    return ingredients.association_rules(read_products(spark, data_dir, "ingredients"))
 
 
 def cheaper_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from vitrine.storage.scratch import materialize
 from vitrine.transform import cleaning, star
 from vitrine.transform.corrections import find_corrections
 from vitrine.transform.enrichment import enrich
+from vitrine.transform.repairs import find_repairable
 
 
 def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +71,8 @@ def brand_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The respelt and mistyped categories, each with the spelling that was most likely meant."""
     return find_corrections(read_products(spark, data_dir, "label"), "label")
+
+
+def repairable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows lost over a number such as `$25` or `4,5`, with the price and rating meant."""
+    return find_repairable(read_table(spark, data_dir, "raw_products"))
