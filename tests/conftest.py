@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from tests.samples import write_awkward_dataset, write_dataset
 from tests.support import settings
-from vitrine.session import BROADCAST_BYTES, ROWS_PER_TASK, WHOLE_FILE_BYTES
+from vitrine.session import BROADCAST_BYTES, ROWS_PER_TASK, SESSION_SETTINGS, WHOLE_FILE_BYTES
 from vitrine.storage.scratch import CHECKPOINT_SETTING
 from vitrine.storage.warehouse import scratch_warehouse
 
@@ -24,13 +24,11 @@ LARGE_DATA_SETTINGS = {
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
-        .config("spark.ui.enabled", "false")
+        .config(map=SESSION_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         # Far from UTC and off the hour, so that any reliance on the time zone shows.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .getOrCreate()

@@ -28,6 +28,12 @@ def test_refresh_then_query_and_check(run, warehouse, tmp_path, awkward_dir):
     assert status == CHECKS_FAILED and "taux_reussite" in printed
 
 
+def test_extract_shows_the_profile_and_the_types(run, tmp_path):
+    (tmp_path / "export.csv").write_text(csv_content([product()]))
+    status, printed = run("extract", "--input", tmp_path, in_warehouse=False)
+    assert status == 0 and "doublons" in printed and "bigint" in printed
+
+
 def test_a_failed_refresh_still_prints_its_reports(run, empty_dir):
     export = f"{empty_dir}/raw_products.parquet"
     status, printed = run("refresh", "--format", "parquet", "--input", export)

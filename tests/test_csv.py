@@ -15,6 +15,7 @@ from vitrine.plans.extract import export_columns, extract
 from vitrine.session import WHOLE_FILE_BYTES, small_frame
 from vitrine.sources.csv_files import parse_csv_contents, read_csv_files
 from vitrine.sources.csv_records import MISSING_MARKERS
+from vitrine.sources.csv_text import read_records
 from vitrine.transform.cleaning import MissingColumnsError
 
 BOM = "\N{BYTE ORDER MARK}"
@@ -86,6 +87,26 @@ def test_files_read_whole_or_in_blocks(spark, tmp_path, contents, set_after_scan
         assert_same_rows(by_name(files.headers), headers.items())
 
 
+def test_any_text_reads_the_same_whichever_reader_takes_it():
+    rng = random.Random(14)
+    symbols = [b"a", b"a", b",", b'"', b'"', b"\n", b"\r\n", b"\r", b" ", b"\0", b"\xff"]
+    symbols += [BOM.encode(), b"NA", b"\\"]
+    for _ in range(20_000):
+        text = b"".join(rng.choices(symbols, k=rng.randrange(12)))
+        first, *others = (
+            [record for batch in read_records(text, width) for record in batch.to_pylist()]
+            for width in (None, 1, 2)
+        )
+        assert others == [first, first], text
+
+
+def test_long_files_with_and_without_a_ragged_record(spark):
+    regular = BOM + csv_content(product(name=f'"{n}"\r\n') for n in range(9000))
+    contents = {"regular": regular, "ragged": regular + "short,one"}
+    table = small_frame(spark, contents.items(), "file string, content string")
+    assert_same_rows(parse_csv_contents(table).records, expected_records(contents))
+
+
 def test_very_long_fields_and_records(spark):
     content = 'h\n"' + 'x""\n' * 200_000 + '"\n' + "," * 100_000
     table = small_frame(spark, [(1, content)], "file int, content string")

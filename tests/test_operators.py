@@ -73,6 +73,11 @@ def test_tiled_join_spreads_a_crowded_key(skewed, as_if_large):
     assert largest_share(tiled_join(left, right, ["key"])) < 0.3
 
 
+def test_tiled_join_salts_a_hot_key_that_has_no_partner(spark, as_if_large):
+    left, right = spark.range(100).selectExpr("id", "0 AS key"), spark.range(1, 3).toDF("key")
+    assert "_left_salt" in plan_of(tiled_join(left, right, ["key"]))
+
+
 def test_unlike_join_equals_a_filtered_join(spark, either_size):
     rng = random.Random(4)
     rows = [

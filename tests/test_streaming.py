@@ -1,5 +1,6 @@
 """Streaming jobs give the batch result, whatever the batching, order of arrival or crashes."""
 
+import os
 import random
 from collections import Counter
 from datetime import timedelta
@@ -9,7 +10,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.samples import csv_content, feed, product, random_feed, random_files, table, update
+from tests.samples import (
+    START,
+    csv_content,
+    feed,
+    product,
+    random_feed,
+    random_files,
+    table,
+    update,
+)
 from tests.support import assert_same_rows, rows_of, settings
 from vitrine.analytics.models import BRAND_RANKING, TOP_PRODUCTS
 from vitrine.changes.current import CurrentCatalog
@@ -85,6 +95,14 @@ def test_each_update_is_stored_once(spark, site):
     assert_same_rows(outcomes.select("update_id", "status"), expected)
 
 
+def test_a_file_that_lands_long_after_it_was_written_is_still_read(site):
+    site.land([update(1, 0)])
+    site.run(LiveCatalog)
+    site.land([update(2, 0, name="late")])
+    os.utime(site.landing / "1.parquet", (START.timestamp(), START.timestamp()))
+    assert site.run(LiveCatalog).read().count() == 2
+
+
 def test_hours_are_revised_by_late_rows_and_redeliveries(spark, site):
     statuses = dict(rows_of(feed(spark, UPDATES).select("update_id", update_status())))
     hours, seen = {}, set()

@@ -58,7 +58,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("vitrine").setLevel(logging.INFO)
-    args.spark = spark or build_session()
+    if "input" in args or "root" in args:
+        args.spark = spark or build_session()
     if "root" in args:
         args.warehouse = Warehouse(args.spark, args.root, args.prefix)
     try:
@@ -149,7 +150,9 @@ def _refresh_folder(args: Namespace) -> None:
 
 def _extract(args: Namespace) -> None:
     """Validate and profile CSV files without loading them."""
-    _show("files", extract(args.spark, args.input).profile)
+    extraction = extract(args.spark, args.input)
+    _show("files", extraction.profile)
+    _show("columns", extraction.columns.orderBy("file", "column_no"))
 
 
 def _check(args: Namespace) -> None:

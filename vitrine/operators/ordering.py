@@ -37,7 +37,9 @@ def with_running_total(
     so_far = in_slice.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running, overall = F.sum(weight).over(so_far), F.sum(weight).over(in_slice)
     # Spark merges small slices, and a single one has no sums to carry over.
-    if len(sliced.inputFiles()) > 1:
+    if len(sliced.inputFiles()) == 1:
+        sliced = sliced.coalesce(1)
+    else:
         sliced = sliced.join(_carried_sums(sliced, weight, within), [*within, SLICE])
         running, overall = F.col("_start") + running, F.col("_total")
     added = {name: running} | ({total: overall} if total else {})

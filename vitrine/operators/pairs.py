@@ -69,8 +69,10 @@ def _crowded_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataF
     """The keys with more pairs than suit one task, and how many salts each side then needs."""
     limit = ROWS_PER_TASK.get(left.sparkSession)
     sides = left.select(*on, F.lit(True).alias("_left")).union(right.select(*on, F.lit(False)))
+    # Rows without a partner are shuffled all the same, so an empty side counts as one row.
     sizes = sides.groupBy(*on).agg(
-        F.count_if("_left").alias("_left"), F.count_if(~F.col("_left")).alias("_right")
+        F.expr("greatest(count_if(_left), 1) AS _left"),
+        F.expr("greatest(count_if(NOT _left), 1) AS _right"),
     )
     # Tiles are square, unless one side is so short that the other's can be longer.
     tile_side = F.greatest(F.lit(math.sqrt(limit)), limit / F.least("_left", "_right"))

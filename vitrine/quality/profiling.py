@@ -47,7 +47,7 @@ def profile(raw: DataFrame) -> Profile:
         .groupBy(fingerprint(*fields).alias("record"), *flags)
         .agg(F.count("*").alias("nb_copies"))
     )
-    totals = records.agg(*_profile_totals(map(F.col, flags))).first()
+    totals = records.agg(*_profile_totals(flags)).first()
     return _to_profile(raw.sparkSession, fields, totals.asDict())
 
 
@@ -57,21 +57,18 @@ def observe_profile(records: DataFrame) -> tuple[DataFrame, Callable[[], Profile
     Returns the same rows, and a function that gives their profile once a job has consumed them.
     """
     fields, observation = record_fields(records.drop("nb_copies")), Observation()
-    totals = _profile_totals(F.isnull(sql_name(field)) for field in fields)
+    totals = _profile_totals(f"{sql_name(field)} IS NULL" for field in fields)
     observed = records.observe(observation, *totals)
     return observed, lambda: _to_profile(records.sparkSession, fields, observation.get)
 
 
-def _profile_totals(null_flags: Iterable[Column]) -> list[Column]:
-    """Aggregates over distinct records that have `nb_copies`."""
-
-    def nb_rows(where: Column) -> Column:
-        return F.coalesce(F.sum(F.when(where, F.col("nb_copies"))), F.lit(0))
-
+def _profile_totals(null_tests: Iterable[str]) -> list[Column]:
+    """Aggregates over distinct records that have `nb_copies`, given a SQL test for each field."""
+    nb_nulls = ", ".join(f"coalesce(sum(if({test}, nb_copies, 0)), 0)" for test in null_tests)
     return [
-        nb_rows(F.lit(True)).alias("nb_rows"),
-        F.count("*").alias("nb_distinct"),
-        F.array(*map(nb_rows, null_flags)).alias("nb_nulls"),
+        F.expr("coalesce(sum(nb_copies), 0) AS nb_rows"),
+        F.expr("count(*) AS nb_distinct"),
+        F.expr(f"array({nb_nulls}) AS nb_nulls"),
     ]
 
 

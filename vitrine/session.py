@@ -35,17 +35,19 @@ ROWS_PER_TASK = Setting("spark.vitrine.rowsPerTask", 1_000_000)
 WHOLE_FILE_BYTES = Setting("spark.vitrine.wholeFileBytes", 32 << 20)
 BATCH_BYTES = Setting("spark.vitrine.batchBytes", 64 << 30)
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python line of every expression costs more than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One refresh generates more classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session() -> SparkSession:
     """The session of the command line. Master, memory and folders come from `spark-submit`."""
-    return (
-        SparkSession.builder.appName("vitrine")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        # Recording the Python line of every expression costs more than building it.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName("vitrine").config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -9,11 +9,12 @@ Spark sizes the blocks of a scan by the cores that it has at the time, so a seco
 the file elsewhere. The text is therefore scanned once, and stored in pieces with their readings.
 """
 
-from collections.abc import Iterator, Sequence
-from itertools import batched, groupby
-from operator import attrgetter
+from collections.abc import Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -37,12 +38,24 @@ _OPENS = f'(?:(?:"{_QUOTED_TEXT}")?{_PLAIN_TEXT},)*"{_QUOTED_TEXT}'
 _STAYS_OPEN = f'{_QUOTED_TEXT}(?:"{_PLAIN_TEXT},{_OPENS})?'
 
 
-class _Line(NamedTuple):
-    file: str
-    block: int
-    text: bytes
-    opens: bool
-    stays_open: bool
+class _Lines(NamedTuple):
+    """The `size` of a piece in bytes, and what both readings need to know of each of its lines."""
+
+    size: int
+    starts: np.ndarray
+    is_empty: np.ndarray
+    opens: list[bool]
+    stays_open: list[bool]
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> "_Lines":
+        sizes = pc.binary_length(texts).to_numpy() + 1
+        is_empty, opens, stays_open = (
+            np.asarray(pc.match_substring_regex(texts, f"^{pattern}$"))
+            for pattern in ("\r?", _OPENS, _STAYS_OPEN)
+        )
+        starts = np.cumsum(sizes) - sizes
+        return cls(int(sizes.sum()), starts, is_empty, opens.tolist(), stays_open.tolist())
 
 
 class _Reading(NamedTuple):
@@ -159,33 +172,36 @@ def _straddling_records(pieces: DataFrame) -> DataFrame:
 
 def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Gather the lines of each block, which a scan delivers in order, into pieces."""
-    for (file, block), lines in groupby(_lines(batches), key=attrgetter(*_BLOCK)):
+    for (file, block), runs in groupby(_runs_of_lines(batches), key=itemgetter(0)):
         readings = [_Reading(ends_in_quotes=False), _Reading(ends_in_quotes=True)]
-        for piece_no, piece in enumerate(batched(lines, _LINES_PER_PIECE)):
-            readings = [_read_piece(piece, before) for before in readings]
-            text = b"\n".join(line.text for line in piece) + b"\n"
+        for piece_no, (_, texts) in enumerate(runs):
+            lines = _Lines.of(texts)
+            readings = [_read_piece(lines, before) for before in readings]
+            text = b"\n".join(texts.to_numpy(zero_copy_only=False)) + b"\n"
             row = (file, block, piece_no, text, *readings)
             yield pa.record_batch([[value] for value in row], schema=_PIECE)
 
 
-def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[_Line]:
+def _runs_of_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.Array]]:
+    """Consecutive lines of one block, as many as make a piece, after their `(file, block)`."""
     for batch in batches:
-        flags = (pc.match_substring_regex(batch["text"], f"^{p}$") for p in (_OPENS, _STAYS_OPEN))
-        columns = (c.to_numpy(zero_copy_only=False).tolist() for c in (*batch.columns, *flags))
-        yield from map(_Line, *columns)
-
-
-def _read_piece(lines: Sequence[_Line], before: _Reading) -> _Reading:
-    in_quotes, size, record_starts = before.ends_in_quotes, 0, []
-    for line in lines:
-        if not in_quotes and line.text not in (b"", b"\r"):
-            record_starts.append(size)
-        in_quotes = line.stays_open if in_quotes else line.opens
-        size += len(line.text) + 1
+        files, blocks, texts = batch.columns
+        changes = pc.or_(pc.not_equal(files[1:], files[:-1]), pc.not_equal(blocks[1:], blocks[:-1]))
+        starts = {*range(0, len(batch), _LINES_PER_PIECE), *(np.flatnonzero(changes) + 1)}
+        for start, end in pairwise([*sorted(starts), len(batch)]):
+            yield (files[start].as_py(), blocks[start].as_py()), texts[start:end]
+
+
+def _read_piece(lines: _Lines, before: _Reading) -> _Reading:
+    in_quotes = [before.ends_in_quotes]
+    for opens, stays_open in zip(lines.opens, lines.stays_open):
+        in_quotes.append(stays_open if in_quotes[-1] else opens)
+    ends_in_quotes = in_quotes.pop()
+    record_starts = lines.starts[~(lines.is_empty | in_quotes)].tolist()
     return _Reading(
-        ends_in_quotes=in_quotes,
+        ends_in_quotes=ends_in_quotes,
         records_before=before.records_so_far,
         records_so_far=before.records_so_far + len(record_starts),
-        body_start=record_starts[0] if record_starts else size,
-        body_end=record_starts[-1] if record_starts and in_quotes else size,
+        body_start=record_starts[0] if record_starts else lines.size,
+        body_end=record_starts[-1] if record_starts and ends_in_quotes else lines.size,
     )

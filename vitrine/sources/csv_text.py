@@ -2,7 +2,7 @@
 
 Spark's CSV source applies one schema to all files and cannot tell an absent field from an empty
 one. Suppliers' files each have their own header, and their records are judged by their number of
-fields, so Python's `csv` module reads them instead.
+fields. So Arrow's reader takes regular text, and Python's `csv` module what Arrow cannot.
 
 The dialect: text is UTF-8 and lines end in LF or CRLF. A leading byte-order mark and empty lines
 are ignored. A field that starts with a quote may hold commas, newlines and doubled quotes.
@@ -13,18 +13,26 @@ import csv
 import io
 import re
 import sys
-from collections.abc import Iterator
+from codecs import BOM_UTF8
+from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from itertools import batched
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.csv as arrow_csv
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _FIELDS = pa.list_(pa.string())
-_RECORDS_PER_BATCH = 2000
+_RECORDS_PER_PART = 500
+_PARTS_PER_BATCH = 16
 
-# The `csv` module would end a record at a lone carriage return. It is hidden meanwhile behind a
-# surrogate, which decoded text never contains.
+# For shorter text, starting Arrow's reader takes longer than it saves.
+_ARROW_FROM_BYTES = 32 << 10
+
+# Both readers would end a record at a lone carriage return. For the `csv` module it is hidden
+# meanwhile behind a surrogate, which decoded text never contains.
 _LONE_CR = r"\r(?!\n|\Z)"
 _HIDDEN_CR = "\ud800"
 
@@ -49,42 +57,71 @@ def first_record(text: Column | str) -> Column:
     return read_first(text)
 
 
-def _read_header(text: bytes | None) -> list[str]:
-    return next(_read_records(text, begins_file=True), [])
-
-
-def _read_records(text: bytes | None, *, begins_file: bool) -> Iterator[list[str]]:
-    text = text or b""
-    csv.field_size_limit(sys.maxsize)
-    encoding = "utf-8-sig" if begins_file else "utf-8"
-    lines = io.TextIOWrapper(io.BytesIO(text), encoding, errors="replace", newline="\n")
-    if not re.search(_LONE_CR.encode(), text):
-        return filter(None, csv.reader(lines))
-    records = csv.reader(re.sub(_LONE_CR, _HIDDEN_CR, line) for line in lines)
-    return ([field.replace(_HIDDEN_CR, "\r") for field in fields] for fields in records if fields)
+def read_records(text: bytes, likely_width: int | None) -> Iterable[pa.ListArray]:
+    """The fields of all the records in `text`, in parts. Arrow is tried if a width is given."""
+    # Arrow would drop a byte-order mark, which past the start of a file is a character.
+    if likely_width and not text.startswith(BOM_UTF8) and not re.search(_LONE_CR.encode(), text):
+        with suppress(pa.ArrowInvalid):
+            records = _read_regular(text, likely_width)
+            starts = range(0, len(records), _RECORDS_PER_PART)
+            return [records.slice(start, _RECORDS_PER_PART) for start in starts]
+    return (pa.array(records, _FIELDS) for records in batched(_read_any(text), _RECORDS_PER_PART))
 
 
 def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         stretches = batch.to_pylist()
         headers = pa.array([s["header"] or _read_header(s["text"]) for s in stretches], _FIELDS)
-        for records in batched(_numbered_records(stretches), _RECORDS_PER_BATCH):
-            positions, record_nos, fields = zip(*records, strict=True)
-            origins = pa.array(positions)
+        for parts in batched(_numbered_parts(stretches, headers), _PARTS_PER_BATCH):
+            positions, record_nos, fields = zip(*parts, strict=True)
+            origins = np.repeat(positions, list(map(len, fields)))
             yield pa.record_batch(
                 {
                     "file": batch["file"].take(origins),
-                    "record_no": pa.array(record_nos, pa.int64()),
+                    "record_no": np.concatenate(record_nos),
                     "header": headers.take(origins),
-                    "fields": pa.array(fields, _FIELDS),
+                    "fields": pa.concat_arrays(fields),
                 }
             )
 
 
-def _numbered_records(stretches: list[dict]) -> Iterator[tuple[int, int, list[str]]]:
-    """Every record, after the position of its stretch and its own number in the file."""
+def _numbered_parts(
+    stretches: list[dict], headers: pa.ListArray
+) -> Iterator[tuple[int, np.ndarray, pa.ListArray]]:
+    """Every part, after the position of its stretch and the numbers of its records in the file."""
     for position, stretch in enumerate(stretches):
-        first_no = stretch["first_record_no"]
-        records = _read_records(stretch["text"], begins_file=first_no == 0)
-        for record_no, fields in enumerate(records, first_no):
-            yield position, record_no, fields
+        record_no, text = stretch["first_record_no"], stretch["text"] or b""
+        if record_no == 0:
+            text = text.removeprefix(BOM_UTF8)
+        width = len(headers[position]) if len(text) >= _ARROW_FROM_BYTES else None
+        for fields in read_records(text, width):
+            yield position, np.arange(record_no, record_no + len(fields)), fields
+            record_no += len(fields)
+
+
+def _read_header(text: bytes | None) -> list[str]:
+    return next(_read_any((text or b"").removeprefix(BOM_UTF8)), [])
+
+
+def _read_regular(text: bytes, width: int) -> pa.ListArray:
+    """Raises `ArrowInvalid` unless the text is valid UTF-8 and every record has `width` fields."""
+    types = {str(place): pa.string() for place in range(width)}
+    one_block = len(text) + 1
+    table = arrow_csv.read_csv(
+        pa.BufferReader(text),
+        arrow_csv.ReadOptions(column_names=list(types), block_size=one_block, use_threads=False),
+        arrow_csv.ParseOptions(newlines_in_values=True),
+        arrow_csv.ConvertOptions(column_types=types),
+    )
+    cells = pa.concat_arrays([column.combine_chunks() for column in table.columns])
+    record_by_record = np.arange(len(cells)).reshape(width, len(table)).T.ravel()
+    return pa.ListArray.from_arrays(np.arange(len(table) + 1) * width, cells.take(record_by_record))
+
+
+def _read_any(text: bytes) -> Iterator[list[str]]:
+    csv.field_size_limit(sys.maxsize)
+    lines = io.TextIOWrapper(io.BytesIO(text), "utf-8", errors="replace", newline="\n")
+    if not re.search(_LONE_CR.encode(), text):
+        return filter(None, csv.reader(lines))
+    records = csv.reader(re.sub(_LONE_CR, _HIDDEN_CR, line) for line in lines)
+    return ([field.replace(_HIDDEN_CR, "\r") for field in fields] for fields in records if fields)

@@ -8,7 +8,7 @@ from vitrine.domain import FACT_COLUMNS, PRODUCT_FIELDS
 from vitrine.functions.text import fingerprint
 from vitrine.session import run_concurrently, small_frame
 from vitrine.sources.csv_files import Triage, parse_files, split_by_size
-from vitrine.streaming.job import StreamJob
+from vitrine.streaming.job import StreamJob, landing_reader
 from vitrine.transform.cleaning import clean_records
 from vitrine.transform.enrichment import enrich
 
@@ -31,9 +31,8 @@ class FileIngest(StreamJob):
     """
 
     def writers(self) -> list[DataStreamWriter]:
-        scan = self.spark.readStream.schema(_BINARY_FILE_SCHEMA).load(
-            self.landing, "binaryFile", maxFilesPerTrigger=FILES_PER_BATCH, recursiveFileLookup=True
-        )
+        reader = landing_reader(self.spark, _BINARY_FILE_SCHEMA)
+        scan = reader.load(self.landing, "binaryFile", maxFilesPerTrigger=FILES_PER_BATCH)
         small, large = split_by_size(scan)
         arrivals = small.unionByName(large, allowMissingColumns=True)
         # A pattern, unlike a plain path, need not exist before the first query has written to it.

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from vitrine.changes.feed import FEED_SCHEMA
 from vitrine.session import BATCH_BYTES, session_defaults
@@ -26,13 +26,16 @@ _STREAM_DEFAULTS = {
 }
 
 
+def landing_reader(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader of every file that arrives in a folder or its subfolders."""
+    # Spark would silently pass over a late file that is a week older than the newest one.
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+
+
 def read_feed(spark: SparkSession, landing: str) -> DataFrame:
     """The change feed, as a stream of the Parquet files that arrive in the folder `landing`."""
-    return (
-        spark.readStream.schema(FEED_SCHEMA)
-        .option("maxBytesPerTrigger", BATCH_BYTES.get(spark))
-        .parquet(landing, recursiveFileLookup=True)
-    )
+    reader = landing_reader(spark, FEED_SCHEMA)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES.get(spark)).parquet(landing)
 
 
 def drop_redeliveries(updates: DataFrame) -> DataFrame:
