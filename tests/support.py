@@ -49,7 +49,7 @@ def _agree(left, right) -> bool:
     return left == right
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | Iterable[tuple]) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | Iterable[tuple]) -> None:
     """Both have the same rows in any order, floats to nine digits."""
     wanted = rows_of(expected) if isinstance(expected, DataFrame) else list(map(tuple, expected))
     found = rows_of(actual)
@@ -67,10 +67,12 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
-    """`actual` has the columns and rows that DuckDB gives for `sql`."""
+    """`actual` has the columns, types and rows that DuckDB gives for `sql`."""
     expected = run_sql(sql, data_dir)
-    assert actual.columns == expected.column_names
-    assert_same_rows(actual, rows_of(expected))
+    found = actual.toArrow()
+    assert found.column_names == expected.column_names
+    assert [kind.id for kind in found.schema.types] == [kind.id for kind in expected.schema.types]
+    assert_same_rows(found, rows_of(expected))
 
 
 def plan_of(rows: DataFrame) -> str:
