@@ -144,6 +144,16 @@ def test_superseded_values_leave_no_trace(spark, site):
     assert rows_of(BrandStats(job.warehouse).read().select("marque", "nb_produits")) == [("B", 9)]
 
 
+def test_an_infinite_price_comes_and_goes_without_a_rebuild(site, monkeypatch):
+    site.land([update(1, 0), update(2, 0, name="q")])
+    site.run(with_summaries)
+    monkeypatch.setattr(BrandStats, "rebuild", lambda *_: 1 / 0)
+    for update_id, price, mean in ((3, "inf", float("inf")), (4, "20.01", 15.0)):
+        site.land([update(update_id, update_id, price=price)])
+        brands = BrandStats(site.run(with_summaries).warehouse).read()
+        assert rows_of(brands.select("prix_moyen")) == [(mean,)]
+
+
 def test_a_crash_between_two_tables_is_made_good(site, monkeypatch):
     site.land(UPDATES[::2])
     site.run(with_summaries)

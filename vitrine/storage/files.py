@@ -16,6 +16,12 @@ def _open(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _as_texts(spark: SparkSession, paths: JavaObject) -> list[str]:
+    """Fetch a Java array of paths at once. Iterating it would call the JVM for each of them."""
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return joined.split("\0") if joined else []
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` made absolute, with its scheme."""
     file_system, location = _open(spark, path)
@@ -29,10 +35,8 @@ def literal_path(uri: str) -> str:
 
 def input_files(scan: DataFrame) -> list[str]:
     """The sorted files of a scan, spelt as in its `_metadata.file_path`."""
-    # `DataFrame.inputFiles` would fetch the names from the JVM one call at a time.
-    strings = scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils
-    uris = strings.join("\n", scan._jdf.inputFiles())
-    return sorted(re.sub(r"^(\w+):///", r"\1:/", uri) for uri in uris.split("\n") if uri)
+    uris = _as_texts(scan.sparkSession, scan._jdf.inputFiles())
+    return sorted(re.sub(r"^(\w+):///", r"\1:/", uri) for uri in uris)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -57,7 +61,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _open(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    return sorted(path.rpartition("/")[2] for path in _as_texts(spark, paths))
 
 
 class TemporaryFolder:

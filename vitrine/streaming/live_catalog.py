@@ -69,55 +69,63 @@ class BrandStats(Summary):
     """Each brand's product count, means and positioning.
 
     The table holds exact decimal totals. A change adds its new values and takes away the old ones,
-    so a brand's other products are not aggregated again and no rounding error builds up.
+    so the rest of the catalogue is not read and no rounding error builds up.
     """
 
-    _TOTALS = ("nb_produits", "price_total", "rank_total")
+    _TOTALS = ("nb_produits", "price_total", "rank_total", "nb_infinite", "huge_total")
 
     def __init__(self, warehouse: Warehouse):
         self.table = KeyedTable(warehouse.spark, warehouse.path(LIVE_BRANDS), ["marque"])
 
     def read(self) -> DataFrame:
         """The brands that have live products."""
-        return self.table.read().where("nb_produits > 0").drop("price_total", "rank_total")
+        brands = self.table.read().where("nb_produits > 0")
+        return brands.select("marque", "nb_produits", "prix_moyen", "score_moyen", "positionnement")
 
     def rebuild(self, products: DataFrame, batch: str) -> None:
-        self.table.replace(self._brands(self._terms(products, 1, "price", "rank"), products), batch)
+        self.table.replace(self._brands(self._terms(products, 1, "price", "rank")), batch)
 
     def revise(self, products: DataFrame, changes: DataFrame, batch: str) -> None:
+        # A finite price too large for the decimals cannot be taken away without leaving a trace.
+        if not changes.where(_is_huge_sql("old_price")).isEmpty():
+            self.rebuild(products, batch)
+            return
         stored = self.table.lookup(changes.selectExpr("brand AS marque"))
         terms = (
             stored.select("marque", *self._TOTALS)
             .union(self._terms(changes, 1, "price", "rank"))
             .union(self._terms(changes, -1, "old_price", "old_rank"))
         )
-        self.table.add(self._brands(terms, products), batch)
+        self.table.add(self._brands(terms), batch)
 
     def _terms(self, rows: DataFrame, sign: int, price: str, rank: str) -> DataFrame:
-        values = (f"coalesce({decimal_sql(f'{sign} * {value}')}, 0)" for value in (price, rank))
-        terms = rows.where(F.isnotnull(price)).selectExpr("brand", f"{sign}L", *values)
-        return terms.toDF("marque", *self._TOTALS)
-
-    def _brands(self, terms: DataFrame, products: DataFrame) -> DataFrame:
-        totals = terms.groupBy("marque").agg(*(F.sum(name).alias(name) for name in self._TOTALS))
-        # An infinite or huge price could not be taken away again, so those few are summed afresh.
-        outsized = (
-            products.where(F.col("price") >= EXACT_BELOW)
-            .groupBy(F.col("brand").alias("marque"))
-            .agg(F.sum("price").alias("outsized"))
+        return rows.where(F.isnotnull(price)).selectExpr(
+            "brand AS marque",
+            f"{sign}L AS nb_produits",
+            f"{sign} * coalesce({decimal_sql(price)}, 0) AS price_total",
+            f"{sign} * {decimal_sql(rank)} AS rank_total",
+            f"if({price} = double('inf'), {sign}L, 0) AS nb_infinite",
+            f"if({_is_huge_sql(price)}, {price}, NULL) AS huge_total",
         )
+
+    def _brands(self, terms: DataFrame) -> DataFrame:
+        outsized = "if(nb_infinite > 0, double('inf'), huge_total)"
         means = {
-            "prix_moyen": mean_of_totals_sql("price_total", "outsized", "nb_produits", BRAND_TIES),
+            "prix_moyen": mean_of_totals_sql("price_total", outsized, "nb_produits", BRAND_TIES),
             "score_moyen": mean_of_totals_sql("rank_total", "NULL", "nb_produits", BRAND_TIES),
         }
         return (
-            totals.join(outsized, "marque", "left")
+            terms.groupBy("marque")
+            .agg(*(F.sum(name).alias(name) for name in self._TOTALS))
             .withColumns({name: F.expr(mean) for name, mean in means.items()})
             .withColumn("positionnement", BRAND_POSITIONS.of("prix_moyen"))
-            .drop("outsized")
         )
 
 
+def _is_huge_sql(price: str) -> str:
+    return f"{price} >= {EXACT_BELOW}D AND {price} < double('inf')"
+
+
 class TopProducts(Summary):
     """The five best products of each category.
 
