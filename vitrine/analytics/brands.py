@@ -60,5 +60,5 @@ def _fit_category_effects(cells: DataFrame, sweeps: int) -> DataFrame:
     by_category = LookupJoin(cells, ["label"], effects)
     for _ in range(sweeps):
         scored = by_category.join(effects).withColumn("score", score)
-        effects = scored.groupBy("label").agg(effect)
-    return materialize(effects)
+        effects = materialize(scored.groupBy("label").agg(effect))
+    return effects
