@@ -25,8 +25,12 @@ from vitrine.storage.scratch import materialize
 # The most item codes that one pass over the bitmaps sends to the tasks.
 CODES_PER_PASS = 10_000_000
 
-# Longer bitmaps mean fewer counts to add up. An Arrow batch has 10,000 baskets by default.
-_BATCHES_PER_BITMAP = 16
+# Longer bitmaps mean fewer counts to add up. With Arrow batches of 10,000 baskets, this many
+# items times batches make a matrix of 5 MB.
+_MATRIX_SIZE = 4000
+
+# A family's candidates are counted for this many first endings at a time, to bound memory.
+_ENDINGS_AT_ONCE = 64
 
 
 def frequent_itemsets(
@@ -82,7 +86,8 @@ def _to_bitmaps(baskets: DataFrame, vocabulary: list[str]) -> DataFrame:
         return matrix
 
     def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for parts in batched((pack(batch["items"]) for batch in batches), _BATCHES_PER_BITMAP):
+        packed = (pack(batch["items"]) for batch in batches)
+        for parts in batched(packed, max(1, _MATRIX_SIZE // len(vocabulary))):
             matrix = np.hstack(parts)
             yield pa.record_batch({"bits": [matrix.tobytes()], "width": [matrix.shape[1]]})
 
@@ -97,21 +102,24 @@ def _count_candidates(bitmaps: DataFrame, families: Sequence[Row]) -> DataFrame:
             for bits, width in zip(batch["bits"], batch["width"].to_pylist()):
                 matrix = np.frombuffer(bits.as_py(), np.uint64).reshape(-1, width)
                 for stem, endings in families:
-                    yield _count_family(matrix, stem, endings)
+                    yield from _count_family(matrix, stem, endings)
 
     counts = bitmaps.mapInArrow(count, "codes array<bigint>, count bigint")
     return counts.groupBy("codes").agg(F.sum("count").alias("count"))
 
 
-def _count_family(matrix: np.ndarray, stem: list[int], endings: list[int]) -> pa.RecordBatch:
+def _count_family(
+    matrix: np.ndarray, stem: list[int], endings: list[int]
+) -> Iterator[pa.RecordBatch]:
     members = matrix[endings] & np.bitwise_and.reduce(matrix[stem])
-    together = np.zeros((len(endings), len(endings)), np.int64)
-    for at, member in enumerate(members):
-        together[at, at + 1 :] = np.bitwise_count(member & members[at + 1 :]).sum(axis=1)
-
-    pairs = np.take(endings, np.argwhere(together))
-    codes = np.hstack([np.tile(np.array(stem, np.int64), (len(pairs), 1)), pairs])
-    sets = pa.FixedSizeListArray.from_arrays(codes.ravel(), codes.shape[1])
-    return pa.record_batch(
-        {"codes": sets.cast(pa.list_(pa.int64())), "count": together[together > 0]}
-    )
+    for firsts in batched(range(len(endings)), _ENDINGS_AT_ONCE):
+        together = np.zeros((len(firsts), len(endings)), np.int64)
+        for counts, at in zip(together, firsts):
+            counts[at + 1 :] = np.bitwise_count(members[at] & members[at + 1 :]).sum(axis=1)
+
+        pairs = np.take(endings, np.argwhere(together) + (firsts[0], 0))
+        codes = np.hstack([np.tile(np.array(stem, np.int64), (len(pairs), 1)), pairs])
+        sets = pa.FixedSizeListArray.from_arrays(codes.ravel(), codes.shape[1])
+        yield pa.record_batch(
+            {"codes": sets.cast(pa.list_(pa.int64())), "count": together[together > 0]}
+        )
