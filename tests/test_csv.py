@@ -107,6 +107,14 @@ def test_long_files_with_and_without_a_ragged_record(spark):
     assert_same_rows(parse_csv_contents(table).records, expected_records(contents))
 
 
+def test_a_header_and_a_record_that_span_several_pieces_of_one_block(spark, tmp_path):
+    tall = '"' + "line\n" * 1200 + '"'
+    contents = {"tall.csv": f"{tall},b\n1,2\n{tall},3\n4,5", "gap.csv": "h" + "\n" * 1100 + "1\n"}
+    with settings(spark, {WHOLE_FILE_BYTES.key: 0}):
+        files = read_csv_files(spark, write_files(tmp_path, contents))
+        assert_same_rows(by_name(files.records), expected_records(contents))
+
+
 def test_very_long_fields_and_records(spark):
     content = 'h\n"' + 'x""\n' * 200_000 + '"\n' + "," * 100_000
     table = small_frame(spark, [(1, content)], "file int, content string")

@@ -27,6 +27,7 @@ from vitrine.storage.scratch import materialize
 
 _BLOCK = ["file", "block"]
 _LINES_PER_PIECE = 500
+_BODY_SQL = "substring(text, body_start + 1, body_end - body_start)"
 
 # Pieces are long, and Spark would read a whole row group of them into memory at once.
 _ROW_GROUP_BYTES = 8 << 20
@@ -92,16 +93,14 @@ def cut_at_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns `(file, header)` and `(file, first_record_no, header, text)`.
     """
     pieces = _settled_pieces(lines)
-    bodies = pieces.where("body_end > body_start").selectExpr(
-        "file",
-        "records_before AS first_record_no",
-        "substring(text, body_start + 1, body_end - body_start) AS text",
-    )
-    stretches = bodies.unionByName(materialize(_straddling_records(pieces)))
-    beginnings = stretches.where("first_record_no = 0")
+    edges = materialize(_edges(pieces))
+    beginnings = edges.where("first_record_no = 0")
     headers = beginnings.select("file", first_record("text").alias("header"))
     headers = materialize(headers).where("size(header) > 0")
-    return headers, join_lookup(stretches, headers, ["file"])
+    later_bodies = pieces.where("body_end > body_start AND records_before > 0").selectExpr(
+        "file", "records_before AS first_record_no", f"{_BODY_SQL} AS text"
+    )
+    return headers, join_lookup(later_bodies.unionByName(edges), headers, ["file"])
 
 
 def _settled_pieces(lines: DataFrame) -> DataFrame:
@@ -156,18 +155,22 @@ def _block_beginnings(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _straddling_records(pieces: DataFrame) -> DataFrame:
-    """The records that reach over the end of a piece, put together. No other text is shuffled."""
-    place = (*_BLOCK, "piece_no")
-    beginnings = pieces.where("body_end < length(text)").selectExpr(
-        *place, "records_so_far - 1 AS first_record_no", "substring(text, body_end + 1) AS text"
-    )
-    continuations = pieces.where("body_start > 0").selectExpr(
-        *place, "records_before - 1 AS first_record_no", "substring(text, 1, body_start) AS text"
+def _edges(pieces: DataFrame) -> DataFrame:
+    """The stretch that begins each file, and the records that straddle pieces, put together.
+
+    One pass finds them all, and no other text is shuffled.
+    """
+    continuation = "records_before - 1, substring(text, 1, body_start)"
+    first_body = f"0L, if(records_before = 0, {_BODY_SQL}, NULL)"
+    unfinished = "records_so_far - 1, substring(text, body_end + 1)"
+    parts = pieces.selectExpr(
+        *_BLOCK,
+        "piece_no",
+        f"stack(3, {continuation}, {first_body}, {unfinished}) AS (first_record_no, part)",
     )
-    parts = F.sort_array(F.collect_list(F.struct("block", "piece_no", "text")))["text"]
-    text = F.array_join(parts.cast("array<string>"), "").cast("binary").alias("text")
-    return beginnings.union(continuations).groupBy("file", "first_record_no").agg(text)
+    in_order = F.sort_array(F.collect_list(F.struct("block", "piece_no", "part")))["part"]
+    text = F.array_join(in_order.cast("array<string>"), "").cast("binary").alias("text")
+    return parts.where("length(part) > 0").groupBy("file", "first_record_no").agg(text)
 
 
 def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
