@@ -16,10 +16,6 @@ _FIELD_BYTES = 16
 # estimate only decides how finely a key is salted: the join itself takes every row.
 _SAMPLED_ROWS_PER_TASK = 100
 
-# Bounds the broadcast list of hot keys, of 16 bytes each. At the default rows per task, it takes
-# a trillion rows to have that many; any further ones would only be joined without salt.
-_MAX_HOT_KEYS = 1_000_000
-
 
 def _bytes_sql(value: str, kind: DataType) -> str:
     if isinstance(kind, StructType):
@@ -64,8 +60,10 @@ class LookupJoin:
         """The rows joined with `lookup`: inner, left, left_semi or left_anti."""
         if self.hot_keys is None:
             return self.rows.join(F.broadcast(lookup), self.on, how)
-        rows = self._salted(self.rows, one_salt(self.rows, F.col("_nb_salts")))
-        copies = self._salted(lookup, every_salt(F.col("_nb_salts")))
+        # A list too long to broadcast is joined by a shuffle, whose skew Spark splits by itself.
+        hot_keys = F.broadcast(self.hot_keys) if fits_broadcast(self.hot_keys) else self.hot_keys
+        rows = self._salted(self.rows, hot_keys, one_salt(self.rows, F.col("_nb_salts")))
+        copies = self._salted(lookup, hot_keys, every_salt(F.col("_nb_salts")))
         return rows.join(copies, [*self.on, "_salt"], how).drop("_salt")
 
     def _find_hot_keys(self) -> DataFrame:
@@ -75,13 +73,12 @@ class LookupJoin:
         keys = sampled.groupBy(F.xxhash64(*self.on).alias("_key")).agg(
             F.ceil(F.count("*") / (rate * rows_per_task)).alias("_nb_salts")
         )
-        hot = keys.where("_nb_salts > 1").orderBy(F.desc("_nb_salts"))
-        return materialize(hot.limit(_MAX_HOT_KEYS))
+        return materialize(keys.where("_nb_salts > 1"))
 
-    def _salted(self, side: DataFrame, salt: Column) -> DataFrame:
+    def _salted(self, side: DataFrame, hot_keys: DataFrame, salt: Column) -> DataFrame:
         key_types = self.rows.select(self.on).dtypes
         key = F.xxhash64(*(F.col(name).cast(kind) for name, kind in key_types))
-        marked = side.withColumn("_key", key).join(F.broadcast(self.hot_keys), "_key", "left")
+        marked = side.withColumn("_key", key).join(hot_keys, "_key", "left")
         return marked.withColumn("_salt", salt).drop("_key", "_nb_salts")
 
 

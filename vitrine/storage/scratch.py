@@ -54,9 +54,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, *, row_group_bytes: int | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, *, row_group_bytes: int | None = None, compression: str | None = None
+) -> DataFrame:
     """Compute `rows` once into a scratch table, and return that table."""
     path = scratch_path(rows.sparkSession, "table")
     options = {"parquet.block.size": row_group_bytes} if row_group_bytes else {}
-    rows.write.options(**options).parquet(path)
+    rows.write.options(**options).parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
