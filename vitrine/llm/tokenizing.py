@@ -1,8 +1,9 @@
 """Turns documents into token ids, in pieces that fit a training sequence."""
 
 import os
+import re
+import struct
 from collections.abc import Iterator
-from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +20,10 @@ _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 # A task remembers the ids of this many words. Common words come early, so it never evicts any.
 _REMEMBERED_WORDS = 400_000
-_WORDS_PER_CALL = 256
+_REMEMBERED_LENGTH = 64
+
+# A tokenizer that heeds white space, or treats letters by their neighbours, shows it on this text.
+_PROBE = " It's of the  Two,\tthree...\n\n4 56\r\n\v\f. . ÉtÉ! Straße?! camelCase; ΟΔΟΣ: Ёж."
 
 
 def tokenizer_path(name: str) -> str:
@@ -64,40 +68,70 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
 
 
 class Encoder:
-    """A tokenizer without special tokens. If it ignores white space, it sees each word only once."""
+    """A tokenizer without special tokens, which sees each word only once where that is the same."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        probe = " It's of the  two,\tthree\n\n4 5\r\n\v\f. . é "
-        self._is_wordwise = self._ids(probe) == [*chain(*map(self._ids, probe.split()))]
+        self._word_ids = _WordIds(self._tokenizer)
+        probe = " ".join([_PROBE, *map(str, self._tokenizer.get_added_tokens_decoder().values())])
+        by_words = b"".join(self._word_ids[word] for word in probe.split())
+        self.is_wordwise = by_words == _encode(self._tokenizer, probe)
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, end to end, and the bounds of each text."""
-        if not self._is_wordwise:
-            encoded = [np.array(self._ids(text), TOKEN).tobytes() for text in texts.to_pylist()]
+        if not self.is_wordwise:
+            encoded = [_encode(self._tokenizer, text) for text in texts.to_pylist()]
             data, bounds = utf8_bytes(pa.array(encoded, pa.binary()))
             return data.view(TOKEN), bounds // TOKEN.itemsize
         words = Words(texts)
-        data, bounds = utf8_bytes(self._encode_words(words.distinct).take(words.codes))
+        encoded = [self._word_ids[word] for word in words.distinct.to_numpy(zero_copy_only=False)]
+        data, bounds = utf8_bytes(pa.array(encoded, pa.binary()).take(words.codes))
         return data.view(TOKEN), bounds[words.bounds] // TOKEN.itemsize
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _encode_words(self, distinct: pa.StringArray) -> pa.BinaryArray:
-        words = distinct.to_numpy(zero_copy_only=False)
-        encoded = np.array(list(map(self._known.get, words)), object)
-        unknown = np.flatnonzero(np.equal(encoded, None))
-        for places in map(list, batched(unknown.tolist(), _WORDS_PER_CALL)):
-            tokens = self._tokenizer.encode(
-                words[places].tolist(), is_pretokenized=True, add_special_tokens=False
-            )
-            bounds = np.searchsorted(tokens.word_ids, np.arange(len(places) + 1)) * TOKEN.itemsize
-            ids = byte_strings(np.array(tokens.ids, TOKEN), bounds)
-            encoded[places] = ids.to_numpy(zero_copy_only=False)
-        fresh = unknown[: _REMEMBERED_WORDS - len(self._known)]
-        self._known.update(zip(words[fresh], encoded[fresh]))
-        return pa.array(encoded, pa.binary())
+
+class _WordIds(dict[str, bytes]):
+    """The ids of each word, computed when first asked for.
+
+    Normalising and splitting take two thirds of a tokenizer's time. A run of letters needs neither,
+    as it is one unit and its letters are spelt one by one, so it goes straight to the model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self._tokenizer = tokenizer
+        self._merge = tokenizer.model.tokenize
+        self._spelling = dict(_letter_spellings(tokenizer))
+        letters = "".join(map(chr, self._spelling))
+        self._plain = re.compile(f"([{letters}]+)([.,;:!?]*)" if letters else "(?!)")
+
+    def __missing__(self, word: str) -> bytes:
+        if not (plain := self._plain.fullmatch(word)):
+            ids = _encode(self._tokenizer, word)
+        elif plain[2]:
+            ids = self[plain[1]] + self[plain[2]]
+        else:
+            ids = _to_bytes([token.id for token in self._merge(word.translate(self._spelling))])
+        if len(self) < _REMEMBERED_WORDS and len(word) <= _REMEMBERED_LENGTH:
+            self[word] = ids
+        return ids
+
+
+def _letter_spellings(tokenizer: Tokenizer) -> Iterator[tuple[int, str]]:
+    """How the tokenizer spells each Latin, Greek or Cyrillic letter that it keeps within a word."""
+    if not (tokenizer.normalizer and tokenizer.pre_tokenizer):
+        return
+    for letter in filter(str.isalpha, map(chr, range(0x530))):
+        normal = tokenizer.normalizer.normalize_str(f"x{letter}x")
+        units = tokenizer.pre_tokenizer.pre_tokenize_str(normal)
+        if len(units) == 1:
+            yield ord(letter), units[0][0][1:-1]
+
+
+def _encode(tokenizer: Tokenizer, text: str) -> bytes:
+    return _to_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def _to_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
