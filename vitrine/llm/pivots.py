@@ -11,6 +11,7 @@ must agree on one. A crowded cell is cut again in the same way, on the bits that
 """
 
 import random
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -54,30 +55,30 @@ def close_pairs(
 
 
 def _cells(fingerprints: DataFrame, distance: int, cell_size: int) -> DataFrame:
-    """Each `fingerprint` with every `cell` in which it has company."""
-    crowded = fingerprints.selectExpr("fingerprint", "0L AS fixed")
+    """Each `fingerprint` with every `cell` in which it has company.
+
+    A cell is named by the mask of its `fixed` bits, and by their values.
+    """
+    crowded, masks = fingerprints.selectExpr("fingerprint", "0L AS fixed"), [0]
+    # With no more open bits than the distance, all members are close and no cut is possible.
+    is_crowded = f"count(*) > {cell_size} AND 64 - bit_count(cell.fixed) > {distance} AS is_crowded"
     settled = []
-    while True:
-        members = _split(crowded, distance + 1)
-        # With no more open bits than the distance, all members are close and no cut is possible.
-        is_crowded = f"count(*) > {cell_size} AND 64 - bit_count(cell.fixed) > {distance}"
-        sizes = members.groupBy("cell").agg(F.count("*").alias("n"), F.expr(is_crowded).alias("cut"))
+    while masks:
+        finer = (f"{m}L, array({', '.join(_finer_masks(m, distance + 1))})" for m in masks)
+        members = crowded.selectExpr("fingerprint", f"explode(map({', '.join(finer)})[fixed]) AS fixed")
+        members = members.selectExpr("struct(fixed, fingerprint & fixed AS bits) AS cell", "fingerprint")
+        sizes = members.groupBy("cell").agg(F.count("*").alias("n"), F.expr(is_crowded))
         cells = materialize(sizes.where("n > 1").drop("n"))
         members = LookupJoin(members, ["cell"], cells).join(cells)
-        settled.append(members.where("NOT cut").drop("cut"))
-        if cells.where("cut").isEmpty():
-            return reduce(DataFrame.union, settled)
-        crowded = materialize(members.where("cut").select("fingerprint", "cell.fixed"))
-
-
-def _split(members: DataFrame, nb_parts: int) -> DataFrame:
-    """Deal the bits that are not `fixed` into parts, and fix each part in turn to name a `cell`."""
-    open_bits = "filter(sequence(0, 63), bit -> getbit(fixed, bit) = 0)"
-    part_bits = f"filter({open_bits}, (bit, place) -> place % {nb_parts} = part)"
-    with_part = f"aggregate({part_bits}, fixed, (mask, bit) -> mask | shiftleft(1L, bit))"
-    masks = f"transform(sequence(0, {nb_parts - 1}), part -> {with_part})"
-    # There is one row for each sequence of parts chosen so far, whatever the data.
-    choices = members.select("fixed").distinct().selectExpr("fixed", f"explode({masks}) AS mask")
-    return members.join(F.broadcast(choices), "fixed").selectExpr(
-        "struct(mask AS fixed, fingerprint & mask AS bits) AS cell", "fingerprint"
-    )
+        settled.append(members.where("NOT is_crowded").drop("is_crowded"))
+
+        # There is one mask for each sequence of parts chosen so far, however large the data.
+        if masks := [m for (m,) in cells.where("is_crowded").select("cell.fixed").distinct().collect()]:
+            crowded = materialize(members.where("is_crowded").select("fingerprint", "cell.fixed"))
+    return reduce(DataFrame.union, settled)
+
+
+def _finer_masks(mask: int, nb_parts: int) -> Iterator[str]:
+    """SQL for `mask` with each of `nb_parts` interleaved parts of the other bits added in turn."""
+    open_bits = [bit for bit in [*(1 << place for place in range(63)), -(2**63)] if not mask & bit]
+    return (f"{mask + sum(open_bits[part::nb_parts])}L" for part in range(nb_parts))
