@@ -4,9 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.exact_dedup import find_exact_copies
+from vitrine.llm.html_extraction import extract_main_text
+from vitrine.llm.lm_scoring import train_language_model
+from vitrine.llm.pii import standard_detector
+from vitrine.llm.pii_candidates import KINDS
 from vitrine.llm.presets import pack_documents, plan_standard_mix
 from vitrine.llm.quality import MAX_REPEAT_PERCENT, MIN_WORDS, judge_quality, plan_cascade
 from vitrine.llm.simhash import find_near_copies
+from vitrine.llm.substring_dedup import remove_repeated_runs
+from vitrine.llm.toxicity import score_toxicity, train_toxicity_model
 from vitrine.sources.dataset import read_table
 
 
@@ -36,6 +42,50 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(read_table(spark, data_dir, "documents"))
 
 
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, and its length."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's pseudo-likelihood under a masked language model of the corpus itself."""
+    docs = read_table(spark, data_dir, "documents")
+    return train_language_model(docs).score(docs)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the certain ones."""
+
+    def listing(spans: str) -> str:
+        by_kind = " || ".join(f"filter({spans}, s -> s.kind = '{kind}')" for kind in KINDS)
+        return f"array_join(transform({by_kind}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    found = standard_detector(spark).find(read_table(spark, data_dir, "documents"))
+    return found.withColumn("certain", F.expr("filter(spans, s -> s.is_certain)")).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(certain, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in KINDS),
+        f"sha2({listing('certain')}, 256) AS base_sha256",
+        f"{listing('spans')} AS spans",
+    )
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat a long run of an earlier one, and a digest of the rest."""
+    trimmed = remove_repeated_runs(read_table(spark, data_dir, "documents"))
+    return trimmed.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score, from a model that never saw the labels of a held-out fifth."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = "crc32(string(doc_id)) % 5 = 0"
+    scores = score_toxicity(docs, train_toxicity_model(docs, labels.where(f"NOT {held_out}")))
+    return scores.selectExpr(
+        "doc_id", f"{held_out} AS held_out", "score", "int(score >= 0.5) AS predicted", "worst_window"
+    )
+
+
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes of each document."""
     return plan_standard_mix(read_table(spark, data_dir, "documents")).ledger()
