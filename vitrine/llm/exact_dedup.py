@@ -38,11 +38,9 @@ def cut_chunks(texts: pa.StringArray, chunk_bytes: int = CHUNK_BYTES) -> pa.List
     nb_windows = max(len(data) - _WINDOW_BYTES + 1, 0)
     windows = np.ndarray(nb_windows, "<u8", data, strides=1)
     ends = np.flatnonzero(windows * _GOLDEN_RATIO <= (2**64 - 1) // chunk_bytes) + _WINDOW_BYTES
-
-    # The least distance also rules out the windows that reach back into another text.
-    marks = np.union1d(ends, bounds)
-    is_apart = np.diff(marks, prepend=0) >= max(_WINDOW_BYTES, chunk_bytes // 8)
-    cuts = np.union1d(marks[is_apart], bounds)
+    is_in_one_text = ends - bounds[np.searchsorted(bounds, ends) - 1] >= _WINDOW_BYTES
+    marks = np.union1d(ends[is_in_one_text], bounds)
+    cuts = np.union1d(marks[np.diff(marks, prepend=0) >= chunk_bytes // 8], bounds)
 
     longest = 8 * chunk_bytes
     stretches, places = members_of(-(-np.diff(cuts) // longest))
