@@ -34,7 +34,7 @@ class Template(NamedTuple):
     fixed: list[int]
 
 
-@dataclass
+@dataclass(eq=False)
 class _Node:
     """An element of a template. `prose` is the free text in it, but not in a child, on all pages."""
 
@@ -61,17 +61,19 @@ class _Node:
 
     def slots(self) -> Iterator["_Node"]:
         """Go down through boxes that hold most of the free text, up to the article's own level."""
+        boxes = [c for c in self.children if c.tag in CONTAINERS and self.tag != "article"]
+        per_page = self.weight / self.support
+        marked = [b for b in boxes if b.article_weight > _RECORD_WEIGHT * per_page * b.support]
+        # Pages that mark no article may have another layout, with a box of their own.
+        nb_unmarked = self.support - sum(box.support for box in marked)
         has_own_text = any(c.weight and (c.tag == "p" or c.tag in HEADINGS) for c in self.children)
-        boxes = [c for c in self.children if c.tag in CONTAINERS and c.weight]
-        if self.tag == "article":
-            boxes = []
-        elif self.article_weight > _RECORD_WEIGHT * self.weight:
-            boxes = [box for box in boxes if box.article_weight]
-        elif has_own_text and self.tag != "body":
-            boxes = []
-        else:
-            least = _LEADING_SHARE * self.weight / self.support
-            boxes = [box for box in boxes if not box.repeats and box.weight / box.support >= least]
+        boxes = marked + [
+            box
+            for box in boxes
+            if (self.tag == "body" or not has_own_text)
+            and not (box.repeats or box in marked or box.support > nb_unmarked)
+            and box.weight > _LEADING_SHARE * per_page * box.support
+        ]
         if not boxes and self.weight:
             yield self
         for box in boxes:
@@ -85,8 +87,7 @@ def _parent(path: str) -> str:
 def nest_classes(members: Iterable[Member], nb_pages: int) -> Template:
     """Build a template from the members of a host's ordered classes.
 
-    A class is taken only if all its tokens lie in its own elements or in those of classes already
-    taken. An element's `prose` covers all the text below it.
+    A class is taken only if all its elements lie in its own, or in those of classes already taken.
     """
     classes = defaultdict(list)
     for member in sorted(members, key=lambda m: (-m.support, m.path.count("/"), m.is_text, m.path)):
@@ -94,27 +95,29 @@ def nest_classes(members: Iterable[Member], nb_pages: int) -> Template:
 
     nodes, fixed = {"": _Node("", nb_pages)}, []
     for tokens in classes.values():
-        own = {token.path for token in tokens if not token.is_text}
-        places = {token.path if token.is_text else _parent(token.path) for token in tokens}
-        if not places <= own | nodes.keys():
+        elements = {token.path: token for token in tokens if not token.is_text}
+        parents = set(map(_parent, elements))
+        if not parents <= elements.keys() | nodes.keys():
             continue
+        for path, token in elements.items():
+            nodes[path] = _Node(path, token.support, token.occurrences > token.support, token.prose)
+            nodes[_parent(path)].children.append(nodes[path])
+            nodes[_parent(path)].prose -= token.prose
         # Text that fills some of a host's pages and is absent from the rest is a copied article.
-        text = sum(token.prose for token in tokens if token.is_text)
-        is_copied = "" not in places and 2 * text > tokens[0].page_prose
-        for token in tokens:
-            if not token.is_text:
-                node = _Node(token.path, token.support, token.occurrences > token.support, token.prose)
-                nodes[token.path] = node
-                nodes[_parent(token.path)].children.append(node)
-                nodes[_parent(token.path)].prose -= token.prose
-            elif not is_copied:
-                nodes[token.path].prose -= token.prose
-                fixed.append(token.key)
+        texts = [token for token in tokens if token.is_text]
+        if "" in parents or 2 * sum(token.prose for token in texts) <= tokens[0].page_prose:
+            fixed += texts
+
+    for token in fixed:
+        path = token.path
+        while path not in nodes:
+            path = _parent(path)
+        nodes[path].prose -= token.prose
     nodes[""].prose = 0
 
     slots = sorted(nodes[""].slots(), key=lambda node: (-node.weight / node.support, node.path))
     # Pages without any free text are all copies of one page, which shows no template.
-    return Template([node.path for node in slots], sorted(fixed) if slots else [])
+    return Template([node.path for node in slots], [token.key for token in fixed if slots])
 
 
 def own_slot(tokens: Sequence[Token]) -> str:
