@@ -17,9 +17,10 @@ from vitrine.domain import (
     VALUE_CLASSES,
 )
 from vitrine.functions.bands import first_match_sql
-from vitrine.functions.rounding import Ties, rounded_mean_sql, rounded_ratio_sql
+from vitrine.functions.rounding import Ties, rounded_double_sql, rounded_mean_sql
 
 REPORT_TIES = Ties.AWAY_FROM_ZERO
+BEST_FIRST_SQL = "rank DESC, price NULLS LAST, name, brand"
 VALUE_CLASS_SQL = first_match_sql(VALUE_CLASSES.items(), DEFAULT_VALUE_CLASS)
 
 
@@ -82,12 +83,12 @@ CATEGORY_STATS = Model(
     f"""
     SELECT label AS categorie,
            count(*) AS nb_produits,
-           {rounded_mean_sql("price", REPORT_TIES)} AS prix_moyen,
-           {rounded_mean_sql("rank", REPORT_TIES)} AS score_moyen,
-           round(min(price), 2) AS prix_min,
-           round(max(price), 2) AS prix_max,
+           {rounded_mean_sql("price", REPORT_TIES, as_double=True)} AS prix_moyen,
+           {rounded_mean_sql("rank", REPORT_TIES, as_double=True)} AS score_moyen,
+           {rounded_double_sql("min(price)", REPORT_TIES)} AS prix_min,
+           {rounded_double_sql("max(price)", REPORT_TIES)} AS prix_max,
            count_if(est_premium = 1) AS nb_produits_premium,
-           {rounded_ratio_sql("100 * count_if(est_premium = 1)", "count(*)", REPORT_TIES, 1)}
+           {rounded_double_sql("count_if(est_premium = 1) * 100D / count(*)", REPORT_TIES, 1)}
                AS pct_premium
     FROM {{source}}
     GROUP BY label
@@ -104,9 +105,7 @@ TOP_PRODUCTS = Model(
     SELECT label AS categorie, name AS produit, brand AS marque, price AS prix, rank AS score,
            segment_prix, bigint(place) AS rang_dans_categorie
     FROM (
-        SELECT *, row_number() OVER (
-            PARTITION BY label ORDER BY rank DESC, price NULLS LAST, name, brand
-        ) AS place
+        SELECT *, row_number() OVER (PARTITION BY label ORDER BY {BEST_FIRST_SQL}) AS place
         FROM {{source}}
     )
     WHERE place <= {TOP_SIZE}

@@ -4,8 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.analytics.models import REPORT_TIES
-from vitrine.domain import BRAND_POSITIONS, TOP_SIZE
-from vitrine.functions.rounding import rounded_mean_sql
+from vitrine.domain import BRAND_POSITIONS, MEASURES, TOP_SIZE
+from vitrine.functions.rounding import (
+    PARTS,
+    mean_of_totals_sql,
+    parts_sql,
+    rounded_mean_sql,
+    rounded_ratio_sql,
+)
 from vitrine.operators.ordering import with_row_number
 
 
@@ -27,29 +33,44 @@ def best_brands(brands: DataFrame, size: int = TOP_SIZE) -> DataFrame:
     )
 
 
-def rank_categories(category_stats: DataFrame) -> DataFrame:
-    """The category model's rows, numbered by `line_no` from the best rated to the worst."""
-    columns = ("categorie", "nb_produits", "prix_moyen", "score_moyen", "pct_premium")
-    order = [F.desc("score_moyen"), "categorie"]
-    numbered = with_row_number(category_stats.select(*columns), "line_no", order)
-    return numbered.select("line_no", *columns).orderBy("line_no")
+def rank_categories(facts: DataFrame) -> DataFrame:
+    """Each category's size, means and premium share, numbered by `line_no` from the best rated."""
+    share = rounded_ratio_sql("100 * count_if(est_premium = 1)", "count(*)", REPORT_TIES, 1)
+    categories = facts.groupBy(F.col("label").alias("categorie")).agg(
+        *_count_and_means(), F.expr(share).alias("pct_premium")
+    )
+    numbered = with_row_number(categories, "line_no", [F.desc("score_moyen"), "categorie"])
+    return numbered.select("line_no", *categories.columns).orderBy("line_no")
 
 
 def summarize_segments(facts: DataFrame) -> DataFrame:
-    """Product count, mean price and mean rating per price segment, the cheapest first."""
-    return facts.groupBy("segment_prix").agg(*_count_and_means()).orderBy("prix_moyen")
+    """Product count, mean price and mean rating of the few price segments, the cheapest first."""
+    segments = facts.groupBy("segment_prix").agg(*_count_and_means())
+    return segments.coalesce(1).sortWithinPartitions("prix_moyen")
 
 
 def summarize_warehouse(facts: DataFrame) -> DataFrame:
     """One row: products, brands and categories, and the mean price, rating and ingredient count."""
     label = "label" if "label" in facts.columns else "string(NULL)"
     nb_ingredients = "nb_ingredients" if "nb_ingredients" in facts.columns else "int(NULL)"
-    nb_produits, prix_moyen, score_moyen = _count_and_means()
-    return facts.agg(
-        nb_produits,
-        F.count_distinct("brand").alias("nb_marques"),
-        F.count_distinct(F.expr(label)).alias("nb_categories"),
-        prix_moyen,
-        score_moyen,
-        F.avg(F.expr(nb_ingredients)).alias("nb_ingredients_moyen"),
+    totals = {"n": "count(*)", "listed": f"sum({nb_ingredients})", "lists": f"count({nb_ingredients})"}
+    means = []
+    for measure in MEASURES:
+        names = [f"{measure}_{part}" for part in PARTS]
+        totals |= {name: f"sum({part})" for name, part in zip(names, parts_sql(measure))}
+        totals[f"nb_{measure}"] = f"count({measure})"
+        sums = [f"sum({name})" for name in names]
+        means.append(mean_of_totals_sql(sums, f"sum(nb_{measure})", REPORT_TIES))
+
+    # Two distinct counts triple their input, so that is first reduced to its brands and labels.
+    cells = facts.groupBy("brand", F.expr(label).alias("label")).agg(
+        *(F.expr(total).alias(name) for name, total in totals.items())
+    )
+    return cells.selectExpr(
+        "coalesce(sum(n), 0) AS nb_produits",
+        "count(DISTINCT brand) AS nb_marques",
+        "count(DISTINCT label) AS nb_categories",
+        f"{means[0]} AS prix_moyen",
+        f"{means[1]} AS score_moyen",
+        "try_divide(sum(listed), sum(lists)) AS nb_ingredients_moyen",
     )

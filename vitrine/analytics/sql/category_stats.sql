@@ -1,14 +1,12 @@
 WITH grouped_rows AS (SELECT label AS grp, * FROM {{transform/clean_products}}),
 extremes AS (
-    SELECT grp, count(*) FILTER (price > 60) AS premium, [
-        coalesce(round(try_cast(x::VARCHAR AS DECIMAL(26, 9)), 2)::DOUBLE, x)
-        FOR x IN [min(price), max(price)]
-    ] AS prices
+    SELECT grp, count(*) FILTER (price > 60) AS premium, min(price) AS low, max(price) AS high
     FROM grouped_rows
     GROUP BY grp
 )
-SELECT grp AS categorie, nb_produits, price_away AS prix_moyen, rank_away AS score_moyen,
-       prices[1] AS prix_min, prices[2] AS prix_max, premium AS nb_produits_premium,
-       (2000 * premium + nb_produits) // (2 * nb_produits) / 10 AS pct_premium
+SELECT grp AS categorie, nb_produits,
+       round(price_double * 100) / 100 AS prix_moyen, round(rank_double * 100) / 100 AS score_moyen,
+       round(low * 100) / 100 AS prix_min, round(high * 100) / 100 AS prix_max,
+       premium AS nb_produits_premium, round(premium * 100 / nb_produits * 10) / 10 AS pct_premium
 FROM {{transform/rounded_means}}
 JOIN extremes USING (grp)

@@ -1,15 +1,20 @@
 """Means and ratios that are exact until they are rounded, as SQL text.
 
 A floating-point sum depends on the order of its terms, so a mean close to a half could round
-differently from one run to the next. Here values are summed as decimals, and the rounding is
-decided by whole-number division.
+differently from one run to the next. Here values are summed as decimals.
 """
 
+from collections.abc import Sequence
 from enum import Enum
 
-# Values below this size are summed with 16 decimal places, which leaves room for 1e12 rows.
-# Larger ones, infinity among them, are "outsized" and are summed apart as doubles.
-EXACT_BELOW = 1e10
+# No decimal holds both sixteen places and a trillion large values, so each value goes to one of
+# three sums. Doubles from 1e10 have only six places, and those from 1e20 not even whole units.
+PARTS = ("fine", "coarse", "outsized")
+_COARSE_FROM = 1e10
+OUTSIZED_FROM = 1e20
+
+# From this size a double has no fraction left to round.
+_WHOLE_FROM = 1e16
 
 
 class Ties(Enum):
@@ -20,13 +25,24 @@ class Ties(Enum):
 
 
 def decimal_sql(value: str) -> str:
-    """The double `value` as the decimal that it was written as; null when it is outsized."""
-    return f"CASE WHEN abs({value}) < {EXACT_BELOW}D THEN CAST({value} AS DECIMAL(28, 16)) END"
+    """The double `value` as the decimal that it was written as; null from ten billion."""
+    return f"CASE WHEN abs({value}) < {_COARSE_FROM}D THEN CAST({value} AS DECIMAL(28, 16)) END"
+
+
+def parts_sql(value: str) -> list[str]:
+    """What the double `value` adds to each sum of `PARTS`. Two of the three are null."""
+    is_coarse = f"abs({value}) >= {_COARSE_FROM}D AND abs({value}) < {OUTSIZED_FROM}D"
+    return [
+        decimal_sql(value),
+        f"CASE WHEN {is_coarse} THEN CAST({value} AS DECIMAL(28, 6)) END",
+        f"CASE WHEN abs({value}) >= {OUTSIZED_FROM}D THEN {value} END",
+    ]
 
 
-def outsized_sql(value: str) -> str:
-    """The double `value` when it is outsized, else null."""
-    return f"CASE WHEN abs({value}) >= {EXACT_BELOW}D THEN {value} END"
+def rounded_double_sql(value: str, ties: Ties, places: int = 2) -> str:
+    """The double `value` scaled, rounded and scaled back, so 1.015 gives 1.01 under either rule."""
+    rounded = f"{ties.value}({value} * 1E{places}D) / 1E{places}D"
+    return f"if(abs({value}) < {_WHOLE_FROM}D, {rounded}, {value})"
 
 
 def rounded_ratio_sql(total: str, count: str, ties: Ties, places: int) -> str:
@@ -39,16 +55,28 @@ def rounded_ratio_sql(total: str, count: str, ties: Ties, places: int) -> str:
     return f"(signum({total}) * ({steps}) / 1E{places}D)"
 
 
-def mean_of_totals_sql(exact: str, outsized: str, count: str, ties: Ties, places: int = 2) -> str:
-    """The rounded mean of `count` values, given the sums of their two parts."""
-    rough_mean = f"({outsized} + coalesce(CAST({exact} AS DOUBLE), 0D)) / nullif({count}, 0)"
+def mean_of_totals_sql(
+    totals: Sequence[str], count: str, ties: Ties, *, as_double: bool = False
+) -> str:
+    """The mean of `count` values to two places, given the sums of their `PARTS`.
+
+    The exact decimal mean is rounded or, if `as_double`, that mean once it is held in a double.
+    """
+    fine, coarse, outsized = totals
+    rough_total = " + ".join(f"coalesce(double({total}), 0D)" for total in totals)
+    rough_mean = f"try_divide({rough_total}, {count})"
+    if as_double:
+        return rounded_double_sql(rough_mean, ties)
+    exact = " + ".join(f"coalesce(CAST({total} AS DECIMAL(37, 16)), 0)" for total in (fine, coarse))
+    fits = f"abs({rough_total}) < least({OUTSIZED_FROM}D, {_WHOLE_FROM}D * {count})"
     return (
-        f"CASE WHEN {outsized} IS NULL THEN {rounded_ratio_sql(exact, count, ties, places)} "
-        f"ELSE {ties.value}({rough_mean}, {places}) END"
+        f"CASE WHEN {outsized} IS NULL AND {fits} "
+        f"THEN {rounded_ratio_sql(f'({exact})', count, ties, 2)} "
+        f"ELSE {ties.value}({rough_mean}, 2) END"
     )
 
 
-def rounded_mean_sql(value: str, ties: Ties, places: int = 2) -> str:
-    """Aggregate: the rounded mean of the non-null values of `value`."""
-    exact, outsized = f"sum({decimal_sql(value)})", f"sum({outsized_sql(value)})"
-    return mean_of_totals_sql(exact, outsized, f"count({value})", ties, places)
+def rounded_mean_sql(value: str, ties: Ties, *, as_double: bool = False) -> str:
+    """Aggregate: the mean of the non-null values of `value`, as `mean_of_totals_sql` rounds it."""
+    totals = [f"sum({part})" for part in parts_sql(value)]
+    return mean_of_totals_sql(totals, f"count({value})", ties, as_double=as_double)

@@ -1,4 +1,5 @@
--- Per `grp` of `grouped_rows`: the exact means under both rules for halves, in whole numbers.
+-- Per `grp` of `grouped_rows`: the exact means under both rules for halves, in whole numbers,
+-- and the unrounded means as doubles.
 WITH totals AS (
     SELECT grp, measure, count(*) AS n, bool_or(isinf(value)) AS infinite,
            sum((try_cast(value::VARCHAR AS DECIMAL(26, 9)) * 1000000000)::HUGEINT) AS nanos
@@ -10,11 +11,14 @@ WITH totals AS (
     FROM totals
 ), means AS (
     SELECT grp, measure, n,
+           if(infinite, 'inf'::DOUBLE, (nanos || 'e-9')::DOUBLE / n) AS unrounded,
            if(infinite, 'inf'::DOUBLE, up / 100) AS away,
            if(infinite, 'inf'::DOUBLE, (up - tie_above_even::INT) / 100) AS even
     FROM cents
 )
 SELECT grp, max(n) AS nb_produits,
+       max(unrounded) FILTER (measure = 'price') AS price_double,
+       max(unrounded) FILTER (measure = 'rank') AS rank_double,
        max(away) FILTER (measure = 'price') AS price_away,
        max(even) FILTER (measure = 'price') AS price_even,
        max(away) FILTER (measure = 'rank') AS rank_away,

@@ -19,18 +19,18 @@ from vitrine.transform.enrichment import enrich
 BRAND_TIES = Ties.TO_EVEN
 
 
-def summarize_brands(products: DataFrame) -> DataFrame:
-    """Product count, mean price and mean rating per `marque`."""
+def summarize_brands(products: DataFrame, *, as_double: bool = False) -> DataFrame:
+    """Product count, mean price and mean rating per `marque`, rounded as decimals or as doubles."""
     return products.groupBy(F.col("brand").alias("marque")).agg(
         F.count("*").alias("nb_produits"),
-        F.expr(rounded_mean_sql("price", BRAND_TIES)).alias("prix_moyen"),
-        F.expr(rounded_mean_sql("rank", BRAND_TIES)).alias("score_moyen"),
+        F.expr(rounded_mean_sql("price", BRAND_TIES, as_double=as_double)).alias("prix_moyen"),
+        F.expr(rounded_mean_sql("rank", BRAND_TIES, as_double=as_double)).alias("score_moyen"),
     )
 
 
 def build_brands(products: DataFrame) -> DataFrame:
-    """The brand dimension, keyed 1 to N in code point order of the brand."""
-    return with_row_number(summarize_brands(products), "marque_id", ["marque"])
+    """The brand dimension, keyed 1 to N in code point order. Means are rounded as doubles."""
+    return with_row_number(summarize_brands(products, as_double=True), "marque_id", ["marque"])
 
 
 def build_categories(products: DataFrame) -> DataFrame:
