@@ -95,6 +95,23 @@ def test_relistings_by_kind(spark):
     assert_same_rows(links.select("old_name", "new_name", "reason"), expected)
 
 
+def test_a_key_with_three_holders_still_gives_one_link(spark):
+    old = export(spark, product(name="Dew Gel"), product(name="Oral Gel"))
+    new = export(spark, *(product(name=name) for name in ("DEW GEL", "dew gel", "Lora Gel")))
+    links = find_relistings(old, new).select("old_name", "new_name", "reason")
+    assert rows_of(links) == [("Dew Gel", "DEW GEL", "respelt")]
+
+
+def test_a_key_with_very_many_holders_is_paired_off(spark):
+    def punctuated(name: str):
+        spelling = f"'{name}' || translate(string(id), '0123456789', '!#$%&()*+-') AS name"
+        others = (f"'{value}' AS {field}" for field, value in product().items() if field != "name")
+        return spark.range(50_000).selectExpr("id AS row_id", spelling, *others)
+
+    # Pairing them all would take 2.5e9 comparisons for each of their keys.
+    assert find_relistings(punctuated("X"), punctuated("x")).count() == 50_000
+
+
 def test_typos_are_traced_among_many_products_of_one_brand_and_formula(spark):
     rng = random.Random(9)
     names = ["".join(rng.choices("abcdefghijklmnop", k=14)) for _ in range(3000)]

@@ -4,11 +4,13 @@ import random
 
 import pytest
 
-from tests.samples import export, product
+from tests.samples import export, product, write_dataset
 from tests.support import assert_same_rows, rows_of
+from vitrine.analytics.queries import corrected_category_stats
 from vitrine.session import small_frame
 from vitrine.transform.cleaning import clean
 from vitrine.transform.corrections import apply_corrections, find_corrections
+from vitrine.transform.queries import brand_corrections, category_corrections
 from vitrine.transform.repairs import find_repairable, repair_numbers
 
 
@@ -41,6 +43,24 @@ def test_no_correction_leads_to_a_spelling_that_is_itself_corrected(brands):
     assert rows_of(found) == [("Marigod", 10, "Marigold", "misspelt")]
 
 
+def test_texts_two_edits_apart_are_not_merged(brands):
+    counts = {"Lora": 40, "Oral": 1, "Nivea": 40, "Ivera": 1, "Velvet": 40, "Velevt": 1}
+    assert rows_of(find_corrections(brands(counts), "brand")) == [("Velevt", 1, "Velvet", "misspelt")]
+
+
+def test_the_queries_correct_their_own_column(spark, tmp_path):
+    records = [product(name=str(n), label="Serum", brand="Norda") for n in range(6)]
+    records += [product(label="Serun", brand="Nordaa", price="80"), product(label="Balm")]
+    rows = [{"row_id": number, **record} for number, record in enumerate(records)]
+    data = write_dataset(tmp_path, {"raw_products": rows})
+    assert rows_of(category_corrections(spark, data)) == [("Serun", 1, "Serum", "misspelt")]
+    assert rows_of(brand_corrections(spark, data)) == [("Nordaa", 1, "Norda", "misspelt")]
+    assert rows_of(corrected_category_stats(spark, data)) == [
+        ("Balm", 1, 10.0, 4.0, 10.0, 10.0, 0, 0.0),
+        ("Serum", 7, 20.0, 4.0, 10.0, 80.0, 1, 14.3),
+    ]
+
+
 def test_planted_typing_errors_are_undone_and_no_row_is_lost(brands, either_size):
     rng = random.Random(13)
     names = ["".join(rng.choices("abcdefghijklmnop", k=10)) for _ in range(200)]

@@ -4,6 +4,7 @@ import math
 import random
 from datetime import UTC, date, datetime
 from fractions import Fraction
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from vitrine.functions.bands import Bands
 from vitrine.functions.ingredients import ingredient_count, ingredient_set
 from vitrine.functions.numbers import parse_number, parse_whole_number
 from vitrine.functions.rounding import Ties, rounded_mean_sql
-from vitrine.functions.spelling import letters_key, spelling_key, typo_keys
+from vitrine.functions.spelling import is_one_typo_apart, letters_key, spelling_key, typo_keys
 from vitrine.functions.text import WHITESPACE, fingerprint, sql_text, strip
 from vitrine.functions.times import utc_date, utc_hour
 from vitrine.session import small_frame
@@ -69,12 +70,21 @@ def test_rounded_means_are_exact(spark, ties):
     for _ in range(2000):
         groups.append([str(rng.randrange(10**5) / 100) for _ in range(rng.choice([2, 4]))])
     groups += [["4.125"] * 300 + ["4.125000000000001"], ["9999999999.995"], ["123456789012.125"]]
+    groups += [["10000000000.97", "66.82"], ["1234567890123456"] + ["0.01"] * 199]
     rows = [(number, float(value)) for number, values in enumerate(groups) for value in values]
     mean = F.expr(rounded_mean_sql("x", ties))
     means = small_frame(spark, rows, "g int, x double").groupBy("g").agg(mean)
     assert dict(rows_of(means)) == {n: exact_mean(values, ties) for n, values in enumerate(groups)}
 
 
+@pytest.mark.parametrize(("ties", "half"), [(Ties.TO_EVEN, 4.12), (Ties.AWAY_FROM_ZERO, 4.13)])
+def test_means_rounded_as_doubles(spark, ties, half):
+    rows = [(1, 1.015), (2, 1.005), (3, 4.0), (3, 4.25), (4, 1e308), (5, INF), (6, None)]
+    mean = F.expr(rounded_mean_sql("x", ties, as_double=True))
+    means = small_frame(spark, rows, "g int, x double").groupBy("g").agg(mean)
+    assert dict(rows_of(means)) == {1: 1.01, 2: 1.0, 3: half, 4: 1e308, 5: INF, 6: None}
+
+
 def test_rounded_means_of_outsized_and_absent_values(spark):
     rows = [(1, INF), (1, 3.0), (2, 1e300), (2, 3e300), (3, None), (4, 2e10), (4, 1.0)]
     mean = F.expr(rounded_mean_sql("x", Ties.TO_EVEN))
@@ -135,3 +145,18 @@ def test_typo_keys_meet_exactly_when_shortened_texts_do(evaluate):
     for a in range(len(texts)):
         for b in range(a):
             assert bool(keys[a] & keys[b]) == bool(variants[a] & variants[b])
+
+
+def test_one_typo_is_one_edit_or_one_swap(spark):
+    texts = ["".join(letters) for size in range(5) for letters in product("ab\N{HERB}", repeat=size)]
+
+    def mistypings(text):
+        for at in range(len(text) + 1):
+            head, tail = text[:at], text[at:]
+            yield head + tail[1:2] + tail[:1] + tail[2:]
+            for letter in ("", *"ab\N{HERB}"):
+                yield from (head + letter + tail, head + letter + tail[1:])
+
+    pairs = small_frame(spark, product(texts, repeat=2), "a string, b string")
+    expected = {(text, typo) for text in texts for typo in mistypings(text) if len(typo) < 5}
+    assert set(rows_of(pairs.where(is_one_typo_apart(F.col("a"), F.col("b"))))) == expected

@@ -38,7 +38,8 @@ def letters_key(text: Column | str) -> Column:
 def typo_keys(text: Column | str) -> Column:
     """Hashes of a non-null `text`, whole and without each one of its characters in turn.
 
-    Two texts share a hash when one character was added, lost, replaced or swapped with the next.
+    Two texts share a hash when one character was added, lost, replaced or swapped with the next,
+    but also when one was moved further, so confirm a meeting with `is_one_typo_apart`.
     A hash is a sum over characters and their places, so all of them take time linear in the text.
     """
 
@@ -59,3 +60,11 @@ def typo_keys(text: Column | str) -> Column:
         return pd.Series(np.split(keys, ends[:-1] + np.arange(1, len(ends))))
 
     return F.array_distinct(hashes(text))
+
+
+def is_one_typo_apart(left: Column, right: Column) -> Column:
+    """Whether at most one character was added, lost, replaced or swapped with the next."""
+    differs = F.zip_with(F.split(left, ""), F.split(right, ""), lambda ours, theirs: ours != theirs)
+    first = F.greatest(F.array_position(differs, True), F.lit(1)).cast("int")
+    swapped = F.overlay(left, F.reverse(F.substr(left, first, F.lit(2))), first)
+    return (F.levenshtein(left, right, 1) >= 0) | (swapped == right)

@@ -6,7 +6,7 @@ Cleaning keeps text as it came, so these corrections are offered and never appli
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.spelling import letters_key, typo_keys
+from vitrine.functions.spelling import is_one_typo_apart, letters_key, typo_keys
 from vitrine.operators.joins import join_lookup
 from vitrine.storage.scratch import materialize
 
@@ -71,6 +71,7 @@ def _misspelt_forms(forms: DataFrame, min_ratio: int) -> DataFrame:
     links = materialize(
         join_lookup(keyed, leaders, ["key"])
         .where(F.col("meant.size") >= min_ratio * F.col("size"))
+        .where(is_one_typo_apart(F.col("form"), F.col("meant.form")))
         .groupBy("form")
         .agg(_of_commonest(F.col("meant"), "meant.size", "meant.form").alias("meant"))
     )
