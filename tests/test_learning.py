@@ -3,17 +3,20 @@
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 from statistics import fmean, median
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import export, product
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, settings
+from vitrine.functions.ingredients import ingredient_set
 from vitrine.learning.category import suggest_categories
 from vitrine.learning.examples import choose_held_out
 from vitrine.learning.formula_families import assign_families, compare_categories, with_comparison
 from vitrine.learning.price import estimate_prices
+from vitrine.learning.queries import prediction_quality
 from vitrine.learning.sensitive_skin import estimate_sensitive_skin
 from vitrine.storage.scratch import materialize
 from vitrine.transform.cleaning import clean
@@ -46,6 +49,24 @@ def test_categories_beat_the_commonest_label(products):
     assert prediction.evaluation[2:] == pytest.approx((len(held_out), accuracy, commonest))
 
 
+def test_every_one_of_many_categories_can_be_predicted(spark, either_size):
+    records = [
+        product(label=f"L{label}", name=f"n{label * 15 + n}", ingredients=f"water, a{label}, b{label}")
+        for label in range(400)
+        for n in range(15)
+    ]
+    prediction = suggest_categories(clean(export(spark, *records)))
+    assert prediction.rows.select("predicted_label").distinct().count() == 400
+    assert prediction.evaluation.model > 0.95
+
+
+def test_the_quality_report_puts_each_model_ahead_of_its_baseline(spark, data_dir, products):
+    category, price, skin = prediction_quality(spark, data_dir).collect()
+    assert tuple(category) == suggest_categories(products).evaluation
+    assert (price.target, skin.target) == ("price", "sensitive")
+    assert price.model <= 0.8 * price.baseline and skin.model >= skin.baseline + 0.2
+
+
 def test_prices_beat_the_median(products):
     prediction = estimate_prices(products)
     rows = prediction.rows.collect()
@@ -110,21 +131,47 @@ def test_families_recover_planted_formulas_across_categories(spark):
         )
         for theme in rng.choices(range(4), k=400)
     ]
-    odd_lists = (None, "See the box", "seen, only, here")
+    odd_lists = (None, "See the box", "two, only")
     odd = [product(price="1", ingredients=text) for text in odd_lists]
-    members = assign_families(clean(export(spark, *records, *odd)), nb_families=4)
+    members = assign_families(clean(export(spark, *records, *odd)))
     families = defaultdict(set)
     for price, family in rows_of(members.select("price", "family_id")):
         families[price].add(family)
     assert families.pop(1.0) == {None}
-    assert sorted(map(list, families.values())) == [[1], [2], [3], [4]]
+    assert [len(ids - {None}) for ids in families.values()] == [1] * 4
+    assert len(set.union(*families.values())) == 4
     prices = compare_categories(members).select("categorie", "category_price")
     assert_same_rows(prices, [(label, price) for label in ("Cream", "Balm") for price in families])
     assert with_comparison(members).count() == members.count()
 
 
-def test_families_are_repeatable_and_none_swallows_the_catalogue(products):
-    members = assign_families(products)
-    assert_same_rows(members, assign_families(products.repartition(3)))
-    sizes = Counter(rows_of(members.select("family_id")))
-    assert max(sizes.values()) < 0.2 * sizes.total()
+def test_any_number_of_formulas_and_ingredients_get_their_own_families(spark):
+    records = [
+        product(name=name, ingredients=", ".join(f"i{formula}-{n}" for n in range(5)))
+        for formula in range(1200)
+        for name in "pqr"
+    ]
+    sizes = assign_families(clean(export(spark, *records))).groupBy("family_id").count()
+    assert_same_rows(sizes, [(first_row_id, 3) for first_row_id in range(1, 3600, 3)])
+
+
+def test_a_chain_of_small_changes_is_not_one_family(spark):
+    records = [product(ingredients=", ".join(map(str, range(n, n + 20)))) for n in range(80)]
+    members = assign_families(clean(export(spark, *records)))
+    assert 3 <= members.select("family_id").distinct().count() < 80
+    assert members.where("similarity >= 0.4 AND abs(row_id - family_id) <= 8").count() == 80
+
+
+def test_families_are_alike_within_and_the_same_in_any_partitioning(spark, products):
+    with settings(spark, {"spark.sql.shuffle.partitions": 4}):
+        members = assign_families(products)
+    with settings(spark, {"spark.sql.shuffle.partitions": 7}):
+        assert_same_rows(members, assign_families(products.repartition(3)))
+
+    families = defaultdict(list)
+    for family, items in rows_of(members.join(products, "row_id").select("family_id", ingredient_set())):
+        families[family].append(set(items))
+    assert max(map(len, families.values())) < 0.2 * products.count()
+    assert all(len(items) < 3 for items in families.pop(None))
+    pairs = [pair for formulas in families.values() for pair in combinations(formulas, 2)]
+    assert len(pairs) > 500 and fmean(len(a & b) / len(a | b) for a, b in pairs) > 0.7

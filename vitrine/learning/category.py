@@ -1,41 +1,82 @@
-"""Suggests a category from a product's name and ingredients, with naive Bayes."""
+"""Suggests a category from a product's name and ingredients, with naive Bayes.
+
+The model is a table of the categories in which each token was seen, so it has room for any number
+of either. A product is scored only for the categories that it shares a token with.
+"""
 
-from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.domain import MISSING_TEXT
 from vitrine.functions.ingredients import ingredient_set
-from vitrine.functions.text import text_array
-from vitrine.learning.examples import Evaluation, Prediction, make_examples, name_words
+from vitrine.learning.examples import Evaluation, Prediction, name_words, split_examples
+from vitrine.operators.joins import LookupJoin
 from vitrine.storage.scratch import materialize
 
-# The model holds a weight per feature and category, so it learns the commonest categories only.
-# Products of rarer ones still get a suggestion, and count against its accuracy.
-MAX_CATEGORIES = 256
 _SMOOTHING = 0.1
 
 
 def suggest_categories(products: DataFrame) -> Prediction:
-    """`predicted_label` for every product, learned from those with a label that is not blank."""
+    """`predicted_label` for every product, learned from those with a label that is not blank.
+
+    A product without any known token gets the commonest label.
+    """
     is_labelled = ~F.col("label").isin(MISSING_TEXT, "")
-    tokens = F.concat(name_words(), ingredient_set())
-    examples = make_examples(products, tokens, is_labelled, ["label"])
+    tokens = F.transform(F.array_union(name_words(), ingredient_set()), lambda t: F.xxhash64(t))
+    examples = split_examples(products.withColumn("tokens", tokens), is_labelled, ["label", "tokens"])
     rows = materialize(_classify(examples).select("row_id", "label", "predicted_label", "held_out"))
     return Prediction(rows, _evaluate(rows.where("held_out")))
 
 
 def _classify(examples: DataFrame) -> DataFrame:
     training = examples.where("is_training")
-    sizes = training.groupBy("label").count().orderBy(F.desc("count"), "label")
-    labels = [row.label for row in sizes.take(MAX_CATEGORIES)]
-    if not labels:
-        return examples.withColumn("predicted_label", F.lit(MISSING_TEXT))
-    known = text_array(labels)
-    training = training.withColumn("class", F.array_position(known, F.col("label")) - 1)
-    model = NaiveBayes(labelCol="class", smoothing=_SMOOTHING).fit(training.where("class >= 0"))
-    predicted_label = known[F.col("prediction").cast("int")]
-    return model.transform(examples).withColumn("predicted_label", predicted_label)
+    classes = materialize(
+        training.groupBy("label").agg(
+            F.min("row_id").alias("class"),
+            F.count("*").alias("nb_rows"),
+            F.sum(F.size("tokens")).alias("nb_tokens"),
+        )
+    )
+    evidence = materialize(_evidence(training, classes))
+    uses = examples.selectExpr("row_id", "explode(tokens) AS token")
+    known = LookupJoin(uses, ["token"], evidence).join(evidence)
+    best = (
+        known.groupBy("row_id")
+        .agg(F.count("*").alias("nb_known"))
+        .join(_sum_evidence(known), "row_id")
+        .groupBy("row_id")
+        .agg(F.expr("max_by(class, struct(prior + nb_known * unseen + gain, class)) AS class"))
+    )
+    names = classes.selectExpr("class", "label AS predicted_label")
+    commonest = classes.orderBy(F.desc("nb_rows"), "label").first()
+    predicted = examples.join(LookupJoin(best, ["class"], names).join(names), "row_id", "left")
+    return predicted.fillna({"predicted_label": commonest.label if commonest else MISSING_TEXT})
+
+
+def _log_sql(value: str) -> str:
+    """The logarithm in whole millionths, which add up to the same in any order."""
+    return f"bigint(1E6D * ln({value}))"
+
+
+def _evidence(training: DataFrame, classes: DataFrame) -> DataFrame:
+    """Per `token`: the `classes` that have it.
+
+    Each comes with its log `prior`, its log-likelihood of an `unseen` token, and this one's `gain`.
+    """
+    uses = training.selectExpr("label", "explode(tokens) AS token")
+    counts = materialize(uses.groupBy("token", "label").count())
+    spare = _SMOOTHING * counts.select("token").distinct().count()
+    entry = f"""struct(
+        class, {_log_sql("nb_rows")} AS prior,
+        {_log_sql(f"{_SMOOTHING}D / (nb_tokens + {spare}D)")} AS unseen,
+        {_log_sql(f"1 + count / {_SMOOTHING}D")} AS gain)"""
+    weighed = LookupJoin(counts, ["label"], classes).join(classes)
+    return weighed.groupBy("token").agg(F.expr(f"collect_list({entry}) AS classes"))
+
+
+def _sum_evidence(known: DataFrame) -> DataFrame:
+    entries = known.select("row_id", F.inline("classes"))
+    return entries.groupBy("row_id", "class", "prior", "unseen").agg(F.sum("gain").alias("gain"))
 
 
 def _evaluate(held_out: DataFrame) -> Evaluation:

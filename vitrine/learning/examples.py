@@ -73,16 +73,21 @@ def choose_held_out(rows_per_slot: Mapping[int, int]) -> list[int]:
 def make_examples(
     products: DataFrame, tokens: Column, is_labelled: Column, keep: Sequence[str]
 ) -> DataFrame:
-    """`row_id`, the `keep` columns, hashed `features`, `held_out` and `is_training`.
+    """`split_examples`, with the `tokens` hashed into `features`."""
+    hashing = HashingTF(
+        inputCol="tokens", outputCol="features", numFeatures=NB_FEATURES, binary=True
+    )
+    featured = hashing.transform(products.withColumn("tokens", tokens))
+    return split_examples(featured, is_labelled, [*keep, "features"])
+
+
+def split_examples(products: DataFrame, is_labelled: Column, keep: Sequence[str]) -> DataFrame:
+    """`row_id`, the `keep` columns, `held_out` and `is_training`, stored.
 
     Labelled rows are one or the other, by a hash of their brand and name. The rest are neither.
     """
     slot = F.when(is_labelled, F.pmod(F.xxhash64(*PRODUCT_KEY), F.lit(_SLOTS)))
-    rows = products.select("row_id", *keep, tokens.alias("tokens"), slot.alias("slot"))
-    hashing = HashingTF(
-        inputCol="tokens", outputCol="features", numFeatures=NB_FEATURES, binary=True
-    )
-    examples = materialize(hashing.transform(rows).drop("tokens"))
+    examples = materialize(products.select("row_id", *keep, slot.alias("slot")))
 
     sizes = examples.where("slot IS NOT NULL").groupBy("slot").count()
     slots = ", ".join(map(str, [-1, *choose_held_out(dict(sizes.take(_SLOTS)))]))

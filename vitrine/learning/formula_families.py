@@ -1,52 +1,88 @@
 """Families of products with similar formulas, found without looking at their categories.
 
-Ingredients are weighted by rarity, so that those in everything say little, and the lists are
-clustered by cosine with k-means. A family that spans categories shows what much the same formula
-costs, and how it is rated, under each label.
+MinHash brings similar formulas together in buckets. Each is compared in full with one member of
+each of its buckets, never with all, and the links that hold make up the families. A family that
+spans categories shows what much the same formula costs, and how it is rated, under each label.
 """
 
-import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.analytics.prices import has_finite_price
-from vitrine.functions.ingredients import ingredient_set
-from vitrine.operators.joins import join_lookup
-from vitrine.session import shuffle_partitions
+from vitrine.functions.ingredients import ingredient_hashes, similarity
+from vitrine.operators.components import connected_components
+from vitrine.operators.joins import LookupJoin, join_lookup
+from vitrine.operators.minhash import Banding
 from vitrine.storage.scratch import materialize
 
-NB_FAMILIES = 24
-
 # Shorter lists are mostly placeholders such as "See the box".
 MIN_INGREDIENTS = 3
 
-# Fixes the size of the model. Rarer ingredients than these are too rare to characterise a family.
-VOCABULARY_SIZE = 4096
+# Similarity is the ingredients that two formulas share, over those in either.
+LINK_SIMILARITY = 0.6
+CORE_SIMILARITY = 0.4
 
-_KEY_INGREDIENTS = 3
-_MAX_ITERATIONS = 15
+# Formulas this similar share a bucket 19 times in 20. Less similar ones rely more on neighbours.
+_SURE_SIMILARITY = 0.75
+_MISS_RATE = 0.05
 
 
-def assign_families(products: DataFrame, nb_families: int = NB_FAMILIES) -> DataFrame:
-    """Every product with its `family_id`, from 1, and the `key_ingredients` that mark the family.
+def assign_families(products: DataFrame) -> DataFrame:
+    """Every product with its `family_id`, `family_name` and `similarity` to the family's core.
 
-    Both are null for a product whose list is too short, or shares no ingredient with another.
+    The core is the formula with the most links, and no member is less similar to it than
+    `CORE_SIMILARITY`. The family has the `row_id` and the name of the core's first product. A
+    formula like no other is a family of its own, and only a list that is too short has none.
     """
     columns = ["row_id", F.col("label").alias("categorie"), "price", "rank"]
-    listed = materialize(products.select(*columns, ingredient_set().alias("items")))
-    has_formula = F.size("items") >= MIN_INGREDIENTS
-    weights = _rarity_weights(listed.where(has_formula))
-    if not weights:
-        return _without_family(listed.drop("items"))
+    listed = materialize(products.select(*columns, "name", ingredient_hashes().alias("members")))
+    formulas = materialize(
+        listed.where(F.size("members") >= MIN_INGREDIENTS)
+        .groupBy("members")
+        .agg(F.min("row_id").alias("id"), F.min_by("name", "row_id").alias("name"))
+    )
+    cores = _choose_cores(materialize(_find_links(formulas)), formulas)
+    everyone = formulas.join(cores, "id", "left").selectExpr("id", "coalesce(other, id) AS other")
+    families = _compare(everyone, formulas).selectExpr(
+        "members", "other AS family_id", "other_name AS family_name", "similarity"
+    )
+    return materialize(join_lookup(listed, families, ["members"], "left").drop("name", "members"))
 
-    formulas = listed.withColumn("items", F.when(has_formula, F.col("items")).otherwise(F.array()))
-    vectors = materialize(_vectorize(formulas, weights))
-    is_placeable = F.size(F.unwrap_udt("features")["values"]) > 0
-    placed = _cluster(vectors.where(is_placeable), nb_families, list(weights))
-    everyone = placed.unionByName(_without_family(vectors.where(~is_placeable)))
-    return materialize(everyone.drop("features"))
+
+def _compare(pairs: DataFrame, formulas: DataFrame) -> DataFrame:
+    """Add to each pair of `id` and `other` the columns of both formulas, and their `similarity`."""
+    others = formulas.selectExpr("id AS other", "members AS other_members", "name AS other_name")
+    pairs = LookupJoin(materialize(pairs), ["other"], others).join(others).join(formulas, "id")
+    return pairs.withColumn("similarity", similarity("members", "other_members"))
+
+
+def _find_links(formulas: DataFrame) -> DataFrame:
+    """Pairs of `id` and `other` that are similar enough, in both directions."""
+    banding = Banding.choose(formulas.count(), _SURE_SIMILARITY, _MISS_RATE)
+    entries = materialize(formulas.select("id", F.explode(banding.buckets("members")).alias("bucket")))
+    hosts = entries.groupBy("bucket").agg(
+        F.min_by("id", F.xxhash64("bucket", "id")).alias("other"), F.count("*").alias("size")
+    )
+    met = join_lookup(entries, hosts.where("size > 1").drop("size"), ["bucket"])
+    candidates = met.where("id != other").select("id", "other").distinct()
+    links = _compare(candidates, formulas).where(F.col("similarity") >= LINK_SIMILARITY)
+    return links.selectExpr("stack(2, id, other, other, id) AS (id, other)").distinct()
+
+
+def _choose_cores(links: DataFrame, formulas: DataFrame) -> DataFrame:
+    """Each linked formula's `id`, and as `other` that of its family's core."""
+    degrees = links.groupBy("id").agg(F.count("*").alias("nb_links"))
+    members = connected_components(links).toDF("id", "component")
+    cores = members.join(degrees, "id").groupBy("component")
+    cores = cores.agg(F.expr("min_by(id, struct(-nb_links, id)) AS other"))
+    compared = _compare(join_lookup(members, cores, ["component"]), formulas)
+    close = materialize(compared.where(F.col("similarity") >= CORE_SIMILARITY).select("id", "other"))
+
+    # A chain of links can lead far from the core. Such strays gather round a neighbouring stray.
+    strays = links.union(members.select("id", "id"))
+    for end in ("id", "other"):
+        strays = strays.join(close.select(F.col("id").alias(end)), end, "left_anti")
+    return close.union(strays.groupBy("id").min("other"))
 
 
 def compare_categories(members: DataFrame) -> DataFrame:
@@ -63,53 +99,14 @@ def compare_categories(members: DataFrame) -> DataFrame:
         ]
 
     placed = members.where("family_id IS NOT NULL")
-    families = placed.groupBy("family_id", "key_ingredients").agg(*figures("family"))
+    families = placed.groupBy("family_id", "family_name").agg(*figures("family"))
     categories = placed.groupBy("family_id", "categorie").agg(*figures("category"))
     return families.join(categories, "family_id")
 
 
 def with_comparison(members: DataFrame) -> DataFrame:
     """Add to each product the figures of its family, overall and within the product's category."""
-    comparison = compare_categories(members).drop("key_ingredients")
+    comparison = compare_categories(members).drop("family_name")
     key = ["family_id", "categorie"]
     compared = join_lookup(members, comparison, key, "left")
     return compared.select(*members.columns, *comparison.drop(*key).columns)
-
-
-def _without_family(products: DataFrame) -> DataFrame:
-    return products.selectExpr("*", "bigint(NULL) AS family_id", "string(NULL) AS key_ingredients")
-
-
-def _rarity_weights(formulas: DataFrame) -> dict[str, float]:
-    """The inverse document frequency of the commonest ingredients, in a repeatable order."""
-    uses = formulas.select(F.explode("items").alias("item")).groupBy("item").count()
-    commonest = uses.where("count > 1").orderBy(F.desc("count"), "item").take(VOCABULARY_SIZE)
-    nb_formulas = formulas.count()
-    return {item: float(np.log((nb_formulas + 1) / count)) for item, count in commonest}
-
-
-def _vectorize(formulas: DataFrame, weights: dict[str, float]) -> DataFrame:
-    """Replace `items` by `features`, which holds the weight of each item that is present."""
-    marking = CountVectorizerModel.from_vocabulary(list(weights), "items", "present")
-    weighting = ElementwiseProduct(
-        scalingVec=list(weights.values()), inputCol="present", outputCol="features"
-    )
-    return weighting.transform(marking.transform(formulas)).drop("items", "present")
-
-
-def _cluster(vectors: DataFrame, nb_families: int, vocabulary: list[str]) -> DataFrame:
-    # The seeded start picks rows by position, so the same rows must come in the same order.
-    partitions = shuffle_partitions(vectors.sparkSession)
-    ordered = vectors.repartition(partitions, "row_id").sortWithinPartitions("row_id")
-    k_means = KMeans(k=nb_families, distanceMeasure="cosine", maxIter=_MAX_ITERATIONS, seed=0)
-    model = k_means.fit(ordered)
-
-    names = [_name_family(centre, vocabulary) for centre in model.clusterCenters()]
-    family = F.col("prediction")
-    added = {"family_id": (family + 1).cast("bigint"), "key_ingredients": F.lit(names)[family]}
-    return model.transform(vectors).withColumns(added).drop("prediction")
-
-
-def _name_family(centre: np.ndarray, vocabulary: list[str]) -> str:
-    heaviest_first = np.argsort(-centre.round(9), kind="stable")
-    return ", ".join(vocabulary[at] for at in heaviest_first[:_KEY_INGREDIENTS])
