@@ -10,12 +10,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, plan_of, rows_of, settings
+from vitrine.operators.components import connected_components
 from vitrine.operators.itemsets import frequent_itemsets
 from vitrine.operators.joins import fits_broadcast, join_lookup
 from vitrine.operators.minhash import Banding
 from vitrine.operators.ordering import with_row_number, with_running_total
 from vitrine.operators.pairs import join_unlike, tiled_join
-from vitrine.session import BROADCAST_BYTES, small_frame
+from vitrine.session import BROADCAST_BYTES, ROWS_PER_TASK, small_frame
 
 
 def largest_share(rows) -> float:
@@ -123,7 +124,7 @@ def test_frequent_itemsets_equal_brute_force(spark, either_size):
     assert_same_rows(found, [(list(items), n) for items, n in counts.items() if n >= 5])
 
 
-def test_frequent_itemsets_are_the_same_in_many_passes_and_many_bitmaps(spark):
+def test_frequent_itemsets_are_the_same_in_many_portions_and_many_bitmaps(spark):
     # Basket n holds the divisors of n, so a set occurs once per multiple of its product.
     primes, size = (2, 3, 5, 7, 11), 5000
     divisors = f"filter(array{primes}, p -> id % p = 0)"
@@ -135,7 +136,26 @@ def test_frequent_itemsets_are_the_same_in_many_passes_and_many_bitmaps(spark):
         if (count := size // math.prod(subset)) >= 10
     ]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 70}):
-        assert_same_rows(frequent_itemsets(baskets, 10, codes_per_pass=10), expected)
+        assert_same_rows(frequent_itemsets(baskets, 10, codes_per_portion=10), expected)
+
+
+def test_a_long_popular_basket_yields_all_its_subsets(spark):
+    items = "if(id % 100 < 3, sequence(-16L, -1L), array(id))::array<string> AS items"
+    found = frequent_itemsets(spark.range(1000).selectExpr(items), 20).distinct()
+    expected = [(size, 30, math.comb(16, size)) for size in range(1, 17)]
+    assert_same_rows(found.groupBy(F.size("items"), "count").agg(F.count("*")), expected)
+
+
+@pytest.mark.parametrize("links_per_task", [10**6, 150])
+def test_components_of_a_chain_a_star_and_pairs(spark, links_per_task):
+    chain, star = range(-200, 200), range(1000, 1400)
+    pairs = [(n, n + 1) for n in range(2000, 2020, 2)] + [(-(2**63), 2**63 - 1)]
+    links = [*zip(chain, chain[1:]), *((star[-1], leaf) for leaf in star), *pairs, *pairs, (7777, 7777)]
+    table = small_frame(spark, random.Random(6).sample(links, len(links)), "a bigint, b bigint")
+    with settings(spark, {ROWS_PER_TASK.key: links_per_task}):
+        groups = connected_components(table).groupBy("component")
+    members = groups.agg(F.sort_array(F.collect_list("node"))).drop("component")
+    assert_same_rows(members, [(list(nodes),) for nodes in (chain, star, *pairs)])
 
 
 @pytest.mark.parametrize("nb_sets", [0, 10**4, 10**7, 10**11])

@@ -5,36 +5,37 @@ task counts the candidate sets in its own baskets and Spark adds up the counts,
 shuffled and an item that is in all of them costs no more than another. Spark's FP-growth would
 instead hold all the baskets of a group of items in one task's memory.
 
-What is sent to the tasks does not grow with the number of baskets. The frequent items are at most
-the mean size of a basket over the support, and candidates are sent in portions of a fixed size.
+Only the frequent items are collected, and they are at most the mean size of a basket over the
+support. Candidates stay in a table, and are joined to the bitmaps in portions of a fixed size.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterator
 from functools import reduce
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.text import text_array
+from vitrine.operators.joins import join_lookup
 from vitrine.storage.scratch import materialize
 
-# The most item codes that one pass over the bitmaps sends to the tasks.
-CODES_PER_PASS = 10_000_000
+CODES_PER_PORTION = 1_000_000
 
 # Longer bitmaps mean fewer counts to add up. With Arrow batches of 10,000 baskets, this many
 # items times batches make a matrix of 5 MB.
 _MATRIX_SIZE = 4000
 
-# A family's candidates are counted for this many first endings at a time, to bound memory.
-_ENDINGS_AT_ONCE = 64
+# Bounds the bitmap words that a task combines in one step.
+_WORDS_AT_ONCE = 1 << 16
 
 
 def frequent_itemsets(
-    baskets: DataFrame, min_count: int, codes_per_pass: int = CODES_PER_PASS
+    baskets: DataFrame, min_count: int, codes_per_portion: int = CODES_PER_PORTION
 ) -> DataFrame:
     """Every set that `min_count` or more baskets contain, as its sorted `items` and its `count`.
 
@@ -50,28 +51,25 @@ def frequent_itemsets(
     if not vocabulary:
         return found[0]
     bitmaps = materialize(_to_bitmaps(baskets, vocabulary))
-    families_per_pass = max(1, codes_per_pass // len(vocabulary))
     items = F.sort_array(F.transform("codes", lambda code: text_array(vocabulary)[code]))
 
-    def grow(families: Sequence[Row]) -> None:
-        sets = materialize(_count_candidates(bitmaps, families).where(is_frequent))
+    sets = baskets.sparkSession.range(len(vocabulary)).selectExpr("array(int(id)) AS codes")
+    while nb_candidates := (candidates := materialize(_extend(sets))).count():
+        size = len(found) + 1
+        nb_portions = math.ceil(nb_candidates * size / codes_per_portion)
+        sets = materialize(_count(bitmaps, candidates, size, nb_portions).where(is_frequent))
         found.append(sets.select(items, "count"))
-        for portion in batched(_families(sets).toLocalIterator(), families_per_pass):
-            grow(portion)
-
-    grow([Row(stem=[], endings=list(range(len(vocabulary))))])
     return reduce(DataFrame.union, found)
 
 
-def _families(sets: DataFrame) -> DataFrame:
-    """The frequent sets that share all but their last item, as their `stem` and their `endings`.
-
-    Every frequent set of the next size is such a stem with two of its endings.
-    """
+def _extend(sets: DataFrame) -> DataFrame:
+    """The candidates of the next size: each union of two sets that differ in their last item."""
     return (
         sets.groupBy(F.expr("slice(codes, 1, size(codes) - 1)").alias("stem"))
         .agg(F.sort_array(F.collect_list(F.element_at("codes", -1))).alias("endings"))
-        .where("size(endings) > 1")
+        .selectExpr("stem", "endings", "posexplode(endings) AS (at, one)")
+        .selectExpr("stem", "one", "explode(slice(endings, at + 2, size(endings))) AS other")
+        .selectExpr("stem || array(one, other) AS codes")
     )
 
 
@@ -94,32 +92,22 @@ def _to_bitmaps(baskets: DataFrame, vocabulary: list[str]) -> DataFrame:
     return baskets.select("items").mapInArrow(pack_all, "bits binary, width bigint")
 
 
-def _count_candidates(bitmaps: DataFrame, families: Sequence[Row]) -> DataFrame:
-    """The `codes` and `count` of each family's stem with two of its endings, where it occurs."""
+def _count(bitmaps: DataFrame, candidates: DataFrame, size: int, nb_portions: int) -> DataFrame:
+    """The `codes` and `count` of those candidates, of `size` items each, that occur at all."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for bits, width in zip(batch["bits"], batch["width"].to_pylist()):
-                matrix = np.frombuffer(bits.as_py(), np.uint64).reshape(-1, width)
-                for stem, endings in families:
-                    yield from _count_family(matrix, stem, endings)
-
-    counts = bitmaps.mapInArrow(count, "codes array<bigint>, count bigint")
+        for bits, width, portion in (row for batch in batches for row in zip(*batch.columns)):
+            matrix = np.frombuffer(bits.as_py(), np.uint64).reshape(-1, width.as_py())
+            codes = portion.values.to_numpy().reshape(-1, size)
+            steps = np.array_split(codes, len(codes) * matrix.shape[1] // _WORDS_AT_ONCE + 1)
+            together = (np.bitwise_and.reduce(matrix[step.T]) for step in steps)
+            counts = np.concatenate([np.bitwise_count(bits).sum(1, np.int64) for bits in together])
+            sets = pa.FixedSizeListArray.from_arrays(codes[counts > 0].ravel(), size)
+            yield pa.record_batch({"codes": sets.cast(pa.list_(pa.int32())), "count": counts[counts > 0]})
+
+    portions = candidates.groupBy(F.expr(f"int(pmod(xxhash64(codes), {nb_portions})) AS portion"))
+    portions = portions.agg(F.flatten(F.collect_list("codes")).alias("codes"))
+    turns = bitmaps.selectExpr("*", f"explode(sequence(0, {nb_portions - 1})) AS portion")
+    work = join_lookup(turns, portions, ["portion"]).select("bits", "width", "codes")
+    counts = work.mapInArrow(count, "codes array<int>, count bigint")
     return counts.groupBy("codes").agg(F.sum("count").alias("count"))
-
-
-def _count_family(
-    matrix: np.ndarray, stem: list[int], endings: list[int]
-) -> Iterator[pa.RecordBatch]:
-    members = matrix[endings] & np.bitwise_and.reduce(matrix[stem])
-    for firsts in batched(range(len(endings)), _ENDINGS_AT_ONCE):
-        together = np.zeros((len(firsts), len(endings)), np.int64)
-        for counts, at in zip(together, firsts):
-            counts[at + 1 :] = np.bitwise_count(members[at] & members[at + 1 :]).sum(axis=1)
-
-        pairs = np.take(endings, np.argwhere(together) + (firsts[0], 0))
-        codes = np.hstack([np.tile(np.array(stem, np.int64), (len(pairs), 1)), pairs])
-        sets = pa.FixedSizeListArray.from_arrays(codes.ravel(), codes.shape[1])
-        yield pa.record_batch(
-            {"codes": sets.cast(pa.list_(pa.int64())), "count": together[together > 0]}
-        )
