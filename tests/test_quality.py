@@ -22,7 +22,7 @@ from vitrine.quality.checks import (
     run_checks,
 )
 from vitrine.quality.profiling import estimate_distinct
-from vitrine.quality.suite import run_standard_suite
+from vitrine.quality.suite import run_standard_suite, standard_row_checks
 from vitrine.sources.dataset import read_table
 from vitrine.transform.cleaning import clean
 
@@ -82,6 +82,23 @@ def test_tolerances_custom_queries_and_failures_at_run_time(spark):
     assert outcomes(report) == [(PASS, 1), (ERROR, -1), (ERROR, -1), (FAIL, 9), (ERROR, -1)]
 
 
+def test_an_unreadable_table_is_scanned_only_once(spark, tmp_path):
+    # A file corrupted on purpose.
+    (tmp_path / "part.parquet").write_text("not Parquet")
+    corrupt = spark.read.schema(facts(spark).schema).parquet(str(tmp_path))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", str(tmp_path))
+    report = run_checks(spark, dict(enumerate(standard_row_checks())), {FACTS: corrupt})
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert outcomes(report) == [(ERROR, -1)] * 9
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(tmp_path))) <= 1
+
+
+def test_any_number_of_checks_run(spark):
+    checks = {n: RowCheck(f"below {n}", F.col("id") < n) for n in range(600)}
+    report = run_checks(spark, checks, {FACTS: spark.range(1000)})
+    assert [result.nb_errors for result in report.results] == list(range(600))
+
+
 @pytest.mark.parametrize(("nb_pass", "rate"), [(1, 6.2), (3, 18.8)])
 def test_the_pass_rate_rounds_halves_to_even(spark, nb_pass, rate):
     results = tuple(CheckResult(n, "", PASS if n < nb_pass else FAIL, 0) for n in range(16))

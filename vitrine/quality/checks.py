@@ -1,12 +1,14 @@
-"""Declarative data checks. All checks on one table share a single scan.
+"""Declarative data checks. The checks on one table share a scan, up to 500 at a time.
 
 NaN counts as null, and a null violates only a `not_null` check.
 """
 
 import logging
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import batched
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -23,6 +25,7 @@ log = logging.getLogger(__name__)
 PASS, FAIL, ERROR = "PASS", "FAIL", "ERROR"
 
 _SPARK_ERRORS = (PySparkException, Py4JJavaError)
+_CHECKS_PER_SCAN = 500
 
 
 def is_missing(column: str) -> Column:
@@ -154,8 +157,12 @@ def run_checks(
     counts: dict[Check, int] = {}
     for name, table in tables.items():
         on_table = [c for c in checks.values() if isinstance(c, RowCheck) and c.table == name]
-        if on_table:
-            counts |= _count_violations(nan_to_null(table), on_table)
+        for portion in batched(on_table, _CHECKS_PER_SCAN):
+            try:
+                counts |= _count_violations(nan_to_null(table), portion)
+            except _UnreadableTableError as error:
+                log.warning("no check can run on %s: %s", name, error)
+                break
     for check in checks.values():
         if isinstance(check, QueryCheck):
             counts |= _count_by_query(check, tables)
@@ -167,11 +174,20 @@ def run_checks(
     return report
 
 
+class _UnreadableTableError(Exception):
+    """The fault is in the table's files, and so in none of the checks."""
+
+
 def _count_violations(table: DataFrame, checks: Sequence[RowCheck]) -> dict[Check, int]:
-    """Count in one scan. If that fails, halve the checks until the faulty ones stand alone."""
+    """Count in one scan. If a check fails that, halve them until the faulty ones stand alone.
+
+    One that does not fit the table's columns fails before any scan.
+    """
     try:
         return dict(zip(checks, table.agg(*(F.count_if(c.violation) for c in checks)).first()))
     except _SPARK_ERRORS as error:
+        if failure := re.search(r"\[FAILED_READ_FILE.*", str(error)):
+            raise _UnreadableTableError(failure[0]) from error
         if len(checks) == 1:
             _log_problem(checks[0], error)
             return {}

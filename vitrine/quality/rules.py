@@ -21,9 +21,6 @@ from vitrine.quality.checks import (
     run_checks,
 )
 
-# Rules are hand-written settings that become one query. A larger table is surely something else.
-MAX_RULES = 10_000
-
 
 def check_for_rule(rule: Row, schema: StructType) -> Check:
     """The check that a rule declares for a table with the given schema."""
@@ -43,9 +40,10 @@ def check_for_rule(rule: Row, schema: StructType) -> Check:
 
 
 def run_rules(rules: DataFrame, table: DataFrame) -> QualityReport:
-    """Run every rule on `table` in one scan. Results are numbered by `rule_id`."""
-    declared = nan_to_null(rules).orderBy("rule_id").take(MAX_RULES + 1)
-    if len(declared) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} rules; run them in several parts")
+    """Run every rule on `table`. Results are numbered by `rule_id`.
+
+    Rules are hand-written settings that become the text of queries, so they are fetched.
+    """
+    declared = sorted(nan_to_null(rules).collect(), key=lambda rule: rule.rule_id)
     checks = {rule.rule_id: check_for_rule(rule, table.schema) for rule in declared}
     return run_checks(table.sparkSession, checks, {FACTS: table})
