@@ -22,6 +22,7 @@ _RECORD = dict.fromkeys(EXPECTED_FIELDS, _TEXT) | dict.fromkeys(SKIN_FLAGS, pa.i
 SCHEMAS = {
     "raw_products": {"row_id": _LONG} | _RECORD,
     "prior_products": {"row_id": _LONG} | _RECORD,
+    "next_products": {"row_id": _LONG} | _RECORD,
     "product_updates": {
         "update_id": _LONG,
         "changed_at": _INSTANT,
@@ -232,6 +233,7 @@ def write_awkward_dataset(folder: Path, seed: int = 7) -> str:
             "product_updates": random_feed(rng, 400),
             "catalog_files": random_files(rng, 14),
             "stored_facts": _random_facts(rng, 400),
+            "next_products": random_export(rng, 300),
             "stored_brands": [{"marque_id": key, "marque": brand} for key, brand in brands],
             "quality_rules": [
                 {"rule_id": 20 - 2 * n, "test": "rule", **rule} for n, rule in enumerate(rules)

@@ -87,6 +87,32 @@ def test_files_read_whole_or_in_blocks(spark, tmp_path, contents, set_after_scan
         assert_same_rows(by_name(files.headers), headers.items())
 
 
+def test_random_bytes_give_the_same_records_on_both_sides_of_the_size_limit(spark, tmp_path):
+    rng = random.Random(15)
+    symbols = [b"a", b"a", b",", b'"', b"\n", b"\n", b"\r\n", b"\r", b" ", b"\xff", BOM.encode()]
+    starts = [b"", b"", BOM.encode(), 2 * BOM.encode(), b"\n" + BOM.encode()]
+    for number in range(400):
+        text = rng.choice(starts) + b"".join(rng.choices(symbols, k=rng.randrange(16)))
+        (tmp_path / f"{number}.csv").write_bytes(text)
+    whole = read_csv_files(spark, str(tmp_path))
+    with settings(spark, {WHOLE_FILE_BYTES.key: 0}):
+        in_blocks = read_csv_files(spark, str(tmp_path))
+    assert_same_rows(in_blocks.records, whole.records)
+    assert_same_rows(in_blocks.headers, whole.headers)
+
+
+def test_hidden_names_are_read_and_only_markers_are_passed_over(spark, tmp_path, either_size):
+    for folder in ("_old", "_temporary"):
+        (tmp_path / folder).mkdir()
+    delivered = [".a.csv", "_b 1%.csv", "_k=v.csv", "_old/-c.csv", "d.csv"]
+    contents = {name: f"Name\n{name}" + "\n" * 300 for name in [*delivered, "_temporary/e.csv"]}
+    folder = read_csv_files(spark, write_files(tmp_path, contents | {"_SUCCESS": "", "_z": ""}))
+    listed = [unquote(file) for _, file in sorted(rows_of(folder.listing))]
+    assert listed == [f"file:{tmp_path}/{name}" for name in sorted([*delivered, "_z"])]
+    assert rows_of(folder.pool(folder.products()).orderBy("row_id").select("name")) == [*zip(delivered)]
+    assert read_csv_files(spark, str(tmp_path / ".a.csv")).products().count() == 1
+
+
 def test_any_text_reads_the_same_whichever_reader_takes_it():
     rng = random.Random(14)
     symbols = [b"a", b"a", b",", b'"', b'"', b"\n", b"\r\n", b"\r", b" ", b"\0", b"\xff"]
@@ -164,6 +190,14 @@ def test_an_export_keeps_unexpected_columns_under_safe_names(spark, tmp_path):
     assert list(columns)[4:] == ["extra_name", "extra_row_id", "extra_row_id_"]
 
 
+def test_only_the_caller_limits_the_number_of_columns(spark, tmp_path):
+    contents = {"wide.csv": ",".join(["Name,Brand,Price,Rank", *map(str, range(1200))])}
+    headers = read_csv_files(spark, write_files(tmp_path, contents)).headers
+    assert len(export_columns(headers)) == 1204
+    with pytest.raises(ValueError, match="more than 100 columns"):
+        export_columns(headers, max_columns=100)
+
+
 def test_every_part_of_an_export_needs_the_required_columns(spark, tmp_path):
     contents = {"a.csv": "Name,Brand,Price,Rank\n", "b.csv": "Name,Brand,Rank\n"}
     with pytest.raises(MissingColumnsError, match="price"):

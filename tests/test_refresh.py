@@ -11,6 +11,7 @@ from vitrine.analytics.reports import summarize_warehouse
 from vitrine.domain import BRANDS, CATEGORIES, FACTS, SKIN_FLAGS, STAGING
 from vitrine.plans.folder import REJECTED_FILES, refresh_from_folder
 from vitrine.plans.refresh import (
+    LOAD_ACCOUNT,
     MALFORMED_RECORDS,
     RefreshFailedError,
     load_star,
@@ -56,11 +57,29 @@ def refreshed(spark, tmp_path_factory):
 def test_summary_and_profile(refreshed):
     warehouse, report = refreshed
     assert rows_of(report.summary()) == [(15, 8, 4, 3, 4, 5, 10, 10, True)]
-    assert ("label", 1, 15, 11, 1, 6) in rows_of(report.reports["profile"])
+    assert ("label", 1, 15, 11, 1, 6, "string") in rows_of(report.reports["profile"])
     assert rows_of(warehouse.read(MALFORMED_RECORDS).select("record_no")) == [(16,)]
     assert rows_of(summarize_warehouse(warehouse.read(FACTS))) == [(8, 4, 3, 46.75, 3.34, 1.625)]
 
 
+def test_the_account_tells_why_rows_vanished_and_how_columns_arrived(refreshed):
+    account = refreshed[0].report(LOAD_ACCOUNT).read()
+    assert rows_of(account.where("section = 'cleaning'").select("item", "nb_removed", "nb_left")) == [
+        ("raw", 0, 15),
+        ("duplicate", 1, 14),
+        ("missing_key", 2, 12),
+        ("invalid_price", 2, 10),
+        ("invalid_rank", 2, 8),
+    ]
+    columns = account.where("section = 'column' AND item_no IN (4, 5, 7, 8)")
+    assert rows_of(columns.select("item", "type_name", "nb_manquants")) == [
+        ("Price", "string", 0),
+        ("Rank", "double", 1),
+        ("Combination", "bigint", 0),
+        ("Dry", "double", 1),
+    ]
+
+
 def test_fact_rows(refreshed):
     assert_same_rows(
         refreshed[0].read(FACTS),
@@ -146,6 +165,7 @@ def test_a_failed_check_fails_the_run_after_loading(spark, warehouse):
     report = failure.value.report
     assert [result.number for result in report.quality.having(FAIL)] == [10]
     assert rows_of(report.summary()) == [(1, 0, 0, 0, 4, 5, 10, 9, False)]
+    assert warehouse.report(LOAD_ACCOUNT).read().count() == 16
 
 
 def test_unexpected_columns_tell_rows_apart_and_reach_only_staging(warehouse, tmp_path):

@@ -7,10 +7,11 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, settings
 from vitrine.session import small_frame
+from vitrine.storage.partitioned import KeyedTable, PartitionedTable
 from vitrine.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_path, scratch_scope
-from vitrine.storage.tables import KeyedTable, StoredTable
+from vitrine.storage.tables import StoredTable
 from vitrine.storage.warehouse import TableExistsError, route
 
 
@@ -59,6 +60,28 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, tmp_p
     assert_same_rows(table.lookup(small_frame(spark, [(2,), (2,), (99,)], "k int")), [(2, 5)])
 
 
+def test_a_busy_key_rewrites_only_its_own_bucket(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], compact_after=2)
+    table.replace(spark.range(1000).selectExpr("id", "0 AS v"))
+    first_files = set(table.read().inputFiles())
+    with settings(spark, {"spark.sql.shuffle.partitions": 3}):
+        for value in (1, 2):
+            table.add(spark.range(1).selectExpr("id", f"{value} AS v"), f"b-{value}")
+    assert len(first_files) == 8 and len(first_files - set(table.read().inputFiles())) == 1
+    assert len(table.lookup(spark.range(1)).inputFiles()) == 1
+    assert_same_rows(table.read().groupBy("v").count(), [(0, 999), (2, 1)])
+    assert (table.batch(), rows_of(table.latest_rows())) == ("b-2", [(0, 2)])
+
+
+def test_partitions_are_replaced_together_even_by_nothing(spark, warehouse):
+    table = PartitionedTable(spark, warehouse.path("t"), "day")
+    table.replace_partitions(spark.range(6).selectExpr("id", "id % 3 AS day"), [0, 1, 2])
+    table.replace_partitions(spark.range(9, 10).selectExpr("id", "0L AS day"), [0, 1])
+    assert_same_rows(table.read(), [(9, 0), (2, 2), (5, 2)])
+    assert table.read([1]).isEmpty()
+    assert [folder[-2:] for folder in warehouse.superseded_folders()] == ["=0", "=1"]
+
+
 def test_tables_are_routed_to_their_layers(spark, warehouse):
     sizes = {"stg_produits": 1, "dim_marques": 2, "fait_produits": 0, "other": 4, "mart.x": 5}
     counts = warehouse.load({name: spark.range(size) for name, size in sizes.items()})

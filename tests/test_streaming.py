@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from collections import Counter
 from datetime import timedelta
 from pathlib import Path
@@ -9,6 +10,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from tests.samples import (
     START,
@@ -154,6 +156,23 @@ def test_an_infinite_price_comes_and_goes_without_a_rebuild(site, monkeypatch):
         assert rows_of(brands.select("prix_moyen")) == [(mean,)]
 
 
+def test_deleting_a_leader_reads_only_its_own_bucket(site, monkeypatch):
+    site.land([update(n, 0, name=f"p{n}", rank=str(n / 100)) for n in range(400)])
+    site.run(with_summaries)
+    site.land([update(400, 1, "delete", name="p399")])
+    read, opened = DataFrameReader.parquet, []
+
+    def note_then_read(reader, *paths, **options):
+        opened.extend(paths)
+        return read(reader, *paths, **options)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameReader, "parquet", note_then_read)
+        job = site.run(with_summaries)
+    assert len({re.sub(".*/", "", path) for path in opened if "current_products" in path}) == 1
+    assert_summaries_are_current(job)
+
+
 def test_a_crash_between_two_tables_is_made_good(site, monkeypatch):
     site.land(UPDATES[::2])
     site.run(with_summaries)
@@ -191,7 +210,7 @@ def test_ingested_files_equal_a_folder_refresh(site, warehouse):
     contents.append(csv_content([product(), product(brand="B "), product(dry="yes")]))
     for wave in range(3):
         for number, content in enumerate(contents[wave::3]):
-            (site.landing / f"wave [{wave}] {number}%.csv").write_bytes(content.encode())
+            (site.landing / f"{'_' * (number == 2)}wave [{wave}] {number}%.csv").write_bytes(content.encode())
         job = site.run(file_ingest.FileIngest)
         site.forget_last_commits()
 
@@ -200,4 +219,5 @@ def test_ingested_files_equal_a_folder_refresh(site, warehouse):
     malformed = job.warehouse.table(file_ingest.MALFORMED_RECORDS).read()
     assert_same_rows(malformed, warehouse.read(folder.MALFORMED_RECORDS))
     rejected = job.warehouse.table(file_ingest.REJECTED_FILES).read()
-    assert rejected.count() == warehouse.read(folder.REJECTED_FILES).count() - contents.count("")
+    assert "" in contents
+    assert_same_rows(rejected, warehouse.read(folder.REJECTED_FILES))

@@ -1,11 +1,14 @@
 """The stored table of each product's current state, and the merge of updates into it."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.changes.feed import UPSERT, accepted_updates
 from vitrine.domain import FACT_COLUMNS, PRODUCT_KEY
-from vitrine.storage.tables import KeyedTable
+from vitrine.storage.partitioned import KeyedTable
+from vitrine.storage.scratch import materialize
 from vitrine.storage.warehouse import Warehouse
 from vitrine.transform.cleaning import clean_records
 from vitrine.transform.enrichment import enrich
@@ -27,9 +30,9 @@ class CurrentCatalog:
     def __init__(self, warehouse: Warehouse):
         self.table = KeyedTable(warehouse.spark, warehouse.path(CURRENT_PRODUCTS), PRODUCT_KEY)
 
-    def products(self) -> DataFrame:
-        """The live products. `changed_at` and `update_id` are null for rows from an export."""
-        return self.table.read().where("is_live").select(*FACT_COLUMNS, *_VERSION)
+    def products(self, buckets: Iterable[int] | None = None) -> DataFrame:
+        """The live products of some buckets, or all. Those from an export have no `update_id`."""
+        return self.table.read(buckets).where("is_live").select(*FACT_COLUMNS, *_VERSION)
 
     def start_from(self, raw: DataFrame) -> None:
         """Replace the table with the first valid row of each product of an export."""
@@ -41,8 +44,9 @@ class CurrentCatalog:
     def merge(self, feed: DataFrame, batch: str | None = None) -> DataFrame:
         """Apply raw updates, and return the rows that this changed. Only those are written.
 
-        Updates that were seen before, or are older than the stored row, change nothing. A replay
-        of the last `batch` returns the same changes as its first run.
+        Only the buckets of the updated products are read. Updates that were seen before, or are
+        older than the stored row, change nothing. A replay of the last `batch` returns the same
+        changes as its first run.
         """
         if batch is None or batch != self.table.batch():
             self.table.add(self._changes(feed), batch)
@@ -54,7 +58,8 @@ class CurrentCatalog:
         latest = _per_product(updates, F.max_by(F.struct(*_STATE), version))
         if not self.table.exists():
             return _as_new(latest)
-        stored = self.table.lookup(updates).select(
+        latest = materialize(latest)
+        stored = self.table.lookup(latest).select(
             *PRODUCT_KEY,
             version.alias("old_version"),
             F.col("price").alias("old_price"),

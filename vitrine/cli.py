@@ -6,6 +6,7 @@ The exit status is 0 on success, 1 when data checks fail, and 2 when the input c
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,9 +14,11 @@ from vitrine.analytics.reports import summarize_warehouse
 from vitrine.changes.current import CurrentCatalog
 from vitrine.domain import BRANDS, FACTS
 from vitrine.plans import incremental, quarantine
+from vitrine.plans.daily import DailyLoad
 from vitrine.plans.extract import extract
 from vitrine.plans.folder import refresh_from_folder
 from vitrine.plans.gate import pass_gate
+from vitrine.plans.master import consolidate
 from vitrine.plans.refresh import RefreshFailedError, RefreshReport, refresh, refresh_from_csv
 from vitrine.plans.reopen import reopen
 from vitrine.quality.checks import QualityGateError
@@ -93,6 +96,11 @@ def _parser() -> ArgumentParser:
     command.add_argument("--format", choices=["csv", "parquet"], default="csv")
     command.add_argument("--strict", **strict)
     add("refresh-folder", _refresh_folder)
+    command = add("daily", _daily)
+    command.add_argument("--date", type=date.fromisoformat, help="run it, whether or not it is due")
+    command.add_argument("--until", type=date.fromisoformat, help="the last date to run")
+    command = add("master", _master, source=False)
+    command.add_argument("exports", nargs="+", help="Parquet exports, from the oldest to the newest")
     add("extract", _extract, warehouse=False)
     command = add("check", _check, source=False)
     command.add_argument("--facts", help="Parquet table to check, instead of the warehouse's")
@@ -148,6 +156,19 @@ def _refresh_folder(args: Namespace) -> None:
     _show("files", refresh_from_folder(args.input, args.warehouse))
 
 
+def _daily(args: Namespace) -> None:
+    """Load a Parquet table of suppliers' files by day, catching up on the days that are due."""
+    load = DailyLoad(read_parquet(args.spark, args.input), args.warehouse)
+    runs = load.run(args.date, args.until) if args.date else load.catch_up(args.until or date.max)
+    _show("runs", runs.orderBy("run_date", ascending=False))
+
+
+def _master(args: Namespace) -> None:
+    """Consolidate exports into one master record per product, with a cross-reference."""
+    exports = {path: read_parquet(args.spark, path) for path in args.exports}
+    _show("master", consolidate(exports, args.warehouse))
+
+
 def _extract(args: Namespace) -> None:
     """Validate and profile CSV files without loading them."""
     extraction = extract(args.spark, args.input)

@@ -17,9 +17,6 @@ from vitrine.transform.cleaning import MissingColumnsError
 
 log = logging.getLogger(__name__)
 
-# Header names become table columns. More than these suggest that the files have no headers.
-MAX_EXPORT_COLUMNS = 1000
-
 
 @dataclass(frozen=True)
 class Extraction:
@@ -47,29 +44,28 @@ def extract(spark: SparkSession, paths: str | Sequence[str]) -> Extraction:
     return Extraction(records, files.malformed(), profile, infer_types(files))
 
 
-def export_columns(headers: DataFrame) -> dict[str, str]:
+def export_columns(headers: DataFrame, max_columns: int | None = None) -> dict[str, str]:
     """The `column: header name` pairs of an export, given the `header` of each of its files.
 
     Every file that is not empty must have the required columns. Unexpected ones are kept as
-    `extra_<name>`.
+    `extra_<name>`. Give `max_columns` to refuse an export whose headers name more.
     """
-    is_everywhere = _header_names(headers)
+    is_everywhere = _header_names(headers, max_columns)
     if missing := [name for name in REQUIRED_FIELDS if not is_everywhere.get(CSV_HEADERS[name])]:
         raise MissingColumnsError(missing)
 
-    columns = {field: name for field, name in CSV_HEADERS.items() if name in is_everywhere}
+    fields, columns = {name: field for field, name in CSV_HEADERS.items()}, {}
     for name in is_everywhere:
-        if name not in CSV_HEADERS.values():
-            column = "extra_" + re.sub(r"[^a-z0-9]+", "_", name.lower())
-            while column in columns:
-                column += "_"
-            columns[column] = name
+        column = fields.get(name) or "extra_" + re.sub(r"[^a-z0-9]+", "_", name.lower())
+        while column in columns:
+            column += "_"
+        columns[column] = name
     return columns
 
 
-def _header_names(headers: DataFrame) -> dict[str, bool]:
+def _header_names(headers: DataFrame, max_columns: int | None) -> dict[str, bool]:
     """The names that occur in any header, leftmost first, and whether each is in all of them."""
-    names = (
+    counted = (
         headers.select(F.posexplode(F.array_distinct("header")).alias("place", "name"))
         .groupBy("name")
         .agg(
@@ -77,10 +73,10 @@ def _header_names(headers: DataFrame) -> dict[str, bool]:
             F.count("*").alias("nb_files"),
             F.count_if(F.col("place") == 0).alias("nb_files_begun"),
         )
-        .orderBy("first_place", "name")
-        .take(MAX_EXPORT_COLUMNS + 1)
     )
-    if len(names) > MAX_EXPORT_COLUMNS:
-        raise ValueError(f"the headers name more than {MAX_EXPORT_COLUMNS} columns")
+    names = counted.take(max_columns + 1) if max_columns else counted.collect()
+    if max_columns and len(names) > max_columns:
+        raise ValueError(f"the headers name more than {max_columns} columns")
+    names.sort(key=lambda row: (row.first_place, row.name))
     nb_headers = sum(row.nb_files_begun for row in names)
     return {row.name: row.nb_files == nb_headers for row in names}

@@ -24,11 +24,11 @@ def refresh_from_folder(path: str, warehouse: Warehouse) -> DataFrame:
     """
     with scratch_scope(warehouse.spark):
         folder = read_csv_files(warehouse.spark, path)
-        triage = Triage(folder.records)
+        triage = Triage(folder)
         run_concurrently(
             warehouse.spark,
             lambda: load_star(folder.pool(triage.loadable()), warehouse),
-            lambda: warehouse.store(REJECTED_FILES, triage.rejected_files(folder.listing)),
+            lambda: warehouse.store(REJECTED_FILES, triage.rejected_files(folder.paths)),
             lambda: warehouse.store(MALFORMED_RECORDS, triage.malformed()),
         )
         publish_models(warehouse)

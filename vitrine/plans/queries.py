@@ -1,12 +1,17 @@
 """Trial runs of the batch jobs on a dataset, each in an empty warehouse on scratch storage."""
 
 from contextlib import suppress
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.changes.current import CurrentCatalog
+from vitrine.functions.times import utc_date
 from vitrine.plans import incremental, quarantine
+from vitrine.plans.daily import DailyLoad
 from vitrine.plans.gate import CHECK_SUMMARY, pass_gate
+from vitrine.plans.master import consolidate
 from vitrine.plans.refresh import load_star
 from vitrine.plans.views import describe_views, publish_models
 from vitrine.quality.checks import QualityGateError
@@ -99,3 +104,21 @@ def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     with scratch_warehouse(spark) as warehouse:
         feed = read_table(spark, data_dir, "product_updates")
         return incremental.store_price_history(feed, warehouse)
+
+
+def daily_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the first day's files, catch up on the rest, rerun the first, and give the run log."""
+    files = read_table(spark, data_dir, "catalog_files")
+    first_day = files.agg(F.min(utc_date("received_at"))).first()[0] or date.min
+    with scratch_warehouse(spark) as warehouse:
+        load = DailyLoad(files, warehouse)
+        load.run(first_day)
+        load.catch_up()
+        return load.run(first_day)
+
+
+def product_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per product of the previous, latest and next exports, with its gaps filled."""
+    names = ("prior_products", "raw_products", "next_products")
+    with scratch_warehouse(spark) as warehouse:
+        return consolidate({name: read_table(spark, data_dir, name) for name in names}, warehouse)

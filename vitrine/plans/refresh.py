@@ -5,20 +5,19 @@ that stopped halfway, run it again.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from vitrine.analytics import reports
-from vitrine.analytics.models import CATEGORY_STATS
 from vitrine.domain import BRANDS, CATEGORIES, EXPECTED_FIELDS, FACTS, STAGING
 from vitrine.plans.extract import export_columns
 from vitrine.plans.gate import save_quality_reports
 from vitrine.plans.views import publish_models
 from vitrine.quality.checks import PASS, QualityGateError, QualityReport
-from vitrine.quality.profiling import Profile, observe_profile
+from vitrine.quality.profiling import LoadProfile, observe_profile
 from vitrine.quality.suite import run_standard_suite
 from vitrine.session import map_concurrently, run_concurrently, small_frame
 from vitrine.sources.csv_files import Triage, read_csv_files
@@ -31,13 +30,14 @@ from vitrine.transform.star import table_builders
 log = logging.getLogger(__name__)
 
 MALFORMED_RECORDS = "staging.malformed_records"
+LOAD_ACCOUNT = "load"
 
 
 @dataclass(frozen=True)
 class RefreshReport:
     """What a refresh did: the raw profile, rows per stored table, views, checks and reports."""
 
-    profile: Profile
+    profile: LoadProfile
     tables: dict[str, int]
     views: dict[str, bool]
     quality: QualityReport
@@ -67,41 +67,56 @@ class RefreshFailedError(RuntimeError):
         self.report = report
 
 
-def refresh_from_csv(path: str, warehouse: Warehouse, *, strict: bool = False) -> RefreshReport:
+def refresh_from_csv(
+    path: str, warehouse: Warehouse, *, strict: bool = False, max_columns: int | None = None
+) -> RefreshReport:
     """Run a full refresh from an export that is one CSV file, or a folder of its parts.
 
-    A missing path raises `FileNotFoundError` before any write. Records with too many fields are
-    set aside in `staging.malformed_records`.
+    A missing path raises `FileNotFoundError` before any write, and headers that name more than
+    `max_columns` raise `ValueError`. Records with too many fields are set aside in
+    `staging.malformed_records`.
     """
     with scratch_scope(warehouse.spark):
         export = read_csv_files(warehouse.spark, path)
-        triage = Triage(export.records)
-        raw = export.pool(triage.loadable(export_columns(triage.headers())))
+        triage, _ = run_concurrently(warehouse.spark, lambda: Triage(export), lambda: export.listing)
+        headers = export_columns(triage.headers(), max_columns)
+        raw = export.pool(triage.loadable(headers))
         _, report = run_concurrently(
             warehouse.spark,
             lambda: warehouse.store(MALFORMED_RECORDS, triage.malformed()),
-            lambda: refresh(raw, warehouse, strict=strict),
+            lambda: refresh(raw, warehouse, strict=strict, headers=headers),
         )
     return report
 
 
-def refresh(raw: DataFrame, warehouse: Warehouse, *, strict: bool = False) -> RefreshReport:
-    """Run a full refresh from raw rows.
+def refresh(
+    raw: DataFrame,
+    warehouse: Warehouse,
+    *,
+    strict: bool = False,
+    headers: Mapping[str, str] | None = None,
+) -> RefreshReport:
+    """Run a full refresh from raw rows. The reports call their columns by `headers`, if given.
 
     Raises `MissingColumnsError` before any write if a required column is absent. Raises
     `RefreshFailedError` after saving the reports if a check fails or, when `strict`, cannot run.
     """
-    names, profile = load_star(raw, warehouse)
-    row_counts, views, (quality, check_reports), other_reports = run_concurrently(
+    staging, profile = _load_staging(raw, warehouse)
+    # What needs only the staging table is reported while the other tables are built.
+    tables, early_reports = run_concurrently(
+        warehouse.spark,
+        lambda: _load_others(staging, profile, warehouse),
+        lambda: _save_reports(warehouse, staging, profile, headers or {}),
+    )
+    log.info("stored rows: %s", tables)
+    views, (quality, check_reports), top_brands = run_concurrently(
         warehouse.spark,
-        lambda: warehouse.row_counts(names).collect(),
         lambda: publish_models(warehouse),
         lambda: _check(warehouse),
-        lambda: _save_reports(warehouse, profile),
+        lambda: warehouse.save_report("top_brands", reports.best_brands(warehouse.read(BRANDS))),
     )
-    tables = {row.table_name: row.nb_lignes for row in row_counts}
-    log.info("stored rows: %s", tables)
-    report = RefreshReport(profile, tables, views, quality, check_reports | other_reports)
+    saved = check_reports | early_reports | {"top_brands": top_brands}
+    report = RefreshReport(profile, tables, views, quality, saved)
     try:
         quality.enforce(strict=strict)
     except QualityGateError as error:
@@ -109,12 +124,17 @@ def refresh(raw: DataFrame, warehouse: Warehouse, *, strict: bool = False) -> Re
     return report
 
 
-def load_star(raw: DataFrame, warehouse: Warehouse) -> tuple[list[str], Profile]:
-    """Replace the star schema's tables from raw rows. Returns their names and the raw profile.
+def load_star(raw: DataFrame, warehouse: Warehouse) -> tuple[dict[str, int], LoadProfile]:
+    """Replace the star schema's tables from raw rows. Returns their sizes and the raw profile.
 
     The export is read and shuffled once, into the staging table, from which the others derive.
     Rows without a `row_id` are taken in the order in which they come.
     """
+    staging, profile = _load_staging(raw, warehouse)
+    return _load_others(staging, profile, warehouse), profile
+
+
+def _load_staging(raw: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, LoadProfile]:
     require_fields(raw)
     if missing := [field for field in EXPECTED_FIELDS if field not in raw.columns]:
         log.warning("the export lacks the columns %s", ", ".join(missing))
@@ -124,15 +144,23 @@ def load_star(raw: DataFrame, warehouse: Warehouse) -> tuple[list[str], Profile]
     records, measured_profile = observe_profile(collapse_repeats(raw))
     staging = warehouse.store(STAGING, enrich(clean_records(records.drop("nb_copies"))))
     profile = measured_profile()
-    log.info("read %d rows, of which %d are repeats", profile.nb_rows, profile.nb_repeats)
+    log.info("read %d rows, and removed %s", profile.nb_rows, profile.nb_removed)
+    return staging, profile
+
 
+def _load_others(staging: DataFrame, profile: LoadProfile, warehouse: Warehouse) -> dict[str, int]:
+    """Store the dimensions and facts. Returns the rows of every table, counted while written."""
     builders = table_builders(staging)
-    map_concurrently(
-        warehouse.spark, lambda name: warehouse.store(name, builders[name]()), builders
-    )
+
+    def store(name: str) -> int:
+        written = Observation()
+        warehouse.store(name, builders[name]().observe(written, F.count("*").alias("nb_rows")))
+        return written.get["nb_rows"]
+
+    sizes = map_concurrently(warehouse.spark, store, builders)
     if CATEGORIES not in builders and warehouse.table(CATEGORIES).exists():
         warehouse.store(CATEGORIES, warehouse.table(CATEGORIES).read().limit(0))
-    return [STAGING, *builders], profile
+    return {STAGING: profile.nb_rows - sum(profile.nb_removed.values())} | dict(zip(builders, sizes))
 
 
 def _check(warehouse: Warehouse) -> tuple[QualityReport, dict[str, DataFrame]]:
@@ -140,13 +168,14 @@ def _check(warehouse: Warehouse) -> tuple[QualityReport, dict[str, DataFrame]]:
     return quality, save_quality_reports(quality, warehouse)
 
 
-def _save_reports(warehouse: Warehouse, profile: Profile) -> dict[str, DataFrame]:
-    facts = warehouse.read(FACTS)
+def _save_reports(
+    warehouse: Warehouse, staging: DataFrame, profile: LoadProfile, headers: Mapping[str, str]
+) -> dict[str, DataFrame]:
     builders: dict[str, Callable[[], DataFrame]] = {
+        "categories": lambda: reports.rank_categories(_labelled(staging)),
+        "segments": lambda: reports.summarize_segments(staging),
         "profile": lambda: profile.details().coalesce(1),
-        "top_brands": lambda: reports.best_brands(warehouse.read(BRANDS)),
-        "categories": lambda: reports.rank_categories(CATEGORY_STATS(_labelled(facts))),
-        "segments": lambda: reports.summarize_segments(facts),
+        LOAD_ACCOUNT: lambda: profile.account(headers).coalesce(1),
     }
     saved = map_concurrently(
         warehouse.spark, lambda name: warehouse.save_report(name, builders[name]()), builders

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from vitrine.changes.current import CURRENT_PRODUCTS, CurrentCatalog
 from vitrine.domain import STAGING
+from vitrine.plans import daily
 from vitrine.plans.views import publish_models
 from vitrine.storage import files
 from vitrine.storage.warehouse import Warehouse, route
@@ -17,8 +18,8 @@ from vitrine.streaming import clean_updates, feed_quality, file_ingest, live_cat
 def reopen(warehouse: Warehouse) -> None:
     """Make everything that the warehouse stores known to SQL.
 
-    Tables that jobs replace whole keep their `layer.table` names. Those that merges and streams
-    keep current become temporary views of their present content, under the bare table name.
+    Tables that jobs replace whole keep their `layer.table` names. Those that are kept current
+    piece by piece become temporary views of their present content, under the bare table name.
     """
     live = _live_tables(warehouse)
     attached = warehouse.attach(name for name in warehouse.table_names() if name not in live)
@@ -35,15 +36,17 @@ def _live_tables(warehouse: Warehouse) -> dict[str, Callable[[], DataFrame]]:
         live_catalog.LIVE_BRANDS: live_catalog.BrandStats(warehouse).read,
         live_catalog.LIVE_TOP_PRODUCTS: live_catalog.TopProducts(warehouse).read,
         feed_quality.FEED_QUALITY: feed_quality.hourly_table(warehouse).read,
+        file_ingest.INGESTED_FACTS: partial(_read_sink, warehouse, file_ingest.INGESTED_FACTS),
     }
-    for name in (file_ingest.REJECTED_FILES, file_ingest.MALFORMED_RECORDS):
-        readers[name] = warehouse.table(name).read
     for name in (
+        file_ingest.REJECTED_FILES,
+        file_ingest.MALFORMED_RECORDS,
         clean_updates.ACCEPTED_UPDATES,
         clean_updates.QUARANTINED_UPDATES,
-        file_ingest.INGESTED_FACTS,
     ):
-        readers[name] = partial(_read_sink, warehouse, name)
+        readers[name] = warehouse.table(name).read
+    for name in (daily.DAILY_FACTS, daily.REJECTED_FILES, daily.MALFORMED_RECORDS):
+        readers[name] = daily.dated_table(warehouse, name).read
     return readers
 
 

@@ -1,15 +1,17 @@
 """Profiles of raw exports. Only nulls are missing: blank text is a value."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.functions.numbers import is_number
-from vitrine.functions.text import fingerprint, sql_name
+from vitrine.functions.numbers import is_number, parse_whole_number
+from vitrine.functions.text import fingerprint, sql_name, text_array
 from vitrine.session import small_frame
-from vitrine.transform.cleaning import record_fields
+from vitrine.transform.cleaning import DUPLICATE, first_unmet, record_fields, requirements
+
+_TYPE_NAMES = ("bigint", "double", "string")
 
 # Sketches of 2**16 registers have a standard error of 0.4%.
 _SKETCH_BITS = 16
@@ -38,6 +40,35 @@ class Profile:
         )
 
 
+@dataclass(frozen=True)
+class LoadProfile(Profile):
+    """A profile that also has each field's narrowest type, and the rows that each rule removed."""
+
+    type_names: dict[str, str]
+    nb_removed: dict[str, int]
+
+    def details(self) -> DataFrame:
+        """The rows of a plain profile, with each field's `type_name`."""
+        names = F.map_from_arrays(text_array(self.type_names), text_array(self.type_names.values()))
+        return super().details().withColumn("type_name", names[F.col("column_name")])
+
+    def account(self, headers: Mapping[str, str]) -> DataFrame:
+        """Why rows vanished, step by step, and how the fields arrived under their `headers`."""
+        rows, nb_left = [], self.nb_rows
+        for number, (step, nb_removed) in enumerate({"raw": 0, **self.nb_removed}.items()):
+            nb_left -= nb_removed
+            rows.append(("cleaning", number, step, nb_removed, nb_left, None, None))
+        for number, (field, kind) in enumerate(self.type_names.items(), start=1):
+            item = headers.get(field, field)
+            rows.append(("column", number, item, None, None, kind, self.nb_nulls[field]))
+        return small_frame(
+            self.spark,
+            rows,
+            "section string, item_no bigint, item string, nb_removed bigint, nb_left bigint, "
+            "type_name string, nb_manquants bigint",
+        )
+
+
 def profile(raw: DataFrame) -> Profile:
     """Profile an export in one scan. Only a fingerprint and null flags per row are shuffled."""
     fields = record_fields(raw)
@@ -48,18 +79,39 @@ def profile(raw: DataFrame) -> Profile:
         .agg(F.count("*").alias("nb_copies"))
     )
     totals = records.agg(*_profile_totals(flags)).first()
-    return _to_profile(raw.sparkSession, fields, totals.asDict())
+    return Profile(raw.sparkSession, *_profile_figures(fields, totals.asDict()))
 
 
-def observe_profile(records: DataFrame) -> tuple[DataFrame, Callable[[], Profile]]:
+def observe_profile(records: DataFrame) -> tuple[DataFrame, Callable[[], LoadProfile]]:
     """Profile the output of `collapse_repeats` in passing, which saves a scan and a shuffle.
 
     Returns the same rows, and a function that gives their profile once a job has consumed them.
     """
-    fields, observation = record_fields(records.drop("nb_copies")), Observation()
-    totals = _profile_totals(f"{sql_name(field)} IS NULL" for field in fields)
-    observed = records.observe(observation, *totals)
-    return observed, lambda: _to_profile(records.sparkSession, fields, observation.get)
+    fields, rules = record_fields(records.drop("nb_copies")), requirements()
+    # Observed sums are interpreted row by row, so the costly tests are compiled columns below them.
+    widths = {f"_width_{number}": _type_width(field) for number, field in enumerate(fields)}
+    observation = Observation()
+    observed = records.withColumns({"_fault": first_unmet(rules), **widths}).observe(
+        observation,
+        *_profile_totals(f"{sql_name(field)} IS NULL" for field in fields),
+        *(F.expr(f"count_if(_fault = '{rule}') AS {rule}") for rule in rules),
+        F.expr(f"array({', '.join(f'coalesce(max({width}), -1)' for width in widths)}) AS widths"),
+    )
+
+    def measured() -> LoadProfile:
+        totals = observation.get
+        nb_rows, nb_repeats, nb_nulls = _profile_figures(fields, totals)
+        type_names = {field: _TYPE_NAMES[width] for field, width in zip(fields, totals["widths"])}
+        nb_removed = {DUPLICATE: nb_repeats} | {rule: totals[rule] for rule in rules}
+        return LoadProfile(records.sparkSession, nb_rows, nb_repeats, nb_nulls, type_names, nb_removed)
+
+    return observed.drop("_fault", *widths), measured
+
+
+def _type_width(field: str) -> Column:
+    """The place in `_TYPE_NAMES` of the narrowest type for a value. Only a double can be missing."""
+    is_whole = parse_whole_number(field).isNotNull()
+    return F.when(is_whole, 0).when(~is_number(field), 2).otherwise(1)
 
 
 def _profile_totals(null_tests: Iterable[str]) -> list[Column]:
@@ -72,9 +124,9 @@ def _profile_totals(null_tests: Iterable[str]) -> list[Column]:
     ]
 
 
-def _to_profile(spark: SparkSession, fields: Sequence[str], totals: dict) -> Profile:
+def _profile_figures(fields: Sequence[str], totals: dict) -> tuple[int, int, dict[str, int]]:
     nb_nulls = dict(zip(fields, totals["nb_nulls"], strict=True))
-    return Profile(spark, totals["nb_rows"], totals["nb_rows"] - totals["nb_distinct"], nb_nulls)
+    return totals["nb_rows"], totals["nb_rows"] - totals["nb_distinct"], nb_nulls
 
 
 def estimate_distinct(raw: DataFrame) -> DataFrame:

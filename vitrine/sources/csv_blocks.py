@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from vitrine.operators.joins import join_lookup
 from vitrine.sources.csv_text import first_record
+from vitrine.sources.overlooked import delivered_path
 from vitrine.storage.scratch import materialize
 
 _BLOCK = ["file", "block"]
@@ -111,6 +112,7 @@ def _settled_pieces(lines: DataFrame) -> DataFrame:
         "binary(value) AS text",
     )
     pieces = in_blocks.mapInArrow(_read_blocks, from_arrow_schema(_PIECE))
+    pieces = pieces.withColumn("file", delivered_path("file"))
     pieces = materialize(pieces, row_group_bytes=_ROW_GROUP_BYTES)
     return (
         join_lookup(pieces, _block_beginnings(pieces), _BLOCK)

@@ -2,24 +2,21 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.domain import CSV_HEADERS, REQUIRED_FIELDS
 from vitrine.operators.joins import LookupJoin
-from vitrine.session import WHOLE_FILE_BYTES, small_frame
+from vitrine.operators.ordering import with_row_number
+from vitrine.session import WHOLE_FILE_BYTES
 from vitrine.sources.csv_blocks import cut_at_records
-from vitrine.sources.csv_records import (
-    is_data,
-    is_malformed,
-    missing_headers,
-    named_cells,
-    unexpected_headers,
-)
-from vitrine.sources.csv_text import first_record, parse_stretches
-from vitrine.storage.files import input_files, literal_path, opening_input
-from vitrine.storage.scratch import materialize
+from vitrine.sources.csv_records import is_data, is_malformed, missing_headers, named_cells
+from vitrine.sources.csv_text import as_lines, first_record, parse_products, parse_stretches
+from vitrine.sources.overlooked import add_stand_ins, delivered_path
+from vitrine.storage.files import input_files, opening_input
+from vitrine.storage.scratch import materialize, scratch_path
 
 # The extensions of the compressed files that Spark's text source unpacks.
 _COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
@@ -32,19 +29,8 @@ class Triage:
     file that lacks required columns, only the header is kept.
     """
 
-    def __init__(self, records: DataFrame):
-        has_required_columns = F.size(missing_headers(REQUIRED_FIELDS)) == 0
-        is_loadable = is_data() & ~is_malformed()
-        keep_whole = ~is_loadable | (F.size(unexpected_headers()) > 0)
-        self._parsed = materialize(
-            records.where(has_required_columns | ~is_data()).select(
-                "file",
-                "record_no",
-                is_loadable.alias("is_loadable"),
-                *named_cells(CSV_HEADERS),
-                *(F.when(keep_whole, F.col(name)).alias(name) for name in ("header", "fields")),
-            )
-        )
+    def __init__(self, files: "CsvFiles"):
+        self._parsed = materialize(files.flat.where(F.col("is_complete") | ~is_data()))
 
     def headers(self) -> DataFrame:
         """`(file, header)` for each file with any record."""
@@ -53,12 +39,12 @@ class Triage:
     def loadable(self, columns: Mapping[str, str] = CSV_HEADERS) -> DataFrame:
         """`file`, `record_no` and each `column: header name` of the well-formed records."""
         unexpected = {column: name for column, name in columns.items() if column not in CSV_HEADERS}
-        records = self._parsed.where("is_loadable").select("*", *named_cells(unexpected))
+        records = self._parsed.where("is_sound").select("*", *named_cells(unexpected))
         return records.select("file", "record_no", *columns)
 
     def malformed(self) -> DataFrame:
         """The records with more fields than their header, as they were read."""
-        records = self._parsed.where(is_data() & ~F.col("is_loadable"))
+        records = self._parsed.where(is_data() & ~F.col("is_sound"))
         return records.select("file", "record_no", "header", "fields")
 
     def rejected_files(self, listing: DataFrame) -> DataFrame:
@@ -73,11 +59,13 @@ class CsvFiles:
     """A set of files, each identified by `file`, that are parsed when their rows are used.
 
     `headers` has `(file, header)`, with an empty header for a file without records. `records` has
-    `(file, record_no, header, fields)`, and record 0 is the header itself.
+    `(file, record_no, header, fields)`, and record 0 is the header itself. `flat` has the same
+    records as `parse_products` gives them.
     """
 
     headers: DataFrame
     records: DataFrame
+    flat: DataFrame
 
     def data_records(self) -> DataFrame:
         """The records after the header, malformed ones included."""
@@ -93,16 +81,21 @@ class CsvFiles:
 
     def products(self) -> DataFrame:
         """`file`, `record_no` and the product fields of the well-formed records, as text."""
-        return self.well_formed().select("file", "record_no", *named_cells(CSV_HEADERS))
+        return self.flat.where("is_sound").select("file", "record_no", *CSV_HEADERS)
 
 
 @dataclass(frozen=True)
 class CsvFolder(CsvFiles):
-    """Files read from storage. `listing` has their `(file_no, file)`, numbered in path order."""
+    """Files read from storage. `paths` has the `file` of each of them."""
 
-    listing: DataFrame
+    paths: DataFrame
     nb_files: int
 
+    @cached_property
+    def listing(self) -> DataFrame:
+        """`(file_no, file)` of every file, numbered from 0 in path order."""
+        return with_row_number(self.paths, "n", ["file"]).selectExpr("n - 1 AS file_no", "file")
+
     def pool(self, records: DataFrame) -> DataFrame:
         """`records` as one raw export, whose `row_id` follows file order, then record order."""
         numbered = LookupJoin(records, ["file"], self.listing).join(self.listing)
@@ -119,39 +112,43 @@ class CsvFolder(CsvFiles):
 
 
 def read_csv_files(spark: SparkSession, paths: str | Sequence[str]) -> CsvFolder:
-    """Read the files at one or more paths, which may be files, folders or glob patterns."""
+    """Read every file at one or more paths, which may be files, folders or glob patterns.
+
+    Only the markers that committers and copying tools leave are passed over.
+    """
     paths = [paths] if isinstance(paths, str) else list(paths)
+    stand_ins = scratch_path(spark, "stand-ins")
+    if any([add_stand_ins(spark, path, stand_ins) for path in paths]):
+        paths.append(stand_ins)
     with opening_input():
         scan = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-    files = parse_files(*split_by_size(scan))
+    lines = None
+    if not scan.where(~is_read_whole(spark)).isEmpty():
+        lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+        lines = lines.where(~is_read_whole(spark))
+    small = scan.where(is_read_whole(spark)).selectExpr("_metadata.file_path AS file", "content")
+    files = parse_files(small, lines)
 
     # Scans skip files of no bytes, so only the listing that Spark already holds is complete.
-    names = input_files(scan)
-    listing = small_frame(spark, enumerate(names), "file_no bigint, file string")
-    return CsvFolder(_headers_of_all(listing, files.headers), files.records, listing, len(names))
+    listed, nb_files = input_files(scan)
+    listed = listed.withColumn("file", delivered_path("file"))
+    headers = _headers_of_all(listed, files.headers)
+    return CsvFolder(headers, files.records, files.flat, listed, nb_files)
 
 
-def split_by_size(scan: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """From a `binaryFile` scan or stream: `(file, text)` of small files, and the `file` of others.
+def is_read_whole(spark: SparkSession) -> Column:
+    """Whether a scanned file suits one task. The size of a compressed one does not tell."""
+    fits = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES.get(spark)
+    return fits & ~F.col("_metadata.file_name").rlike(_COMPRESSED)
 
-    A compressed file counts as large, since its size says little about that of its text.
-    """
-    fits = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES.get(scan.sparkSession)
-    is_small = fits & ~F.col("_metadata.file_name").rlike(_COMPRESSED)
-    file = F.col("_metadata.file_path").alias("file")
-    small = scan.where(is_small).select(file, F.col("content").alias("text"))
-    return small, scan.where(~is_small).select(file)
-
-
-def parse_files(small: DataFrame, large: DataFrame) -> CsvFiles:
-    """Parse what `split_by_size` gives: a small file in one task, and a large one in many."""
-    headers, stretches = _whole_files(small)
-    if paths := [literal_path(row.file) for row in large.collect()]:
-        more_headers, more_stretches = cut_at_records(
-            large.sparkSession.read.text(paths, lineSep="\n")
-        )
+
+def parse_files(small: DataFrame, lines: DataFrame | None) -> CsvFiles:
+    """Parse the `(file, content)` of small files, and a text scan of any others split at LF."""
+    headers, stretches = _whole_files(small.withColumn("file", delivered_path("file")))
+    if lines is not None:
+        more_headers, more_stretches = cut_at_records(lines)
         headers, stretches = headers.union(more_headers), stretches.unionByName(more_stretches)
-    return CsvFiles(headers, parse_stretches(stretches))
+    return CsvFiles(headers, parse_stretches(stretches), parse_products(stretches))
 
 
 def parse_csv_contents(contents: DataFrame) -> CsvFiles:
@@ -159,12 +156,13 @@ def parse_csv_contents(contents: DataFrame) -> CsvFiles:
 
     Their sizes may be very uneven, so the records are rebalanced for the work that follows.
     """
-    headers, stretches = _whole_files(contents.selectExpr("file", "binary(content) AS text"))
-    return CsvFiles(headers, parse_stretches(stretches).hint("rebalance"))
+    headers, stretches = _whole_files(contents)
+    return CsvFiles(headers, parse_stretches(stretches).hint("rebalance"), parse_products(stretches))
 
 
-def _whole_files(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _whole_files(contents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The headers and the stretches of files that are each a single stretch."""
+    texts = contents.select("file", as_lines("binary(content)").alias("text"))
     no_header = F.lit(None).cast("array<string>")
     return (
         texts.select("file", first_record("text").alias("header")),

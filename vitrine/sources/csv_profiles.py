@@ -56,7 +56,7 @@ def profile_files(folder: CsvFolder) -> DataFrame:
     counts = _count_records(folder.records.where(~is_malformed()))
     missing = missing_headers(EXPECTED_FIELDS)
     return (
-        folder.listing.join(counts, "file", "left")
+        folder.paths.join(counts, "file", "left")
         .fillna(0)
         .withColumn("header", F.coalesce("header", F.array()))
         .select(

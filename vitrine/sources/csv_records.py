@@ -47,11 +47,6 @@ def missing_headers(fields: Iterable[str]) -> Column:
     return F.array_except(text_array(CSV_HEADERS[field] for field in fields), "header")
 
 
-def unexpected_headers() -> Column:
-    """The names in the file's header that are not those of product fields."""
-    return F.array_except("header", text_array(CSV_HEADERS.values()))
-
-
 def named_cells(columns: Mapping[str, str]) -> list[Column]:
     """A record's value for each `column: header name`; null when the record has none."""
     cells = []

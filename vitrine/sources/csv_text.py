@@ -14,16 +14,21 @@ import io
 import re
 import sys
 from codecs import BOM_UTF8
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.csv as arrow_csv
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.domain import CSV_HEADERS, REQUIRED_FIELDS
+from vitrine.sources.csv_records import MISSING_MARKERS
+
 _FIELDS = pa.list_(pa.string())
 _RECORDS_PER_PART = 500
 _PARTS_PER_BATCH = 16
@@ -37,22 +42,50 @@ _LONE_CR = r"\r(?!\n|\Z)"
 _HIDDEN_CR = "\ud800"
 
 
+class _Records(NamedTuple):
+    """Parsed records of several stretches. `origins` says which of the `headers` is whose."""
+
+    numbers: np.ndarray
+    fields: pa.ListArray
+    origins: np.ndarray
+    headers: list[list[str]]
+
+
+def as_lines(text: str) -> Column:
+    """A whole file's bytes as a text scan gives them: without a leading mark, every line ended."""
+    body = f"if(startswith({text}, X'{BOM_UTF8.hex()}'), substr({text}, 4), {text})"
+    return F.expr(f"if(endswith({text}, X'0A'), {body}, {body} || X'0A')")
+
+
 def parse_stretches(stretches: DataFrame) -> DataFrame:
     """Turn `(file, first_record_no, header, text)` into `(file, record_no, header, fields)`.
 
     `text` is the bytes of whole records. `header` may be null for a stretch that begins its file.
     """
-    file_type = stretches.schema["file"].dataType.simpleString()
-    schema = f"file {file_type}, record_no bigint, header array<string>, fields array<string>"
-    return stretches.mapInArrow(_parse_batches, schema)
+
+    def with_header(records: _Records) -> dict[str, pa.Array]:
+        headers = pa.array(records.headers, _FIELDS)
+        return {"header": headers.take(records.origins), "fields": records.fields}
+
+    return _parse(stretches, with_header, "header array<string>, fields array<string>")
+
+
+def parse_products(stretches: DataFrame) -> DataFrame:
+    """Like `parse_stretches`, with each product field as a column and missing markers as nulls.
+
+    A record `is_sound` if it is data and no longer than its header. Its file `is_complete` if it
+    has the required columns. `header` and `fields` are null where the columns say everything.
+    """
+    flags = "is_sound boolean, is_complete boolean, header array<string>, fields array<string>"
+    return _parse(stretches, _flatten, ", ".join([flags, *(f"{f} string" for f in CSV_HEADERS)]))
 
 
 def first_record(text: Column | str) -> Column:
-    """The fields of the first record in the bytes that begin a file; empty when there is none."""
+    """The fields of the first record in the lines that begin a file; empty when there is none."""
 
     @F.arrow_udf("array<string>")
     def read_first(texts: pa.Array) -> pa.Array:
-        return pa.array(map(_read_header, texts.to_pylist()), _FIELDS)
+        return pa.array([_read_header(text.as_buffer()) for text in texts], _FIELDS)
 
     return read_first(text)
 
@@ -68,39 +101,63 @@ def read_records(text: bytes, likely_width: int | None) -> Iterable[pa.ListArray
     return (pa.array(records, _FIELDS) for records in batched(_read_any(text), _RECORDS_PER_PART))
 
 
-def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        stretches = batch.to_pylist()
-        headers = pa.array([s["header"] or _read_header(s["text"]) for s in stretches], _FIELDS)
-        for parts in batched(_numbered_parts(stretches, headers), _PARTS_PER_BATCH):
-            positions, record_nos, fields = zip(*parts, strict=True)
-            origins = np.repeat(positions, list(map(len, fields)))
-            yield pa.record_batch(
-                {
-                    "file": batch["file"].take(origins),
-                    "record_no": np.concatenate(record_nos),
-                    "header": headers.take(origins),
-                    "fields": pa.concat_arrays(fields),
-                }
-            )
+def _parse(
+    stretches: DataFrame, shape: Callable[[_Records], dict[str, pa.Array]], columns: str
+) -> DataFrame:
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.to_pylist()
+            headers = [row["header"] or _read_header(row["text"]) for row in rows]
+            for parts in batched(_numbered_parts(rows, headers), _PARTS_PER_BATCH):
+                positions, numbers, fields = zip(*parts, strict=True)
+                origins = np.repeat(np.arange(len(parts)), list(map(len, fields)))
+                own = [headers[position] for position in positions]
+                records = _Records(np.concatenate(numbers), pa.concat_arrays(fields), origins, own)
+                files = batch["file"].take(np.take(positions, origins))
+                yield pa.record_batch({"file": files, "record_no": records.numbers} | shape(records))
+
+    file_type = stretches.schema["file"].dataType.simpleString()
+    return stretches.mapInArrow(parse, f"file {file_type}, record_no bigint, {columns}")
+
+
+def _flatten(records: _Records) -> dict[str, pa.Array]:
+    def per_record(of_header: Callable[[list[str]], int]) -> np.ndarray:
+        return np.array(list(map(of_header, records.headers)))[records.origins]
+
+    sizes, starts = records.fields.value_lengths().to_numpy(), records.fields.offsets.to_numpy()[:-1]
+    is_sound = (records.numbers > 0) & (sizes <= per_record(len))
+    is_told = is_sound & per_record(set(CSV_HEADERS.values()).issuperset)
+    columns = {
+        "is_sound": is_sound,
+        "is_complete": per_record({CSV_HEADERS[field] for field in REQUIRED_FIELDS}.issubset),
+        "header": pa.array(records.headers, _FIELDS).take(pa.array(records.origins, mask=is_told)),
+        "fields": records.fields.take(pa.array(np.arange(len(sizes)), mask=is_told)),
+    }
+    cells = records.fields.values
+    is_missing = np.asarray(pc.is_in(cells, pa.array(MISSING_MARKERS)))
+    for field, name in CSV_HEADERS.items():
+        places = np.array([h.index(name) if name in h else -1 for h in records.headers])[records.origins]
+        is_absent = (places < 0) | (places >= sizes)
+        chosen = np.where(is_absent, 0, starts + places)
+        columns[field] = cells.take(pa.array(chosen, mask=is_absent | is_missing[chosen]))
+    return columns
 
 
 def _numbered_parts(
-    stretches: list[dict], headers: pa.ListArray
+    stretches: list[dict], headers: list[list[str]]
 ) -> Iterator[tuple[int, np.ndarray, pa.ListArray]]:
     """Every part, after the position of its stretch and the numbers of its records in the file."""
     for position, stretch in enumerate(stretches):
         record_no, text = stretch["first_record_no"], stretch["text"] or b""
-        if record_no == 0:
-            text = text.removeprefix(BOM_UTF8)
         width = len(headers[position]) if len(text) >= _ARROW_FROM_BYTES else None
         for fields in read_records(text, width):
             yield position, np.arange(record_no, record_no + len(fields)), fields
             record_no += len(fields)
 
 
-def _read_header(text: bytes | None) -> list[str]:
-    return next(_read_any((text or b"").removeprefix(BOM_UTF8)), [])
+def _read_header(text: bytes | pa.Buffer | None) -> list[str]:
+    """Reads no further than the end of the first record."""
+    return next(_read_line_by_line(_lines(text or b"")), [])
 
 
 def _read_regular(text: bytes, width: int) -> pa.ListArray:
@@ -119,9 +176,16 @@ def _read_regular(text: bytes, width: int) -> pa.ListArray:
 
 
 def _read_any(text: bytes) -> Iterator[list[str]]:
-    csv.field_size_limit(sys.maxsize)
-    lines = io.TextIOWrapper(io.BytesIO(text), "utf-8", errors="replace", newline="\n")
-    if not re.search(_LONE_CR.encode(), text):
-        return filter(None, csv.reader(lines))
+    if re.search(_LONE_CR.encode(), text):
+        return _read_line_by_line(_lines(text))
+    return filter(None, csv.reader(_lines(text)))
+
+
+def _read_line_by_line(lines: Iterable[str]) -> Iterator[list[str]]:
     records = csv.reader(re.sub(_LONE_CR, _HIDDEN_CR, line) for line in lines)
     return ([field.replace(_HIDDEN_CR, "\r") for field in fields] for fields in records if fields)
+
+
+def _lines(text: bytes | pa.Buffer) -> Iterable[str]:
+    csv.field_size_limit(sys.maxsize)
+    return io.TextIOWrapper(pa.BufferReader(text), "utf-8", errors="replace", newline="\n")

@@ -3,12 +3,16 @@
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# How Hadoop describes a file or folder in words.
+_FILE_STATUS = r"(?s)\{path=(.*); isDirectory=(true|false)(?:; length=(\d+))?"
 
 
 def _open(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -33,10 +37,72 @@ def literal_path(uri: str) -> str:
     return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", unquote(uri))
 
 
-def input_files(scan: DataFrame) -> list[str]:
-    """The sorted files of a scan, spelt as in its `_metadata.file_path`."""
-    uris = _as_texts(scan.sparkSession, scan._jdf.inputFiles())
-    return sorted(re.sub(r"^(\w+):///", r"\1:/", uri) for uri in uris)
+def _text_table(spark: SparkSession, objects: JavaObject) -> DataFrame:
+    """The members of a Java array as texts in the column `value`, not by way of Python."""
+    wrap = spark._jvm.scala.Predef.genericWrapArray
+    joined = wrap(objects).addString(spark._jvm.scala.collection.mutable.StringBuilder(), "\0")
+    texts = wrap(spark._jvm.java.util.regex.Pattern.compile("\0").split(joined)).toList()
+    encoder = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    rows = DataFrame(spark._jsparkSession.createDataset(texts, encoder).toDF(), spark)
+    return rows.where("value != ''")
+
+
+def input_files(scan: DataFrame) -> tuple[DataFrame, int]:
+    """Each `file` of a scan, empty ones too, spelt as in `_metadata.file_path`; and their number."""
+    uris = scan._jdf.inputFiles()
+    file = F.regexp_replace("value", r"^(\w+):///", "$1:/").alias("file")
+    return _text_table(scan.sparkSession, uris).select(file), len(uris)
+
+
+def find_files(spark: SparkSession, pattern: str, wanted: Column, skipped: Column) -> Iterator[str]:
+    """The paths of the `wanted` files that match `pattern`, or lie in folders that do.
+
+    Both conditions see a file's `size`, and as `tail` its name and those of the folders between it
+    and the pattern. Nothing `skipped` is returned or entered. Other files never leave the JVM.
+    """
+    file_system, location = _open(spark, pattern)
+    entries, depth = file_system.globStatus(location), 0
+    while entries:
+        path, is_folder, size = (F.regexp_extract("value", _FILE_STATUS, n) for n in (1, 2, 3))
+        found = (
+            _text_table(spark, entries)
+            .withColumns({"path": path, "is_folder": is_folder == "true", "size": size.try_cast("long")})
+            .withColumn("tail", F.substring_index("path", "/", -max(depth, 1)))
+            .where((F.col("is_folder") | wanted) & ~skipped)
+            .collect()
+        )
+        yield from (entry.path for entry in found if not entry.is_folder)
+        folders = [entry.path for entry in found if entry.is_folder]
+        below = spark.sparkContext._gateway.new_array(spark._jvm.org.apache.hadoop.fs.Path, len(folders))
+        for place, folder in enumerate(folders):
+            below[place] = _open(spark, folder)[1]
+        entries, depth = file_system.listStatus(below), depth + 1
+
+
+def copy_file(spark: SparkSession, source: str, target: str, *, if_empty: bytes = b"") -> None:
+    """Copy a file, which shows under the name `target` only when it is whole."""
+    (origin, original), (destination, final) = _open(spark, source), _open(spark, target)
+    partial = _open(spark, f"{target.rpartition('/')[0]}/.{uuid.uuid4().hex}.tmp")[1]
+    with closing(origin.open(original)) as data, closing(destination.create(partial)) as copy:
+        spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(data, copy, 1 << 16)
+        if not copy.getPos():
+            copy.write(if_empty)
+    if not destination.rename(partial, final):
+        raise OSError(f"cannot copy {source} to {target}")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file."""
+    file_system, location = _open(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _open(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -5,23 +5,26 @@ Every write goes to a new numbered folder, and counts only once Spark has marked
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from itertools import islice
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from vitrine.storage import files
 
-_FOLDER_NAME = re.compile(r"(\d{10})-(full|part)(?:-([\w-]+))?")
-_WRITE_NO = "write_no"
+# A write replaces the whole table, adds rows to it, or replaces some of its partitions.
+FULL, PART, SWAP = "full", "part", "swap"
 
+_FOLDER_NAME = re.compile(rf"(\d{{10}})-({FULL}|{PART}|{SWAP})(?:-([\w-]+))?")
+
+
+class Write(NamedTuple):
+    """One numbered folder of a table."""
 
-class _Write(NamedTuple):
     number: int
-    is_full: bool
+    kind: str
     batch: str | None
     folder: str
 
@@ -47,102 +50,58 @@ class StoredTable:
 
     def batch(self, writes_ago: int = 0) -> str | None:
         """The batch of the last write, or of an earlier one since the latest full version."""
-        return next((write.batch for write in islice(self._live_writes(), writes_ago, None)), None)
+        batches = (write.batch for write in self._live_writes() if write.kind != SWAP)
+        return next(islice(batches, writes_ago, None), None)
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not affect the result."""
-        return self._scan(list(self._live_writes()))
+        reader = self.spark.read
+        if schema := self._known_schema.get(self._last_write().number):
+            reader = reader.schema(schema)
+        return reader.parquet(*(write.folder for write in self._live_writes()))
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> None:
         """Make `rows` the whole table. They may be derived from the table itself."""
-        self._write(rows, "full", batch)
+        self._write(rows, self._next_write(FULL, batch))
 
     def add(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add `rows`, unless they are a replay of the batch that was written last."""
         if batch is None or batch != self.batch():
-            self._write(rows, "part", batch)
+            self._write(rows, self._next_write(PART, batch))
 
     def superseded_folders(self) -> list[str]:
         """Old versions and abandoned writes, which a retention job may remove."""
-        live = list(self._live_writes())
-        newest = live[0].number if live else 0
+        live = set(self._live_writes())
+        newest = max((write.number for write in live), default=0)
         return [w.folder for w in self._writes() if w.number < newest and w not in live]
 
-    def _writes(self) -> list[_Write]:
+    def _writes(self) -> list[Write]:
         names = map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.path))
-        return [_Write(int(n[1]), n[2] == "full", n[3], f"{self.path}/{n[0]}") for n in names if n]
+        return [Write(int(n[1]), n[2], n[3], f"{self.path}/{n[0]}") for n in names if n]
 
-    def _live_writes(self) -> Iterator[_Write]:
+    def _live_writes(self) -> Iterator[Write]:
         """The finished writes, newest first, back to the latest full version."""
         for write in reversed(self._writes()):
             if files.exists(self.spark, f"{write.folder}/_SUCCESS"):
                 yield write
-                if write.is_full:
+                if write.kind == FULL:
                     return
 
-    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
-        if not writes:
-            raise FileNotFoundError(f"no table is stored at {self.path}")
-        reader = self.spark.read
-        if schema := self._known_schema.get(writes[0].number):
-            reader = reader.schema(schema)
-        return reader.parquet(*(write.folder for write in writes))
+    def _last_write(self) -> Write:
+        for write in self._live_writes():
+            return write
+        raise FileNotFoundError(f"no table is stored at {self.path}")
 
-    def _write(self, rows: DataFrame, kind: str, batch: str | None) -> None:
+    def _next_write(self, kind: str, batch: str | None = None) -> Write:
         number = 1 + max((write.number for write in self._writes()), default=0)
         name = f"{number:010d}-{kind}" + (f"-{batch}" if batch else "")
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"not a batch name: {batch!r}")
-        rows = self._as_stored(rows, number)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{name}")
-        self._known_schema = {number: rows.schema}
+        return Write(number, kind, batch, f"{self.path}/{name}")
 
-    def _as_stored(self, rows: DataFrame, number: int) -> DataFrame:
-        return rows
+    def _write(self, rows: DataFrame, write: Write) -> None:
+        self._writer(rows).parquet(write.folder)
+        self._known_schema = {write.number: rows.schema}
 
-
-class KeyedTable(StoredTable):
-    """A table with one row per non-null key, in which added rows replace earlier ones.
-
-    Adding writes only the added rows, and readers take the newest row of each key. After
-    `compact_after` parts the table is rewritten as one full version, which also bounds the rows
-    that a reader finds for any one key.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 30):
-        super().__init__(spark, path)
-        self.key = list(key)
-        self.compact_after = compact_after
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        writes = list(self._live_writes())
-        if len(writes) < 2:
-            return self._scan(writes).drop(_WRITE_NO)
-        if not writes[-1].is_full:
-            return self._newest(self._scan(writes))
-        parts = self._scan(writes[:-1])
-        untouched = self._scan(writes[-1:]).join(parts, self.key, "left_anti")
-        return self._newest(parts).unionByName(untouched.drop(_WRITE_NO))
-
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in `wanted`."""
-        keys = wanted.select(self.key).distinct()
-        return self._newest(self._scan(list(self._live_writes())).join(keys, self.key, "left_semi"))
-
-    def latest_rows(self) -> DataFrame:
-        """The rows of the last finished write."""
-        return self._scan(list(islice(self._live_writes(), 1))).drop(_WRITE_NO)
-
-    def _write(self, rows: DataFrame, kind: str, batch: str | None) -> None:
-        if kind == "part" and len(list(self._live_writes())) > self.compact_after:
-            self.replace(self.read())
-        super()._write(rows, kind, batch)
-
-    def _as_stored(self, rows: DataFrame, number: int) -> DataFrame:
-        return rows.withColumn(_WRITE_NO, F.lit(number).cast("bigint"))
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc(_WRITE_NO)))
-        return versions.withColumn("_age", age).where("_age = 1").drop("_age", _WRITE_NO)
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)

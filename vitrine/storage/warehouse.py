@@ -15,6 +15,7 @@ from vitrine.domain import BRANDS, CATEGORIES, FACTS, STAGING
 from vitrine.functions.text import sql_text
 from vitrine.session import map_concurrently
 from vitrine.storage import files
+from vitrine.storage.partitioned import LAYOUT_FILE, PartitionedTable
 from vitrine.storage.scratch import scratch_path
 from vitrine.storage.tables import StoredTable
 
@@ -153,6 +154,8 @@ class Warehouse:
         for area in (*LAYERS, _REPORTS):
             for name in files.list_names(self.spark, f"{self.root}/{area}"):
                 table = StoredTable(self.spark, f"{self.root}/{area}/{name}")
+                if table.exists() and files.exists(self.spark, f"{table.latest_folder()}/{LAYOUT_FILE}"):
+                    table = PartitionedTable(self.spark, table.path, column="")
                 yield from table.superseded_folders()
 
     def _refuse_foreign_table(self, name: str) -> None:

@@ -4,26 +4,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from vitrine.changes.feed import ACCEPTED, accepted_updates, rejected_updates
+from vitrine.changes.feed import ACCEPTED, FEED_SCHEMA, accepted_updates, rejected_updates
+from vitrine.session import map_concurrently, small_frame
+from vitrine.storage.scratch import materialize
 from vitrine.streaming.job import StreamJob, drop_redeliveries, read_feed
 from vitrine.transform.cleaning import strip_text
 
 ACCEPTED_UPDATES = "staging.accepted_updates"
 QUARANTINED_UPDATES = "staging.quarantined_updates"
 
+_ROUTES = {ACCEPTED_UPDATES: accepted_updates, QUARANTINED_UPDATES: rejected_updates}
+
 
 class CleanUpdates(StreamJob):
     """Appends each update once: cleaned to a staging table, or as it came to a quarantine."""
 
     def writers(self) -> list[DataStreamWriter]:
-        return [
-            self._append_to(drop_redeliveries(updates), table)
-            for table, updates in self._routes().items()
-        ]
+        updates = drop_redeliveries(read_feed(self.spark, self.landing))
+        return [self._for_each_batch(updates, "staging.updates", self._route)]
 
     def read(self) -> DataFrame:
         """Both tables together: the `status` of every update so far, and its cleaned values."""
-        accepted, quarantined = (self._read_appended(*route) for route in self._routes().items())
+        accepted, quarantined = map(self._read_table, _ROUTES)
         common = ["update_id", "status", "op", "changed_at", "brand", "name"]
         return (
             accepted.withColumn("status", F.lit(ACCEPTED))
@@ -31,9 +33,15 @@ class CleanUpdates(StreamJob):
             .unionByName(strip_text(quarantined.select(common)), allowMissingColumns=True)
         )
 
-    def _routes(self) -> dict[str, DataFrame]:
-        feed = read_feed(self.spark, self.landing)
-        return {
-            ACCEPTED_UPDATES: accepted_updates(feed),
-            QUARANTINED_UPDATES: rejected_updates(feed),
-        }
+    def _read_table(self, name: str) -> DataFrame:
+        table = self.warehouse.table(name)
+        return table.read() if table.exists() else _ROUTES[name](small_frame(self.spark, [], FEED_SCHEMA))
+
+    def _route(self, updates: DataFrame, batch: str) -> None:
+        # Also on a replay, every row must pass through the state that remembers it.
+        updates = materialize(updates)
+        map_concurrently(
+            self.spark,
+            lambda name: self.warehouse.table(name).add(_ROUTES[name](updates), batch),
+            _ROUTES,
+        )

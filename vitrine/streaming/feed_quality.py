@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from vitrine.changes.feed import ACCEPTED, update_status
 from vitrine.functions.times import utc_hour
 from vitrine.quality.checks import FAIL, PASS
-from vitrine.storage.tables import KeyedTable
+from vitrine.storage.partitioned import KeyedTable
 from vitrine.storage.warehouse import Warehouse
 from vitrine.streaming.job import StreamJob, drop_redeliveries, read_feed
 

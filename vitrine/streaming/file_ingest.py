@@ -2,15 +2,16 @@
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from vitrine.domain import FACT_COLUMNS, PRODUCT_FIELDS
-from vitrine.functions.text import fingerprint
+from vitrine.domain import PRODUCT_FIELDS
 from vitrine.session import run_concurrently, small_frame
-from vitrine.sources.csv_files import Triage, parse_files, split_by_size
+from vitrine.sources.csv_files import Triage, is_read_whole, parse_files
+from vitrine.sources.overlooked import add_stand_ins, delivered_path
+from vitrine.storage.files import literal_path
 from vitrine.streaming.job import StreamJob, landing_reader
-from vitrine.transform.cleaning import clean_records
-from vitrine.transform.enrichment import enrich
+from vitrine.transform.enrichment import fingerprinted_facts
 
 PARSED_RECORDS = "staging.ingest_records"
 REJECTED_FILES = "staging.ingest_rejected_files"
@@ -28,14 +29,15 @@ class FileIngest(StreamJob):
     The first query parses new files with the batch reader, which spreads a large file over many
     tasks. The second drops repeats by a fingerprint of the raw record, and with them anything that
     a replay of the first wrote twice.
+
+    Files with hidden names or no bytes reach the first query through stand-ins, for which the
+    landing folder is searched when the job starts and after each batch.
     """
 
     def writers(self) -> list[DataStreamWriter]:
-        reader = landing_reader(self.spark, _BINARY_FILE_SCHEMA)
-        scan = reader.load(self.landing, "binaryFile", maxFilesPerTrigger=FILES_PER_BATCH)
-        small, large = split_by_size(scan)
-        arrivals = small.unionByName(large, allowMissingColumns=True)
-        # A pattern, unlike a plain path, need not exist before the first query has written to it.
+        # A pattern, unlike a plain path, need not exist before something is written to it.
+        arrivals = self._arrivals(self.landing).union(self._arrivals(f"{self._stand_ins}*"))
+        self._add_stand_ins()
         pattern = f"{self.warehouse.path(PARSED_RECORDS)}*"
         parsed = self.spark.readStream.schema(self._no_facts().schema).parquet(pattern)
         return [
@@ -47,9 +49,24 @@ class FileIngest(StreamJob):
         """The stored fact table."""
         return self._read_appended(INGESTED_FACTS, self._no_facts().drop("record"))
 
+    @property
+    def _stand_ins(self) -> str:
+        return f"{self.warehouse.root}/stand_ins"
+
+    def _add_stand_ins(self) -> None:
+        add_stand_ins(self.spark, self.landing, self._stand_ins, for_empty=True)
+
+    def _arrivals(self, path: str) -> DataFrame:
+        """Each new `file`, with its `content` if it is to be read whole."""
+        reader = landing_reader(self.spark, _BINARY_FILE_SCHEMA)
+        scan = reader.load(path, "binaryFile", maxFilesPerTrigger=FILES_PER_BATCH)
+        file, is_small = F.col("_metadata.file_path").alias("file"), is_read_whole(self.spark)
+        small, large = scan.where(is_small).select(file, "content"), scan.where(~is_small).select(file)
+        return small.unionByName(large, allowMissingColumns=True)
+
     def _no_facts(self) -> DataFrame:
         raw_schema = ", ".join(f"{field} string" for field in PRODUCT_FIELDS)
-        return _to_facts(small_frame(self.spark, [], raw_schema))
+        return fingerprinted_facts(small_frame(self.spark, [], raw_schema))
 
     def _take_batch(self, arrivals: DataFrame, batch: str) -> None:
         arrivals.persist(StorageLevel.DISK_ONLY)
@@ -57,22 +74,19 @@ class FileIngest(StreamJob):
             self._parse(arrivals, batch)
         finally:
             arrivals.unpersist()
+        self._add_stand_ins()
 
     def _parse(self, arrivals: DataFrame, batch: str) -> None:
-        small, large = arrivals.where("text IS NOT NULL"), arrivals.where("text IS NULL")
-        triage = Triage(parse_files(small, large).records)
+        # A batch has a bounded number of files.
+        large = [literal_path(row.file) for row in arrivals.where("content IS NULL").collect()]
+        lines = arrivals.sparkSession.read.text(large, lineSep="\n") if large else None
+        triage = Triage(parse_files(arrivals.where("content IS NOT NULL"), lines))
         # The second query would send all the copies of a record to one task.
-        facts = _to_facts(triage.loadable()).distinct()
-        rejected = triage.rejected_files(arrivals)
+        facts = fingerprinted_facts(triage.loadable()).distinct()
+        rejected = triage.rejected_files(arrivals.withColumn("file", delivered_path("file")))
         run_concurrently(
             self.spark,
             lambda: facts.write.parquet(self.warehouse.path(PARSED_RECORDS), mode="append"),
             lambda: self.warehouse.table(REJECTED_FILES).add(rejected, batch),
             lambda: self.warehouse.table(MALFORMED_RECORDS).add(triage.malformed(), batch),
         )
-
-
-def _to_facts(raw: DataFrame) -> DataFrame:
-    """The fact rows of raw records, each with the fingerprint of its `record` before cleaning."""
-    records = raw.withColumn("record", fingerprint(*PRODUCT_FIELDS))
-    return enrich(clean_records(records)).select("record", *FACT_COLUMNS)

@@ -1,10 +1,8 @@
 """What the streaming jobs share: how they read, start, stop and resume."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
@@ -39,17 +37,8 @@ def read_feed(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def drop_redeliveries(updates: DataFrame) -> DataFrame:
-    """Each update of a stream once, however late its copies come.
-
-    Spark sends every copy of an update to one task, so each task first drops the copies it holds.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch["update_id"]
-            yield batch.take(pc.index_in(ids.unique(), ids))
-
-    return updates.mapInArrow(thin_out, updates.schema).dropDuplicates(["update_id"])
+    """Each update of a stream once, however late its copies come."""
+    return updates.dropDuplicates(["update_id"])
 
 
 class StreamJob(ABC):

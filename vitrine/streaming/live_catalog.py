@@ -3,15 +3,16 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from vitrine.analytics.models import TOP_PRODUCTS
+from vitrine.analytics.models import BEST_FIRST_SQL
 from vitrine.changes.current import CURRENT_PRODUCTS, CurrentCatalog
-from vitrine.domain import BRAND_POSITIONS, PRODUCT_KEY
-from vitrine.functions.rounding import EXACT_BELOW, decimal_sql, mean_of_totals_sql
-from vitrine.storage.tables import KeyedTable, StoredTable
+from vitrine.domain import BRAND_POSITIONS, PRODUCT_KEY, TOP_SIZE
+from vitrine.functions.rounding import OUTSIZED_FROM, decimal_sql, mean_of_totals_sql, parts_sql
+from vitrine.storage.partitioned import KeyedTable
+from vitrine.storage.tables import StoredTable
 from vitrine.storage.warehouse import Warehouse
 from vitrine.streaming.job import StreamJob, read_feed
 from vitrine.transform.star import BRAND_TIES
@@ -26,11 +27,11 @@ class Summary(ABC):
     table: StoredTable
 
     @abstractmethod
-    def rebuild(self, products: DataFrame, batch: str) -> None:
-        """Write the summary of all the live `products`."""
+    def rebuild(self, catalog: CurrentCatalog, batch: str) -> None:
+        """Write the summary of all the live products."""
 
     @abstractmethod
-    def revise(self, products: DataFrame, changes: DataFrame, batch: str) -> None:
+    def revise(self, catalog: CurrentCatalog, changes: DataFrame, batch: str) -> None:
         """Bring the summary from just before `changes` up to date."""
 
 
@@ -60,9 +61,9 @@ class LiveCatalog(StreamJob):
         for summary in self.summaries:
             taken = summary.table.batch()
             if taken is not None and taken == previous:
-                summary.revise(self.catalog.products(), changes, batch)
+                summary.revise(self.catalog, changes, batch)
             elif taken != batch:
-                summary.rebuild(self.catalog.products(), batch)
+                summary.rebuild(self.catalog, batch)
 
 
 class BrandStats(Summary):
@@ -72,7 +73,7 @@ class BrandStats(Summary):
     so the rest of the catalogue is not read and no rounding error builds up.
     """
 
-    _TOTALS = ("nb_produits", "price_total", "rank_total", "nb_infinite", "huge_total")
+    _TOTALS = ("nb_produits", "price_total", "coarse_total", "huge_total", "nb_infinite", "rank_total")
 
     def __init__(self, warehouse: Warehouse):
         self.table = KeyedTable(warehouse.spark, warehouse.path(LIVE_BRANDS), ["marque"])
@@ -82,13 +83,13 @@ class BrandStats(Summary):
         brands = self.table.read().where("nb_produits > 0")
         return brands.select("marque", "nb_produits", "prix_moyen", "score_moyen", "positionnement")
 
-    def rebuild(self, products: DataFrame, batch: str) -> None:
-        self.table.replace(self._brands(self._terms(products, 1, "price", "rank")), batch)
+    def rebuild(self, catalog: CurrentCatalog, batch: str) -> None:
+        self.table.replace(self._brands(self._terms(catalog.products(), 1, "price", "rank")), batch)
 
-    def revise(self, products: DataFrame, changes: DataFrame, batch: str) -> None:
+    def revise(self, catalog: CurrentCatalog, changes: DataFrame, batch: str) -> None:
         # A finite price too large for the decimals cannot be taken away without leaving a trace.
         if not changes.where(_is_huge_sql("old_price")).isEmpty():
-            self.rebuild(products, batch)
+            self.rebuild(catalog, batch)
             return
         stored = self.table.lookup(changes.selectExpr("brand AS marque"))
         terms = (
@@ -99,20 +100,22 @@ class BrandStats(Summary):
         self.table.add(self._brands(terms), batch)
 
     def _terms(self, rows: DataFrame, sign: int, price: str, rank: str) -> DataFrame:
+        fine, coarse, _ = parts_sql(price)
         return rows.where(F.isnotnull(price)).selectExpr(
             "brand AS marque",
             f"{sign}L AS nb_produits",
-            f"{sign} * coalesce({decimal_sql(price)}, 0) AS price_total",
-            f"{sign} * {decimal_sql(rank)} AS rank_total",
-            f"if({price} = double('inf'), {sign}L, 0) AS nb_infinite",
+            f"{sign} * {fine} AS price_total",
+            f"{sign} * {coarse} AS coarse_total",
             f"if({_is_huge_sql(price)}, {price}, NULL) AS huge_total",
+            f"if({price} = double('inf'), {sign}L, 0) AS nb_infinite",
+            f"{sign} * {decimal_sql(rank)} AS rank_total",
         )
 
     def _brands(self, terms: DataFrame) -> DataFrame:
-        outsized = "if(nb_infinite > 0, double('inf'), huge_total)"
+        prices = ("price_total", "coarse_total", "if(nb_infinite > 0, double('inf'), huge_total)")
         means = {
-            "prix_moyen": mean_of_totals_sql("price_total", outsized, "nb_produits", BRAND_TIES),
-            "score_moyen": mean_of_totals_sql("rank_total", "NULL", "nb_produits", BRAND_TIES),
+            name: mean_of_totals_sql(totals, "nb_produits", BRAND_TIES)
+            for name, totals in (("prix_moyen", prices), ("score_moyen", ("rank_total", "0", "NULL")))
         }
         return (
             terms.groupBy("marque")
@@ -123,32 +126,43 @@ class BrandStats(Summary):
 
 
 def _is_huge_sql(price: str) -> str:
-    return f"{price} >= {EXACT_BELOW}D AND {price} < double('inf')"
+    return f"{price} >= {OUTSIZED_FROM}D AND {price} < double('inf')"
 
 
 class TopProducts(Summary):
     """The five best products of each category.
 
-    Changed products challenge the stored leaders. Only when a leader itself changes, and may leave
-    a place open, is the catalogue searched again.
+    The table holds the five best of each category in each bucket of the catalogue, and changed
+    products challenge those. Only a bucket in which one of them has itself changed, and may leave a
+    place open, is searched again.
     """
 
-    _FIELDS = ("label", "name", "brand", "price", "rank", "segment_prix")
+    _FIELDS = ("label", "name", "brand", "price", "rank")
 
     def __init__(self, warehouse: Warehouse):
         self.table = warehouse.table(LIVE_TOP_PRODUCTS)
 
     def read(self) -> DataFrame:
         """The leaders, numbered from 1 in each category."""
-        return self.table.read().select(
+        leaders = self.table.read().where(f"place <= {TOP_SIZE}")
+        return leaders.selectExpr("label", "bigint(place)", "name", "brand", "price", "rank").toDF(
             "categorie", "rang_dans_categorie", "produit", "marque", "prix", "score"
         )
 
-    def rebuild(self, products: DataFrame, batch: str) -> None:
-        self.table.replace(TOP_PRODUCTS(products), batch)
+    def rebuild(self, catalog: CurrentCatalog, batch: str) -> None:
+        self._store(catalog, catalog.products().select(*self._FIELDS), batch)
+
+    def revise(self, catalog: CurrentCatalog, changes: DataFrame, batch: str) -> None:
+        leaders = self.table.read().select(*self._FIELDS)
+        reopened = catalog.table.buckets_of(leaders.join(changes, list(PRODUCT_KEY), "left_semi"))
+        contenders = leaders.union(changes.where("is_live").select(*self._FIELDS))
+        contenders = contenders.where(~catalog.table.bucket().isin(reopened))
+        self._store(catalog, contenders.union(catalog.products(reopened).select(*self._FIELDS)), batch)
+
+    def _store(self, catalog: CurrentCatalog, contenders: DataFrame, batch: str) -> None:
+        def place(group: str) -> Column:
+            return F.expr(f"row_number() OVER (PARTITION BY {group} ORDER BY {BEST_FIRST_SQL})")
 
-    def revise(self, products: DataFrame, changes: DataFrame, batch: str) -> None:
-        leaders = self.table.read().drop("rang_dans_categorie").toDF(*self._FIELDS)
-        if leaders.join(changes, list(PRODUCT_KEY)).isEmpty():
-            products = leaders.union(changes.where("is_live").select(*self._FIELDS))
-        self.rebuild(products, batch)
+        in_buckets = contenders.withColumn("bucket", catalog.table.bucket())
+        leaders = in_buckets.withColumn("place", place("label, bucket")).where(f"place <= {TOP_SIZE}")
+        self.table.replace(leaders.withColumn("place", place("label")), batch)

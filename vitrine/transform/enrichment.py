@@ -6,7 +6,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.domain import MAX_RATING, PREMIUM_ABOVE, PRICE_SEGMENTS, SKIN_FLAGS
+from vitrine.domain import (
+    FACT_COLUMNS,
+    MAX_RATING,
+    PREMIUM_ABOVE,
+    PRICE_SEGMENTS,
+    PRODUCT_FIELDS,
+    SKIN_FLAGS,
+)
 from vitrine.functions.ingredients import ingredient_count
 from vitrine.functions.text import fingerprint
 from vitrine.transform.cleaning import clean_records, record_fields, require_fields
@@ -57,3 +64,9 @@ def product_columns(raw: DataFrame, *columns: str) -> DataFrame:
     values = [name for name in columns if name != "row_id"]
     records = rows.groupBy("_record.high", "_record.low", *values)
     return records.agg(F.min("row_id").alias("row_id")).select(*columns)
+
+
+def fingerprinted_facts(raw: DataFrame, *keep: str) -> DataFrame:
+    """The fact rows of raw records, repeats and all, each with the fingerprint of its `record`."""
+    records = raw.withColumn("record", fingerprint(*PRODUCT_FIELDS))
+    return enrich(clean_records(records)).select("record", *FACT_COLUMNS, *keep)
