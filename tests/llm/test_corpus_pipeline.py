@@ -30,7 +30,9 @@ def test_every_decision_reaches_the_packed_sequences(spark, tmp_path):
         (102, sound[2][1].replace(" ", "\n"), "a"),
     ]
     documents(spark, sound + extras).write.parquet(str(tmp_path / "documents.parquet"))
-    manifest = corpus_pipeline.run(spark, str(tmp_path))
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert packed.where("crc32(ids) != ids_crc32").isEmpty()
+    manifest = packed.drop("ids")
 
     copies = Counter(doc_id for (doc_id,) in rows_of(manifest.where("piece = 0").select("doc_id")))
     assert set(range(0, 70, 2)) <= copies.keys() <= set(range(70))
@@ -59,7 +61,7 @@ def test_mixing_stage_repeats_no_row_more_than_thrice(odd_docs):
 
 
 def test_packing_stage_on_odd_rows(spark, odd_docs):
-    assert_is_packed(STAGES["best_fit_packing"](spark, odd_docs, "unused"), odd_rows())
+    assert_is_packed(STAGES["best_fit_packing"](spark, odd_docs, "unused").drop("ids"), odd_rows())
 
 
 @pytest.mark.parametrize("name", STAGES)

@@ -2,7 +2,8 @@
 
 Spark counts the pieces of each length, and one plan for the whole corpus is made from those counts
 by exact-complement hashing. The plan has a slot for every piece: the n-th piece of a length goes to
-the n-th slot of that length. Pieces are numbered in slices, so no length is left to one task.
+the n-th slot of that length. Pieces are numbered in slices, so no length is left to one task, and
+without their ids, which are shuffled only once.
 
 Every row is a piece of its own, repeated rows included. Pieces of one length are ordered by a hash
 of their columns, so reruns agree. Other columns are carried along, nulls and all, except that
@@ -15,11 +16,10 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.documents import enclose
+from vitrine.llm.documents import enclose, store_texts
 from vitrine.llm.packing_plan import Pattern, plan_patterns
 from vitrine.operators.ordering import with_running_total
 from vitrine.session import small_frame
-from vitrine.storage.scratch import materialize
 
 _SLOTS = "length bigint, first bigint, last bigint, each bigint, sequence bigint, offset bigint"
 
@@ -30,7 +30,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     Each `length` must be from 1 to `capacity`, as those from `tokenize_pieces` are.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    rows = materialize(
+    rows = store_texts(
         enclose(pieces, "length").select(
             "length",
             "original",
@@ -45,13 +45,16 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         raise ValueError(f"{counts[0]} pieces have no length from 1 to {capacity}")
     slots = small_frame(pieces.sparkSession, _slots(plan_patterns(counts, capacity)), _SLOTS)
 
-    numbered = with_running_total(rows, "number", F.lit(1), ["draw", "serial"], within=["length"])
-    placed = numbered.join(F.broadcast(slots), "length").where("number BETWEEN first AND last")
-    return placed.selectExpr(
-        "original.*",
-        "sequence + (number - first) DIV each",
-        "offset + (number - first) % each * length",
-    ).toDF(*pieces.columns, "sequence_id", "offset")
+    keys = rows.drop("original")
+    numbered = with_running_total(keys, "number", F.lit(1), ["draw", "serial"], within=["length"])
+    slotted = numbered.join(F.broadcast(slots), "length").where("number BETWEEN first AND last")
+    places = slotted.selectExpr(
+        "serial",
+        "sequence + (number - first) DIV each AS sequence_id",
+        "offset + (number - first) % each * length AS offset",
+    )
+    placed = rows.join(places, "serial").select("original.*", "sequence_id", "offset")
+    return placed.toDF(*pieces.columns, "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

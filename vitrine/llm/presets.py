@@ -19,7 +19,10 @@ def plan_standard_mix(docs: DataFrame) -> Mix:
     return plan_mix(docs, SOURCE_WEIGHTS, share=1.0, max_repeats=3)
 
 
-def pack_documents(docs: DataFrame) -> DataFrame:
-    """The manifest of the packed sequences: each piece's place, and a checksum of its ids."""
+def pack_documents(docs: DataFrame, *, with_ids: bool = False) -> DataFrame:
+    """Each piece's place in the packed sequences, with a checksum of its ids or also the ids."""
     pieces = tokenize_pieces(docs, tokenizer_path(TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    if not with_ids:
+        return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
+    return pack_pieces(pieces, SEQUENCE_TOKENS).selectExpr("* EXCEPT (ids)", "ids")
