@@ -8,12 +8,12 @@ processed whole, and an empty table gives an empty result.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.llm.documents import store_texts
 from vitrine.llm.exact_dedup import drop_exact_copies
 from vitrine.llm.presets import pack_documents, plan_standard_mix
 from vitrine.llm.quality import drop_low_quality, plan_cascade
 from vitrine.llm.simhash import drop_near_copies
 from vitrine.sources.dataset import read_table
+from vitrine.storage.scratch import scratch_path, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row in sequences. A row that was taken twice is placed twice."""
-    return pack_documents(docs)
+    """Place the token ids of every row in sequences. A row that was taken twice is placed twice."""
+    return pack_documents(docs, with_ids=True)
 
 
 STAGES = [
@@ -53,6 +53,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a dataset's documents, storing each result as Parquet for the next."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store_texts(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
