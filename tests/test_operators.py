@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, plan_of, rows_of, settings
 from vitrine.operators.components import connected_components
 from vitrine.operators.itemsets import frequent_itemsets
-from vitrine.operators.joins import fits_broadcast, join_lookup
+from vitrine.operators.joins import LookupJoin, fits_broadcast, join_lookup
 from vitrine.operators.minhash import Banding
 from vitrine.operators.ordering import with_row_number, with_running_total
 from vitrine.operators.pairs import join_unlike, tiled_join
@@ -41,6 +41,11 @@ def test_lookup_join_spreads_a_hot_key(spark, skewed, as_if_large):
     assert largest_share(join_lookup(skewed, spark.range(40).toDF("key"), ["key"])) < 0.3
 
 
+def test_rows_with_a_map_can_be_salted(spark, skewed):
+    rows = skewed.withColumn("tags", F.create_map("id", "id"))
+    assert LookupJoin(rows, ["key"]).join(spark.range(40).toDF("key"), "left").count() == 600
+
+
 def test_only_a_lookup_that_measures_small_is_broadcast(spark, skewed):
     wide = spark.range(10).selectExpr("id AS key", "array(repeat('x', 1000)) AS payload")
     assert "SortMergeJoin" not in plan_of(join_lookup(skewed, wide, ["key"]))

@@ -1,5 +1,6 @@
 """Many-to-one joins in which one key may hold a large share of the rows."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -32,9 +33,14 @@ def fits_broadcast(table: DataFrame) -> bool:
     return total <= BROADCAST_BYTES.get(table.sparkSession)
 
 
+def hashable_columns(rows: DataFrame) -> list[str]:
+    """The columns that Spark can hash, which are those without maps or variants."""
+    return [name for name, kind in rows.dtypes if not re.search(r"\b(map<|variant\b(?!:))", kind)]
+
+
 def one_salt(rows: DataFrame, nb_salts: Column) -> Column:
     """Which of `nb_salts` parts of its key a row goes to. A retried task makes the same choice."""
-    spread = F.xxhash64(F.spark_partition_id(), *map(sql_name, rows.columns))
+    spread = F.xxhash64(F.spark_partition_id(), *map(sql_name, hashable_columns(rows)))
     return F.pmod(spread, F.coalesce(nb_salts, F.lit(1)))
 
 
@@ -46,15 +52,16 @@ def every_salt(nb_salts: Column) -> Column:
 class LookupJoin:
     """Joins tables with one row per key onto `rows`, choosing once how to do it.
 
-    Tables of the size of `sized_like` are broadcast if they fit. Otherwise the rows of each hot
-    key are salted, and the key's lookup row is copied for every salt. Finding the hot keys reads
-    `rows` once more, so they should be stored or cheap to compute.
+    Tables of the size of `sized_like` are broadcast if that is given and fits. Otherwise the rows
+    of each hot key are salted, and the key's lookup row is copied for every salt. Finding the hot
+    keys reads `rows` once more, so they should be stored or cheap to compute.
     """
 
-    def __init__(self, rows: DataFrame, on: Sequence[str], sized_like: DataFrame):
+    def __init__(self, rows: DataFrame, on: Sequence[str], sized_like: DataFrame | None = None):
         self.rows = rows
         self.on = list(on)
-        self.hot_keys = None if fits_broadcast(sized_like) else self._find_hot_keys()
+        is_small = sized_like is not None and fits_broadcast(sized_like)
+        self.hot_keys = None if is_small else self._find_hot_keys()
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """The rows joined with `lookup`: inner, left, left_semi or left_anti."""
