@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.documents import enclose, store_texts
 from vitrine.llm.packing_plan import Pattern, plan_patterns
+from vitrine.operators.joins import hashable_columns
 from vitrine.operators.ordering import with_running_total
 from vitrine.session import small_frame
 
@@ -30,14 +31,9 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     Each `length` must be from 1 to `capacity`, as those from `tokenize_pieces` are.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    rows = store_texts(
-        enclose(pieces, "length").select(
-            "length",
-            "original",
-            F.xxhash64("original").alias("draw"),
-            F.monotonically_increasing_id().alias("serial"),
-        )
-    )
+    enclosed = enclose(pieces, "length")
+    draw = F.xxhash64(*(f"original.{n}" for n in hashable_columns(enclosed.select("original.*"))))
+    rows = store_texts(enclosed.withColumns({"draw": draw, "serial": F.monotonically_increasing_id()}))
     # All unusable lengths count as 0, so that at most `capacity + 1` rows are collected.
     usable = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     counts = dict(rows.groupBy(usable).count().collect())
