@@ -30,7 +30,9 @@ def prose(nb_words: int, seed: int) -> str:
     """Random words, of which two seeds share no long run."""
     generator = random.Random(seed)
     syllables = "ba de fi go ku la me ni po ru sa te vi zo ré ün".split()
-    words = ("".join(generator.choices(syllables, k=generator.randint(1, 4))) for _ in range(nb_words))
+    words = (
+        "".join(generator.choices(syllables, k=generator.randint(1, 4))) for _ in range(nb_words)
+    )
     return " ".join(words)
 
 
@@ -81,5 +83,7 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
         connection.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
         expected = pa.table(connection.sql(sql))
     found = actual.toArrow()
-    assert (found.column_names, found.schema.types) == (expected.column_names, expected.schema.types)
+    assert (found.column_names, found.schema.types) == (
+        expected.column_names, expected.schema.types
+    )
     assert_same_rows(found, rows_of(expected))

@@ -47,7 +47,9 @@ def test_quality_stage_on_odd_rows(odd_docs):
 
 def test_exact_stage_keeps_each_text_once(odd_docs, either_size):
     kept = run_stage("exact_dedup", odd_docs.union(odd_docs))
-    assert sorted(text or "" for _, text, _ in kept) == sorted({text or "" for _, text, _ in odd_rows()})
+    assert sorted(text or "" for _, text, _ in kept) == sorted(
+        {text or "" for _, text, _ in odd_rows()}
+    )
 
 
 def test_near_stage_keeps_one_row_of_each_group(odd_docs):

@@ -15,7 +15,9 @@ PAGES = "page_id bigint, url string, html string"
 def assert_extracts(spark, hosts):
     """`hosts` gives each host's pages, as their html and their main text."""
     pages = [(f"https://{host}/page", *page) for host, own in hosts.items() for page in own]
-    table = small_frame(spark, [(at, url, markup) for at, (url, markup, _) in enumerate(pages)], PAGES)
+    table = small_frame(
+        spark, [(at, url, markup) for at, (url, markup, _) in enumerate(pages)], PAGES
+    )
     expected = [(at, url, text) for at, (url, _, text) in enumerate(pages)]
     assert_same_rows(extract_main_text(table), expected)
 
@@ -24,7 +26,9 @@ def unmarked_page(seed):
     """Nothing in the markup tells the article from the rest, and the small print is the longest."""
     title, paragraphs = prose(4, seed), [prose(60, seed * 10 + n) for n in range(1, 2 + seed % 3)]
     offer = "<div class=k><b>Only today:</b> half price</div>" * (seed % 2)
-    remarks = "".join(f"<div class=r><p>{prose(25, -seed * 10 - n - 9000)}</div>" for n in range(seed % 4))
+    remarks = "".join(
+        f"<div class=r><p>{prose(25, -seed * 10 - n - 9000)}</div>" for n in range(seed % 4)
+    )
     markup = f"""<html><body><div><a href=/>Home</a> <a href=/x>{prose(2, seed + 7000)}</a></div>
         <div><div><h2>{title}</h2><p>{"<p>".join(paragraphs)}<p>Tell your friends.</p>{offer}</div>
         <div>{prose(8, seed + 8000)}</div><div>{remarks}</div></div>
@@ -51,10 +55,15 @@ def test_template_is_deduced_without_any_hint_in_the_markup(spark, either_size):
 
 
 def test_text_that_articles_merely_share_is_not_template(spark):
-    popular = [article_page(prose(20, seed), *["A popular line."] * (seed % 5 > 0)) for seed in range(20)]
+    popular = [
+        article_page(prose(20, seed), *["A popular line."] * (seed % 5 > 0)) for seed in range(20)
+    ]
     copies = [article_page(prose(50, 99), extra="<figure></figure>")] * 6
-    swapped = [article_page(prose(9, seed), *["One.", "Two."][:: 1 if seed % 2 else -1]) for seed in range(8)]
-    assert_extracts(spark, {"a.example": popular + copies, "b.example": copies, "c.example": swapped})
+    orders = [("One.", "Two."), ("Two.", "One.")] * 4
+    swapped = [article_page(prose(9, seed), *order) for seed, order in enumerate(orders)]
+    assert_extracts(
+        spark, {"a.example": popular + copies, "b.example": copies, "c.example": swapped}
+    )
 
 
 def test_a_host_may_have_several_layouts(spark):
@@ -65,11 +74,13 @@ def test_a_host_may_have_several_layouts(spark):
 
 def test_single_pages_are_read_by_their_own_markup(spark):
     furniture = """<head><title>T</title><style>p{}</style><script>x="</p>"</script></head>
-        <header>Site</header><div id=cookie-notice>Accept</div><aside>More</aside><form>Name</form>"""
+        <header>Site</header><div id=cookie-notice>Accept</div><aside>More</aside>
+        <form>Name</form>"""
     cases = [
         (f"{furniture}<p>Fish &amp; chips&#33;</p><footer>Bye</footer>", "Fish & chips!"),
-        ("<article><header><h1>Title</h1>by me</header>un<b>bro</b>ken<br>line</article>", "Title unbroken line"),
-        ("<article><p> a \n\t b <!-- c --><div class='ad top'>Buy</div><ul><li>x<li>y</ul>z", "a b x y z"),
+        ("<article><header><h1>Title</h1>by me</header>un<b>cu</b>t<br>line", "Title uncut line"),
+        ("<article><p> a \n\t b <!-- c --><div class='ad top'>Buy</div>", "a b"),
+        ("<article><ul><li>x<li>y</ul>z</article>", "x y z"),
         ("<main><p>Story</p><section id=comments><article><p>First! And much more", "Story"),
         ("<p class=shadow>a < b</i></div><span hidden>no</span><![odd]>", "a < b"),
         ("just text", "just text"),
@@ -88,7 +99,9 @@ def test_odd_rows(spark):
         *[(4, "HTTP://B.example/x", "<p>again", "again")] * 6,
     ]
     pages = with_clashing_columns(small_frame(spark, [row[:3] for row in rows], PAGES))
-    assert_same_rows(extract_main_text(pages), [(page_id, url, text) for page_id, url, _, text in rows])
+    assert_same_rows(
+        extract_main_text(pages), [(page_id, url, text) for page_id, url, _, text in rows]
+    )
 
 
 def test_empty_table(spark):

@@ -72,10 +72,14 @@ def test_untrained_model_gives_every_word_its_corpus_share_however_few_are_broad
 
 
 def test_query_scores_junk_below_prose(spark, data_dir):
-    found = dict(rows_of(queries.lm_scoring(spark, data_dir).select("doc_id", "mean_log_likelihood")))
+    found = dict(
+        rows_of(queries.lm_scoring(spark, data_dir).select("doc_id", "mean_log_likelihood"))
+    )
     texts = dict(read_rows(data_dir, "documents", "doc_id", "text"))
     assert found.keys() == texts.keys()
-    good = [found[d] for d, quality in read_rows(data_dir, "labels", "doc_id", "quality") if quality]
+    good = [
+        found[d] for d, quality in read_rows(data_dir, "labels", "doc_id", "quality") if quality
+    ]
     junk = [found[doc_id] for doc_id, text in texts.items() if text.count("###") > 5]
     assert mean(a > b for a in good for b in junk) > 0.9
 

@@ -63,7 +63,8 @@ def test_refined_thresholds_are_exact_to_a_document_in_any_partitioning(spark):
 def test_a_larger_budget_takes_all_that_a_smaller_one_takes(spark):
     docs = documents(spark, many_rows())
     small, large = (
-        Counter(rows_of(plan_mix(docs, {"hot": 1, None: 2}, share).take(docs))) for share in (0.1, 0.4)
+        Counter(rows_of(plan_mix(docs, {"hot": 1, None: 2}, share).take(docs)))
+        for share in (0.1, 0.4)
     )
     assert small < large
     assert {source for *_, source in large} == {"hot", None}

@@ -34,7 +34,9 @@ def assert_is_packed(manifest, rows):
     expected = [(*piece, zlib.crc32(ids)) for *piece, ids in plain_pieces(rows)]
     assert_same_rows(manifest.drop("sequence_id", "offset"), expected)
     filled = Counter()
-    for sequence, offset, length in sorted(rows_of(manifest.select("sequence_id", "offset", "length"))):
+    for sequence, offset, length in sorted(
+        rows_of(manifest.select("sequence_id", "offset", "length"))
+    ):
         assert offset == filled[sequence]
         filled[sequence] += length
     assert max(filled.values()) <= 2048

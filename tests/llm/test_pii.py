@@ -59,7 +59,9 @@ def test_query_keeps_the_standard_formats_and_leaves_prose_alone(spark, data_dir
     nb_added = 0
     for doc_id, *counts, digest, spans in rows_of(found):
         expected = [":".join(map(str, span)) for span in plain_spans(texts.pop(doc_id))]
-        assert counts == [sum(span.startswith(kind) for span in expected) for kind in STANDARD_FORMATS]
+        assert counts == [
+            sum(span.startswith(kind) for span in expected) for kind in STANDARD_FORMATS
+        ]
         assert digest == hashlib.sha256(",".join(expected).encode()).hexdigest()
         assert [span for span in spans.split(",") if span in expected] == expected
         nb_added += spans != ",".join(expected)
@@ -68,10 +70,13 @@ def test_query_keeps_the_standard_formats_and_leaves_prose_alone(spark, data_dir
 
 def test_certain_spans_equal_the_plain_patterns_on_random_text(spark, detector):
     generator = random.Random(0)
-    parts = [*"a@..-+ (😀\n", "1", "25", "256", "007", "x@y.z", "1.2.3", "+12345", "4111111111111111"]
+    parts = [
+        *"a@..-+ (😀\n", "1", "25", "256", "007", "x@y.z", "1.2.3", "+12345", "4111111111111111"
+    ]
     texts = ["".join(generator.choices(parts, k=25)) for _ in range(1500)]
     for text, spans in zip(texts, find(detector, spark, texts)):
-        assert sorted(span[:3] for span in spans if span.is_certain) == sorted(plain_spans(text)), text
+        certain = [span[:3] for span in spans if span.is_certain]
+        assert sorted(certain) == sorted(plain_spans(text)), text
 
 
 def test_redaction_follows_format_and_context(spark, detector):
@@ -85,7 +90,9 @@ def test_redaction_follows_format_and_context(spark, detector):
         "both +1 (202) 555-0143 4111111111111111 here": "both [PHONE] [CARD] here",
         "192.0.2.1@example.org": "[EMAIL]",
     }
-    harmless = ["Order: 2025550143", "on 2021-03-14 at 12:30:05", "as root@localhost", "1998-2004", None]
+    harmless = [
+        "Order: 2025550143", "on 2021-03-14 at 12:30:05", "as root@localhost", "1998-2004", None
+    ]
     cases |= dict(zip(harmless, harmless))
     assert_same_rows(detector.redact(numbered(spark, cases)), enumerate(cases.values()))
 
@@ -95,7 +102,7 @@ def test_precision_and_recall_on_unseen_sentences(spark, detector):
     found = find(detector, spark, [row.text for row in unseen])
     truth = {(at, *span) for at, row in enumerate(unseen) for span in row.spans}
     certain, added = (
-        {(at, *span[:3]) for at, spans in enumerate(found) for span in spans if span.is_certain == flag}
+        {(at, *s[:3]) for at, spans in enumerate(found) for s in spans if s.is_certain == flag}
         for flag in (True, False)
     )
     assert len(certain & truth) < 0.5 * len(truth)
@@ -119,7 +126,9 @@ def test_calibration_corrects_a_model_that_says_yes_too_soon():
 
 
 def test_very_long_runs_and_very_many_spans(spark, detector):
-    runs = ["1" * 200_000, "1 " * 100_000, "a." * 100_000 + "@", "+1" + "(" * 200_000, "a@b.c " * 5000]
+    runs = [
+        "1" * 200_000, "1 " * 100_000, "a." * 100_000 + "@", "+1" + "(" * 200_000, "a@b.c " * 5000
+    ]
     *hostile, crowded = find(detector, spark, runs)
     assert not any(span.is_certain for spans in hostile for span in spans)
     assert [span.start for span in crowded] == list(range(0, 30_000, 6))

@@ -21,7 +21,9 @@ def plain_signals(text):
     lines = [line for line in text.split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     uses = Counter(windows)
-    covered = {at + step for at, three in enumerate(windows) if uses[three] > 1 for step in range(3)}
+    covered = {
+        at + step for at, three in enumerate(windows) if uses[three] > 1 for step in range(3)
+    }
     return {
         "n_words": len(words),
         "word_chars": sum(map(len, words)),
@@ -56,7 +58,9 @@ def test_each_rule_rejects_its_own_kind_of_junk(spark):
         None: " ".join(words[:50]),
         "too_short": " ".join(words[:49]),
         "repeated_phrases": " ".join(words[:30] * 2),
-        "repeated_lines": "".join(f"{a} {b} {c} {d}\nhome\nnext\n" for a, b, c, d in zip(*[iter(words)] * 4)),
+        "repeated_lines": "".join(
+            f"{a} {b} {c} {d}\nhome\nnext\n" for a, b, c, d in zip(*[iter(words)] * 4)
+        ),
         "many_symbols": "### ".join(words),
         "short_words": " ".join(word[-2:] for word in words),
         "long_words": " ".join(word * 5 for word in words),

@@ -17,7 +17,9 @@ from vitrine.session import small_frame
 def plain_fingerprint(text):
     words = words_of(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
     shingles = [words[at : at + 3] for at in range(max(len(words) - 2, 1))] if words else []
-    hashes = np.array([xxhash.xxh64_intdigest(" ".join(s).encode(), 42) for s in shingles], np.uint64)
+    hashes = np.array(
+        [xxhash.xxh64_intdigest(" ".join(s).encode(), 42) for s in shingles], np.uint64
+    )
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
@@ -55,7 +57,9 @@ def test_pivot_search_finds_exactly_the_close_pairs(spark, distance, cell_size):
         prints |= {centre ^ sum(1 << b for b in generator.sample(bits, n % 5)) for n in range(120)}
     table = small_frame(spark, [(signed(value),) for value in prints], "fingerprint bigint")
     pairs = close_pairs(table, distance, cell_size=cell_size)
-    close = (pair for pair in combinations(prints, 2) if (pair[0] ^ pair[1]).bit_count() <= distance)
+    close = (
+        pair for pair in combinations(prints, 2) if (pair[0] ^ pair[1]).bit_count() <= distance
+    )
     assert set(map(frozenset, rows_of(pairs))) == {frozenset(map(signed, pair)) for pair in close}
     assert not re.search("NestedLoop|Cartesian", plan_of(pairs))
 

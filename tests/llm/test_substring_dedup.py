@@ -62,7 +62,9 @@ def test_matching_statistics_match_brute_force(passages):
     for reader, text in passages:
         earlier = "|".join(other for owner, other in passages if owner < reader)
         for at in range(len(text)):
-            expected.append(max(n for n in range(len(text) - at + 1) if text[at : at + n] in earlier))
+            expected.append(
+                max(n for n in range(len(text) - at + 1) if text[at : at + n] in earlier)
+            )
     index = FMIndex(symbols, bounds, owners)
     assert index.matching_statistics(symbols, bounds, owners).tolist() == expected
     long_only = index.matching_statistics(symbols, bounds, owners, threshold=3)
@@ -86,14 +88,17 @@ def test_tiny_shards_and_crowded_anchors_change_nothing(spark, window):
     generator = random.Random(window)
     texts = [" ".join(generator.choices("ab", k=generator.randint(0, 40))) for _ in range(60)]
     texts += [texts[7]] * 30
-    found = remove_repeated_runs(numbered(spark, texts), window, shard_passages=20, passages_per_anchor=8)
+    found = remove_repeated_runs(
+        numbered(spark, texts), window, shard_passages=20, passages_per_anchor=8
+    )
     assert_same_rows(found, plain_removal(list(enumerate(texts)), window))
 
 
 def test_a_stock_phrase_in_many_settings_leaves_no_crowded_anchor(spark):
     texts = [f"{prose(40, seed)} {prose(70, -1000)} {prose(40, seed + 500)}" for seed in range(100)]
     passages = shared_passages(numbered(spark, texts).select(identity(), "text"), 50, 10)
-    assert passages.select("anchor", "text").distinct().groupBy("anchor").count().where("count > 10").isEmpty()
+    variety = passages.select("anchor", "text").distinct().groupBy("anchor").count()
+    assert variety.where("count > 10").isEmpty()
 
 
 def test_odd_rows(odd_docs, as_if_large):

@@ -59,12 +59,15 @@ def test_an_insult_is_found_wherever_it_stands_in_a_long_text(model):
 
 
 def test_characters_give_away_an_unseen_spelling(model):
-    assert model.score(pa.array([prose(40, -2000) + " snarfishness"])).field("score")[0].as_py() > 0.5
+    (verdict,) = model.score(pa.array([prose(40, -2000) + " snarfishness"])).to_pylist()
+    assert verdict["score"] > 0.5
 
 
 def test_query_is_accurate_on_held_out_labels(spark, data_dir, monkeypatch):
     def train(docs, labels):
-        assert all(zlib.crc32(str(doc_id).encode()) % 5 for (doc_id,) in rows_of(labels.select("doc_id")))
+        assert all(
+            zlib.crc32(str(doc_id).encode()) % 5 for (doc_id,) in rows_of(labels.select("doc_id"))
+        )
         return train_toxicity_model(docs, labels)
 
     monkeypatch.setattr(queries, "train_toxicity_model", train)
@@ -74,7 +77,9 @@ def test_query_is_accurate_on_held_out_labels(spark, data_dir, monkeypatch):
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     tested = [row for row in rows if row.held_out and row.doc_id in labels]
     assert mean(row.predicted == labels[row.doc_id] for row in tested) >= 0.9
-    clean, toxic = ([row.score for row in tested if labels[row.doc_id] == label] for label in (0, 1))
+    clean, toxic = (
+        [row.score for row in tested if labels[row.doc_id] == label] for label in (0, 1)
+    )
     assert mean(a < b for a in clean for b in toxic) >= 0.9
 
 
@@ -91,9 +96,12 @@ def test_odd_rows(spark, odd_docs, model):
     assert "Exchange" not in plan_of(scored)
     assert_same_rows(scored.selectExpr("doc_id", "score < 0.5"), [(r[0], True) for r in odd_rows()])
 
-    labels = small_frame(spark, [(1, 1), (2, 0), (7, 0), (9, 1), (9, 0), (4, None), (None, 1)], LABELS)
+    labels = small_frame(
+        spark, [(1, 1), (2, 0), (7, 0), (9, 1), (9, 0), (4, None), (None, 1)], LABELS
+    )
     odd_model = train_toxicity_model(odd_docs, with_clashing_columns(labels), steps=3)
-    assert score_toxicity(odd_docs, odd_model).where("score BETWEEN 0 AND 1").count() == len(odd_rows())
+    scored = score_toxicity(odd_docs, odd_model)
+    assert scored.where("score BETWEEN 0 AND 1").count() == len(odd_rows())
 
 
 def test_empty_tables(spark, no_docs):

@@ -85,5 +85,7 @@ def calibrate_threshold(
     ideal = -np.log(miss_cost)
     levels = np.unique(margins)
     options = sorted([ideal, *(levels[:-1] + levels[1:]) / 2], key=lambda t: abs(t - ideal))
-    costs = [np.where(margins >= t, totals - positives, miss_cost * positives).sum() for t in options]
+    costs = [
+        np.where(margins >= t, totals - positives, miss_cost * positives).sum() for t in options
+    ]
     return float(options[np.argmin(costs)])

@@ -70,7 +70,9 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     Of rows that repeat both id and text, one stays. Only the exceptions are joined onto the
     documents, so texts do not move while the exceptions are few enough to broadcast.
     """
-    tally = verdicts.groupBy("identity").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
+    tally = verdicts.groupBy("identity").agg(
+        F.bool_or("kept").alias("kept"), F.count("*").alias("n")
+    )
     exceptions = materialize(tally.where("NOT kept OR n > 1").drop("n"))
     rows = enclose(docs, "doc_id", "text").select(identity(), "original")
     judged = LookupJoin(rows, ["identity"], exceptions).join(exceptions, "left")

@@ -65,7 +65,9 @@ def chunk_recipes(
         F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"),
         map_texts(lambda texts: cut_chunks(texts, chunk_bytes), "array<binary>").alias("chunks"),
     )
-    recipes = materialize(chunked.withColumn("recipe", F.transform("chunks", digest)).drop("chunks"))
+    recipes = materialize(
+        chunked.withColumn("recipe", F.transform("chunks", digest)).drop("chunks")
+    )
 
     chunks = chunked.select("identity", F.posexplode("chunks").alias("place", "chunk"))
     chunks = chunks.withColumn("digest", digest(F.col("chunk")))
@@ -96,7 +98,9 @@ def find_exact_copies(
     """Per row: `doc_id`, `keep_id`, `group_size`, `kept`, `text_sha256` and its `identity`."""
     recipes = chunk_recipes(docs, chunk_bytes, digest_bits)
     recipes = recipes.withColumn("doc_id", F.col("identity.doc_id"))
-    groups = recipes.groupBy("recipe").agg(F.max("doc_id").alias("last"), F.count("*").alias("size"))
+    groups = recipes.groupBy("recipe").agg(
+        F.max("doc_id").alias("last"), F.count("*").alias("size")
+    )
     keep_id = F.coalesce("last", "doc_id")
     return join_lookup(recipes, groups.where("size > 1"), ["recipe"], "left").select(
         "doc_id",

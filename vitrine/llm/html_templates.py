@@ -28,7 +28,7 @@ class Member(NamedTuple):
 
 
 class Template(NamedTuple):
-    """The paths of the `slots` that hold articles, the fullest first, and the keys of `fixed` text."""
+    """The paths of the article `slots`, the fullest first, and the keys of `fixed` text."""
 
     slots: list[str]
     fixed: list[int]
@@ -36,7 +36,7 @@ class Template(NamedTuple):
 
 @dataclass(eq=False)
 class _Node:
-    """An element of a template. `prose` is the free text in it, but not in a child, on all pages."""
+    """An element of a template. `prose` is its free text on all pages, without its children's."""
 
     path: str
     support: int

@@ -28,9 +28,9 @@ _ENDS_ITS_LIKE = {
 # Words in a class, id or role by which a page itself says that an element is not its article.
 _FURNITURE_NAME = re.compile(
     r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?<!tag-)(?<!category-)"
-    r"(?:nav|navbar|navigation|menu|breadcrumb|pagination|masthead|banner|footer|contentinfo|sidebar"
-    r"|complementary|related|ad|advert|advertisement|sponsor|sponsored|promo|cookie|consent|notice"
-    r"|popup|modal|newsletter|subscribe|share|social|comment|reply|replies)s?(?![a-z])"
+    r"(?:nav|navbar|navigation|menu|breadcrumb|pagination|masthead|banner|footer|contentinfo"
+    r"|sidebar|complementary|related|ad|advert|advertisement|sponsor|sponsored|promo|cookie|consent"
+    r"|notice|popup|modal|newsletter|subscribe|share|social|comment|reply|replies)s?(?![a-z])"
 )
 _NEVER_FURNITURE = {"html", "body", "main"}
 
@@ -169,7 +169,9 @@ def _is_named_furniture(given: dict[str, str | None]) -> bool:
 
 def _step(tag: str, given: dict[str, str | None], parent: _Element) -> str:
     """A tag with its first class or its id, or else, for a bare layout box, with its position."""
-    if tag not in ("html", "body") and (names := (given.get("class") or given.get("id") or "").split()):
+    if tag not in ("html", "body") and (
+        names := (given.get("class") or given.get("id") or "").split()
+    ):
         return f"{tag}.{re.sub(r'[-_][0-9]+|[0-9]{2,}|/', '', names[0])[:40]}"
     if tag in ("div", "td"):
         parent.children[tag] = parent.children.get(tag, 0) + 1

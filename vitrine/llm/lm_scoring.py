@@ -27,7 +27,16 @@ from pyspark.sql import functions as F
 from vitrine.llm import window_network
 from vitrine.llm.documents import pick
 from vitrine.llm.neural import Adam, Weights, train_in_tasks
-from vitrine.llm.texts import Words, bounds_of, lists, map_texts, portions, records, utf8_bytes, xxh64
+from vitrine.llm.texts import (
+    Words,
+    bounds_of,
+    lists,
+    map_texts,
+    portions,
+    records,
+    utf8_bytes,
+    xxh64,
+)
 from vitrine.storage.scratch import materialize
 
 COMMON_WORDS = 500_000
@@ -49,7 +58,7 @@ _LEARNING_RATE = 0.01
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The common words in the order of their `hashes`, with their `counts` and frequency `ranks`."""
+    """The sorted `hashes` of the common words, with their `counts` and frequency `ranks`."""
 
     hashes: np.ndarray
     counts: np.ndarray
@@ -72,18 +81,23 @@ class _Reading:
         self.counts[self.is_common] = lexicon.counts[places[self.is_common]]
         ranks[self.is_common] = lexicon.ranks[places[self.is_common]]
 
-        self.classes = np.where(ranks < _WORD_CLASSES, ranks, _spelling_classes(self.words.distinct))
+        self.classes = np.where(
+            ranks < _WORD_CLASSES, ranks, _spelling_classes(self.words.distinct)
+        )
         by_spelling = _EMBEDDED_WORDS + self.classes + _CLASSES * _endings(self.words.distinct)
         inputs = np.where(ranks < _EMBEDDED_WORDS, ranks, by_spelling)
         reach = _NEIGHBOURS.max()
-        self._padded = np.insert(inputs[self.words.codes], self.words.bounds.repeat(reach), _PADDING)
+        self._padded = np.insert(
+            inputs[self.words.codes], self.words.bounds.repeat(reach), _PADDING
+        )
 
     def batches(self, places: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The neighbours and the classes of the words at these places."""
         for start in range(0, len(places), _BATCH):
             masked = places[start : start + _BATCH]
             centres = masked + _NEIGHBOURS.max() * (self.words.owners[masked] + 1)
-            yield self._padded[centres[:, None] + _NEIGHBOURS], self.classes[self.words.codes[masked]]
+            neighbours = self._padded[centres[:, None] + _NEIGHBOURS]
+            yield neighbours, self.classes[self.words.codes[masked]]
 
 
 def _spelling_classes(words: pa.StringArray) -> np.ndarray:
@@ -121,7 +135,9 @@ class MaskedLanguageModel:
             "struct<n_words bigint, so_far double, rare_words array<bigint>>",
         )
         rows = pick(docs, "doc_id", "text").withColumn("scored", scored)
-        rows = materialize(rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "scored.*"))
+        rows = materialize(
+            rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "scored.*")
+        )
 
         # Decimals add up to the same in any order.
         rare = rows.select("row", F.explode("rare_words").alias("word"))
@@ -168,7 +184,9 @@ def train_language_model(
     """
     texts = pick(docs, "text")
     counted = texts.mapInArrow(_count_words, "word bigint, class bigint, count bigint")
-    counts = counted.groupBy("word").agg(F.min("class").alias("class"), F.sum("count").alias("count"))
+    counts = counted.groupBy("word").agg(
+        F.min("class").alias("class"), F.sum("count").alias("count")
+    )
     counts = materialize(counts)
     lexicon = docs.sparkSession.sparkContext.broadcast(_build_lexicon(counts, common_words))
 
@@ -181,7 +199,9 @@ def train_language_model(
             seen += len(masked)
         return seen
 
-    weights = window_network.initial_weights(_PADDING + 1, len(_NEIGHBOURS), lexicon.value.class_counts)
+    weights = window_network.initial_weights(
+        _PADDING + 1, len(_NEIGHBOURS), lexicon.value.class_counts
+    )
     for turn in range(rounds):
         dealt = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == turn)
         weights = train_in_tasks(dealt, weights, partial(train, rate=_LEARNING_RATE / (turn + 1)))
@@ -206,7 +226,9 @@ def _build_lexicon(counts: DataFrame, size: int) -> Lexicon:
     frequencies = frequencies.orderBy(F.desc("count")).limit(size + 1).toArrow()
     too_rare = frequencies["count"].to_numpy()[np.cumsum(frequencies["n"].to_numpy()) > size]
     common = counts.where(F.col("count") > int(too_rare.max(initial=0))).toArrow().sort_by("word")
-    hashes, classes, common_counts = (common[name].to_numpy() for name in ("word", "class", "count"))
+    hashes, classes, common_counts = (
+        common[name].to_numpy() for name in ("word", "class", "count")
+    )
     by_frequency = np.argsort(-common_counts, kind="stable")
 
     class_counts = np.zeros(_CLASSES, np.int64)

@@ -43,15 +43,16 @@ class Mix:
 
     def ledger(self) -> DataFrame:
         """Per row: `doc_id`, `size`, `source_size`, `target`, `taken`, `copies` and `source`."""
-        return self._with_copies(self.sizes).selectExpr(
-            "doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "key.source"
-        )
+        rows = self._with_copies(self.sizes).selectExpr("*", "size * copies AS taken", "key.source")
+        return rows.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
     def take(self, docs: DataFrame) -> DataFrame:
         """The rows of the documents that were planned for, each as often as the mix takes it."""
         rows = enclose(docs, "doc_id", "text", "source")
         counted = self._with_copies(rows.select(*_key_and_draw(self.seed), "original"))
-        return originals(counted.select("original", F.expr("explode(array_repeat(0, copies))")), docs)
+        return originals(
+            counted.select("original", F.expr("explode(array_repeat(0, copies))")), docs
+        )
 
     def _with_copies(self, rows: DataFrame) -> DataFrame:
         joined = LookupJoin(rows, ["key"], self.quotas).join(self.quotas)
@@ -78,7 +79,7 @@ def plan_mix(
     targets = _with_targets(materialize(_with_weights(sources, weights)), share, max_repeats)
 
     quotas = targets.withColumn("repeats", F.expr("int(target / greatest(source_size, 1))"))
-    budgets = quotas.selectExpr("key", "target - repeats * source_size AS budget").where("budget > 0")
+    budgets = quotas.selectExpr("key", "target - repeats * source_size AS budget")
     quotas = quotas.join(_thresholds(sizes, budgets), "key", "left").fillna({"threshold": 0})
     return Mix(sizes, materialize(quotas), seed)
 
@@ -95,7 +96,9 @@ def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
     if not values or min(values) < 0:
         raise ValueError("give at least one weight, and no negative one")
     if isinstance(weights, Mapping):
-        given = small_frame(sources.sparkSession, zip(weights, values), "name string, weight double")
+        given = small_frame(
+            sources.sparkSession, zip(weights, values), "name string, weight double"
+        )
         joined = sources.join(given, F.expr("key.source <=> name"), "left")
         return joined.drop("name").fillna({"weight": 0.0})
     weight = F.lit(values)[((F.col("place") - 1) % len(values)).cast("int")]
@@ -118,7 +121,7 @@ def _with_targets(sources: DataFrame, share: float, max_repeats: int) -> DataFra
 def _thresholds(sizes: DataFrame, budgets: DataFrame) -> DataFrame:
     """Per `key`: the `threshold` below which the draws add up most nearly to its `budget`."""
     earlier = Window.partitionBy("key").orderBy("bucket")
-    pending = budgets.withColumn("prefix", F.lit(0).cast("bigint"))
+    pending = budgets.where("budget > 0").withColumn("prefix", F.lit(0).cast("bigint"))
     settled = []
     for open_bits in range(_DRAW_BITS, 0, -_BUCKET_BITS):
         rows = sizes.withColumn("prefix", F.shiftright("draw", open_bits))

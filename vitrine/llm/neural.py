@@ -80,7 +80,9 @@ def train_in_tasks(
                 }
             )
 
-    changes = texts.select("text").mapInArrow(train_copy, "place bigint, change bigint, seen bigint")
+    changes = texts.select("text").mapInArrow(
+        train_copy, "place bigint, change bigint, seen bigint"
+    )
     mean = F.expr("double(sum(CAST(change AS DECIMAL(18)) * seen)) / sum(seen) AS change")
     means = changes.groupBy("place").agg(mean).toArrow()
 

@@ -33,7 +33,9 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     pieces = pieces.drop("sequence_id", "offset")
     enclosed = enclose(pieces, "length")
     draw = F.xxhash64(*(f"original.{n}" for n in hashable_columns(enclosed.select("original.*"))))
-    rows = store_texts(enclosed.withColumns({"draw": draw, "serial": F.monotonically_increasing_id()}))
+    rows = store_texts(
+        enclosed.withColumns({"draw": draw, "serial": F.monotonically_increasing_id()})
+    )
     # All unusable lengths count as 0, so that at most `capacity + 1` rows are collected.
     usable = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     counts = dict(rows.groupBy(usable).count().collect())

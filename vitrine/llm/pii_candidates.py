@@ -64,11 +64,14 @@ GENERATORS = (
     Generator("ip", r"(?<![0-9])[0-9]{1,3}+(?:(?:\.|\[\.\])[0-9]{1,3}+){3}(?![0-9])"),
     Generator("ip", r"(?<![\w:])(?:\p{XDigit}{0,4}+:){2,7}\p{XDigit}{1,4}+(?!\w)"),
     Generator("card", r"(?<![0-9])[0-9]{13,19}+(?![0-9])"),
-    Generator("card", r"(?<![0-9-])[0-9]{4}([ .-])(?:[0-9]{6}\1[0-9]{4,5}|[0-9]{4}(?:\1[0-9]{4}){2})\b"),
+    Generator(
+        "card", r"(?<![0-9-])[0-9]{4}([ .-])(?:[0-9]{6}\1[0-9]{4,5}|[0-9]{4}(?:\1[0-9]{4}){2})\b"
+    ),
     Generator("phone", r"(?<![0-9])[+(]?[0-9][ ()./0-9-]{5,18}[0-9](?![0-9])"),
     Generator(
         "phone",
-        r"(?:\+[0-9]{1,3}[ .-]?|(?<![0-9]))(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{4}\b",
+        r"(?:\+[0-9]{1,3}[ .-]?|(?<![0-9]))"
+        r"(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{4}\b",
     ),
     Generator("phone", r"(?:\+[0-9]{2} |(?<![0-9])0)[0-9](?:[ .-][0-9]{2}){4}\b"),
 )
@@ -86,9 +89,13 @@ FEATURES = {
     "has_issuer_prefix": _matches("c.value", "^(?:4|5[1-5]|2[2-7]|3[04678]|6[025])"),
     "is_only_digits": "c.value = c.digits",
     "has_area_code": _matches("c.value", r"^(?:\+[0-9]{1,3} ?)?\([0-9]{2,4}\)"),
-    "has_phone_groups": _matches("c.value", r"(?:[ .)-][0-9]{3,4}[ .-][0-9]{4}|(?:[ .-]\d\d){4})\z"),
+    "has_phone_groups": _matches(
+        "c.value", r"(?:[ .)-][0-9]{3,4}[ .-][0-9]{4}|(?:[ .-]\d\d){4})\z"
+    ),
     "has_card_groups": _matches("c.value", r"^[0-9]{4}([ .-])[0-9]{4,6}(?:\1[0-9]{4,5}){1,2}\z"),
-    "has_date": _matches("c.value", r"\b(?:(?:19|20)\d\d([./-])\d\d\1|\d\d([./-])\d\d\2(?:19|20)\d\d)"),
+    "has_date": _matches(
+        "c.value", r"\b(?:(?:19|20)\d\d([./-])\d\d\1|\d\d([./-])\d\d\2(?:19|20)\d\d)"
+    ),
     "has_years": _matches("c.value", r"\b(?:19|20)\d\d[ -](?:19|20)\d\d\b"),
     "has_dot": "contains(c.value, '.')",
     "has_space": "contains(c.value, ' ')",

@@ -40,9 +40,12 @@ _IMPERSONAL = (
     "1############", "1#########", "N#######", "N##############", "N#################",
     "978-#-###-#####-#", "978##########", "N ### ###", "N#.###.###", "$N######.##", "N## ### ### €",
     "#.########", "#.##############", "N# N# N# N# N#", "N# N## # N###", "N####-####", "#.#.#",
-    "O.O.O.O.O", "9##.O.O.O", "O.O.3##.O", "hh:hh:hh:hh:hh:hh", "a::b", "abc::def", "W@W", "W@#.#.#",
-    "HHHHHHHHHH", "W=HHHHhh", "W=###############aH", "Ha###############", "HH-H-H-H-HHH", "N#", "Y",
+    "O.O.O.O.O", "9##.O.O.O", "O.O.3##.O", "hh:hh:hh:hh:hh:hh", "a::b", "abc::def", "W@W",
+    "W@#.#.#", "HHHHHHHHHH", "W=HHHHhh", "W=###############aH", "Ha###############",
+    "HH-H-H-H-HHH", "N#", "Y",
 )
+_OPENINGS = ("", "W W ", "W. ", "W, W\n", "W (", 'W "')
+_SEQUELS = (" ", " ", " W W ", ", W ", ". W ", ") ", "\n")
 
 
 def synthetic_examples(spark: SparkSession, size: int) -> DataFrame:
@@ -55,13 +58,13 @@ def synthetic_examples(spark: SparkSession, size: int) -> DataFrame:
 
 def _sentence(generator: random.Random) -> dict:
     """One or two values among words. Two may stand side by side."""
-    text, spans = _fill(generator.choice(["", "W W ", "W. ", "W, W\n", "W (", 'W "']), generator), []
+    text, spans = _fill(generator.choice(_OPENINGS), generator), []
     for _ in range(generator.randint(1, 2)):
         kind, cue, value = _value(generator)
         text += cue and generator.choice([cue, cue.title()]) + generator.choice([" ", ": ", " is "])
         if kind:
             spans.append({"kind": kind, "start": len(text), "end": len(text) + len(value)})
-        text += value + _fill(generator.choice([" ", " ", " W W ", ", W ", ". W ", ") ", "\n"]), generator)
+        text += value + _fill(generator.choice(_SEQUELS), generator)
     return {"text": text.rstrip(), "spans": spans}
 
 
@@ -76,7 +79,9 @@ def _value(generator: random.Random) -> tuple[str | None, str, str]:
     if draw < 0.65:
         kind = generator.choice(list(_PERSONAL_AFTER_A_CUE))
         value = _fill(generator.choice(_PERSONAL_AFTER_A_CUE[kind]), generator)
-        return (kind, generator.choice(CUES[kind]), value) if draw < 0.55 else (None, other_cue, value)
+        if draw < 0.55:
+            return kind, generator.choice(CUES[kind]), value
+        return None, other_cue, value
     return None, other_cue, _fill(generator.choice(_IMPERSONAL), generator)
 
 

@@ -65,15 +65,21 @@ def _cells(fingerprints: DataFrame, distance: int, cell_size: int) -> DataFrame:
     settled = []
     while masks:
         finer = (f"{m}L, array({', '.join(_finer_masks(m, distance + 1))})" for m in masks)
-        members = crowded.selectExpr("fingerprint", f"explode(map({', '.join(finer)})[fixed]) AS fixed")
-        members = members.selectExpr("struct(fixed, fingerprint & fixed AS bits) AS cell", "fingerprint")
+        members = crowded.selectExpr(
+            "fingerprint", f"explode(map({', '.join(finer)})[fixed]) AS fixed"
+        )
+        members = members.selectExpr(
+            "struct(fixed, fingerprint & fixed AS bits) AS cell", "fingerprint"
+        )
         sizes = members.groupBy("cell").agg(F.count("*").alias("n"), F.expr(is_crowded))
         cells = materialize(sizes.where("n > 1").drop("n"))
         members = LookupJoin(members, ["cell"], cells).join(cells)
         settled.append(members.where("NOT is_crowded").drop("is_crowded"))
 
         # There is one mask for each sequence of parts chosen so far, however large the data.
-        if masks := [m for (m,) in cells.where("is_crowded").select("cell.fixed").distinct().collect()]:
+        if masks := [
+            m for (m,) in cells.where("is_crowded").select("cell.fixed").distinct().collect()
+        ]:
             crowded = materialize(members.where("is_crowded").select("fingerprint", "cell.fixed"))
     return reduce(DataFrame.union, settled)
 

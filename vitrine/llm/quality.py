@@ -54,7 +54,9 @@ MAX_REPEAT_PERCENT = 50
 # Methods, Analysis & Insights from Training Gopher", 2021, appendix A.
 STANDARD_RULES = (
     Rule("too_short", lambda s: s["n_words"] < MIN_WORDS),
-    Rule("repeated_phrases", lambda s: 100 * s["n_repeat_words"] > MAX_REPEAT_PERCENT * s["n_words"]),
+    Rule(
+        "repeated_phrases", lambda s: 100 * s["n_repeat_words"] > MAX_REPEAT_PERCENT * s["n_words"]
+    ),
     Rule("repeated_lines", lambda s: 2 * s["n_dup_lines"] > s["n_lines"]),
     Rule("many_symbols", lambda s: 10 * s["n_symbols"] > s["n_words"]),
     Rule("short_words", lambda s: s["word_chars"] < 3 * s["n_words"]),
@@ -80,7 +82,9 @@ def estimate_rules(
 
     sample = bounded_sample(pick(docs, "doc_id", "text"), sample_size)
     trials = sample.mapInArrow(measure, "place bigint, n bigint, rejected bigint, seconds double")
-    rates = trials.groupBy("place").agg(F.sum("rejected") / F.sum("n"), F.sum("seconds") / F.sum("n"))
+    rates = trials.groupBy("place").agg(
+        F.sum("rejected") / F.sum("n"), F.sum("seconds") / F.sum("n")
+    )
     measured = {place: figures for place, *figures in rates.collect()}
     return [Estimate(rule, *measured.get(place, ())) for place, rule in enumerate(rules)]
 

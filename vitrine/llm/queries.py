@@ -71,18 +71,22 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document repeat a long run of an earlier one, and a digest of the rest."""
+    """How many words of each document repeat an earlier one at length, and a digest of the rest."""
     trimmed = remove_repeated_runs(read_table(spark, data_dir, "documents"))
     return trimmed.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
 
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity score, from a model that never saw the labels of a held-out fifth."""
+    """Each document's toxicity score, learned without the labels of a held-out fifth."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     held_out = "crc32(string(doc_id)) % 5 = 0"
     scores = score_toxicity(docs, train_toxicity_model(docs, labels.where(f"NOT {held_out}")))
     return scores.selectExpr(
-        "doc_id", f"{held_out} AS held_out", "score", "int(score >= 0.5) AS predicted", "worst_window"
+        "doc_id",
+        f"{held_out} AS held_out",
+        "score",
+        "int(score >= 0.5) AS predicted",
+        "worst_window",
     )
 
 

@@ -41,11 +41,12 @@ def simhash(texts: pa.StringArray, shingle_words: int = SHINGLE_WORDS) -> pa.Int
 
     # Counting each byte value per text takes eight passes, where counting each bit would take 64.
     bits_of_value = np.arange(256)[:, None] >> np.arange(8) & 1
-    votes = [
-        np.bincount(owners * 256 + byte, minlength=256 * len(texts)).reshape(-1, 256) @ bits_of_value
+    tallies = (
+        np.bincount(owners * 256 + byte, minlength=256 * len(texts)).reshape(-1, 256)
         for byte in hashes.astype("<u8").view(np.uint8).reshape(-1, 8).T
-    ]
-    is_set = 2 * np.hstack(votes) > np.bincount(owners, minlength=len(texts))[:, None]
+    )
+    votes = np.hstack([tally @ bits_of_value for tally in tallies])
+    is_set = 2 * votes > np.bincount(owners, minlength=len(texts))[:, None]
     return pa.array(np.packbits(is_set, bitorder="little").view("<i8"))
 
 
@@ -56,7 +57,9 @@ def find_near_copies(
     fingerprint = map_texts(lambda texts: simhash(texts, shingle_words), "bigint")
     rows = pick(docs, "doc_id", "text").select(identity(), fingerprint.alias("fingerprint"))
     rows = materialize(rows)
-    classes = rows.groupBy("fingerprint").agg(F.min("identity").alias("first"), F.count("*").alias("n"))
+    classes = rows.groupBy("fingerprint").agg(
+        F.min("identity").alias("first"), F.count("*").alias("n")
+    )
     classes = materialize(classes)
 
     links = close_pairs(classes.select("fingerprint"), max_distance)

@@ -56,7 +56,9 @@ def train_toxicity_model(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Per row: `doc_id`, its `score` from 0 to 1, and the word at which its `worst_window` starts."""
+    """Per row: `doc_id`, its `score` from 0 to 1, and the first word of its `worst_window`."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    scored = map_texts(lambda texts: shared.value.score(texts), "struct<score double, worst_window bigint>")
+    scored = map_texts(
+        lambda texts: shared.value.score(texts), "struct<score double, worst_window bigint>"
+    )
     return pick(docs, "doc_id", "text").withColumn("scored", scored).select("doc_id", "scored.*")

@@ -73,7 +73,7 @@ class _Reading:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the `vocabulary`, of which the last stands for all others, and weights."""
+    """The `weights`, and a `vocabulary` of sorted hashes whose last stands for all other words."""
 
     vocabulary: np.ndarray
     weights: Weights
@@ -107,7 +107,9 @@ class ToxicityModel:
         by_form = sum_rows(by_input.mT.reshape(len(tokens), -1), tokens, len(rows) + 1)[:-1]
         return gradients | {
             "words": sum_rows(by_form[:, :_EMBEDDING], rows, len(self.vocabulary)),
-            "grams": sum_rows(by_form[owners, _EMBEDDING:] * _GRAM_WEIGHT, buckets, 1 << _GRAM_BITS),
+            "grams": sum_rows(
+                by_form[owners, _EMBEDDING:] * _GRAM_WEIGHT, buckets, 1 << _GRAM_BITS
+            ),
         }
 
     def _word_rows(self, reading: _Reading) -> np.ndarray:
@@ -154,7 +156,7 @@ def fit_toxicity_model(texts: pa.StringArray, is_toxic: np.ndarray, steps: int)
 def _vocabulary(texts: pa.StringArray, is_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The forms of several texts, and how far each is surely commoner in the toxic ones.
 
-    That log ratio starts off a word's vector, as in Wang and Manning, "Baselines and Bigrams", 2012.
+    That log ratio starts off a word's vector (Wang and Manning, "Baselines and Bigrams", 2012).
     """
     clean, toxic = (_forms_once_per_text(texts.filter(is_toxic == label)) for label in (0, 1))
     hashes, counts = np.unique(np.concatenate([clean, toxic]), return_counts=True)
