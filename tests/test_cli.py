@@ -63,9 +63,13 @@ def test_table_jobs(run, awkward_dir, command, table, column):
 
 def test_daily_load_and_master(run, warehouse, awkward_dir):
     files = f"{awkward_dir}/catalog_files.parquet"
-    status, printed = run("daily", "--input", files, "--date", "2025-03-01", "--until", "2025-03-02")
+    status, printed = run(
+        "daily", "--input", files, "--date", "2025-03-01", "--until", "2025-03-02"
+    )
     assert status == 0 and "2025-03-02" in printed and "2025-03-03" not in printed
-    status, printed = run("master", *(f"{awkward_dir}/{age}_products.parquet" for age in ("prior", "raw")))
+    status, printed = run(
+        "master", *(f"{awkward_dir}/{age}_products.parquet" for age in ("prior", "raw"))
+    )
     assert status == 0 and "nb_sources" in printed
     for table in ("daily_facts", "mart.product_cross_reference"):
         assert "true" in run("sql", f"SELECT count(*) > 0 FROM {warehouse.prefix}{table}")[1]

@@ -45,7 +45,9 @@ def test_no_correction_leads_to_a_spelling_that_is_itself_corrected(brands):
 
 def test_texts_two_edits_apart_are_not_merged(brands):
     counts = {"Lora": 40, "Oral": 1, "Nivea": 40, "Ivera": 1, "Velvet": 40, "Velevt": 1}
-    assert rows_of(find_corrections(brands(counts), "brand")) == [("Velevt", 1, "Velvet", "misspelt")]
+    assert rows_of(find_corrections(brands(counts), "brand")) == [
+        ("Velevt", 1, "Velvet", "misspelt")
+    ]
 
 
 def test_the_queries_correct_their_own_column(spark, tmp_path):

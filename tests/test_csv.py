@@ -109,7 +109,8 @@ def test_hidden_names_are_read_and_only_markers_are_passed_over(spark, tmp_path,
     folder = read_csv_files(spark, write_files(tmp_path, contents | {"_SUCCESS": "", "_z": ""}))
     listed = [unquote(file) for _, file in sorted(rows_of(folder.listing))]
     assert listed == [f"file:{tmp_path}/{name}" for name in sorted([*delivered, "_z"])]
-    assert rows_of(folder.pool(folder.products()).orderBy("row_id").select("name")) == [*zip(delivered)]
+    pooled = folder.pool(folder.products()).orderBy("row_id")
+    assert [name for (name,) in rows_of(pooled.select("name"))] == delivered
     assert read_csv_files(spark, str(tmp_path / ".a.csv")).products().count() == 1
 
 

@@ -148,7 +148,9 @@ def test_typo_keys_meet_exactly_when_shortened_texts_do(evaluate):
 
 
 def test_one_typo_is_one_edit_or_one_swap(spark):
-    texts = ["".join(letters) for size in range(5) for letters in product("ab\N{HERB}", repeat=size)]
+    texts = [
+        "".join(letters) for size in range(5) for letters in product("ab\N{HERB}", repeat=size)
+    ]
 
     def mistypings(text):
         for at in range(len(text) + 1):

@@ -51,7 +51,9 @@ def test_categories_beat_the_commonest_label(products):
 
 def test_every_one_of_many_categories_can_be_predicted(spark, either_size):
     records = [
-        product(label=f"L{label}", name=f"n{label * 15 + n}", ingredients=f"water, a{label}, b{label}")
+        product(
+            label=f"L{label}", name=f"n{label * 15 + n}", ingredients=f"water, a{label}, b{label}"
+        )
         for label in range(400)
         for n in range(15)
     ]
@@ -169,7 +171,9 @@ def test_families_are_alike_within_and_the_same_in_any_partitioning(spark, produ
         assert_same_rows(members, assign_families(products.repartition(3)))
 
     families = defaultdict(list)
-    for family, items in rows_of(members.join(products, "row_id").select("family_id", ingredient_set())):
+    for family, items in rows_of(
+        members.join(products, "row_id").select("family_id", ingredient_set())
+    ):
         families[family].append(set(items))
     assert max(map(len, families.values())) < 0.2 * products.count()
     assert all(len(items) < 3 for items in families.pop(None))

@@ -155,7 +155,9 @@ def test_a_long_popular_basket_yields_all_its_subsets(spark):
 def test_components_of_a_chain_a_star_and_pairs(spark, links_per_task):
     chain, star = range(-200, 200), range(1000, 1400)
     pairs = [(n, n + 1) for n in range(2000, 2020, 2)] + [(-(2**63), 2**63 - 1)]
-    links = [*zip(chain, chain[1:]), *((star[-1], leaf) for leaf in star), *pairs, *pairs, (7777, 7777)]
+    links = [
+        *zip(chain, chain[1:]), *((star[-1], leaf) for leaf in star), *pairs, *pairs, (7777, 7777)
+    ]
     table = small_frame(spark, random.Random(6).sample(links, len(links)), "a bigint, b bigint")
     with settings(spark, {ROWS_PER_TASK.key: links_per_task}):
         groups = connected_components(table).groupBy("component")

@@ -64,7 +64,8 @@ def test_summary_and_profile(refreshed):
 
 def test_the_account_tells_why_rows_vanished_and_how_columns_arrived(refreshed):
     account = refreshed[0].report(LOAD_ACCOUNT).read()
-    assert rows_of(account.where("section = 'cleaning'").select("item", "nb_removed", "nb_left")) == [
+    steps = account.where("section = 'cleaning'")
+    assert rows_of(steps.select("item", "nb_removed", "nb_left")) == [
         ("raw", 0, 15),
         ("duplicate", 1, 14),
         ("missing_key", 2, 12),

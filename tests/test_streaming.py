@@ -210,7 +210,8 @@ def test_ingested_files_equal_a_folder_refresh(site, warehouse):
     contents.append(csv_content([product(), product(brand="B "), product(dry="yes")]))
     for wave in range(3):
         for number, content in enumerate(contents[wave::3]):
-            (site.landing / f"{'_' * (number == 2)}wave [{wave}] {number}%.csv").write_bytes(content.encode())
+            name = f"{'_' * (number == 2)}wave [{wave}] {number}%.csv"
+            (site.landing / name).write_bytes(content.encode())
         job = site.run(file_ingest.FileIngest)
         site.forget_last_commits()
 

@@ -56,7 +56,9 @@ def top_brands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def categories_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """All categories from the best rated to the worst."""
-    return reports.rank_categories(read_products(spark, data_dir, "label", *MEASURES, "est_premium"))
+    return reports.rank_categories(
+        read_products(spark, data_dir, "label", *MEASURES, "est_premium")
+    )
 
 
 def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,9 @@ def summarize_warehouse(facts: DataFrame) -> DataFrame:
     """One row: products, brands and categories, and the mean price, rating and ingredient count."""
     label = "label" if "label" in facts.columns else "string(NULL)"
     nb_ingredients = "nb_ingredients" if "nb_ingredients" in facts.columns else "int(NULL)"
-    totals = {"n": "count(*)", "listed": f"sum({nb_ingredients})", "lists": f"count({nb_ingredients})"}
+    totals = {
+        "n": "count(*)", "listed": f"sum({nb_ingredients})", "lists": f"count({nb_ingredients})"
+    }
     means = []
     for measure in MEASURES:
         names = [f"{measure}_{part}" for part in PARTS]

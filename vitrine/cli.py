@@ -100,7 +100,9 @@ def _parser() -> ArgumentParser:
     command.add_argument("--date", type=date.fromisoformat, help="run it, whether or not it is due")
     command.add_argument("--until", type=date.fromisoformat, help="the last date to run")
     command = add("master", _master, source=False)
-    command.add_argument("exports", nargs="+", help="Parquet exports, from the oldest to the newest")
+    command.add_argument(
+        "exports", nargs="+", help="Parquet exports, from the oldest to the newest"
+    )
     add("extract", _extract, warehouse=False)
     command = add("check", _check, source=False)
     command.add_argument("--facts", help="Parquet table to check, instead of the warehouse's")

@@ -23,7 +23,9 @@ def suggest_categories(products: DataFrame) -> Prediction:
     """
     is_labelled = ~F.col("label").isin(MISSING_TEXT, "")
     tokens = F.transform(F.array_union(name_words(), ingredient_set()), lambda t: F.xxhash64(t))
-    examples = split_examples(products.withColumn("tokens", tokens), is_labelled, ["label", "tokens"])
+    examples = split_examples(
+        products.withColumn("tokens", tokens), is_labelled, ["label", "tokens"]
+    )
     rows = materialize(_classify(examples).select("row_id", "label", "predicted_label", "held_out"))
     return Prediction(rows, _evaluate(rows.where("held_out")))
 

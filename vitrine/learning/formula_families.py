@@ -59,7 +59,9 @@ def _compare(pairs: DataFrame, formulas: DataFrame) -> DataFrame:
 def _find_links(formulas: DataFrame) -> DataFrame:
     """Pairs of `id` and `other` that are similar enough, in both directions."""
     banding = Banding.choose(formulas.count(), _SURE_SIMILARITY, _MISS_RATE)
-    entries = materialize(formulas.select("id", F.explode(banding.buckets("members")).alias("bucket")))
+    entries = materialize(
+        formulas.select("id", F.explode(banding.buckets("members")).alias("bucket"))
+    )
     hosts = entries.groupBy("bucket").agg(
         F.min_by("id", F.xxhash64("bucket", "id")).alias("other"), F.count("*").alias("size")
     )
@@ -76,7 +78,9 @@ def _choose_cores(links: DataFrame, formulas: DataFrame) -> DataFrame:
     cores = members.join(degrees, "id").groupBy("component")
     cores = cores.agg(F.expr("min_by(id, struct(-nb_links, id)) AS other"))
     compared = _compare(join_lookup(members, cores, ["component"]), formulas)
-    close = materialize(compared.where(F.col("similarity") >= CORE_SIMILARITY).select("id", "other"))
+    close = materialize(
+        compared.where(F.col("similarity") >= CORE_SIMILARITY).select("id", "other")
+    )
 
     # A chain of links can lead far from the core. Such strays gather round a neighbouring stray.
     strays = links.union(members.select("id", "id"))

@@ -103,7 +103,9 @@ def _count(bitmaps: DataFrame, candidates: DataFrame, size: int, nb_portions: in
             together = (np.bitwise_and.reduce(matrix[step.T]) for step in steps)
             counts = np.concatenate([np.bitwise_count(bits).sum(1, np.int64) for bits in together])
             sets = pa.FixedSizeListArray.from_arrays(codes[counts > 0].ravel(), size)
-            yield pa.record_batch({"codes": sets.cast(pa.list_(pa.int32())), "count": counts[counts > 0]})
+            yield pa.record_batch(
+                {"codes": sets.cast(pa.list_(pa.int32())), "count": counts[counts > 0]}
+            )
 
     portions = candidates.groupBy(F.expr(f"int(pmod(xxhash64(codes), {nb_portions})) AS portion"))
     portions = portions.agg(F.flatten(F.collect_list("codes")).alias("codes"))

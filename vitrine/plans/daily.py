@@ -42,7 +42,9 @@ class DailyLoad:
     def run(self, first: date, last: date | None = None) -> DataFrame:
         """Run one date or a range, and any earlier dates that are due. Returns the run log."""
         arrivals = self._arrivals(last or first)
-        return self._run({*self._due(arrivals), *(day for day in arrivals if day >= first)}, arrivals)
+        return self._run(
+            {*self._due(arrivals), *(day for day in arrivals if day >= first)}, arrivals
+        )
 
     def catch_up(self, until: date = date.max) -> DataFrame:
         """Run all the dates that are due, together. Returns the run log."""
@@ -57,7 +59,9 @@ class DailyLoad:
 
     def _due(self, arrivals: Mapping[date, tuple[int, int]]) -> set[date]:
         log = self.warehouse.table(RUN_LOG)
-        seen = dict(log.read().select("run_date", "nb_files_so_far").collect()) if log.exists() else {}
+        if not log.exists():
+            return set(arrivals)
+        seen = dict(log.read().select("run_date", "nb_files_so_far").collect())
         return {day for day, (_, so_far) in arrivals.items() if seen.get(day) != so_far}
 
     def _run(self, days: set[date], arrivals: Mapping[date, tuple[int, int]]) -> DataFrame:
@@ -92,7 +96,9 @@ class DailyLoad:
         new_facts = new_facts.agg(F.min("run_date").alias("run_date"))
         if facts.exists():
             stored = facts.read(other_days).selectExpr("record AS seen", "run_date AS seen_on")
-            new_facts = new_facts.join(stored, F.expr("record = seen AND seen_on < run_date"), "anti")
+            new_facts = new_facts.join(
+                stored, F.expr("record = seen AND seen_on < run_date"), "anti"
+            )
 
         contents = {DAILY_FACTS: new_facts, REJECTED_FILES: rejected, MALFORMED_RECORDS: malformed}
         map_concurrently(

@@ -43,7 +43,9 @@ def _listings(exports: Mapping[str, DataFrame]) -> DataFrame:
     parts = []
     for age, (source, raw) in enumerate(reversed(list(exports.items()))):
         absent = (field for field in PRODUCT_FIELDS if field not in raw.columns)
-        unknown = {field: F.lit(None).cast("int" if field in SKIN_FLAGS else "string") for field in absent}
+        unknown = {
+            field: F.lit(None).cast("int" if field in SKIN_FLAGS else "string") for field in absent
+        }
         rows = clean(raw).withColumns({"source": F.lit(source), "age": F.lit(age), **unknown})
         parts.append(rows.select("source", "age", "row_id", *PRODUCT_FIELDS))
     keys = {f"{field}_key": spelling_key(field) for field in PRODUCT_KEY}

@@ -78,7 +78,9 @@ def refresh_from_csv(
     """
     with scratch_scope(warehouse.spark):
         export = read_csv_files(warehouse.spark, path)
-        triage, _ = run_concurrently(warehouse.spark, lambda: Triage(export), lambda: export.listing)
+        triage, _ = run_concurrently(
+            warehouse.spark, lambda: Triage(export), lambda: export.listing
+        )
         headers = export_columns(triage.headers(), max_columns)
         raw = export.pool(triage.loadable(headers))
         _, report = run_concurrently(
@@ -160,7 +162,8 @@ def _load_others(staging: DataFrame, profile: LoadProfile, warehouse: Warehouse)
     sizes = map_concurrently(warehouse.spark, store, builders)
     if CATEGORIES not in builders and warehouse.table(CATEGORIES).exists():
         warehouse.store(CATEGORIES, warehouse.table(CATEGORIES).read().limit(0))
-    return {STAGING: profile.nb_rows - sum(profile.nb_removed.values())} | dict(zip(builders, sizes))
+    nb_staged = profile.nb_rows - sum(profile.nb_removed.values())
+    return {STAGING: nb_staged} | dict(zip(builders, sizes, strict=True))
 
 
 def _check(warehouse: Warehouse) -> tuple[QualityReport, dict[str, DataFrame]]:

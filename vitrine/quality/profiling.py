@@ -103,13 +103,15 @@ def observe_profile(records: DataFrame) -> tuple[DataFrame, Callable[[], LoadPro
         nb_rows, nb_repeats, nb_nulls = _profile_figures(fields, totals)
         type_names = {field: _TYPE_NAMES[width] for field, width in zip(fields, totals["widths"])}
         nb_removed = {DUPLICATE: nb_repeats} | {rule: totals[rule] for rule in rules}
-        return LoadProfile(records.sparkSession, nb_rows, nb_repeats, nb_nulls, type_names, nb_removed)
+        return LoadProfile(
+            records.sparkSession, nb_rows, nb_repeats, nb_nulls, type_names, nb_removed
+        )
 
     return observed.drop("_fault", *widths), measured
 
 
 def _type_width(field: str) -> Column:
-    """The place in `_TYPE_NAMES` of the narrowest type for a value. Only a double can be missing."""
+    """The place in `_TYPE_NAMES` of a value's narrowest type. A whole number cannot be missing."""
     is_whole = parse_whole_number(field).isNotNull()
     return F.when(is_whole, 0).when(~is_number(field), 2).otherwise(1)
 

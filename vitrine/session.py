@@ -70,7 +70,9 @@ def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
 
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """For the length of a block, have Spark remove each query's shuffle files when it ends."""
-    return session_defaults(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+    return session_defaults(
+        spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    )
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:

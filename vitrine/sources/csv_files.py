@@ -157,7 +157,9 @@ def parse_csv_contents(contents: DataFrame) -> CsvFiles:
     Their sizes may be very uneven, so the records are rebalanced for the work that follows.
     """
     headers, stretches = _whole_files(contents)
-    return CsvFiles(headers, parse_stretches(stretches).hint("rebalance"), parse_products(stretches))
+    return CsvFiles(
+        headers, parse_stretches(stretches).hint("rebalance"), parse_products(stretches)
+    )
 
 
 def _whole_files(contents: DataFrame) -> tuple[DataFrame, DataFrame]:

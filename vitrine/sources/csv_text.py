@@ -114,7 +114,9 @@ def _parse(
                 own = [headers[position] for position in positions]
                 records = _Records(np.concatenate(numbers), pa.concat_arrays(fields), origins, own)
                 files = batch["file"].take(np.take(positions, origins))
-                yield pa.record_batch({"file": files, "record_no": records.numbers} | shape(records))
+                yield pa.record_batch(
+                    {"file": files, "record_no": records.numbers} | shape(records)
+                )
 
     file_type = stretches.schema["file"].dataType.simpleString()
     return stretches.mapInArrow(parse, f"file {file_type}, record_no bigint, {columns}")
@@ -124,7 +126,8 @@ def _flatten(records: _Records) -> dict[str, pa.Array]:
     def per_record(of_header: Callable[[list[str]], int]) -> np.ndarray:
         return np.array(list(map(of_header, records.headers)))[records.origins]
 
-    sizes, starts = records.fields.value_lengths().to_numpy(), records.fields.offsets.to_numpy()[:-1]
+    bounds = records.fields.offsets.to_numpy()
+    starts, sizes = bounds[:-1], np.diff(bounds)
     is_sound = (records.numbers > 0) & (sizes <= per_record(len))
     is_told = is_sound & per_record(set(CSV_HEADERS.values()).issuperset)
     columns = {
@@ -136,7 +139,7 @@ def _flatten(records: _Records) -> dict[str, pa.Array]:
     cells = records.fields.values
     is_missing = np.asarray(pc.is_in(cells, pa.array(MISSING_MARKERS)))
     for field, name in CSV_HEADERS.items():
-        places = np.array([h.index(name) if name in h else -1 for h in records.headers])[records.origins]
+        places = per_record(lambda header, name=name: header.index(name) if name in header else -1)
         is_absent = (places < 0) | (places >= sizes)
         chosen = np.where(is_absent, 0, starts + places)
         columns[field] = cells.take(pa.array(chosen, mask=is_absent | is_missing[chosen]))

@@ -48,7 +48,7 @@ def _text_table(spark: SparkSession, objects: JavaObject) -> DataFrame:
 
 
 def input_files(scan: DataFrame) -> tuple[DataFrame, int]:
-    """Each `file` of a scan, empty ones too, spelt as in `_metadata.file_path`; and their number."""
+    """Each `file` of a scan, empty ones too, as in `_metadata.file_path`; and their number."""
     uris = scan._jdf.inputFiles()
     file = F.regexp_replace("value", r"^(\w+):///", "$1:/").alias("file")
     return _text_table(scan.sparkSession, uris).select(file), len(uris)
@@ -66,14 +66,18 @@ def find_files(spark: SparkSession, pattern: str, wanted: Column, skipped: Colum
         path, is_folder, size = (F.regexp_extract("value", _FILE_STATUS, n) for n in (1, 2, 3))
         found = (
             _text_table(spark, entries)
-            .withColumns({"path": path, "is_folder": is_folder == "true", "size": size.try_cast("long")})
+            .withColumns(
+                {"path": path, "is_folder": is_folder == "true", "size": size.try_cast("long")}
+            )
             .withColumn("tail", F.substring_index("path", "/", -max(depth, 1)))
             .where((F.col("is_folder") | wanted) & ~skipped)
             .collect()
         )
         yield from (entry.path for entry in found if not entry.is_folder)
         folders = [entry.path for entry in found if entry.is_folder]
-        below = spark.sparkContext._gateway.new_array(spark._jvm.org.apache.hadoop.fs.Path, len(folders))
+        below = spark.sparkContext._gateway.new_array(
+            spark._jvm.org.apache.hadoop.fs.Path, len(folders)
+        )
         for place, folder in enumerate(folders):
             below[place] = _open(spark, folder)[1]
         entries, depth = file_system.listStatus(below), depth + 1

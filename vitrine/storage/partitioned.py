@@ -43,7 +43,9 @@ class PartitionedTable(StoredTable):
     def superseded_folders(self) -> list[str]:
         """Also the folders of partitions that have been replaced since."""
         live = set(chain.from_iterable(self._folders().values()))
-        written = (f for write in self._live_writes() for f in self._layout(write)["folders"].values())
+        written = (
+            f for write in self._live_writes() for f in self._layout(write)["folders"].values()
+        )
         return super().superseded_folders() + sorted(set(written) - live)
 
     def _folders(self) -> dict[str, list[str]]:
@@ -121,7 +123,9 @@ class KeyedTable(PartitionedTable):
     def add(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add `rows` unless they are a replay, then compact the buckets that need it."""
         super().add(rows, batch)
-        if due := [b for b, folders in self._folders().items() if len(folders) > self.compact_after]:
+        if due := [
+            b for b, folders in self._folders().items() if len(folders) > self.compact_after
+        ]:
             self.replace_partitions(self.read(due), due)
 
     def _nb_buckets(self) -> int:
@@ -139,4 +143,6 @@ class KeyedTable(PartitionedTable):
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc(_WRITE_NO)))
-        return versions.withColumn("_age", age).where("_age = 1").drop("_age", _WRITE_NO, self.column)
+        return versions.withColumn("_age", age).where("_age = 1").drop(
+            "_age", _WRITE_NO, self.column
+        )

@@ -61,8 +61,8 @@ class FileIngest(StreamJob):
         reader = landing_reader(self.spark, _BINARY_FILE_SCHEMA)
         scan = reader.load(path, "binaryFile", maxFilesPerTrigger=FILES_PER_BATCH)
         file, is_small = F.col("_metadata.file_path").alias("file"), is_read_whole(self.spark)
-        small, large = scan.where(is_small).select(file, "content"), scan.where(~is_small).select(file)
-        return small.unionByName(large, allowMissingColumns=True)
+        small = scan.where(is_small).select(file, "content")
+        return small.unionByName(scan.where(~is_small).select(file), allowMissingColumns=True)
 
     def _no_facts(self) -> DataFrame:
         raw_schema = ", ".join(f"{field} string" for field in PRODUCT_FIELDS)

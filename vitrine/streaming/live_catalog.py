@@ -73,7 +73,9 @@ class BrandStats(Summary):
     so the rest of the catalogue is not read and no rounding error builds up.
     """
 
-    _TOTALS = ("nb_produits", "price_total", "coarse_total", "huge_total", "nb_infinite", "rank_total")
+    _TOTALS = (
+        "nb_produits", "price_total", "coarse_total", "huge_total", "nb_infinite", "rank_total"
+    )
 
     def __init__(self, warehouse: Warehouse):
         self.table = KeyedTable(warehouse.spark, warehouse.path(LIVE_BRANDS), ["marque"])
@@ -115,7 +117,9 @@ class BrandStats(Summary):
         prices = ("price_total", "coarse_total", "if(nb_infinite > 0, double('inf'), huge_total)")
         means = {
             name: mean_of_totals_sql(totals, "nb_produits", BRAND_TIES)
-            for name, totals in (("prix_moyen", prices), ("score_moyen", ("rank_total", "0", "NULL")))
+            for name, totals in (
+                ("prix_moyen", prices), ("score_moyen", ("rank_total", "0", "NULL"))
+            )
         }
         return (
             terms.groupBy("marque")
@@ -157,12 +161,15 @@ class TopProducts(Summary):
         reopened = catalog.table.buckets_of(leaders.join(changes, list(PRODUCT_KEY), "left_semi"))
         contenders = leaders.union(changes.where("is_live").select(*self._FIELDS))
         contenders = contenders.where(~catalog.table.bucket().isin(reopened))
-        self._store(catalog, contenders.union(catalog.products(reopened).select(*self._FIELDS)), batch)
+        self._store(
+            catalog, contenders.union(catalog.products(reopened).select(*self._FIELDS)), batch
+        )
 
     def _store(self, catalog: CurrentCatalog, contenders: DataFrame, batch: str) -> None:
         def place(group: str) -> Column:
             return F.expr(f"row_number() OVER (PARTITION BY {group} ORDER BY {BEST_FIRST_SQL})")
 
         in_buckets = contenders.withColumn("bucket", catalog.table.bucket())
-        leaders = in_buckets.withColumn("place", place("label, bucket")).where(f"place <= {TOP_SIZE}")
+        ranked = in_buckets.withColumn("place", place("label, bucket"))
+        leaders = ranked.where(F.col("place") <= TOP_SIZE)
         self.table.replace(leaders.withColumn("place", place("label")), batch)
