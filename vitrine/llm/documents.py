@@ -57,11 +57,11 @@ def store_texts(rows: DataFrame) -> DataFrame:
 
 
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
-    """At most `size` rows, chosen by a hash of their values and so the same on every run."""
+    """At most `size` distinct rows, chosen by a hash of their values and so alike on every run."""
     draw = F.pmod(F.xxhash64(*rows.columns), F.lit(_DRAWS))
     # Thinning first keeps what the tasks hand to the final choice near `size` in all.
     rate = min(1.0, (2 * size + 20) / max(rows.count(), 1))
-    return rows.where(draw < int(rate * _DRAWS)).orderBy(draw).limit(size)
+    return rows.where(draw < int(rate * _DRAWS)).distinct().orderBy(draw).limit(size)
 
 
 def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:

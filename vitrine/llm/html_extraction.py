@@ -64,9 +64,8 @@ def read_pages(pages: DataFrame) -> DataFrame:
     role = "xxhash64(t.path, t.text) AS key, t.path AS path"
     counts = "t.text IS NOT NULL AS is_text, t.nth AS nth, t.prose AS prose"
     texts = "filter(page.tokens, t -> t.text IS NOT NULL AND NOT t.is_furniture)"
-    parsed = pick(pages, "page_id", "url", "html").withColumn(
-        "page", map_texts(read, _PAGE, "html")
-    )
+    pages = pick(pages, "page_id", "url", "html")
+    parsed = pages.withColumn("page", map_texts(read, _PAGE, "html"))
     return parsed.select(
         F.monotonically_increasing_id().alias("row"),
         "page_id",
@@ -97,9 +96,8 @@ def deduce_templates(read: DataFrame, min_pages: int, min_share: float) -> DataF
     frequent = join_lookup(vectors.where(F.col("support") >= min_pages), hosts, ["host"])
     frequent = materialize(frequent.where(F.col("support") >= min_share * F.col("nb_pages")))
 
-    members = join_lookup(
-        frequent, _valid_classes(tokens, frequent), ["host", "vector"], "left_semi"
-    )
+    valid = _valid_classes(tokens, frequent)
+    members = join_lookup(frequent, valid, ["host", "vector"], "left_semi")
     by_host = members.groupBy("host", "nb_pages").agg(
         F.collect_list(F.struct(*Member._fields)).alias("members")
     )

@@ -169,9 +169,8 @@ def _is_named_furniture(given: dict[str, str | None]) -> bool:
 
 def _step(tag: str, given: dict[str, str | None], parent: _Element) -> str:
     """A tag with its first class or its id, or else, for a bare layout box, with its position."""
-    if tag not in ("html", "body") and (
-        names := (given.get("class") or given.get("id") or "").split()
-    ):
+    names = (given.get("class") or given.get("id") or "").split()
+    if names and tag not in ("html", "body"):
         return f"{tag}.{re.sub(r'[-_][0-9]+|[0-9]{2,}|/', '', names[0])[:40]}"
     if tag in ("div", "td"):
         parent.children[tag] = parent.children.get(tag, 0) + 1

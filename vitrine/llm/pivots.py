@@ -77,9 +77,8 @@ def _cells(fingerprints: DataFrame, distance: int, cell_size: int) -> DataFrame:
         settled.append(members.where("NOT is_crowded").drop("is_crowded"))
 
         # There is one mask for each sequence of parts chosen so far, however large the data.
-        if masks := [
-            m for (m,) in cells.where("is_crowded").select("cell.fixed").distinct().collect()
-        ]:
+        crowded_masks = cells.where("is_crowded").select("cell.fixed").distinct()
+        if masks := [mask for (mask,) in crowded_masks.collect()]:
             crowded = materialize(members.where("is_crowded").select("fingerprint", "cell.fixed"))
     return reduce(DataFrame.union, settled)
 

@@ -5,9 +5,10 @@ one pass without a shuffle. A document scores as its worst window, so that a tox
 wherever it stands and however long the text is. The text is the only input of a score.
 
 A null or empty text is scored as one empty window. Every row gets its own score, repeated rows and
-null ids included. In training, null ids and null labels are ignored, a text counts once however
-often it occurs, and it is toxic if any of its sampled labels says so. Other columns are not read.
-An empty table gives no rows, and without any toxic example every score is next to zero.
+null ids included. In training, null ids and null labels are ignored, an id stands for the first of
+its texts, a text counts once however often it occurs, and it is toxic if any of its sampled labels
+says so. Other columns are not read. An empty table gives no rows, and without any toxic example
+every score is next to zero.
 """
 
 import pyarrow as pa
@@ -39,9 +40,10 @@ def train_toxicity_model(
     known = pick(labels, "doc_id", "toxic").dropna()
     toxic = bounded_sample(known.where("toxic = 1"), max_documents // 3)
     clean = bounded_sample(known.where("toxic = 0"), max_documents - max_documents // 3)
-    examples = pick(docs, "doc_id", "text").join(F.broadcast(toxic.union(clean)), "doc_id")
-    examples = examples.fillna({"text": ""}).groupBy("text").agg(F.max("toxic").alias("toxic"))
-    examples = store_texts(examples.withColumn("draw", F.xxhash64("text")))
+    labelled = pick(docs, "doc_id", "text").join(F.broadcast(toxic.union(clean)), "doc_id")
+    label = F.max("toxic").alias("toxic")
+    by_id = labelled.fillna({"text": ""}).groupBy("doc_id").agg(F.min("text").alias("text"), label)
+    examples = store_texts(by_id.groupBy("text").agg(label).withColumn("draw", F.xxhash64("text")))
 
     too_many, room = [], max_bytes
     for draw, size in sorted(examples.select("draw", F.octet_length("text")).collect()):
