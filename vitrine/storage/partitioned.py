@@ -123,9 +123,8 @@ class KeyedTable(PartitionedTable):
     def add(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add `rows` unless they are a replay, then compact the buckets that need it."""
         super().add(rows, batch)
-        if due := [
-            b for b, folders in self._folders().items() if len(folders) > self.compact_after
-        ]:
+        parts = self._folders()
+        if due := [bucket for bucket in parts if len(parts[bucket]) > self.compact_after]:
             self.replace_partitions(self.read(due), due)
 
     def _nb_buckets(self) -> int:
@@ -143,6 +142,5 @@ class KeyedTable(PartitionedTable):
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc(_WRITE_NO)))
-        return versions.withColumn("_age", age).where("_age = 1").drop(
-            "_age", _WRITE_NO, self.column
-        )
+        newest = versions.withColumn("_age", age).where("_age = 1")
+        return newest.drop("_age", _WRITE_NO, self.column)

@@ -154,9 +154,8 @@ class Warehouse:
         for area in (*LAYERS, _REPORTS):
             for name in files.list_names(self.spark, f"{self.root}/{area}"):
                 table = StoredTable(self.spark, f"{self.root}/{area}/{name}")
-                if table.exists() and files.exists(
-                    self.spark, f"{table.latest_folder()}/{LAYOUT_FILE}"
-                ):
+                latest = table.latest_folder()
+                if latest and files.exists(self.spark, f"{latest}/{LAYOUT_FILE}"):
                     table = PartitionedTable(self.spark, table.path, column="")
                 yield from table.superseded_folders()
 

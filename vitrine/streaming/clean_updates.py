@@ -34,10 +34,9 @@ class CleanUpdates(StreamJob):
         )
 
     def _read_table(self, name: str) -> DataFrame:
-        table = self.warehouse.table(name)
-        return table.read() if table.exists() else _ROUTES[name](
-            small_frame(self.spark, [], FEED_SCHEMA)
-        )
+        if (table := self.warehouse.table(name)).exists():
+            return table.read()
+        return _ROUTES[name](small_frame(self.spark, [], FEED_SCHEMA))
 
     def _route(self, updates: DataFrame, batch: str) -> None:
         # Also on a replay, every row must pass through the state that remembers it.

@@ -115,11 +115,10 @@ class BrandStats(Summary):
 
     def _brands(self, terms: DataFrame) -> DataFrame:
         prices = ("price_total", "coarse_total", "if(nb_infinite > 0, double('inf'), huge_total)")
+        ranks = ("rank_total", "0", "NULL")
         means = {
-            name: mean_of_totals_sql(totals, "nb_produits", BRAND_TIES)
-            for name, totals in (
-                ("prix_moyen", prices), ("score_moyen", ("rank_total", "0", "NULL"))
-            )
+            "prix_moyen": mean_of_totals_sql(prices, "nb_produits", BRAND_TIES),
+            "score_moyen": mean_of_totals_sql(ranks, "nb_produits", BRAND_TIES),
         }
         return (
             terms.groupBy("marque")
