@@ -13,20 +13,19 @@ whole. Every row is counted and scored, repeated rows and null ids included. Oth
 read. An empty table gives no rows, and a model to which all words are unknown.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm import window_network
 from vitrine.llm.documents import pick
-from vitrine.llm.neural import Adam, Weights, train_in_tasks
+from vitrine.llm.neural import Adam, Weights, share, train_in_tasks
 from vitrine.llm.texts import (
     Words,
     bounds_of,
@@ -121,7 +120,7 @@ class MaskedLanguageModel:
     """The stored `counts` of all words, the `lexicon` of the common ones, and the network."""
 
     counts: DataFrame
-    lexicon: Broadcast[Lexicon]
+    lexicon: Callable[[], Lexicon]
     weights: Weights
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -131,7 +130,7 @@ class MaskedLanguageModel:
         """
         lexicon, weights = self.lexicon, self.weights
         scored = map_texts(
-            lambda texts: _score_texts(texts, lexicon.value, weights),
+            lambda texts: _score_texts(texts, lexicon(), weights),
             "struct<n_words bigint, so_far double, rare_words array<bigint>>",
         )
         rows = pick(docs, "doc_id", "text").withColumn("scored", scored)
@@ -188,11 +187,11 @@ def train_language_model(
         F.min("class").alias("class"), F.sum("count").alias("count")
     )
     counts = materialize(counts)
-    lexicon = docs.sparkSession.sparkContext.broadcast(_build_lexicon(counts, common_words))
+    lexicon = share(docs.sparkSession, _build_lexicon(counts, common_words))
 
     def train(weights: Weights, own_texts: Iterator[pa.StringArray], rate: float) -> int:
         optimiser, generator, seen = Adam(weights), np.random.default_rng(0), 0
-        for reading in (_Reading(portion, lexicon.value) for portion in own_texts):
+        for reading in (_Reading(portion, lexicon()) for portion in own_texts):
             masked = np.flatnonzero(generator.random(len(reading.words)) < masked_share)
             for batch in reading.batches(generator.permutation(masked)):
                 optimiser.step(window_network.gradients(weights, *batch), rate)
@@ -200,7 +199,7 @@ def train_language_model(
         return seen
 
     weights = window_network.initial_weights(
-        _PADDING + 1, len(_NEIGHBOURS), lexicon.value.class_counts
+        _PADDING + 1, len(_NEIGHBOURS), lexicon().class_counts
     )
     for turn in range(rounds):
         dealt = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == turn)

@@ -1,15 +1,17 @@
 """What the small numpy networks share: weights, their optimiser, and training across tasks."""
 
 from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.texts import bounds_of, portions
 
 Weights = dict[str, np.ndarray]
+Model = TypeVar("Model")
 
 # Changes are added up as whole numbers of this unit, so the order of the tasks does not matter.
 _UNIT = 2.0**-20
@@ -58,6 +60,15 @@ class Adam:
             self._weights[name] -= rate * mean / (np.sqrt(square) + self._epsilon)
 
 
+def share(spark: SparkSession, model: Model) -> Callable[[], Model]:
+    """Broadcast a dataclass of arrays, and return what gives it back in a task.
+
+    Only its fields are broadcast, as executors could not import its class.
+    """
+    kind, fields = type(model), spark.sparkContext.broadcast(vars(model))
+    return lambda: kind(**fields.value)
+
+
 def train_in_tasks(
     texts: DataFrame, weights: Weights, train: Callable[[Weights, Iterator[pa.StringArray]], int]
 ) -> Weights:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.documents import bounded_sample, pick, store_texts
+from vitrine.llm.neural import share
 from vitrine.llm.texts import map_texts
 from vitrine.llm.toxicity_model import ToxicityModel, fit_toxicity_model
 from vitrine.session import small_frame
@@ -59,8 +60,8 @@ def train_toxicity_model(
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row: `doc_id`, its `score` from 0 to 1, and the first word of its `worst_window`."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
     scored = map_texts(
-        lambda texts: shared.value.score(texts), "struct<score double, worst_window bigint>"
+        lambda texts: shared().score(texts), "struct<score double, worst_window bigint>"
     )
     return pick(docs, "doc_id", "text").withColumn("scored", scored).select("doc_id", "scored.*")
