@@ -29,6 +29,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         # Far from UTC and off the hour, so that any reliance on the time zone shows.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
+        # As on a cluster, tasks cannot import the package from the working directory.
+        .config("spark.executorEnv.PYTHONSAFEPATH", "1")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .getOrCreate()
