@@ -6,9 +6,11 @@ form a passage, and every window lies in exactly one passage. Hashes only decide
 goes: whether it repeats anything is decided there, on its words.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.documents import store_texts
@@ -47,17 +49,39 @@ def _cut(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
     located = materialize(texts.withColumn("found", found).select(*place, F.inline("found")))
     is_shared = F.expr("min(identity.doc_id) < max(identity.doc_id) AS is_shared")
     shared = located.groupBy("anchor").agg(is_shared).where("is_shared").select("anchor")
-    wanted = join_lookup(located, shared, ["anchor"], "left_semi").groupBy(place)
-    wanted = wanted.agg(F.collect_set(F.struct("anchor", "skip", "size")).alias("wanted"))
-
-    words = F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0).alias("words")
-    spelt = (
-        join_lookup(texts.select(*place, "text"), wanted, place)
-        .select(*place, words, "wanted")
-        .select(*place, "words", F.inline("wanted"))
+    wanted = LookupJoin(located, ["anchor"]).join(shared, "left_semi")
+    wanted = merge_ranges(wanted, place, "skip", f"skip + size - {window - 1}")
+
+    # Anchors depend on nothing outside their window, so a stretch yields its passages again.
+    ranges = f"zip_with(starts, ends, (a, b) -> struct(a AS skip, b - a + {window - 1} AS size))"
+    stretches = _excerpts(join_lookup(texts.select(*place, "text"), wanted, place), F.expr(ranges))
+    return store_texts(_excerpts(stretches, found))
+
+
+def _excerpts(texts: DataFrame, parts: Column) -> DataFrame:
+    """A row for each of a text's `parts`, which have the words to `skip` and a `size`."""
+    words = F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0)
+    return (
+        texts.select("identity", "start", words.alias("words"), parts.alias("parts"))
+        .select("identity", "start", "words", F.inline("parts"))
+        .withColumn("start", F.col("start") + F.col("skip"))
+        .withColumn("text", F.expr("array_join(slice(words, skip + 1, size), ' ')"))
+        .drop("words", "skip", "size")
+    )
+
+
+def merge_ranges(rows: DataFrame, key: Sequence[str], start: str, end: str) -> DataFrame:
+    """Per `key`: the sorted `starts` and `ends` of the union of its rows' ranges."""
+    ranges = F.expr(f"collect_set(struct({start} AS start, {end} AS end)) AS ranges")
+    grouped = rows.groupBy(*key).agg(ranges)
+    bounds = grouped.withColumns(
+        {"starts": F.sort_array("ranges.start"), "ends": F.sort_array("ranges.end")}
+    )
+    return bounds.selectExpr(
+        *key,
+        "filter(starts, (at, i) -> coalesce(at > get(ends, i - 1), true)) AS starts",
+        "filter(ends, (at, i) -> coalesce(at < get(starts, i + 1), true)) AS ends",
     )
-    text = "array_join(slice(words, skip + 1, size), ' ') AS text"
-    return store_texts(spelt.selectExpr("identity", "start + skip AS start", "anchor", text))
 
 
 def locate_passages(texts: pa.StringArray, window: int, anchor_words: int) -> pa.ListArray:

@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 from vitrine.functions.text import fingerprint
 from vitrine.llm.documents import identity, pick
 from vitrine.llm.fm_index import FMIndex
-from vitrine.llm.passages import PASSAGES_PER_ANCHOR, shared_passages
+from vitrine.llm.passages import PASSAGES_PER_ANCHOR, merge_ranges, shared_passages
 from vitrine.llm.texts import Words, bounds_of, lists, members_of, portions, records
-from vitrine.operators.joins import join_lookup
+from vitrine.operators.joins import LookupJoin, join_lookup
+from vitrine.session import releasing_shuffles
+from vitrine.storage.scratch import materialize
 
 WINDOW_WORDS = 50
 SHARD_PASSAGES = 4000
@@ -48,13 +50,15 @@ def remove_repeated_runs(
     """
     texts = pick(docs, "doc_id", "text").select(identity(), "text")
     named = texts.where("identity.doc_id IS NOT NULL")
-    runs = repeated_runs(shared_passages(named, window, passages_per_anchor), window, shard_passages)
-    marked = join_lookup(texts, runs, ["identity"], "left")
-    return marked.select("identity.doc_id", "text", "runs").mapInArrow(_cut_out, _RESULT)
+    with releasing_shuffles(docs.sparkSession):
+        passages = shared_passages(named, window, passages_per_anchor)
+        runs = repeated_runs(passages, window, shard_passages)
+        marked = join_lookup(texts, runs, ["identity"], "left")
+    return marked.select("identity.doc_id", "text", "starts", "ends").mapInArrow(_cut_out, _RESULT)
 
 
 def repeated_runs(passages: DataFrame, window: int, shard_passages: int) -> DataFrame:
-    """Per `identity`: its `runs` of repeated words, from `start` to before `end`. They may overlap."""
+    """Per `identity`: the `starts` and exclusive `ends` of its runs of repeated words."""
     key = ["anchor", "passage"]
     owners = F.min("identity.doc_id").alias("owner"), F.max("identity.doc_id").alias("last_holder")
     distinct = passages.groupBy("anchor", "text").agg(*owners)
@@ -69,14 +73,9 @@ def repeated_runs(passages: DataFrame, window: int, shard_passages: int) -> Data
         .mapInArrow(search, _MATCHES)
     )
     holders = passages.select("identity", "start", "anchor", fingerprint("text").alias("passage"))
-    run = "struct(start + skip AS start, start + skip + size AS end)"
-    return (
-        join_lookup(holders, matches, key)
-        .select("identity", "start", F.inline("matches"))
-        .where("identity.doc_id >= reader")
-        .groupBy("identity")
-        .agg(F.expr(f"collect_set({run}) AS runs"))
-    )
+    held = LookupJoin(holders, key).join(materialize(matches))
+    runs = held.select("identity", "start", F.inline("matches")).where("identity.doc_id >= reader")
+    return merge_ranges(runs, ["identity"], "start + skip", "start + skip + size")
 
 
 def _shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -128,11 +127,11 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rest in batches:
         for texts in portions(rest["text"]):
             rows, rest = rest[: len(texts)], rest[len(texts) :]
-            words, runs = Words(texts), rows["runs"].flatten()
-            origins = np.repeat(words.bounds[:-1], rows["runs"].value_lengths().fill_null(0))
+            words = Words(texts)
+            origins = np.repeat(words.bounds[:-1], rows["starts"].value_lengths().fill_null(0))
             opened, closed = (
-                np.bincount(origins + runs.field(side).to_numpy(), minlength=len(words) + 1)
-                for side in ("start", "end")
+                np.bincount(origins + rows[side].flatten().to_numpy(), minlength=len(words) + 1)
+                for side in ("starts", "ends")
             )
             is_kept = np.cumsum(opened - closed)[:-1] == 0
             kept = lists(bounds_of(is_kept)[words.bounds], words.all.filter(is_kept))
