@@ -73,6 +73,15 @@ def test_a_busy_key_rewrites_only_its_own_bucket(spark, tmp_path):
     assert (table.batch(), rows_of(table.latest_rows())) == ("b-2", [(0, 2)])
 
 
+def test_writes_before_the_last_compaction_of_all_buckets_are_superseded(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], compact_after=2)
+    for value in range(3):
+        table.add(spark.range(200).selectExpr("id", f"{value} AS v"), f"b-{value}")
+    assert table.superseded_folders()[0].endswith("b-0")
+    assert table.batch(writes_ago=1) == "b-1"
+    assert rows_of(table.read().groupBy("v").count()) == [(2, 200)]
+
+
 def test_partitions_are_replaced_together_even_by_nothing(spark, warehouse):
     table = PartitionedTable(spark, warehouse.path("t"), "day")
     table.replace_partitions(spark.range(6).selectExpr("id", "id % 3 AS day"), [0, 1, 2])

@@ -33,6 +33,18 @@ def with_running_total(
     from the sums of the slices before it.
     """
     sliced = materialize(slice_by_range(rows, [*within, *order]))
+    return _add_totals(sliced, name, weight, order, within, total)
+
+
+def _add_totals(
+    sliced: DataFrame,
+    name: str,
+    weight: Column,
+    order: Sequence[Column | str],
+    within: Sequence[str] = (),
+    total: str | None = None,
+) -> DataFrame:
+    columns = sliced.drop(SLICE).columns
     in_slice = Window.partitionBy(*within, SLICE)
     so_far = in_slice.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running, overall = F.sum(weight).over(so_far), F.sum(weight).over(in_slice)
@@ -43,7 +55,7 @@ def with_running_total(
         sliced = sliced.join(_carried_sums(sliced, weight, within), [*within, SLICE])
         running, overall = F.col("_start") + running, F.col("_total")
     added = {name: running} | ({total: overall} if total else {})
-    return sliced.withColumns(added).select(*rows.columns, *added)
+    return sliced.withColumns(added).select(*columns, *added)
 
 
 def _carried_sums(sliced: DataFrame, weight: Column, within: Sequence[str]) -> DataFrame:
@@ -59,5 +71,11 @@ def _carried_sums(sliced: DataFrame, weight: Column, within: Sequence[str]) -> D
 
 
 def with_row_number(rows: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
-    """Add `name`: 1 to N without gaps along `order`, which must have no ties."""
-    return with_running_total(rows, name, F.lit(1), order)
+    """Add `name`: 1 to N without gaps along `order`, which must have no ties.
+
+    `rows` is computed once. What Spark merged into a single file is already a single slice.
+    """
+    sliced = materialize(rows.withColumn(SLICE, F.lit(0)))
+    if len(sliced.inputFiles()) > 1:
+        sliced = materialize(slice_by_range(sliced, order))
+    return _add_totals(sliced, name, F.lit(1), order)

@@ -58,14 +58,41 @@ class Triage:
 class CsvFiles:
     """A set of files, each identified by `file`, that are parsed when their rows are used.
 
-    `headers` has `(file, header)`, with an empty header for a file without records. `records` has
-    `(file, record_no, header, fields)`, and record 0 is the header itself. `flat` has the same
-    records as `parse_products` gives them.
+    `small` has the `(file, content)` of files that one task reads. `lines` is a text scan of any
+    others, split at LF.
     """
 
-    headers: DataFrame
-    records: DataFrame
-    flat: DataFrame
+    small: DataFrame
+    lines: DataFrame | None = None
+
+    @property
+    def headers(self) -> DataFrame:
+        """`(file, header)`, with an empty header for a file without records."""
+        headers = self._texts.select("file", first_record("text").alias("header"))
+        return headers if self.lines is None else headers.union(self._cut[0])
+
+    @property
+    def records(self) -> DataFrame:
+        """`(file, record_no, header, fields)`. Record 0 is the header itself."""
+        return parse_stretches(self._stretches)
+
+    @property
+    def flat(self) -> DataFrame:
+        """The same records as `parse_products` gives them."""
+        return parse_products(self._stretches)
+
+    @cached_property
+    def _texts(self) -> DataFrame:
+        return self.small.select("file", as_lines("binary(content)").alias("text"))
+
+    @cached_property
+    def _cut(self) -> tuple[DataFrame, DataFrame]:
+        return cut_at_records(self.lines)
+
+    @property
+    def _stretches(self) -> DataFrame:
+        whole = self._texts.selectExpr("*", "0 AS first_record_no", "NULL::array<string> AS header")
+        return whole if self.lines is None else whole.unionByName(self._cut[1])
 
     def data_records(self) -> DataFrame:
         """The records after the header, malformed ones included."""
@@ -84,17 +111,32 @@ class CsvFiles:
         return self.flat.where("is_sound").select("file", "record_no", *CSV_HEADERS)
 
 
-@dataclass(frozen=True)
+class CsvContents(CsvFiles):
+    """Files that a table holds."""
+
+    @property
+    def records(self) -> DataFrame:
+        """The records, rebalanced for the work that follows as the files may be very uneven."""
+        return super().records.hint("rebalance")
+
+
+@dataclass(frozen=True, kw_only=True)
 class CsvFolder(CsvFiles):
     """Files read from storage. `paths` has the `file` of each of them."""
 
     paths: DataFrame
     nb_files: int
 
+    @property
+    def headers(self) -> DataFrame:
+        """`(file, header)` of every file, even one of no bytes."""
+        return _headers_of_all(self.paths, super().headers)
+
     @cached_property
     def listing(self) -> DataFrame:
         """`(file_no, file)` of every file, numbered from 0 in path order."""
-        return with_row_number(self.paths, "n", ["file"]).selectExpr("n - 1 AS file_no", "file")
+        numbered = with_row_number(self.paths.hint("rebalance"), "n", ["file"])
+        return numbered.selectExpr("n - 1 AS file_no", "file")
 
     def pool(self, records: DataFrame) -> DataFrame:
         """`records` as one raw export, whose `row_id` follows file order, then record order."""
@@ -122,18 +164,16 @@ def read_csv_files(spark: SparkSession, paths: str | Sequence[str]) -> CsvFolder
         paths.append(stand_ins)
     with opening_input():
         scan = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-    lines = None
-    if not scan.where(~is_read_whole(spark)).isEmpty():
-        lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
-        lines = lines.where(~is_read_whole(spark))
-    small = scan.where(is_read_whole(spark)).selectExpr("_metadata.file_path AS file", "content")
-    files = parse_files(small, lines)
+    is_small, lines = is_read_whole(spark), None
+    if not scan.where(~is_small).isEmpty():
+        lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(~is_small)
+    file = delivered_path("_metadata.file_path").alias("file")
+    small = scan.where(is_small).select(file, "content")
 
     # Scans skip files of no bytes, so only the listing that Spark already holds is complete.
     listed, nb_files = input_files(scan)
     listed = listed.withColumn("file", delivered_path("file"))
-    headers = _headers_of_all(listed, files.headers)
-    return CsvFolder(headers, files.records, files.flat, listed, nb_files)
+    return CsvFolder(small, lines, paths=listed, nb_files=nb_files)
 
 
 def is_read_whole(spark: SparkSession) -> Column:
@@ -142,34 +182,9 @@ def is_read_whole(spark: SparkSession) -> Column:
     return fits & ~F.col("_metadata.file_name").rlike(_COMPRESSED)
 
 
-def parse_files(small: DataFrame, lines: DataFrame | None) -> CsvFiles:
-    """Parse the `(file, content)` of small files, and a text scan of any others split at LF."""
-    headers, stretches = _whole_files(small.withColumn("file", delivered_path("file")))
-    if lines is not None:
-        more_headers, more_stretches = cut_at_records(lines)
-        headers, stretches = headers.union(more_headers), stretches.unionByName(more_stretches)
-    return CsvFiles(headers, parse_stretches(stretches), parse_products(stretches))
-
-
 def parse_csv_contents(contents: DataFrame) -> CsvFiles:
-    """Parse files that a table holds as `(file, content)`.
-
-    Their sizes may be very uneven, so the records are rebalanced for the work that follows.
-    """
-    headers, stretches = _whole_files(contents)
-    return CsvFiles(
-        headers, parse_stretches(stretches).hint("rebalance"), parse_products(stretches)
-    )
-
-
-def _whole_files(contents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The headers and the stretches of files that are each a single stretch."""
-    texts = contents.select("file", as_lines("binary(content)").alias("text"))
-    no_header = F.lit(None).cast("array<string>")
-    return (
-        texts.select("file", first_record("text").alias("header")),
-        texts.withColumns({"first_record_no": F.lit(0), "header": no_header}),
-    )
+    """Parse files that a table holds as `(file, content)`."""
+    return CsvContents(contents)
 
 
 def _headers_of_all(listing: DataFrame, headers: DataFrame) -> DataFrame:

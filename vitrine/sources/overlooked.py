@@ -40,8 +40,8 @@ def add_stand_ins(spark: SparkSession, path: str, folder: str, *, for_empty: boo
     return found
 
 
-def delivered_path(file: Column | str) -> Column:
-    """The path of the file that was delivered, given that of the file that was read."""
-    root, names = (F.regexp_extract(file, _STAND_IN, group) for group in (1, 2))
-    original = F.concat(F.unhex(root).cast("string"), F.regexp_replace(names, "/-", "/"))
-    return F.coalesce(F.nullif(original, F.lit("")), file)
+def delivered_path(file: str) -> Column:
+    """The path of the file that was delivered, given the column with that of the file read."""
+    root, names = (f"regexp_extract({file}, '{_STAND_IN}', {group})" for group in (1, 2))
+    original = f"string(unhex({root})) || replace({names}, '/-', '/')"
+    return F.expr(f"if(contains({file}, '/{_ROOT}'), {original}, {file})")

@@ -61,26 +61,24 @@ def find_files(spark: SparkSession, pattern: str, wanted: Column, skipped: Colum
     and the pattern. Nothing `skipped` is returned or entered. Other files never leave the JVM.
     """
     file_system, location = _open(spark, pattern)
+    path, is_folder, size = (F.regexp_extract("value", _FILE_STATUS, n) for n in (1, 2, 3))
+    columns = {"path": path, "is_folder": is_folder == "true", "size": size.try_cast("long")}
     entries, depth = file_system.globStatus(location), 0
     while entries:
-        path, is_folder, size = (F.regexp_extract("value", _FILE_STATUS, n) for n in (1, 2, 3))
-        found = (
-            _text_table(spark, entries)
-            .withColumns(
-                {"path": path, "is_folder": is_folder == "true", "size": size.try_cast("long")}
-            )
-            .withColumn("tail", F.substring_index("path", "/", -max(depth, 1)))
-            .where((F.col("is_folder") | wanted) & ~skipped)
-            .collect()
-        )
+        tail = F.substring_index(path, "/", -max(depth, 1))
+        described = _text_table(spark, entries).withColumns(columns | {"tail": tail})
+        found = described.where((F.col("is_folder") | wanted) & ~skipped).collect()
         yield from (entry.path for entry in found if not entry.is_folder)
-        folders = [entry.path for entry in found if entry.is_folder]
-        below = spark.sparkContext._gateway.new_array(
-            spark._jvm.org.apache.hadoop.fs.Path, len(folders)
-        )
-        for place, folder in enumerate(folders):
-            below[place] = _open(spark, folder)[1]
-        entries, depth = file_system.listStatus(below), depth + 1
+        folders = _java_paths(spark, [entry.path for entry in found if entry.is_folder])
+        entries, depth = file_system.listStatus(folders), depth + 1
+
+
+def _java_paths(spark: SparkSession, paths: list[str]) -> JavaObject:
+    kind = spark._jvm.org.apache.hadoop.fs.Path
+    array = spark.sparkContext._gateway.new_array(kind, len(paths))
+    for place, path in enumerate(paths):
+        array[place] = kind(path)
+    return array
 
 
 def copy_file(spark: SparkSession, source: str, target: str, *, if_empty: bytes = b"") -> None:

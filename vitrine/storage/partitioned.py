@@ -2,7 +2,7 @@
 
 import json
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -48,6 +48,16 @@ class PartitionedTable(StoredTable):
         )
         return super().superseded_folders() + sorted(set(written) - live)
 
+    def _live_writes(self) -> Iterator[Write]:
+        """Also ends once every bucket has been replaced, but not before the last two batches."""
+        replaced, nb_batches = set(), 0
+        for write in super()._live_writes():
+            yield write
+            replaced.update(self._layout(write).get("replaces", ()))
+            nb_batches += write.kind != SWAP
+            if nb_batches > 1 and len(replaced) == self._layout(write).get("nb_buckets"):
+                return
+
     def _folders(self) -> dict[str, list[str]]:
         """The folders that make up each partition."""
         folders, replaced = defaultdict(list), set()

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from vitrine.domain import PRODUCT_FIELDS
 from vitrine.session import run_concurrently, small_frame
-from vitrine.sources.csv_files import Triage, is_read_whole, parse_files
+from vitrine.sources.csv_files import CsvFiles, Triage, is_read_whole
 from vitrine.sources.overlooked import add_stand_ins, delivered_path
 from vitrine.storage.files import literal_path
 from vitrine.streaming.job import StreamJob, landing_reader
@@ -80,10 +80,11 @@ class FileIngest(StreamJob):
         # A batch has a bounded number of files.
         large = [literal_path(row.file) for row in arrivals.where("content IS NULL").collect()]
         lines = arrivals.sparkSession.read.text(large, lineSep="\n") if large else None
-        triage = Triage(parse_files(arrivals.where("content IS NOT NULL"), lines))
+        delivered = arrivals.withColumn("file", delivered_path("file"))
+        triage = Triage(CsvFiles(delivered.where("content IS NOT NULL"), lines))
         # The second query would send all the copies of a record to one task.
         facts = fingerprinted_facts(triage.loadable()).distinct()
-        rejected = triage.rejected_files(arrivals.withColumn("file", delivered_path("file")))
+        rejected = triage.rejected_files(delivered)
         run_concurrently(
             self.spark,
             lambda: facts.write.parquet(self.warehouse.path(PARSED_RECORDS), mode="append"),
