@@ -6,12 +6,17 @@ null text counts as empty, a null id or source is a value like any other, texts
 processed whole, and an empty table gives an empty result.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.llm.exact_dedup import drop_exact_copies
+from vitrine.llm.packing import assemble_sequences
 from vitrine.llm.presets import pack_documents, plan_standard_mix
 from vitrine.llm.quality import drop_low_quality, plan_cascade
 from vitrine.llm.simhash import drop_near_copies
+from vitrine.session import build_session
 from vitrine.sources.dataset import read_table
 from vitrine.storage.scratch import scratch_path, scratch_scope
 
@@ -59,3 +64,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the pipeline on a dataset, and write its training sequences as Parquet."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--input", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the sequences")
+    args = parser.parse_args(argv)
+    assemble_sequences(run(spark or build_session(), args.input)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
