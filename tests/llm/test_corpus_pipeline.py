@@ -69,3 +69,10 @@ def test_packing_stage_on_odd_rows(spark, odd_docs):
 @pytest.mark.parametrize("name", STAGES)
 def test_empty_table(spark, no_docs, name):
     assert STAGES[name](spark, no_docs, "unused").isEmpty()
+
+
+def test_the_command_writes_no_sequences_for_no_documents(spark, no_docs, tmp_path):
+    no_docs.write.parquet(f"{tmp_path}/documents.parquet")
+    corpus_pipeline.main(["--input", str(tmp_path), "--output", f"{tmp_path}/out"], spark)
+    sequences = spark.read.parquet(f"{tmp_path}/out")
+    assert sequences.columns == ["sequence_id", "length", "ids", "offsets"] and sequences.isEmpty()

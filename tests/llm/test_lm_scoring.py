@@ -66,7 +66,7 @@ def test_reruns_agree(corpus, model):
 
 def test_untrained_model_gives_every_word_its_corpus_share_however_few_are_broadcast(spark, corpus):
     counts = Counter(word for seed in range(800) for word in sentences(seed))
-    untrained = train_language_model(corpus, rounds=0, common_words=3)
+    untrained = train_language_model(corpus, turns=0, common_words=3)
     expected = [math.log(count / counts.total()) for count in counts.values()]
     assert scores(untrained, spark, counts) == pytest.approx(expected, abs=1e-3)
 

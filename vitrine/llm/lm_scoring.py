@@ -40,7 +40,7 @@ from vitrine.storage.scratch import materialize
 
 COMMON_WORDS = 500_000
 MASKED_SHARE = 0.15
-ROUNDS = 3
+TURNS = 3
 
 _NEIGHBOURS = np.array([-2, -1, 1, 2])
 _EMBEDDED_WORDS = 2048
@@ -172,13 +172,13 @@ def _score_texts(texts: pa.StringArray, lexicon: Lexicon, weights: Weights) -> p
 
 def train_language_model(
     docs: DataFrame,
-    rounds: int = ROUNDS,
+    turns: int = TURNS,
     masked_share: float = MASKED_SHARE,
     common_words: int = COMMON_WORDS,
 ) -> MaskedLanguageModel:
     """Count all words of `docs`, and train the network on a `masked_share` of every text.
 
-    The documents are dealt into `rounds`, after each of which the tasks' weights are averaged. The
+    The documents are dealt into `turns`, after each of which the tasks' weights are averaged. The
     same files with the same partitioning give the same model.
     """
     texts = pick(docs, "text")
@@ -201,8 +201,8 @@ def train_language_model(
     weights = window_network.initial_weights(
         _PADDING + 1, len(_NEIGHBOURS), lexicon().class_counts
     )
-    for turn in range(rounds):
-        dealt = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == turn)
+    for turn in range(turns):
+        dealt = texts.where(F.pmod(F.xxhash64("text"), F.lit(turns)) == turn)
         weights = train_in_tasks(dealt, weights, partial(train, rate=_LEARNING_RATE / (turn + 1)))
     return MaskedLanguageModel(counts, lexicon, weights)
 

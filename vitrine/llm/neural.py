@@ -72,7 +72,7 @@ def share(spark: SparkSession, model: Model) -> Callable[[], Model]:
 def train_in_tasks(
     texts: DataFrame, weights: Weights, train: Callable[[Weights, Iterator[pa.StringArray]], int]
 ) -> Weights:
-    """One round of parameter averaging over the column `text`.
+    """One turn of parameter averaging over the column `text`.
 
     Each task lets `train` improve a copy of the weights on its own portions of text, and say how
     many examples it saw. Spark averages the copies by that number. A task that is run again does
