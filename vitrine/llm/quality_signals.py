@@ -11,6 +11,8 @@ from vitrine.llm.texts import Words, dense_codes, sum_between, utf8_bytes
 # Characters that are rare in prose, and common in markup, tables and spam.
 SYMBOLS = b"#*$%&|<>"
 
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 
 def _is_space(data: np.ndarray) -> np.ndarray:
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
@@ -46,8 +48,13 @@ def count_capitals(texts: pa.StringArray) -> np.ndarray:
 def count_letter_words(texts: pa.StringArray) -> np.ndarray:
     """The words that hold a letter of any script."""
     words = Words(texts)
-    has_letter = pc.match_substring_regex(words.distinct, r"\pL").to_numpy(zero_copy_only=False)
-    return words.sum_per_text(has_letter[words.codes])
+    data, bounds = utf8_bytes(words.all)
+    # Most words begin with a letter from A to Z, and need no search.
+    initials = data[bounds[:-1]] | 0x20
+    has_letter = (initials >= ord("a")) & (initials <= ord("z"))
+    searched = pc.match_substring_regex(words.all.filter(~has_letter), r"\pL")
+    has_letter[~has_letter] = searched.to_numpy(zero_copy_only=False)
+    return words.sum_per_text(has_letter)
 
 
 def _lines_with_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
@@ -68,10 +75,21 @@ def count_duplicate_lines(texts: pa.StringArray) -> np.ndarray:
     return np.bincount(keys[1:][keys[1:] == keys[:-1]] % len(texts), minlength=len(texts))
 
 
+def _may_repeat(words: Words, length: int) -> np.ndarray:
+    """The starts of the windows whose hash comes twice in a text, as every repeated one's does."""
+    starts = words.window_starts(length)
+    hashes = words.owners[starts].astype(np.uint64)
+    for step in range(length):
+        hashes = hashes * _MULTIPLIER + words.codes[starts + step].view(np.uint64)
+    ordered = np.sort(hashes)
+    repeated = pa.array(ordered[1:][ordered[1:] == ordered[:-1]])
+    return starts[pc.is_in(hashes, repeated).to_numpy(zero_copy_only=False)]
+
+
 def count_repeat_words(texts: pa.StringArray) -> np.ndarray:
     """The words in three-word windows that their text has twice or more, the first included."""
     words = Words(texts)
-    starts = words.window_starts(3)
+    starts = _may_repeat(words, 3)
     windows = words.owners[starts]
     for step in range(3):
         windows = dense_codes(windows * len(words.distinct) + words.codes[starts + step])
