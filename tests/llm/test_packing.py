@@ -14,7 +14,7 @@ from vitrine.llm import queries
 from vitrine.llm.packing import assemble_sequences, pack_pieces
 from vitrine.llm.packing_plan import best_fit, plan_patterns
 from vitrine.llm.presets import TOKENIZER, pack_documents
-from vitrine.llm.tokenizing import Encoder, tokenize_pieces, tokenizer_path
+from vitrine.llm.tokenizing import Encoder, Memo, tokenize_pieces, tokenizer_path
 from vitrine.session import small_frame
 
 stocks = st.dictionaries(st.integers(1, 40), st.integers(1, 30))
@@ -95,6 +95,16 @@ def test_encoder_agrees_with_its_tokenizer(name, is_wordwise):
     check()
 
 
+@pytest.mark.parametrize(("max_bytes", "computed"), [(1000, "abcd"), (20, "abccd"), (0, "abcbacd")])
+def test_memo_gives_the_same_however_little_it_may_remember(max_bytes, computed):
+    calls = []
+    memo = Memo(lambda text: calls.append(text) or text.upper().encode(), max_bytes)
+    for letters in ("aba", "", "cbc", "acd"):
+        results = memo(pa.array(list(letters), pa.string()))
+        assert b"".join(results.to_pylist()) == letters.upper().encode()
+    assert "".join(calls) == computed
+
+
 def test_sequences_give_back_every_piece(odd_docs):
     packed = pack_pieces(tokenize_pieces(odd_docs, tokenizer_path(TOKENIZER), 500, 0), 500)
     sequences = dict(rows_of(assemble_sequences(packed).select("sequence_id", "ids")))

@@ -1,13 +1,15 @@
 """Turns documents into token ids, in pieces that fit a training sequence."""
 
 import os
-import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -18,9 +20,9 @@ TOKEN = np.dtype("<u4")
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
-# A task remembers the ids of this many words. Common words come early, so it never evicts any.
-_REMEMBERED_WORDS = 400_000
-_REMEMBERED_LENGTH = 64
+# The most that a memo holds. Common words come early, so it never evicts any.
+_MEMO_BYTES = 24 << 20
+_CLOSING_MARKS = ".,;:!?"
 
 # A tokenizer that heeds white space, or treats letters by their neighbours, shows it on this text.
 _PROBE = " It's of the  Two,\tthree...\n\n4 56\r\n\v\f. . ÉtÉ! Straße?! camelCase; ΟΔΟΣ: Ёж."
@@ -63,6 +65,8 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
                     }
                 )
                 doc_ids = doc_ids[len(texts) :]
+                # Arrow's allocator would keep the arrays that the memos have outgrown.
+                pa.default_memory_pool().release_unused()
 
     return pick(docs, "doc_id", "text").mapInArrow(cut, _PIECES)
 
@@ -76,7 +80,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._word_ids = _WordIds(self._tokenizer)
         probe = " ".join([_PROBE, *map(str, self._tokenizer.get_added_tokens_decoder().values())])
-        by_words = b"".join(self._word_ids[word] for word in probe.split())
+        by_words = b"".join(self._word_ids(pa.array(probe.split())).to_pylist())
         self.is_wordwise = by_words == _encode(self._tokenizer, probe)
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,36 +90,62 @@ class Encoder:
             data, bounds = utf8_bytes(pa.array(encoded, pa.binary()))
             return data.view(TOKEN), bounds // TOKEN.itemsize
         words = Words(texts)
-        encoded = [self._word_ids[word] for word in words.distinct.to_numpy(zero_copy_only=False)]
-        data, bounds = utf8_bytes(pa.array(encoded, pa.binary()).take(words.codes))
+        data, bounds = utf8_bytes(self._word_ids(words.distinct).take(words.codes))
         return data.view(TOKEN), bounds[words.bounds] // TOKEN.itemsize
 
 
-class _WordIds(dict[str, bytes]):
-    """The ids of each word, computed when first asked for.
+class _WordIds:
+    """Gives the ids of each of some words.
 
     Normalising and splitting take two thirds of a tokenizer's time. A run of letters needs neither,
     as it is one unit and its letters are spelt one by one, so it goes straight to the model.
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self._tokenizer = tokenizer
-        self._merge = tokenizer.model.tokenize
-        self._spelling = dict(_letter_spellings(tokenizer))
-        letters = "".join(map(chr, self._spelling))
-        self._plain = re.compile(f"([{letters}]+)([.,;:!?]*)" if letters else "(?!)")
-
-    def __missing__(self, word: str) -> bytes:
-        if not (plain := self._plain.fullmatch(word)):
-            ids = _encode(self._tokenizer, word)
-        elif plain[2]:
-            ids = self[plain[1]] + self[plain[2]]
-        else:
-            ids = _to_bytes([token.id for token in self._merge(word.translate(self._spelling))])
-        if len(self) < _REMEMBERED_WORDS and len(word) <= _REMEMBERED_LENGTH:
-            self[word] = ids
-        return ids
+        merge, spelling = tokenizer.model.tokenize, dict(_letter_spellings(tokenizer))
+        self._letters = "".join(map(chr, spelling))
+        self._is_caseless = (
+            ascii_uppercase.translate(spelling) == ascii_lowercase.translate(spelling)
+        )
+        self._of_runs = Memo(lambda run: _to_bytes([t.id for t in merge(run.translate(spelling))]))
+        self._of_others = Memo(partial(_encode, tokenizer))
+
+    def __call__(self, words: pa.StringArray) -> pa.BinaryArray:
+        tails = pc.utf8_ltrim(words, self._letters)
+        is_plain = pc.equal(pc.ascii_ltrim(tails, _CLOSING_MARKS), "")
+        runs = pc.if_else(is_plain, pc.ascii_rtrim(words, _CLOSING_MARKS), "")
+        return pc.binary_join_element_wise(
+            self._of_runs(pc.ascii_lower(runs) if self._is_caseless else runs),
+            self._of_others(pc.if_else(is_plain, tails, words)),
+            b"",
+        )
+
+
+class Memo:
+    """Applies `function` to each of some texts, and remembers up to `max_bytes` of the results.
+
+    They are kept in Arrow arrays, which take a fraction of the memory of a dict.
+    """
+
+    def __init__(self, function: Callable[[str], bytes], max_bytes: int = _MEMO_BYTES):
+        self._function = function
+        self._max_bytes = max_bytes
+        self._texts, self._results = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def __call__(self, texts: pa.StringArray) -> pa.BinaryArray:
+        coded = texts.dictionary_encode()
+        asked = pc.index_in(self._texts, coded.dictionary)
+        places = np.full(len(coded.dictionary), -1)
+        places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
+
+        is_new = places < 0
+        new = coded.dictionary.filter(is_new)
+        places[is_new] = len(self._texts) + np.arange(len(new))
+        computed = pa.array(map(self._function, new.to_numpy(zero_copy_only=False)), pa.binary())
+        results = pa.concat_arrays([self._results, computed])
+        if self._texts.nbytes + new.nbytes + results.nbytes <= self._max_bytes:
+            self._texts, self._results = pa.concat_arrays([self._texts, new]), results
+        return results.take(places[coded.indices.to_numpy()])
 
 
 def _letter_spellings(tokenizer: Tokenizer) -> Iterator[tuple[int, str]]:
