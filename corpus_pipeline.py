@@ -4,6 +4,8 @@ Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before
 last return rows of `docs` unchanged, with any extra columns, whatever their names. In every stage a
 null text counts as empty, a null id or source is a value like any other, texts of any length are
 processed whole, and an empty table gives an empty result.
+
+A stage that is called on its own leaves the session with small Arrow batches, and `run` does not.
 """
 
 from argparse import ArgumentParser
@@ -16,23 +18,27 @@ from vitrine.llm.packing import assemble_sequences
 from vitrine.llm.presets import pack_documents, plan_standard_mix
 from vitrine.llm.quality import drop_low_quality, plan_cascade
 from vitrine.llm.simhash import drop_near_copies
-from vitrine.session import build_session
+from vitrine.llm.texts import SMALL_BATCHES, prefer_small_batches
+from vitrine.session import build_session, session_defaults
 from vitrine.sources.dataset import read_table
 from vitrine.storage.scratch import scratch_path, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a quality rule rejects. Repeated rows stay or go together."""
+    prefer_small_batches(spark)
     return drop_low_quality(docs, plan_cascade(docs))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of identical texts, repeated rows included, keep one row with the largest id."""
+    prefer_small_batches(spark)
     return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, repeated rows included, keep one row with the smallest id."""
+    prefer_small_batches(spark)
     return drop_near_copies(docs, shingle_words=3, max_distance=2)
 
 
@@ -43,6 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the token ids of every row in sequences. A row that was taken twice is placed twice."""
+    prefer_small_batches(spark)
     return pack_documents(docs, with_ids=True)
 
 
@@ -60,7 +67,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         path = scratch_path(spark, name)
-        with scratch_scope(spark):
+        with scratch_scope(spark), session_defaults(spark, SMALL_BATCHES):
             stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs

@@ -1,14 +1,23 @@
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import CLASHING_NAMES, documents, odd_rows, prose
 from tests.llm.test_packing import assert_is_packed
 from tests.llm.test_simhash import plain_components
-from tests.support import rows_of
+from tests.support import rows_of, settings
+from vitrine.llm.texts import SMALL_BATCHES, prefer_small_batches
 
 STAGES = dict(corpus_pipeline.STAGES)
+(BATCH_LIMIT,) = SMALL_BATCHES
+
+
+@pytest.fixture(autouse=True)
+def default_batches_afterwards(spark):
+    yield
+    spark.conf.unset(BATCH_LIMIT)
 
 
 def run_stage(name, docs):
@@ -31,6 +40,7 @@ def test_every_decision_reaches_the_packed_sequences(spark, tmp_path):
     ]
     documents(spark, sound + extras).write.parquet(str(tmp_path / "documents.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert spark.conf.get(BATCH_LIMIT, None) is None
     assert packed.where("crc32(ids) != ids_crc32").isEmpty()
     manifest = packed.drop("ids")
 
@@ -40,6 +50,20 @@ def test_every_decision_reaches_the_packed_sequences(spark, tmp_path):
     assert_is_packed(manifest, [sound[doc_id] for doc_id in copies.elements()])
 
 
+def test_batches_are_small_unless_the_session_has_its_own_limit(spark):
+    def measure(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    def largest_batch():
+        prefer_small_batches(spark)
+        texts = spark.range(0, 1000, 1, 1).selectExpr("repeat('x', 10000) || id")
+        return max(rows_of(texts.mapInArrow(measure, "size bigint")))[0]
+
+    with settings(spark, {BATCH_LIMIT: 32 << 20}):
+        assert largest_batch() > 8 << 20
+    assert largest_batch() < 2 << 20
+
+
 def test_quality_stage_on_odd_rows(odd_docs):
     ids = Counter(doc_id for doc_id, *_ in run_stage("quality_rules", odd_docs))
     assert ids == {7: 1, 8: 1, 9: 3, 10: 1, 11: 1, None: 2}

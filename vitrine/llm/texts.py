@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A word is a run of anything but ASCII white space.
@@ -17,6 +17,19 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # Working arrays are some tens of times larger than the text that they describe.
 _PORTION_BYTES = 2 << 20
 
+# By default a batch has up to 64 MiB, and a task holds several copies of it outside the JVM's heap.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_PORTION_BYTES * 7 // 8)}
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """From now on hand texts to Python a portion at a time, unless the session has its own limit.
+
+    The setting has to outlast the call, because Spark reads it when a result is computed.
+    """
+    for key, value in SMALL_BATCHES.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
 
 def portions(texts: pa.Array) -> Iterator[pa.StringArray]:
     """Consecutive runs of whole texts, of about two megabytes each. Nulls become empty texts."""
