@@ -70,12 +70,31 @@ def _carried_sums(sliced: DataFrame, weight: Column, within: Sequence[str]) -> D
     )
 
 
+class Numbering:
+    """`rows` that are computed once and stored, so that they can be numbered in several ways."""
+
+    def __init__(self, rows: DataFrame):
+        self._stored = materialize(rows.withColumn(SLICE, F.lit(0)))
+
+    @property
+    def rows(self) -> DataFrame:
+        """The stored rows, without any number."""
+        return self._stored.drop(SLICE)
+
+    def add(
+        self, name: str, order: Sequence[Column | str], among: Column | None = None
+    ) -> DataFrame:
+        """The rows for which `among` holds, or all, numbered as by `with_row_number`."""
+        sliced = self._stored if among is None else self._stored.where(among)
+        # What Spark merged into a single file is already a single slice.
+        if len(sliced.inputFiles()) > 1:
+            sliced = materialize(slice_by_range(sliced, order))
+        return _add_totals(sliced, name, F.lit(1), order)
+
+
 def with_row_number(rows: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
     """Add `name`: 1 to N without gaps along `order`, which must have no ties.
 
-    `rows` is computed once. What Spark merged into a single file is already a single slice.
+    `rows` is computed once.
     """
-    sliced = materialize(rows.withColumn(SLICE, F.lit(0)))
-    if len(sliced.inputFiles()) > 1:
-        sliced = materialize(slice_by_range(sliced, order))
-    return _add_totals(sliced, name, F.lit(1), order)
+    return Numbering(rows).add(name, order)

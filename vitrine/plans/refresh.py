@@ -14,18 +14,19 @@ from pyspark.sql import functions as F
 from vitrine.analytics import reports
 from vitrine.domain import BRANDS, CATEGORIES, EXPECTED_FIELDS, FACTS, STAGING
 from vitrine.plans.extract import export_columns
+from vitrine.plans.figures import GroupFigures
 from vitrine.plans.gate import save_quality_reports
 from vitrine.plans.views import publish_models
 from vitrine.quality.checks import PASS, QualityGateError, QualityReport
 from vitrine.quality.profiling import LoadProfile, observe_profile
-from vitrine.quality.suite import run_standard_suite
+from vitrine.quality.suite import check_facts, with_brand_check
 from vitrine.session import map_concurrently, run_concurrently, small_frame
 from vitrine.sources.csv_files import Triage, read_csv_files
 from vitrine.storage.scratch import scratch_scope
 from vitrine.storage.warehouse import Warehouse
+from vitrine.transform import star
 from vitrine.transform.cleaning import clean_records, collapse_repeats, require_fields
 from vitrine.transform.enrichment import enrich
-from vitrine.transform.star import table_builders
 
 log = logging.getLogger(__name__)
 
@@ -104,20 +105,22 @@ def refresh(
     `RefreshFailedError` after saving the reports if a check fails or, when `strict`, cannot run.
     """
     staging, profile = _load_staging(raw, warehouse)
-    # What needs only the staging table is reported while the other tables are built.
-    tables, early_reports = run_concurrently(
+    figures, (nb_facts, fact_checks), profile_reports = run_concurrently(
         warehouse.spark,
-        lambda: _load_others(staging, profile, warehouse),
-        lambda: _save_reports(warehouse, staging, profile, headers or {}),
+        lambda: GroupFigures(staging),
+        lambda: (_store_facts(staging, warehouse), check_facts(warehouse.read(FACTS))),
+        lambda: _save_profile(profile, headers or {}, warehouse),
     )
-    log.info("stored rows: %s", tables)
-    views, (quality, check_reports), top_brands = run_concurrently(
+    (dimensions, views, quality, last_reports), group_reports = run_concurrently(
         warehouse.spark,
-        lambda: publish_models(warehouse),
-        lambda: _check(warehouse),
-        lambda: warehouse.save_report("top_brands", reports.best_brands(warehouse.read(BRANDS))),
+        lambda: _complete(figures, fact_checks, warehouse),
+        lambda: _save_reports(
+            {"categories": figures.category_report, "segments": figures.segment_report}, warehouse
+        ),
     )
-    saved = check_reports | early_reports | {"top_brands": top_brands}
+    tables = _table_sizes(profile, dimensions, nb_facts)
+    log.info("stored rows: %s", tables)
+    saved = last_reports | group_reports | profile_reports
     report = RefreshReport(profile, tables, views, quality, saved)
     try:
         quality.enforce(strict=strict)
@@ -133,7 +136,12 @@ def load_star(raw: DataFrame, warehouse: Warehouse) -> tuple[dict[str, int], Loa
     Rows without a `row_id` are taken in the order in which they come.
     """
     staging, profile = _load_staging(raw, warehouse)
-    return _load_others(staging, profile, warehouse), profile
+    dimensions, nb_facts = run_concurrently(
+        warehouse.spark,
+        lambda: _store_dimensions(GroupFigures(staging), warehouse),
+        lambda: _store_facts(staging, warehouse),
+    )
+    return _table_sizes(profile, dimensions, nb_facts), profile
 
 
 def _load_staging(raw: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, LoadProfile]:
@@ -150,42 +158,69 @@ def _load_staging(raw: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, Load
     return staging, profile
 
 
-def _load_others(staging: DataFrame, profile: LoadProfile, warehouse: Warehouse) -> dict[str, int]:
-    """Store the dimensions and facts. Returns the rows of every table, counted while written."""
-    builders = table_builders(staging)
+def _store_counted(name: str, rows: DataFrame, warehouse: Warehouse) -> int:
+    """Store a table. Returns its rows, counted while they are written."""
+    written = Observation()
+    warehouse.store(name, rows.observe(written, F.count("*").alias("nb_rows")))
+    return written.get["nb_rows"]
+
 
-    def store(name: str) -> int:
-        written = Observation()
-        warehouse.store(name, builders[name]().observe(written, F.count("*").alias("nb_rows")))
-        return written.get["nb_rows"]
+def _store_facts(staging: DataFrame, warehouse: Warehouse) -> int:
+    return _store_counted(FACTS, star.build_facts(staging), warehouse)
 
-    sizes = map_concurrently(warehouse.spark, store, builders)
-    if CATEGORIES not in builders and warehouse.table(CATEGORIES).exists():
-        warehouse.store(CATEGORIES, warehouse.table(CATEGORIES).read().limit(0))
+
+def _store_dimensions(figures: GroupFigures, warehouse: Warehouse) -> dict[str, int]:
+    """Store the dimensions and return their sizes. Without labels, older categories are emptied."""
+    builders = {BRANDS: figures.brands}
+    if figures.has_categories:
+        builders[CATEGORIES] = figures.categories
+    elif warehouse.table(CATEGORIES).exists():
+        warehouse.store(CATEGORIES, figures.categories())
+    sizes = map_concurrently(
+        warehouse.spark, lambda name: _store_counted(name, builders[name](), warehouse), builders
+    )
+    return dict(zip(builders, sizes, strict=True))
+
+
+def _table_sizes(profile: LoadProfile, dimensions: dict[str, int], nb_facts: int) -> dict[str, int]:
     nb_staged = profile.nb_rows - sum(profile.nb_removed.values())
-    return {STAGING: nb_staged} | dict(zip(builders, sizes, strict=True))
+    return {STAGING: nb_staged, **dimensions, FACTS: nb_facts}
 
 
-def _check(warehouse: Warehouse) -> tuple[QualityReport, dict[str, DataFrame]]:
-    quality = run_standard_suite(warehouse.read(FACTS), warehouse.read(BRANDS))
-    return quality, save_quality_reports(quality, warehouse)
+def _complete(
+    figures: GroupFigures, fact_checks: QualityReport, warehouse: Warehouse
+) -> tuple[dict[str, int], dict[str, bool], QualityReport, dict[str, DataFrame]]:
+    """Store the dimensions, then do what waits for them: views, the last check and top brands."""
+    sizes = _store_dimensions(figures, warehouse)
+    brands = warehouse.read(BRANDS)
 
+    def check() -> tuple[QualityReport, dict[str, DataFrame]]:
+        quality = with_brand_check(fact_checks, brands)
+        return quality, save_quality_reports(quality, warehouse)
 
-def _save_reports(
-    warehouse: Warehouse, staging: DataFrame, profile: LoadProfile, headers: Mapping[str, str]
+    views, (quality, saved), top_brands = run_concurrently(
+        warehouse.spark,
+        lambda: publish_models(warehouse),
+        check,
+        lambda: warehouse.save_report("top_brands", reports.best_brands(brands)),
+    )
+    return sizes, views, quality, saved | {"top_brands": top_brands}
+
+
+def _save_profile(
+    profile: LoadProfile, headers: Mapping[str, str], warehouse: Warehouse
 ) -> dict[str, DataFrame]:
-    builders: dict[str, Callable[[], DataFrame]] = {
-        "categories": lambda: reports.rank_categories(_labelled(staging)),
-        "segments": lambda: reports.summarize_segments(staging),
+    builders = {
         "profile": lambda: profile.details().coalesce(1),
         LOAD_ACCOUNT: lambda: profile.account(headers).coalesce(1),
     }
+    return _save_reports(builders, warehouse)
+
+
+def _save_reports(
+    builders: Mapping[str, Callable[[], DataFrame]], warehouse: Warehouse
+) -> dict[str, DataFrame]:
     saved = map_concurrently(
         warehouse.spark, lambda name: warehouse.save_report(name, builders[name]()), builders
     )
     return dict(zip(builders, saved, strict=True))
-
-
-def _labelled(facts: DataFrame) -> DataFrame:
-    """The facts, or none if they have no labels, so that no older category report lingers."""
-    return facts if "label" in facts.columns else facts.withColumn("label", F.lit("")).limit(0)

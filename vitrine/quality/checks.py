@@ -129,6 +129,8 @@ class QualityReport:
 
     def enforce(self, *, strict: bool = False) -> None:
         """Raise `QualityGateError` on any FAIL and, if `strict`, on any ERROR too."""
+        nb_passed = len(self.having(PASS))
+        log.info("%d of %d checks pass (%s%%)", nb_passed, len(self.results), self.pass_rate)
         if blocking := self.having(FAIL, ERROR) if strict else self.having(FAIL):
             raise QualityGateError(self, blocking)
 
@@ -169,9 +171,7 @@ def run_checks(
         elif isinstance(check, InvalidCheck):
             _log_problem(check, check.problem)
     results = (_judge(number, check, counts.get(check)) for number, check in checks.items())
-    report = QualityReport(spark, tuple(results))
-    log.info("%d of %d checks pass (%s%%)", len(report.having(PASS)), len(checks), report.pass_rate)
-    return report
+    return QualityReport(spark, tuple(results))
 
 
 class _UnreadableTableError(Exception):

@@ -41,10 +41,21 @@ def standard_row_checks() -> list[RowCheck]:
     ]
 
 
+def check_facts(facts: DataFrame) -> QualityReport:
+    """The outcome of the nine row checks, from one scan."""
+    checks = dict(enumerate(standard_row_checks(), start=1))
+    return run_checks(facts.sparkSession, checks, {FACTS: facts})
+
+
+def with_brand_check(report: QualityReport, brands: DataFrame) -> QualityReport:
+    """`report`, followed by the outcome of the check that `brands` is not empty."""
+    last = run_checks(report.spark, {len(report.results) + 1: not_empty(BRANDS)}, {BRANDS: brands})
+    return QualityReport(report.spark, report.results + last.results)
+
+
 def run_standard_suite(facts: DataFrame, brands: DataFrame) -> QualityReport:
     """The nine row checks on `facts`, then the check that `brands` is not empty."""
-    checks = dict(enumerate([*standard_row_checks(), not_empty(BRANDS)], start=1))
-    return run_checks(facts.sparkSession, checks, {FACTS: facts, BRANDS: brands})
+    return with_brand_check(check_facts(facts), brands)
 
 
 def list_violations(facts: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:

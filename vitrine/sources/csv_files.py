@@ -21,6 +21,8 @@ from vitrine.storage.scratch import materialize, scratch_path
 # The extensions of the compressed files that Spark's text source unpacks.
 _COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 
+_PATHS_PER_TASK = 50_000
+
 
 class Triage:
     """The content of some files, sorted by what becomes of it.
@@ -135,7 +137,8 @@ class CsvFolder(CsvFiles):
     @cached_property
     def listing(self) -> DataFrame:
         """`(file_no, file)` of every file, numbered from 0 in path order."""
-        numbered = with_row_number(self.paths.hint("rebalance"), "n", ["file"])
+        paths = self.paths.coalesce(1 + self.nb_files // _PATHS_PER_TASK)
+        numbered = with_row_number(paths, "n", ["file"])
         return numbered.selectExpr("n - 1 AS file_no", "file")
 
     def pool(self, records: DataFrame) -> DataFrame:
