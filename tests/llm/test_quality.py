@@ -44,6 +44,18 @@ def test_signals_match_plain_python(texts):
         assert signal(sliced).tolist() == [plain_signals(text)[name] for text in texts], name
 
 
+def test_windows_that_only_share_a_hash_are_no_repeats(monkeypatch):
+    # Without a multiplier, a window's hash is its last word alone.
+    monkeypatch.setattr("vitrine.llm.quality_signals._MULTIPLIER", np.uint64(0))
+    texts = ["a b z c d z", "a b z", "a b z c a b z"]
+    assert SIGNALS["n_repeat_words"](pa.array(texts)).tolist() == [0, 0, 6]
+
+
+def test_a_letter_counts_anywhere_in_a_word_and_its_ascii_neighbours_do_not():
+    texts = ["@ [ ` { 12 €", "A Z a z", "(a) 1é жук"]
+    assert SIGNALS["n_letter_words"](pa.array(texts)).tolist() == [0, 4, 3]
+
+
 def test_query_matches_sql_and_the_quality_labels(spark, data_dir):
     judged = queries.quality_rules(spark, data_dir)
     assert_matches_sql(judged.drop("kept"), load_sql("llm/quality_counts"), data_dir)
