@@ -14,10 +14,16 @@ from tests.support import assert_same_rows, rows_of, settings
 from vitrine.functions.ingredients import ingredient_set
 from vitrine.learning.category import suggest_categories
 from vitrine.learning.examples import choose_held_out
-from vitrine.learning.formula_families import assign_families, compare_categories, with_comparison
+from vitrine.learning.formula_families import (
+    _find_links,
+    assign_families,
+    compare_categories,
+    with_comparison,
+)
 from vitrine.learning.price import estimate_prices
 from vitrine.learning.queries import prediction_quality
 from vitrine.learning.sensitive_skin import estimate_sensitive_skin
+from vitrine.session import small_frame
 from vitrine.storage.scratch import materialize
 from vitrine.transform.cleaning import clean
 from vitrine.transform.queries import clean_products
@@ -157,6 +163,35 @@ def test_any_number_of_formulas_and_ingredients_get_their_own_families(spark):
     assert_same_rows(sizes, [(first_row_id, 3) for first_row_id in range(1, 3600, 3)])
 
 
+@pytest.mark.parametrize("nb_pairs", [300, 10_000])
+def test_formulas_that_are_just_similar_enough_are_one_family_at_any_size(spark, nb_pairs):
+    records = [
+        product(ingredients=", ".join(f"i{pair}-{n}" for n in range(first, first + 8)))
+        for pair in range(nb_pairs)
+        for first in (0, 2)
+    ]
+    families = assign_families(clean(export(spark, *records))).groupBy("family_id").count()
+    assert families.where("count = 2").count() == nb_pairs
+
+
+def test_links_are_those_of_comparing_all_formulas(spark, either_size):
+    rng = random.Random(5)
+    pools = [range(size, 2 * size) for size in (5, 8, 12, 25, 60, 85, 200)] * 40
+    sets = [set(rng.sample(p, rng.randint(max(3, len(p) // 2), len(p)))) for p in pools]
+    formulas = small_frame(
+        spark,
+        [(at, sorted(members), "") for at, members in enumerate(sets)],
+        "id bigint, members array<bigint>, name string",
+    )
+    links = [
+        link
+        for (one, a), (other, b) in combinations(enumerate(sets), 2)
+        if 5 * len(a & b) >= 3 * len(a | b)
+        for link in [(one, other), (other, one)]
+    ]
+    assert sorted(rows_of(_find_links(formulas))) == sorted(links)
+
+
 def test_a_chain_of_small_changes_is_not_one_family(spark):
     records = [product(ingredients=", ".join(map(str, range(n, n + 20)))) for n in range(80)]
     members = assign_families(clean(export(spark, *records)))

@@ -1,8 +1,8 @@
 """Families of products with similar formulas, found without looking at their categories.
 
-MinHash brings similar formulas together in buckets. Each is compared in full with one member of
-each of its buckets, never with all, and the links that hold make up the families. A family that
-spans categories shows what much the same formula costs, and how it is rated, under each label.
+Formulas that share enough rare ingredients to be similar are compared in full, so every link is
+found at any size, and the links make up the families. A family that spans categories shows what
+much the same formula costs, and how it is rated, under each label.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from vitrine.analytics.prices import has_finite_price
 from vitrine.functions.ingredients import ingredient_hashes, similarity
 from vitrine.operators.components import connected_components
 from vitrine.operators.joins import LookupJoin, join_lookup
-from vitrine.operators.minhash import Banding
+from vitrine.operators.similar_sets import candidate_pairs
 from vitrine.storage.scratch import materialize
 
 # Shorter lists are mostly placeholders such as "See the box".
@@ -22,10 +22,6 @@ MIN_INGREDIENTS = 3
 LINK_SIMILARITY = 0.6
 CORE_SIMILARITY = 0.4
 
-# Formulas this similar share a bucket 19 times in 20. Less similar ones rely more on neighbours.
-_SURE_SIMILARITY = 0.75
-_MISS_RATE = 0.05
-
 
 def assign_families(products: DataFrame) -> DataFrame:
     """Every product with its `family_id`, `family_name` and `similarity` to the family's core.
@@ -57,18 +53,10 @@ def _compare(pairs: DataFrame, formulas: DataFrame) -> DataFrame:
 
 
 def _find_links(formulas: DataFrame) -> DataFrame:
-    """Pairs of `id` and `other` that are similar enough, in both directions."""
-    banding = Banding.choose(formulas.count(), _SURE_SIMILARITY, _MISS_RATE)
-    entries = materialize(
-        formulas.select("id", F.explode(banding.buckets("members")).alias("bucket"))
-    )
-    hosts = entries.groupBy("bucket").agg(
-        F.min_by("id", F.xxhash64("bucket", "id")).alias("other"), F.count("*").alias("size")
-    )
-    met = join_lookup(entries, hosts.where("size > 1").drop("size"), ["bucket"])
-    candidates = met.where("id != other").select("id", "other").distinct()
+    """All pairs of `id` and `other` that are similar enough, in both directions."""
+    candidates = candidate_pairs(formulas, LINK_SIMILARITY)
     links = _compare(candidates, formulas).where(F.col("similarity") >= LINK_SIMILARITY)
-    return links.selectExpr("stack(2, id, other, other, id) AS (id, other)").distinct()
+    return links.selectExpr("stack(2, id, other, other, id) AS (id, other)")
 
 
 def _choose_cores(links: DataFrame, formulas: DataFrame) -> DataFrame:
