@@ -72,6 +72,24 @@ def test_a_host_may_have_several_layouts(spark):
     assert_extracts(spark, {"mixed.example": [*pages, ("<main><p>Not found</main>", "Not found")]})
 
 
+def test_a_layout_has_its_template_however_large_its_host(spark):
+    pages = [unmarked_page(seed) for seed in range(1, 41)]
+    pages += [article_page(prose(300, seed)) for seed in range(400)]
+    markup, text = unmarked_page(41)
+    lone = markup.replace("</body>", "<div class=z></div></body>"), text
+    assert_extracts(spark, {"large.example": [*pages, lone]})
+
+
+def test_small_sections_of_a_layout_have_their_own_notices_and_slots(spark):
+    def section(seeds, old, new):
+        return [(markup.replace(old, new), text) for markup, text in map(unmarked_page, seeds)]
+
+    pages = [unmarked_page(seed) for seed in range(1, 201)]
+    pages += section(range(201, 207), "<h2>", "<div class=w>Prices may vary.</div><h2>")
+    pages += section(range(300, 372, 12), "<div><h2>", "<div></div><div class=brief><h2>")
+    assert_extracts(spark, {"sections.example": pages})
+
+
 def test_single_pages_are_read_by_their_own_markup(spark):
     furniture = """<head><title>T</title><style>p{}</style><script>x="</p>"</script></head>
         <header>Site</header><div id=cookie-notice>Accept</div><aside>More</aside>

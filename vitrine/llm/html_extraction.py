@@ -1,12 +1,16 @@
-"""Extracts the main text of web pages, by deducing the template of each host.
+"""Extracts the main text of web pages, by deducing the templates of each host.
 
 The method is that of Arasu and Garcia-Molina, "Extracting Structured Data from Web Pages", 2003.
 Tokens that one part of a template generates occur equally often on every page, so tokens with the
 same occurrence vector form a class. Frequent classes that hold markup and keep one order are valid,
 and nest into the template. Their text is fixed; the article is the fullest of the slots they leave.
 
-An occurrence vector is summed up as a hash, so a host's pages are never gathered, and a host with
-most of the pages is no more work for any task. Elements that a page itself marks as menus, adverts
+Each layout of a host, known by its pages' outer skeleton, has its own template, however small a
+part of the host it is. A host with several layouts also has one of all its pages, for the text that
+they share and for the pages whose layout shows none.
+
+An occurrence vector is summed up as a hash, so a host's pages are never gathered: a task holds only
+the tokens of the template that it nests. Elements that a page itself marks as menus, adverts
 or comments never count as article. A page that no template fits is read by its own elements.
 
 Null or empty html gives an empty text. A page whose url is null or has no host has no template.
@@ -21,45 +25,43 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from vitrine.llm.documents import pick, store_texts
-from vitrine.llm.html_templates import Member, nest_classes, own_slot
+from vitrine.llm.html_templates import Member, nest_classes, outer_skeleton, own_slot
 from vitrine.llm.html_tokens import read_tokens
 from vitrine.llm.texts import map_texts
 from vitrine.operators.joins import LookupJoin, join_lookup
 from vitrine.storage.scratch import materialize
 
 MIN_PAGES = 5
-MIN_SHARE = 0.1
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#\s]*)"
 _TOKEN = "struct<path string, text string, nth int, prose int, is_furniture boolean>"
-_PAGE = f"struct<tokens array<{_TOKEN}>, own_slot string>"
+_PAGE = f"struct<tokens array<{_TOKEN}>, own_slot string, skeleton array<string>>"
 _TEMPLATE = "struct<slots array<string>, fixed array<bigint>>"
 
 
-def extract_main_text(
-    pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE
-) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     """Per row: `page_id`, `url`, and as `text` the article's blocks in order, joined by spaces.
 
-    A class is frequent if it is on `min_pages` pages, and on `min_share` of its host's. So a
-    template has at most `1 / min_share` times the tokens of an average page.
+    A class is frequent if it is on `min_pages` pages, whatever the size of its host.
     """
     read = store_texts(read_pages(pages))
-    templates = deduce_templates(read, min_pages, min_share)
-    slot = "coalesce(get(array_intersect(slots, tokens.path), 0), own_slot) || '/'"
+    scoped = _in_scopes(read.where("host != ''"))
+    templates = materialize(deduce_templates(scoped, min_pages))
+    slot = "coalesce(template_slot, own_slot) || '/'"
     is_article = "startswith(b.path || '/', slot) AND array_contains(fixed, b.key) IS NOT TRUE"
     text = f"transform(array({slot}), slot -> filter(blocks, b -> {is_article}).text)[0]"
-    fitted = join_lookup(read, templates, ["host"], "left")
+    fitted = join_lookup(read.drop("tokens"), _fit(scoped, templates), ["row"], "left")
     return fitted.selectExpr("page_id", "url", f"array_join({text}, ' ') AS text")
 
 
 def read_pages(pages: DataFrame) -> DataFrame:
-    """Each page's `host`, its `tokens` without their text, and the `blocks` that may be article."""
+    """Each page's `host`, `layout`, `tokens` without text, and `blocks` that may be article."""
     page_type = to_arrow_type(DataType.fromDDL(_PAGE))
 
     def read(htmls: pa.StringArray) -> pa.StructArray:
         token_lists = map(read_tokens, htmls.to_pylist())
-        return pa.array([(tokens, own_slot(tokens)) for tokens in token_lists], page_type)
+        found = [(tokens, own_slot(tokens), outer_skeleton(tokens)) for tokens in token_lists]
+        return pa.array(found, page_type)
 
     role = "xxhash64(t.path, t.text) AS key, t.path AS path"
     counts = "t.text IS NOT NULL AS is_text, t.nth AS nth, t.prose AS prose"
@@ -71,6 +73,7 @@ def read_pages(pages: DataFrame) -> DataFrame:
         "page_id",
         "url",
         F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1)).alias("host"),
+        F.xxhash64("page.skeleton").alias("layout"),
         "page.own_slot",
         F.expr(f"aggregate({texts}, 0, (total, t) -> total + t.prose) AS page_prose"),
         F.expr(f"transform(page.tokens, t -> struct({role}, {counts})) AS tokens"),
@@ -78,27 +81,56 @@ def read_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def deduce_templates(read: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """Per `host` of some stored `read_pages`: its article `slots`, and the keys of `fixed` text."""
-    read = read.where("host != ''")
-    tokens = read.selectExpr("host", "row", "page_prose", "posexplode(tokens) AS (place, token)")
+def _in_scopes(read: DataFrame) -> DataFrame:
+    """Each page in the `scope` of its layout, and again in that of its host if that has several."""
+    layouts = read.groupBy("host").agg(F.expr("min(layout) != max(layout) AS is_mixed"))
+    mixed = join_lookup(read, layouts.where("is_mixed"), ["host"], "left_semi")
+    by_layout = read.selectExpr("*", "xxhash64(host, layout) AS scope", "false AS is_host_wide")
+    by_site = mixed.selectExpr("*", "xxhash64(host) AS scope", "true AS is_host_wide")
+    return by_layout.unionByName(by_site)
+
+
+def _fit(scoped: DataFrame, templates: DataFrame) -> DataFrame:
+    """Per `row`: the first `template_slot` that the page fills, and the keys of its `fixed` text.
+
+    Tokens are looked up one by one, so a page costs no more under a large template.
+    """
+    slots = templates.selectExpr("scope", "posexplode(slots) AS (place, slot)")
+    parts = slots.withColumn("key", F.xxhash64("slot")).unionByName(
+        templates.selectExpr("scope", "explode(fixed) AS key"), allowMissingColumns=True
+    )
+    paths = "transform(tokens, t -> struct(xxhash64(t.path) AS key, t.prose = 0 AS is_empty))"
+    texts = "transform(blocks.key, key -> struct(key AS key, false AS is_empty))"
+    keys = f"inline(concat({paths}, {texts}))"
+    tokens = scoped.selectExpr("row", "scope", "is_host_wide", keys)
+    preference = "struct(is_host_wide, is_empty, place)"
+    first_slot = f"min_by(slot, {preference}) FILTER (WHERE slot IS NOT NULL)"
+    return join_lookup(tokens, parts, ["scope", "key"]).groupBy("row").agg(
+        F.expr(f"{first_slot} AS template_slot"),
+        F.expr("collect_set(key) FILTER (WHERE slot IS NULL) AS fixed"),
+    )
+
+
+def deduce_templates(read: DataFrame, min_pages: int) -> DataFrame:
+    """Per `scope` of stored `read_pages`: its article `slots`, and the keys of `fixed` text."""
+    tokens = read.selectExpr("scope", "row", "page_prose", "posexplode(tokens) AS (place, token)")
     tokens = tokens.select("*", "token.*")
 
     # Two tokens have the same vector exactly when the same (page, nth) pairs occur for both.
-    vectors = tokens.groupBy("host", "key", "path", "is_text").agg(
+    vectors = tokens.groupBy("scope", "key", "path", "is_text").agg(
         F.expr("bit_xor(xxhash64(row, nth)) AS vector"),
         F.expr("count_if(nth = 1) AS support"),
         F.expr("count(*) AS occurrences"),
         F.expr("sum(prose) AS prose"),
         F.expr("sum(page_prose) FILTER (WHERE nth = 1) AS page_prose"),
+        F.expr("count_if(nth = 1 AND prose = 0) AS nb_empty"),
     )
-    hosts = read.groupBy("host").agg(F.count("*").alias("nb_pages"))
-    frequent = join_lookup(vectors.where(F.col("support") >= min_pages), hosts, ["host"])
-    frequent = materialize(frequent.where(F.col("support") >= min_share * F.col("nb_pages")))
+    frequent = materialize(vectors.where(F.col("support") >= min_pages))
 
     valid = _valid_classes(tokens, frequent)
-    members = join_lookup(frequent, valid, ["host", "vector"], "left_semi")
-    by_host = members.groupBy("host", "nb_pages").agg(
+    members = join_lookup(frequent, valid, ["scope", "vector"], "left_semi")
+    sizes = read.groupBy("scope").agg(F.count("*").alias("nb_pages"))
+    by_scope = join_lookup(members, sizes, ["scope"]).groupBy("scope", "nb_pages").agg(
         F.collect_list(F.struct(*Member._fields)).alias("members")
     )
     template_type = to_arrow_type(DataType.fromDDL(_TEMPLATE))
@@ -108,17 +140,17 @@ def deduce_templates(read: DataFrame, min_pages: int, min_share: float) -> DataF
         classes = ([Member(**fields) for fields in own.as_py()] for own in members)
         return pa.array(list(map(nest_classes, classes, nb_pages.to_pylist())), template_type)
 
-    nested = by_host.select("host", nest("members", "nb_pages").alias("template"))
-    return nested.select("host", "template.*")
+    nested = by_scope.select("scope", nest("members", "nb_pages").alias("template"))
+    return nested.select("scope", "template.*")
 
 
 def _valid_classes(tokens: DataFrame, frequent: DataFrame) -> DataFrame:
     """The classes that hold an element, and whose tokens run through one order on every page."""
-    classes = frequent.select("host", "key", "vector")
+    classes = frequent.select("scope", "key", "vector")
     runs = (
-        LookupJoin(tokens, ["host", "key"], classes)
+        LookupJoin(tokens, ["scope", "key"], classes)
         .join(classes)
-        .groupBy("host", "vector", "row")
+        .groupBy("scope", "vector", "row")
         .agg(
             F.expr("sort_array(collect_list(struct(place, key))).key AS run"),
             F.expr("bool_or(NOT is_text) AS has_markup"),
@@ -128,4 +160,4 @@ def _valid_classes(tokens: DataFrame, frequent: DataFrame) -> DataFrame:
     repeats_cycle = "run = flatten(array_repeat(cycle, int(size(run) / size(cycle))))"
     has_one_cycle = "min(xxhash64(cycle)) = max(xxhash64(cycle))"
     is_valid = F.expr(f"every(has_markup AND {repeats_cycle}) AND {has_one_cycle} AS is_valid")
-    return runs.groupBy("host", "vector").agg(is_valid).where("is_valid").drop("is_valid")
+    return runs.groupBy("scope", "vector").agg(is_valid).where("is_valid").drop("is_valid")

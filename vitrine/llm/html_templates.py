@@ -10,6 +10,9 @@ from vitrine.llm.html_tokens import CONTAINERS, HEADINGS, Token
 
 _LEADING_SHARE = 0.6
 
+# An element on fewer of its parent's pages may hold their article, but has no say for other pages.
+_USUAL_SHARE = 0.1
+
 # Boxes that repeat within a page are mostly lists of teasers or of reader comments.
 _RECORD_WEIGHT = 0.2
 
@@ -25,6 +28,7 @@ class Member(NamedTuple):
     occurrences: int
     prose: int
     page_prose: int
+    nb_empty: int
 
 
 class Template(NamedTuple):
@@ -42,11 +46,12 @@ class _Node:
     support: int
     repeats: bool = False
     prose: float = 0
+    nb_empty: int = 0
     children: list["_Node"] = field(default_factory=list)
 
     @cached_property
     def tag(self) -> str:
-        return self.path.rpartition("/")[2].partition(".")[0]
+        return _tag(self.path)
 
     @cached_property
     def weight(self) -> float:
@@ -61,29 +66,74 @@ class _Node:
 
     def slots(self) -> Iterator["_Node"]:
         """Go down through boxes that hold most of the free text, up to the article's own level."""
-        boxes = [c for c in self.children if c.tag in CONTAINERS and self.tag != "article"]
+        usual = [c for c in self.children if c.support >= _USUAL_SHARE * self.support]
+        leading = self._leading_boxes(usual)
+        boxes = leading + [box for box in self._leading_boxes(self.children) if box not in leading]
+        if leading:
+            boxes += self._stand_ins(boxes)
+        elif self.weight and sum(box.support for box in boxes) < self.support:
+            yield self
+        for box in boxes:
+            yield from box.slots()
+
+    def _leading_boxes(self, children: list["_Node"]) -> list["_Node"]:
+        boxes = [c for c in children if c.tag in CONTAINERS and self.tag != "article"]
         per_page = self.weight / self.support
         marked = [b for b in boxes if b.article_weight > _RECORD_WEIGHT * per_page * b.support]
         # Pages that mark no article may have another layout, with a box of their own.
         nb_unmarked = self.support - sum(box.support for box in marked)
-        has_own_text = any(c.weight and (c.tag == "p" or c.tag in HEADINGS) for c in self.children)
-        boxes = marked + [
+        has_own_text = any(c.weight and (c.tag == "p" or c.tag in HEADINGS) for c in children)
+        return marked + [
             box
             for box in boxes
             if (self.tag == "body" or not has_own_text)
             and not (box.repeats or box in marked or box.support > nb_unmarked)
             and box.weight > _LEADING_SHARE * per_page * box.support
         ]
-        if not boxes and self.weight:
-            yield self
-        for box in boxes:
-            yield from box.slots()
+
+    def _stand_ins(self, boxes: list["_Node"]) -> list["_Node"]:
+        """The boxes that lead on the pages that fill none of `boxes`, however short those are."""
+        nb_rest = self.support - sum(box.support - box.nb_empty for box in boxes)
+        taken = set(boxes)
+        others = [child for child in self.children if child not in taken]
+        beside = (self.prose + sum(c.weight for c in others if c.support > nb_rest)) / self.support
+        return [
+            box
+            for box in others
+            if box.tag in CONTAINERS
+            and not (box.repeats or box.support > nb_rest)
+            and box.weight > _LEADING_SHARE * (box.weight + beside * box.support)
+        ]
+
+
+def _tag(path: str) -> str:
+    return path.rpartition("/")[2].partition(".")[0]
 
 
 def _parent(path: str) -> str:
     return path.rpartition("/")[0]
 
 
+def _ancestors(path: str) -> Iterator[str]:
+    while path:
+        path = _parent(path)
+        yield path
+
+
+def outer_skeleton(tokens: Sequence[Token]) -> list[str]:
+    """The paths of a page's outermost boxes, below those that only wrap all the others."""
+    boxes = defaultdict(set)
+    for token in tokens:
+        if token.text is None and not token.is_furniture and _tag(token.path) in CONTAINERS:
+            boxes[_parent(token.path)].add(token.path)
+    path = ""
+    while _tag(path) != "article" and boxes[path]:
+        if len(boxes[path]) > 1:
+            return sorted(boxes[path])
+        (path,) = boxes[path]
+    return [path]
+
+
 def nest_classes(members: Iterable[Member], nb_pages: int) -> Template:
     """Build a template from the members of a host's ordered classes.
 
@@ -100,7 +150,8 @@ def nest_classes(members: Iterable[Member], nb_pages: int) -> Template:
         if not parents <= elements.keys() | nodes.keys():
             continue
         for path, token in elements.items():
-            nodes[path] = _Node(path, token.support, token.occurrences > token.support, token.prose)
+            repeats = token.occurrences > token.support
+            nodes[path] = _Node(path, token.support, repeats, token.prose, token.nb_empty)
             nodes[_parent(path)].children.append(nodes[path])
             nodes[_parent(path)].prose -= token.prose
         # Text that fills some of a host's pages and is absent from the rest is a copied article.
@@ -116,6 +167,9 @@ def nest_classes(members: Iterable[Member], nb_pages: int) -> Template:
     nodes[""].prose = 0
 
     slots = sorted(nodes[""].slots(), key=lambda node: (-node.weight / node.support, node.path))
+    # A slot around other slots is for the pages that have none of those.
+    outer = {path for node in slots for path in _ancestors(node.path)}
+    slots.sort(key=lambda node: node.path in outer)
     # Pages without any free text are all copies of one page, which shows no template.
     return Template([node.path for node in slots], [token.key for token in fixed if slots])
 
