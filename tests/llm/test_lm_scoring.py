@@ -54,6 +54,14 @@ def test_held_out_text_scores_near_its_entropy_and_far_above_its_shuffle(spark,
     assert out_of_order < in_order - 2
 
 
+def test_rare_neighbours_that_begin_alike_are_told_apart(spark):
+    texts = ["stone fox", "storm fox", "stove owl", "story owl"]
+    docs = numbered(spark, texts * 10_000).coalesce(1)
+    model = train_language_model(docs, turns=1, masked_share=1, common_words=2)
+    usual, crossed = scores(model, spark, ["stone fox", "stove fox"])
+    assert usual > crossed + 1
+
+
 def test_predictions_for_one_place_add_up_to_one(spark, model):
     vocabulary = [word for choices in GRAMMAR for word in choices]
     assert np.exp(scores(model, spark, vocabulary)).sum() == pytest.approx(1, abs=0.01)

@@ -5,6 +5,9 @@ log-probabilities. The vocabulary is open, so the prediction has two factors: a
 the word's class, and the word has its share of that class's count in the whole corpus. The very
 commonest words are classes of their own, and the others are classed by how they begin.
 
+As a neighbour, a frequent word has a vector of its own. Any other has two: one for how it begins
+and ends, and one for a hash bucket of the whole word.
+
 Words are known by a 64-bit hash. The counts of a fixed number of common words are broadcast, and
 those of all other words are joined, so that no word is ignored and no common word is a join key.
 
@@ -50,6 +53,7 @@ _CAPITALISED_CLASSES = 8
 _CLASSES = _WORD_CLASSES + _LOWER_CASE_CLASSES + _CAPITALISED_CLASSES
 _ENDINGS = (b".!?", b",;:")
 _PADDING = _EMBEDDED_WORDS + _CLASSES * (len(_ENDINGS) + 1)
+_WORD_BUCKETS = 1 << 14
 
 _BATCH = 512
 _LEARNING_RATE = 0.01
@@ -85,18 +89,19 @@ class _Reading:
         )
         by_spelling = _EMBEDDED_WORDS + self.classes + _CLASSES * _endings(self.words.distinct)
         inputs = np.where(ranks < _EMBEDDED_WORDS, ranks, by_spelling)
-        reach = _NEIGHBOURS.max()
-        self._padded = np.insert(
-            inputs[self.words.codes], self.words.bounds.repeat(reach), _PADDING
-        )
+        by_hash = _PADDING + 1 + self.hashes % _WORD_BUCKETS
+        inputs = np.stack([inputs, np.where(ranks < _EMBEDDED_WORDS, _PADDING, by_hash)], axis=1)
+        gaps = self.words.bounds.repeat(_NEIGHBOURS.max())
+        codes = np.insert(self.words.codes, gaps, len(inputs))
+        self._padded = np.vstack([inputs, [_PADDING, _PADDING]]).take(codes, axis=0)
 
     def batches(self, places: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The neighbours and the classes of the words at these places."""
         for start in range(0, len(places), _BATCH):
             masked = places[start : start + _BATCH]
             centres = masked + _NEIGHBOURS.max() * (self.words.owners[masked] + 1)
-            neighbours = self._padded[centres[:, None] + _NEIGHBOURS]
-            yield neighbours, self.classes[self.words.codes[masked]]
+            neighbours = self._padded.take(centres[:, None] + _NEIGHBOURS, axis=0)
+            yield neighbours.reshape(len(masked), -1), self.classes[self.words.codes[masked]]
 
 
 def _spelling_classes(words: pa.StringArray) -> np.ndarray:
@@ -199,8 +204,10 @@ def train_language_model(
         return seen
 
     weights = window_network.initial_weights(
-        _PADDING + 1, len(_NEIGHBOURS), lexicon().class_counts
+        _PADDING + 1 + _WORD_BUCKETS, 2 * len(_NEIGHBOURS), lexicon().class_counts
     )
+    # A bucket says nothing until training has met one of its words.
+    weights["embedding"][-_WORD_BUCKETS:] = 0
     for turn in range(turns):
         dealt = texts.where(F.pmod(F.xxhash64("text"), F.lit(turns)) == turn)
         weights = train_in_tasks(dealt, weights, partial(train, rate=_LEARNING_RATE / (turn + 1)))
