@@ -11,7 +11,7 @@ from tests.llm.gradients import assert_are_gradients, shaken
 from tests.support import assert_same_rows, plan_of, rows_of
 from vitrine.llm import queries, recurrent_network, toxicity
 from vitrine.llm.toxicity import score_toxicity, train_toxicity_model
-from vitrine.llm.toxicity_model import WINDOW_WORDS
+from vitrine.llm.toxicity_model import WINDOW_WORDS, fit_toxicity_model
 from vitrine.session import small_frame
 
 LABELS = "doc_id bigint, toxic int"
@@ -58,6 +58,14 @@ def test_an_insult_is_found_wherever_it_stands_in_a_long_text(model):
         assert 0 <= at - verdict["worst_window"] < WINDOW_WORDS
 
 
+def test_one_training_step_learns_from_every_word_of_a_long_text():
+    words = [f"w{number}" for number in range(20_000)]
+    texts = pa.array([" ".join(words)] * 3 + ["short"])
+    is_toxic = np.array([False, False, False, True])
+    before, after = (fit_toxicity_model(texts, is_toxic, n).weights["words"] for n in (0, 1))
+    assert (before != after)[:-1].any(axis=1).sum() == len(words)
+
+
 def test_characters_give_away_an_unseen_spelling(model):
     (verdict,) = model.score(pa.array([prose(40, -2000) + " snarfishness"])).to_pylist()
     assert verdict["score"] > 0.5

@@ -2,7 +2,7 @@
 
 A word enters as two vectors: its own, if training met it often enough, and one summed from its
 character n-grams, by which unseen spellings resemble known ones. A label says only that something
-in a document is toxic, so training judges a bag of its windows by their highest logits.
+in a document is toxic, so training judges the bag of all its windows by their highest logits.
 """
 
 import string
@@ -28,10 +28,13 @@ _WINDOWS_PER_PASS = 512
 
 _MIN_DOCUMENTS = 3
 _BAGS_PER_STEP = 24
-_WINDOWS_PER_BAG = 8
 _LEARNING_RATE = 0.03
 _PRIOR = 0.15
 
+# A bag's odds are the mean of its windows' up to this many. Beyond, they add up, so that clean
+# windows do not dilute a toxic one.
+_AVERAGED_WINDOWS = 8
+
 # This large, it keeps Adam from magnifying the faint gradients of rare words and memorising them.
 _EPSILON = 1e-3
 
@@ -59,6 +62,11 @@ class _Reading:
         # Beyond the end of a short text stands one more form, whose vectors are zero.
         self.windows = np.append(self.tokens, len(self.forms))[np.where(self.is_word, places, -1)]
 
+    def passes(self) -> list[slice]:
+        """All windows, in the portions that the network reads at once."""
+        firsts = range(0, len(self.starts), _WINDOWS_PER_PASS)
+        return [slice(first, first + _WINDOWS_PER_PASS) for first in firsts]
+
     def grams(self) -> tuple[np.ndarray, np.ndarray]:
         """The hash buckets of the forms' byte n-grams, with the form that each belongs to."""
         data, bounds = utf8_bytes(pc.binary_join_element_wise("", self.forms, "", " "))
@@ -82,29 +90,28 @@ class ToxicityModel:
         """Each text's `score`, that of its worst window, and the word at which that one starts."""
         reading = _Reading(texts)
         vectors = self._embed(self._word_rows(reading), *reading.grams())
-        logits = np.empty(len(reading.starts))
-        for first in range(0, len(logits), _WINDOWS_PER_PASS):
-            chosen = slice(first, first + _WINDOWS_PER_PASS)
-            logits[chosen] = self._pass(reading, vectors, chosen).logits
+        logits = self._logits(reading, vectors)
         worst = np.lexsort((-logits, members_of(reading.nb_windows)[0]))[reading.first_windows]
         return records(score=sigmoid(logits[worst]), worst_window=reading.starts[worst])
 
-    def gradients(
-        self, texts: pa.StringArray, labels: np.ndarray, generator: np.random.Generator
-    ) -> Weights:
-        """The gradient of the log loss on one random bag of each text's windows."""
+    def gradients(self, texts: pa.StringArray, labels: np.ndarray) -> Weights:
+        """The gradient of the log loss on all the windows of each text."""
         reading = _Reading(texts)
         rows, (buckets, owners) = self._word_rows(reading), reading.grams()
-        spread = np.arange(_WINDOWS_PER_BAG)[:, None] + generator.random(len(texts))
-        bags = reading.first_windows + (spread / _WINDOWS_PER_BAG * reading.nb_windows).astype(int)
-        network = self._pass(reading, self._embed(rows, buckets, owners), bags.ravel())
-
-        logits = network.logits.reshape(bags.shape)
-        errors = sigmoid(np.logaddexp.reduce(logits) - np.log(_WINDOWS_PER_BAG)) - labels
-        by_logit = (softmax(logits) * errors / len(texts)).astype(logits.dtype)
-        gradients, by_input = network.backward(by_logit.ravel())
-        tokens = reading.windows[:, bags.ravel()].ravel()
-        by_form = sum_rows(by_input.mT.reshape(len(tokens), -1), tokens, len(rows) + 1)[:-1]
+        vectors = self._embed(rows, buckets, owners)
+
+        logits, bags = self._logits(reading, vectors), members_of(reading.nb_windows)[0]
+        pooled = np.logaddexp.reduceat(logits, reading.first_windows)
+        averaged = np.minimum(reading.nb_windows, _AVERAGED_WINDOWS)
+        errors = sigmoid(pooled - np.log(averaged)) - labels
+        by_logit = (np.exp(logits - pooled[bags]) * errors[bags] / len(texts)).astype(vectors.dtype)
+
+        gradients, by_form = {}, np.zeros_like(vectors[:-1])
+        for chosen in reading.passes():
+            part, by_input = self._pass(reading, vectors, chosen).backward(by_logit[chosen])
+            gradients = {name: gradients.get(name, 0) + part[name] for name in part}
+            tokens = reading.windows[:, chosen].ravel()
+            by_form += sum_rows(by_input.mT.reshape(len(tokens), -1), tokens, len(vectors))[:-1]
         return gradients | {
             "words": sum_rows(by_form[:, :_EMBEDDING], rows, len(self.vocabulary)),
             "grams": sum_rows(
@@ -121,8 +128,12 @@ class ToxicityModel:
         vectors = np.hstack([self.weights["words"][rows], spellings * _GRAM_WEIGHT])
         return np.pad(vectors, ((0, 1), (0, 0)))
 
+    def _logits(self, reading: _Reading, vectors: np.ndarray) -> np.ndarray:
+        parts = [self._pass(reading, vectors, chosen).logits for chosen in reading.passes()]
+        return np.concatenate([[], *parts])
+
     def _pass(
-        self, reading: _Reading, vectors: np.ndarray, chosen: np.ndarray | slice
+        self, reading: _Reading, vectors: np.ndarray, chosen: slice
     ) -> recurrent_network.Pass:
         inputs = vectors.take(reading.windows[:, chosen], axis=0).mT
         return recurrent_network.Pass(self.weights, inputs, reading.is_word[:, chosen])
@@ -148,7 +159,7 @@ def fit_toxicity_model(texts: pa.StringArray, is_toxic: np.ndarray, steps: int)
     chances = np.where(is_toxic, 1 / is_toxic.sum(), 2 / (~is_toxic).sum()) / 3
     for step in range(steps):
         chosen = generator.choice(len(texts), _BAGS_PER_STEP, p=chances)
-        gradients = model.gradients(texts.take(chosen), is_toxic[chosen], generator)
+        gradients = model.gradients(texts.take(chosen), is_toxic[chosen])
         optimiser.step(gradients, _LEARNING_RATE * (1 - step / steps))
     return model
 
