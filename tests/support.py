@@ -1,7 +1,7 @@
 """Helpers for comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
@@ -78,3 +78,12 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
 def plan_of(rows: DataFrame) -> str:
     """The physical plan, as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_and_shuffle(spark: SparkSession, job: Callable[[], DataFrame]) -> tuple[list[tuple], int]:
+    """The rows that `job` returns, and the bytes that the local executor shuffles for them."""
+    metrics = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem()
+    executor = metrics.getSourcesByName("executor").head().metricRegistry()
+    written = executor.getCounters()["shuffleBytesWritten"]
+    before = written.getCount()
+    return rows_of(job()), written.getCount() - before

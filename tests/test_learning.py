@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import export, product
-from tests.support import assert_same_rows, rows_of, settings
+from tests.support import assert_same_rows, rows_and_shuffle, rows_of, settings
 from vitrine.functions.ingredients import ingredient_set
 from vitrine.learning.category import suggest_categories
 from vitrine.learning.examples import choose_held_out
@@ -23,7 +23,7 @@ from vitrine.learning.formula_families import (
 from vitrine.learning.price import estimate_prices
 from vitrine.learning.queries import prediction_quality
 from vitrine.learning.sensitive_skin import estimate_sensitive_skin
-from vitrine.session import small_frame
+from vitrine.session import ROWS_PER_TASK, small_frame
 from vitrine.storage.scratch import materialize
 from vitrine.transform.cleaning import clean
 from vitrine.transform.queries import clean_products
@@ -214,3 +214,25 @@ def test_families_are_alike_within_and_the_same_in_any_partitioning(spark, produ
     assert all(len(items) < 3 for items in families.pop(None))
     pairs = [pair for formulas in families.values() for pair in combinations(formulas, 2)]
     assert len(pairs) > 500 and fmean(len(a & b) / len(a | b) for a, b in pairs) > 0.7
+
+
+@pytest.mark.parametrize("rows_per_task", [500, ROWS_PER_TASK.default])
+def test_formulas_from_few_ingredients_are_linked_without_shuffling_strangers(spark, rows_per_task):
+    rng = random.Random(3)
+    sets = [set(rng.sample(range(40), rng.randint(3, 14))) for _ in range(3000)]
+    sets += [{*range(100, 100 + rng.randint(2, 4)), rng.randrange(110, 150)} for _ in range(150)]
+    formulas = small_frame(
+        spark,
+        [(at, sorted(members), "") for at, members in enumerate(sets)],
+        "id bigint, members array<bigint>, name string",
+    )
+    links = [
+        link
+        for (one, a), (other, b) in combinations(enumerate(sets), 2)
+        if 8 * len(a & b) >= 3 * (len(a) + len(b))
+        for link in [(one, other), (other, one)]
+    ]
+    with settings(spark, {ROWS_PER_TASK.key: rows_per_task}):
+        found, nb_bytes = rows_and_shuffle(spark, lambda: _find_links(formulas))
+    assert sorted(found) == sorted(links)
+    assert nb_bytes < 700 * len(sets)

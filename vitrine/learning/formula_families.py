@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from vitrine.analytics.prices import has_finite_price
 from vitrine.functions.ingredients import ingredient_hashes, similarity
+from vitrine.functions.text import fingerprint
 from vitrine.operators.components import connected_components
 from vitrine.operators.joins import LookupJoin, join_lookup
-from vitrine.operators.similar_sets import candidate_pairs
+from vitrine.operators.similar_sets import similar_pairs
 from vitrine.storage.scratch import materialize
 
 # Shorter lists are mostly placeholders such as "See the box".
@@ -37,12 +38,23 @@ def assign_families(products: DataFrame) -> DataFrame:
         .groupBy("members")
         .agg(F.min("row_id").alias("id"), F.min_by("name", "row_id").alias("name"))
     )
-    cores = _choose_cores(materialize(_find_links(formulas)), formulas)
-    everyone = formulas.join(cores, "id", "left").selectExpr("id", "coalesce(other, id) AS other")
-    families = _compare(everyone, formulas).selectExpr(
-        "members", "other AS family_id", "other_name AS family_name", "similarity"
+    links = materialize(_find_links(formulas))
+    linked = materialize(join_lookup(formulas, links.select("id").distinct(), ["id"]))
+    followers = _compare(_choose_cores(links, linked).where("id != other"), linked)
+
+    formula = fingerprint("members").alias("formula")
+    families = (
+        formulas.select(formula, "id", "name")
+        .join(followers.select("id", "other", "other_name", "similarity"), "id", "left")
+        .selectExpr(
+            "formula",
+            "coalesce(other, id) AS family_id",
+            "if(other IS NULL, name, other_name) AS family_name",
+            "coalesce(similarity, 1D) AS similarity",
+        )
     )
-    return materialize(join_lookup(listed, families, ["members"], "left").drop("name", "members"))
+    keyed = listed.select(formula, "*").drop("name", "members")
+    return materialize(join_lookup(keyed, families, ["formula"], "left").drop("formula"))
 
 
 def _compare(pairs: DataFrame, formulas: DataFrame) -> DataFrame:
@@ -54,8 +66,7 @@ def _compare(pairs: DataFrame, formulas: DataFrame) -> DataFrame:
 
 def _find_links(formulas: DataFrame) -> DataFrame:
     """All pairs of `id` and `other` that are similar enough, in both directions."""
-    candidates = candidate_pairs(formulas, LINK_SIMILARITY)
-    links = _compare(candidates, formulas).where(F.col("similarity") >= LINK_SIMILARITY)
+    links = similar_pairs(formulas, LINK_SIMILARITY)
     return links.selectExpr("stack(2, id, other, other, id) AS (id, other)")
 
 

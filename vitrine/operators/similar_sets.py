@@ -1,59 +1,87 @@
-"""Candidates for similar sets by a prefix filter, which misses no similar pair.
+"""All pairs of similar sets, by a prefix filter that misses none.
 
 With every set ordered from its rarest member on, two sets that overlap enough have their first
-common members near the start of both. See Xiao et al., "Efficient Similarity Joins for Near
-Duplicate Detection", 2008, and Wang, Li and Feng, "Can We Beat the Prefix Filtering?", 2012.
+common member near the start of both. Members are dealt into cells, a set goes to the cells of its
+leading members, and sets are compared where they meet. Only pairs that hold ever leave a task. See
+Vernica, Carey and Li, "Efficient Parallel Set-Similarity Joins Using MapReduce", 2010.
 """
 
+import math
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.operators.joins import join_lookup
-from vitrine.operators.pairs import tiled_join
+from vitrine.operators.joins import every_salt, join_lookup
+from vitrine.operators.ordering import with_row_number
+from vitrine.operators.set_tile import ROUNDING, SetTile
+from vitrine.session import ROWS_PER_TASK, shuffle_partitions
 from vitrine.storage.scratch import materialize
 
-# Far fewer strangers share two rare members than one, but a long set has too many such pairs. Two
-# sets meet on single members if the smaller one is longer than this. Neither way loses a pair.
-_LONGEST_PAIRED = 50
+# These decide how the work is cut up, and never what is found.
+_SMALLEST_CELL = 250
+_CELLS_PER_TASK = 4
+_USUAL_MOST_CELLS = 64
 
 
-def candidate_pairs(sets: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of `id` and `other`, each once, among them all with a Jaccard index of `threshold`.
+def similar_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of `id` and `other`, each once, with a Jaccard index of at least `threshold`.
 
-    `sets` should be stored. It has a unique `id`, and distinct `members`, so many that any two
-    similar sets share at least two.
+    `sets` should be stored. It has a unique bigint `id`, and distinct `members`.
     """
-    members = sets.select("id", F.explode("members").alias("member"))
-    counted = join_lookup(members, members.groupBy("member").count(), ["member"])
-    rarest_first = F.expr("sort_array(collect_list(struct(count, member))).member AS members")
-    ordered = counted.groupBy("id").agg(rarest_first)
-    ordered = materialize(ordered.withColumn("size", F.size("members")))
-
-    is_long = f"size > {_LONGEST_PAIRED}"
-    may_meet_short = f"{_overlap_sql(threshold)} <= {_LONGEST_PAIRED}"
-    smaller = _keys(ordered, 2 * threshold / (1 + threshold), is_long, f"NOT {is_long}")
-    larger = _keys(ordered, threshold, is_long, may_meet_short)
-    most_shared = F.least("reach", "other_reach")
-    return (
-        tiled_join(smaller, larger.toDF("other", "other_size", "key", "other_reach"), ["key"])
-        .where("size < other_size OR (size = other_size AND id < other)")
-        .where(most_shared / (F.col("size") + F.col("other_size") - most_shared) >= threshold)
-        .select("id", "other")
-        .distinct()
-    )
+    spark = sets.sparkSession
+    nb_leading = F.size("members") - F.ceil(F.col("size") * threshold - ROUNDING) + 1
+    ranked = materialize(_rarest_first(sets).withColumn("nb_leading", nb_leading))
+    ranked = ranked.where("nb_leading > 0")
+
+    cell_size = max(ROWS_PER_TASK.get(spark), _SMALLEST_CELL)
+    load = ranked.selectExpr(f"sum(least(nb_leading, {_USUAL_MOST_CELLS}) * size(members))")
+    nb_cells = max(math.ceil((load.first()[0] or 0) / cell_size), shuffle_partitions(spark))
+    nb_tasks = max(nb_cells // _CELLS_PER_TASK, shuffle_partitions(spark))
+
+    def compare(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        held = SetTile(pa.Table.from_batches(batches), threshold)
+        yield from held.similar_pairs(held.members % nb_cells == key[0].as_py())
+
+    tile = ["cell", "low_part", "high_part"]
+    copies = _in_tiles(_in_cells(ranked, nb_cells), _CELLS_PER_TASK * cell_size)
+    tiles = copies.repartition(nb_tasks, *tile).groupBy(tile)
+    return tiles.applyInArrow(compare, "id bigint, other bigint").distinct()
 
 
-def _overlap_sql(share: float) -> str:
-    """The fewest members that make `share` of a set. A rounding error can only lower it."""
-    return f"int(ceil(size * {share}D - 1e-6))"
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    """Each set's `size`, and the `members` that other sets have too, as sorted ranks of rarity."""
+    members = sets.select("id", F.size("members").alias("size"), F.explode("members").alias("item"))
+    repeated = members.groupBy("item").count().where("count > 1")
+    ranks = with_row_number(repeated, "rank", ["count", "item"]).drop("count")
+    # Ranks make up most of what is shuffled, so they take the narrowest type that holds them.
+    kind = "smallint" if ranks.count() < 1 << 15 else "int"
+    ranked = join_lookup(members, ranks, ["item"]).groupBy("id", "size")
+    return ranked.agg(F.expr(f"sort_array(collect_list({kind}(rank))) AS members"))
 
 
-def _keys(ordered: DataFrame, share: float, has_singles: str, has_pairs: str) -> DataFrame:
-    """Each `key` with which an overlap of `share` of a set can begin, and its greatest `reach`."""
-    places = f"sequence(0, size - {_overlap_sql(share)})"
-    single = "struct(xxhash64(members[i]) AS key, size - i AS reach)"
-    pair = "struct(xxhash64(members[j], get(members, i + 1)) AS key, size - i AS reach)"
-    singles = f"transform({places}, i -> {single})"
-    pairs = f"flatten(transform({places}, i -> transform(sequence(0, i), j -> {pair})))"
-    keys = f"concat(if({has_singles}, {singles}, array()), if({has_pairs}, {pairs}, array()))"
-    return ordered.selectExpr("id", "size", f"inline({keys})")
+def _in_cells(ranked: DataFrame, nb_cells: int) -> DataFrame:
+    """A copy of a set for each `cell` of its leading members, from just before the first there."""
+    cells = F.expr(f"transform(slice(members, 1, int(nb_leading)), rank -> rank % {nb_cells})")
+    start = "greatest(int(array_position(cells, cell)) - 1, 1)"
+    return (
+        ranked.withColumn("cells", cells)
+        .withColumn("cell", F.explode(F.array_distinct("cells")))
+        .selectExpr("cell", "id", "size", f"slice(members, {start}, size(members)) AS members")
+    )
+
+
+def _in_tiles(copies: DataFrame, part_size: int) -> DataFrame:
+    """Cut a crowded cell into parts of `part_size` members, every two of which share a tile."""
+    nb_parts = F.ceil(F.sum(F.size("members")) / part_size).cast("int")
+    crowded = copies.groupBy("cell").agg(nb_parts.alias("nb_parts")).where("nb_parts > 1")
+    return (
+        join_lookup(copies, crowded, ["cell"], "left")
+        .withColumn("part", F.expr("int(pmod(xxhash64(id), coalesce(nb_parts, 1)))"))
+        .withColumn("met", every_salt(F.col("nb_parts")))
+        .withColumns({"low_part": F.least("part", "met"), "high_part": F.greatest("part", "met")})
+        .drop("nb_parts", "met")
+    )
