@@ -9,7 +9,7 @@ from statistics import fmean, median
 import pytest
 from pyspark.sql import functions as F
 
-from tests.samples import export, product
+from tests.samples import export, product, write_dataset
 from tests.support import assert_same_rows, rows_and_shuffle, rows_of, settings
 from vitrine.functions.ingredients import ingredient_set
 from vitrine.learning.category import suggest_categories
@@ -236,3 +236,19 @@ def test_formulas_from_few_ingredients_are_linked_without_shuffling_strangers(sp
         found, nb_bytes = rows_and_shuffle(spark, lambda: _find_links(formulas))
     assert sorted(found) == sorted(links)
     assert nb_bytes < 700 * len(sets)
+
+
+def watery_records() -> list[dict]:
+    """Products of many categories, all of which share an ingredient."""
+    return [
+        product(row_id=n, label=f"L{n % 400}", name=f"n{n}", ingredients=f"water, a{n % 400}")
+        for n in range(6000)
+    ]
+
+
+def test_the_quality_report_shuffles_little_however_many_categories(spark, tmp_path):
+    records = watery_records()
+    data_dir = write_dataset(tmp_path, {"raw_products": records})
+    found, nb_bytes = rows_and_shuffle(spark, lambda: prediction_quality(spark, data_dir))
+    assert [row[0] for row in found] == ["label", "price", "sensitive"] and found[0][3] > 0.95
+    assert nb_bytes < 500 * len(records)

@@ -1,9 +1,16 @@
 """Suggests a category from a product's name and ingredients, with naive Bayes.
 
-The model is a table of the categories in which each token was seen, so it has room for any number
-of either. A product is scored only for the categories that it shares a token with.
+The model is a table of the categories in which each token was seen. The most used tokens are
+broadcast, as far as there is room, and all others are joined. A product is scored in one task, for
+every category that it shares a token with, and only the best category leaves that task.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +18,29 @@ from vitrine.domain import MISSING_TEXT
 from vitrine.functions.ingredients import ingredient_set
 from vitrine.learning.examples import Evaluation, Prediction, name_words, split_examples
 from vitrine.operators.joins import LookupJoin
+from vitrine.operators.ordering import with_row_number, with_running_total
+from vitrine.session import BROADCAST_BYTES
 from vitrine.storage.scratch import materialize
 
 _SMOOTHING = 0.1
 
+_TOKEN_BYTES = 16
+_ENTRY_BYTES = 8
+_SCORES_AT_ONCE = 1 << 17
+
+
+class _Model(NamedTuple):
+    """Each class's log `prior` and log-likelihood of an `unseen` token, and the broadcast tokens.
+
+    The `entries` of the sorted `tokens` lie between `bounds`, each a class and its gain.
+    """
+
+    prior: np.ndarray
+    unseen: np.ndarray
+    tokens: np.ndarray
+    bounds: np.ndarray
+    entries: np.ndarray
+
 
 def suggest_categories(products: DataFrame) -> Prediction:
     """`predicted_label` for every product, learned from those with a label that is not blank.
@@ -32,27 +58,33 @@ def suggest_categories(products: DataFrame) -> Prediction:
 
 def _classify(examples: DataFrame) -> DataFrame:
     training = examples.where("is_training")
-    classes = materialize(
-        training.groupBy("label").agg(
-            F.min("row_id").alias("class"),
-            F.count("*").alias("nb_rows"),
-            F.sum(F.size("tokens")).alias("nb_tokens"),
-        )
+    labels = training.groupBy("label").agg(
+        F.min("row_id").alias("first_row"),
+        F.count("*").alias("nb_rows"),
+        F.sum(F.size("tokens")).alias("nb_tokens"),
     )
+    # Of equal scores the lowest class wins, which is the label that appeared last.
+    classes = with_row_number(labels, "class", [F.desc("first_row"), "label"])
+    classes = materialize(classes.withColumn("class", F.expr("int(class - 1)")))
+    commonest = classes.orderBy(F.desc("nb_rows"), "label").first()
+    if commonest is None:
+        return examples.withColumn("predicted_label", F.lit(MISSING_TEXT))
+
     evidence = materialize(_evidence(training, classes))
-    uses = examples.selectExpr("row_id", "explode(tokens) AS token")
-    known = LookupJoin(uses, ["token"], evidence).join(evidence)
-    best = (
-        known.groupBy("row_id")
-        .agg(F.count("*").alias("nb_known"))
-        .join(_sum_evidence(known), "row_id")
-        .groupBy("row_id")
-        .agg(F.expr("max_by(class, struct(prior + nb_known * unseen + gain, class)) AS class"))
-    )
+    # A plain tuple, which executors can unpickle without this package.
+    model = examples.sparkSession.sparkContext.broadcast(tuple(_gather_model(evidence, classes)))
+    fallback = commonest["class"]
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            best = pa.array(_best_classes(batch, _Model(*model.value), fallback))
+            yield batch.select(["row_id", "label", "held_out"]).append_column("class", best)
+
+    rows = examples.select("row_id", "label", "held_out", "tokens")
+    schema = rows.drop("tokens").withColumn("class", F.lit(None).cast("int")).schema
+    best = _with_joined_evidence(rows, evidence).mapInArrow(choose, schema)
     names = classes.selectExpr("class", "label AS predicted_label")
-    commonest = classes.orderBy(F.desc("nb_rows"), "label").first()
-    predicted = examples.join(LookupJoin(best, ["class"], names).join(names), "row_id", "left")
-    return predicted.fillna({"predicted_label": commonest.label if commonest else MISSING_TEXT})
+    return LookupJoin(best, ["class"], names).join(names)
 
 
 def _log_sql(value: str) -> str:
@@ -61,24 +93,84 @@ def _log_sql(value: str) -> str:
 
 
 def _evidence(training: DataFrame, classes: DataFrame) -> DataFrame:
-    """Per `token`: the `classes` that have it.
-
-    Each comes with its log `prior`, its log-likelihood of an `unseen` token, and this one's `gain`.
-    """
+    """Per `token`: the `classes` that have it, each with its `gain`, and if it `is_broadcast`."""
     uses = training.selectExpr("label", "explode(tokens) AS token")
     counts = materialize(uses.groupBy("token", "label").count())
-    spare = _SMOOTHING * counts.select("token").distinct().count()
-    entry = f"""struct(
-        class, {_log_sql("nb_rows")} AS prior,
-        {_log_sql(f"{_SMOOTHING}D / (nb_tokens + {spare}D)")} AS unseen,
-        {_log_sql(f"1 + count / {_SMOOTHING}D")} AS gain)"""
+    entry = f"struct(class, int({_log_sql(f'1 + count / {_SMOOTHING}D')}) AS gain)"
     weighed = LookupJoin(counts, ["label"], classes).join(classes)
-    return weighed.groupBy("token").agg(F.expr(f"collect_list({entry}) AS classes"))
+    tokens = weighed.groupBy("token").agg(
+        F.expr(f"collect_list({entry}) AS classes"), F.sum("count").alias("nb_uses")
+    )
+    size = _TOKEN_BYTES + _ENTRY_BYTES * F.size("classes")
+    ranked = with_running_total(materialize(tokens), "bytes", size, [F.desc("nb_uses"), "token"])
+    fits = F.col("bytes") <= BROADCAST_BYTES.get(training.sparkSession)
+    return ranked.select("token", "classes", fits.alias("is_broadcast"))
+
+
+def _gather_model(evidence: DataFrame, classes: DataFrame) -> _Model:
+    spare = _SMOOTHING * max(evidence.count(), 1)
+    unseen = _log_sql(f"{_SMOOTHING}D / (coalesce(nb_tokens, 0) + {spare}D)")
+    odds = classes.selectExpr("class", f"{_log_sql('nb_rows')} AS prior", f"{unseen} AS unseen")
+    odds = odds.toArrow().sort_by("class")
+    common = evidence.where("is_broadcast").toArrow().sort_by("token")
+    lists = common["classes"].combine_chunks()
+    return _Model(
+        odds["prior"].to_numpy(),
+        odds["unseen"].to_numpy(),
+        common["token"].to_numpy(),
+        _bounds(lists),
+        _entries(lists),
+    )
+
+
+def _with_joined_evidence(rows: DataFrame, evidence: DataFrame) -> DataFrame:
+    """Add `joined`: the `classes` of each of a row's known tokens that are not broadcast."""
+    rare = evidence.where("NOT is_broadcast").drop("is_broadcast")
+    if rare.isEmpty():
+        return rows.withColumn("joined", F.array().cast(f"array<{dict(rare.dtypes)['classes']}>"))
+    common = F.broadcast(evidence.where("is_broadcast").select("token"))
+    uses = rows.selectExpr("row_id", "explode(tokens) AS token").join(common, "token", "left_anti")
+    known = LookupJoin(uses, ["token"], rare).join(rare).groupBy("row_id")
+    return rows.join(known.agg(F.collect_list("classes").alias("joined")), "row_id", "left")
 
 
-def _sum_evidence(known: DataFrame) -> DataFrame:
-    entries = known.select("row_id", F.inline("classes"))
-    return entries.groupBy("row_id", "class", "prior", "unseen").agg(F.sum("gain").alias("gain"))
+def _bounds(lists: pa.ListArray) -> np.ndarray:
+    return np.insert(np.cumsum(lists.value_lengths().fill_null(0).to_numpy()), 0, 0)
+
+
+def _entries(lists: pa.ListArray) -> np.ndarray:
+    return np.stack([field.to_numpy() for field in lists.flatten().flatten()], axis=1)
+
+
+def _best_classes(rows: pa.RecordBatch, model: _Model, fallback: int) -> np.ndarray:
+    """Each row's likeliest class among those that it shares a token with, else `fallback`."""
+    tokens, joined = rows["tokens"].flatten().to_numpy(), rows["joined"].flatten()
+    starts, ends = (
+        model.bounds[np.searchsorted(model.tokens, tokens, side)] for side in ("left", "right")
+    )
+    token_bounds, joined_bounds = _bounds(rows["tokens"]), _bounds(rows["joined"])
+
+    def per_row(values: np.ndarray) -> np.ndarray:
+        return np.diff(np.insert(np.cumsum(values), 0, 0)[token_bounds])
+
+    nb_known = per_row(starts < ends) + np.diff(joined_bounds)
+    rare, rare_bounds = _entries(joined), _bounds(joined)[joined_bounds]
+    nb_entries = np.stack([per_row(ends - starts), np.diff(rare_bounds)])
+
+    nb_classes, best = len(model.prior), np.empty(len(rows), np.int32)
+    portions = np.cumsum(nb_entries.sum(axis=0) + nb_classes) // _SCORES_AT_ONCE
+    for first, last in pairwise([*np.flatnonzero(np.diff(portions, prepend=-1)), len(rows)]):
+        used = slice(token_bounds[first], token_bounds[last])
+        spans = zip(starts[used].tolist(), ends[used].tolist())
+        common = (model.entries[start:end] for start, end in spans)
+        classes, gains = np.concatenate([*common, rare[rare_bounds[first] : rare_bounds[last]]]).T
+        lines = np.tile(np.arange(last - first) * nb_classes, 2)
+        cells = np.repeat(lines, nb_entries[:, first:last].ravel()) + classes
+        gains = np.bincount(cells, gains, (last - first) * nb_classes).reshape(-1, nb_classes)
+        scores = model.prior + nb_known[first:last, None] * model.unseen + gains
+        winners = np.where(gains > 0, scores, -np.inf).argmax(axis=1)
+        best[first:last] = np.where(nb_known[first:last] > 0, winners, fallback)
+    return best
 
 
 def _evaluate(held_out: DataFrame) -> Evaluation:
