@@ -21,7 +21,7 @@ from vitrine.learning.formula_families import (
     with_comparison,
 )
 from vitrine.learning.price import estimate_prices
-from vitrine.learning.queries import prediction_quality
+from vitrine.learning.queries import formula_group_categories, prediction_quality
 from vitrine.learning.sensitive_skin import estimate_sensitive_skin
 from vitrine.session import ROWS_PER_TASK, small_frame
 from vitrine.storage.scratch import materialize
@@ -252,3 +252,21 @@ def test_the_quality_report_shuffles_little_however_many_categories(spark, tmp_p
     found, nb_bytes = rows_and_shuffle(spark, lambda: prediction_quality(spark, data_dir))
     assert [row[0] for row in found] == ["label", "price", "sensitive"] and found[0][3] > 0.95
     assert nb_bytes < 500 * len(records)
+
+
+def test_categories_of_families_are_compared_without_shuffling_strangers(spark, tmp_path):
+    rng = random.Random(4)
+    formulas = [[f"i{n}" for n in rng.sample(range(100), 24)] for _ in range(1500)]
+    records = [
+        product(row_id=2 * at + cut, label=label, ingredients=", ".join(formula[cut:]))
+        for at, formula in enumerate(formulas)
+        for cut, label in enumerate(["Cream", "Balm"])
+    ]
+    data_dir = write_dataset(tmp_path, {"raw_products": records})
+    columns = ["family_id", "categorie", "family_products", "category_products"]
+    found, nb_bytes = rows_and_shuffle(
+        spark, lambda: formula_group_categories(spark, data_dir).select(columns)
+    )
+    expected = [(first, label, 2, 1) for first in range(0, 3000, 2) for label in ("Balm", "Cream")]
+    assert sorted(found) == expected
+    assert nb_bytes < 3000 * len(records)
