@@ -23,7 +23,7 @@ from vitrine.learning.formula_families import (
 from vitrine.learning.price import estimate_prices
 from vitrine.learning.queries import formula_group_categories, prediction_quality
 from vitrine.learning.sensitive_skin import estimate_sensitive_skin
-from vitrine.session import ROWS_PER_TASK, small_frame
+from vitrine.session import BROADCAST_BYTES, ROWS_PER_TASK, small_frame
 from vitrine.storage.scratch import materialize
 from vitrine.transform.cleaning import clean
 from vitrine.transform.queries import clean_products
@@ -270,3 +270,37 @@ def test_categories_of_families_are_compared_without_shuffling_strangers(spark,
     expected = [(first, label, 2, 1) for first in range(0, 3000, 2) for label in ("Balm", "Cream")]
     assert sorted(found) == expected
     assert nb_bytes < 3000 * len(records)
+
+
+def test_scores_for_each_category_are_not_shuffled(spark):
+    products = clean(export(spark, *watery_records()))
+    found, nb_bytes = rows_and_shuffle(spark, lambda: suggest_categories(products).rows)
+    assert fmean(label == predicted for _, label, predicted, _ in found) > 0.95
+    assert nb_bytes < 500 * len(found)
+
+
+@pytest.mark.parametrize("room", [-1, 1500, BROADCAST_BYTES.default])
+def test_categories_are_those_of_naive_bayes_however_much_is_broadcast(spark, room):
+    rng = random.Random(8)
+    tokens = [{f"i{rng.randrange(90)}" for _ in range(rng.randrange(6))} for _ in range(400)]
+    records = [
+        product(label=rng.choice([*"AABCDEFG", None]), brand=f"b{at}", name="", ingredients=text)
+        for at, text in enumerate(map(",".join, tokens))
+    ]
+    with settings(spark, {BROADCAST_BYTES.key: room}):
+        rows = sorted(suggest_categories(clean(export(spark, *records))).rows.collect())
+
+    sizes, counts = Counter(), defaultdict(Counter)
+    for row, own in zip(rows, tokens, strict=True):
+        if row.label != "nan" and not row.held_out:
+            sizes[row.label] += 1
+            counts[row.label].update(own)
+    known = set().union(*counts.values())
+
+    def score(label: str, own: set[str]) -> float:
+        total = counts[label].total() + 0.1 * len(known)
+        return sizes[label] * math.prod((counts[label][t] + 0.1) / total for t in own & known)
+
+    for row, own in zip(rows, tokens):
+        scores = {label: score(label, own) for label in sizes if own & set(counts[label])} or sizes
+        assert scores[row.predicted_label] == pytest.approx(max(scores.values()), 1e-4, 0)
