@@ -10,12 +10,13 @@ from statistics import fmean, geometric_mean
 import pytest
 
 from tests.samples import export, product
-from tests.support import assert_same_rows, plan_of, rows_of
+from tests.support import assert_same_rows, plan_of, rows_and_shuffle, rows_of, settings
 from vitrine.analytics import ingredients, prices, queries
 from vitrine.analytics.alternatives import find_alternatives
 from vitrine.analytics.brands import adjust_ratings
 from vitrine.analytics.tiers import fit_tiers
 from vitrine.analytics.variants import find_variants, price_ratios
+from vitrine.session import BROADCAST_BYTES
 from vitrine.storage.scratch import materialize
 from vitrine.transform.cleaning import clean
 from vitrine.transform.queries import clean_products
@@ -191,3 +192,14 @@ def test_the_bridge_adds_no_shuffle_and_no_python(spark, data_dir):
 def test_the_staging_model_prunes_and_pushes_into_the_scan(spark, data_dir):
     plan = plan_of(queries.staging_clean(spark, data_dir))
     assert "PushedFilters: [IsNotNull" in plan and "fact_id" not in plan
+
+
+def test_buckets_of_one_formula_are_shuffled_once_when_nothing_fits_a_broadcast(spark):
+    lists = [", ".join(f"i{formula}-{n}" for n in range(5)) for formula in range(20_000)]
+    imitation = product(brand="Imitator", price="1", ingredients=f"{lists[0]}, extra")
+    raw = export(spark, imitation, *(product(ingredients=text) for text in lists))
+    products = materialize(clean(raw))
+    with settings(spark, {BROADCAST_BYTES.key: -1, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        found, nb_bytes = rows_and_shuffle(spark, lambda: find_alternatives(products))
+    assert found == [(2, 1, 10.0, 1.0, 5 / 6)]
+    assert nb_bytes < 700 * len(lists)

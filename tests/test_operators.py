@@ -16,6 +16,7 @@ from vitrine.operators.joins import LookupJoin, fits_broadcast, join_lookup
 from vitrine.operators.minhash import Banding
 from vitrine.operators.ordering import with_row_number, with_running_total
 from vitrine.operators.pairs import join_unlike, tiled_join
+from vitrine.operators.shared_keys import shared_keys
 from vitrine.session import BROADCAST_BYTES, ROWS_PER_TASK, small_frame
 
 
@@ -176,3 +177,13 @@ def test_banding_keeps_its_miss_rate_at_any_scale(spark, nb_sets):
     # Each pair of sets shares 8 of its 10 members.
     missed = spark.range(4000).where(~F.arrays_overlap(buckets(0), buckets(1))).count()
     assert missed <= 0.01 * 4000
+
+
+def test_shared_keys_are_those_that_several_rows_hold(spark, either_size):
+    rng = random.Random(2)
+    held = [(n, [-(2**63), *rng.sample(range(-9000, 9000), n % 9)]) for n in range(2000)]
+    table = small_frame(spark, [*held, (-1, [])], "id bigint, keys array<bigint>")
+    counts = Counter(key for _, keys in held for key in keys)
+    expected = [(n, key) for n, keys in held for key in keys if counts[key] > 1]
+    assert_same_rows(shared_keys(table.repartition(7), counts.total()), expected)
+    assert shared_keys(table.where("id < 0"), 0).isEmpty()

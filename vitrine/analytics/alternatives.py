@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.ingredients import ingredient_hashes, similarity
 from vitrine.functions.text import fingerprint
-from vitrine.operators.joins import LookupJoin, join_lookup
+from vitrine.operators.joins import LookupJoin
 from vitrine.operators.minhash import Banding
 from vitrine.operators.pairs import join_unlike, tiled_join
+from vitrine.operators.shared_keys import shared_keys
 from vitrine.storage.scratch import materialize
 
 MIN_SIMILARITY = 0.8
@@ -64,12 +65,13 @@ def _distinct_formulas(listed: DataFrame) -> DataFrame:
 
 def _shared_buckets(formulas: DataFrame, min_similarity: float) -> DataFrame:
     """One row per formula and each `bucket` in which it is not alone, as it is in most."""
-    banding = Banding.choose(formulas.count(), min_similarity)
-    entries = formulas.withColumn("band", F.explode(banding.buckets("members"))).select(
-        F.xxhash64("label", "band").alias("bucket"), "id", "size", "sole_brand", "sole_price"
+    nb_formulas = formulas.count()
+    banding = Banding.choose(nb_formulas, min_similarity)
+    keyed = formulas.withColumn("bands", banding.buckets("members")).selectExpr(
+        "id", "transform(bands, band -> xxhash64(label, band)) AS keys"
     )
-    shared = entries.groupBy("bucket").count().where("count > 1").select("bucket")
-    return materialize(join_lookup(entries, shared, ["bucket"], "left_semi"))
+    shared = shared_keys(keyed, nb_formulas * banding.bands).withColumnRenamed("key", "bucket")
+    return materialize(shared.join(formulas.select("id", "size", "sole_brand", "sole_price"), "id"))
 
 
 def _candidates(formulas: DataFrame, min_similarity: float) -> DataFrame:
