@@ -4,13 +4,13 @@ import random
 from datetime import timedelta
 
 from tests.samples import START, export, feed, product, random_feed, update
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_and_shuffle, rows_of, settings
 from vitrine.changes.current import CurrentCatalog
 from vitrine.changes.exports import diff
 from vitrine.changes.history import price_periods
 from vitrine.changes.relisting import find_relistings
 from vitrine.plans.incremental import upsert_brand_keys
-from vitrine.session import small_frame
+from vitrine.session import BROADCAST_BYTES, small_frame
 from vitrine.sources.dataset import read_table
 from vitrine.storage.warehouse import Warehouse
 
@@ -129,3 +129,15 @@ def test_relistings_link_removed_and_added_products_one_to_one(spark, data_dir):
     links = rows_of(find_relistings(old, new))
     assert {(kinds[row[:2]], kinds[row[2:4]]) for row in links} == {("removed", "added")}
     assert len(links) == len({row[:2] for row in links}) == len({row[2:4] for row in links})
+
+
+def test_keys_of_one_product_are_shuffled_once_when_nothing_fits_a_broadcast(spark):
+    rng = random.Random(3)
+    names = ["".join(rng.choices("abcdefghijklmnop", k=100)) for _ in range(4000)]
+    old = export(spark, *(product(name=name, ingredients=name[:9]) for name in names[:2000]))
+    new_names = [names[0][:-1], *names[2000:]]
+    new = export(spark, *(product(name=name, ingredients=name[:9]) for name in new_names))
+    with settings(spark, {BROADCAST_BYTES.key: -1, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        links, nb_bytes = rows_and_shuffle(spark, lambda: find_relistings(old, new))
+    assert [(link[1], link[3]) for link in links] == [(names[0], new_names[0])]
+    assert nb_bytes < 22 * sum(map(len, names))
