@@ -8,6 +8,7 @@ from itertools import permutations
 from statistics import fmean, geometric_mean
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.samples import export, product
 from tests.support import assert_same_rows, plan_of, rows_and_shuffle, rows_of, settings
@@ -16,7 +17,7 @@ from vitrine.analytics.alternatives import find_alternatives
 from vitrine.analytics.brands import adjust_ratings
 from vitrine.analytics.tiers import fit_tiers
 from vitrine.analytics.variants import find_variants, price_ratios
-from vitrine.session import BROADCAST_BYTES
+from vitrine.session import BROADCAST_BYTES, ROWS_PER_TASK
 from vitrine.storage.scratch import materialize
 from vitrine.transform.cleaning import clean
 from vitrine.transform.queries import clean_products
@@ -203,3 +204,20 @@ def test_buckets_of_one_formula_are_shuffled_once_when_nothing_fits_a_broadcast(
         found, nb_bytes = rows_and_shuffle(spark, lambda: find_alternatives(products))
     assert found == [(2, 1, 10.0, 1.0, 5 / 6)]
     assert nb_bytes < 700 * len(lists)
+
+
+def test_ingredient_usage_is_tallied_in_bounded_tasks_even_for_a_huge_brand(spark):
+    lists = [", ".join(f"i{n}" for n in range(first, first + 10)) for first in (0, 5)]
+    records = [
+        product(brand=brand, name=f"n{n}", label=f"L{n % 3}", ingredients=lists[n % 2])
+        for n in range(3000)
+        for brand in ("Huge", f"b{n % 1000}")
+    ]
+    products = clean(export(spark, *records))
+    listed = products.selectExpr("row_id AS id", "brand", "split(ingredients, ', ') AS items")
+    with settings(spark, {ROWS_PER_TASK.key: 1000}):
+        found = rows_of(ingredients.usage(products))
+        tasks = rows_of(ingredients._uses_by_brand(listed).select(F.spark_partition_id()))
+    counts = {f"i{n}": (6000, 1001) if 5 <= n < 10 else (3000, 501) for n in range(15)}
+    assert sorted(found) == sorted((name, *both, 3, 10.0, 4.0) for name, both in counts.items())
+    assert len(tasks) == 60_000 and max(Counter(tasks).values()) <= 5000

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from vitrine.functions.ingredients import ingredient_pieces, ingredient_set
 from vitrine.operators.itemsets import frequent_itemsets
 from vitrine.operators.joins import join_lookup
+from vitrine.session import ROWS_PER_TASK, shuffle_partitions
 from vitrine.storage.scratch import materialize
 
 MIN_SUPPORT = Fraction(2, 100)
 COMMON_SHARE = 0.01
 
+_FEWEST_USES_PER_TASK = 1000
+
 # A frequent-items sketch errs by at most this many times its input over its number of counters.
 _SKETCH_ERROR_FACTOR = 3.5
 _SKETCH_SHARDS = 32
@@ -38,23 +41,53 @@ def bridge(products: DataFrame) -> DataFrame:
 
 def usage(products: DataFrame) -> DataFrame:
     """Per ingredient: the products, brands and categories that use it, and the products' means."""
-    uses = products.withColumn("ingredient", F.explode(ingredient_set()))
-    cells = uses.groupingSets(
-        [("ingredient", "brand"), ("ingredient", "label")], "ingredient", "brand", "label"
-    ).agg(F.count("*").alias("n"), F.sum("price").alias("price"), F.sum("rank").alias("rank"))
+    listed = products.select("brand", "label", "price", "rank", ingredient_set().alias("items"))
+    listed = materialize(listed.withColumn("id", F.monotonically_increasing_id()))
+    uses = listed.withColumn("ingredient", F.explode("items"))
+    cells = uses.groupBy("ingredient", "label").agg(
+        F.count("*").alias("n"), F.sum("price").alias("price"), F.sum("rank").alias("rank")
+    )
+
+    # A brand in one part is counted in its task. Only the names of the large ones go any further.
+    branded = _uses_by_brand(listed).distinct()
+    brands = branded.groupBy("ingredient", F.expr("if(part >= 0, brand, NULL) AS large")).agg(
+        F.count("brand").alias("nb_parts")
+    )
+    brands = brands.selectExpr("ingredient", "if(large IS NULL, nb_parts, 1) AS nb_brands")
 
     def over_categories(column: str) -> Column:
         return F.sum(F.when(F.isnotnull("label"), F.col(column)))
 
-    return cells.groupBy("ingredient").agg(
+    tallies = cells.unionByName(brands, allowMissingColumns=True)
+    return tallies.groupBy("ingredient").agg(
         over_categories("n").alias("nb_produits"),
-        F.count("brand").alias("nb_marques"),
+        F.sum("nb_brands").alias("nb_marques"),
         F.count("label").alias("nb_categories"),
         (over_categories("price") / over_categories("n")).alias("prix_moyen"),
         (over_categories("rank") / over_categories("n")).alias("score_moyen"),
     )
 
 
+def _uses_by_brand(listed: DataFrame) -> DataFrame:
+    """One row per product and `ingredient`, dealt by `brand` and `part` to tasks of bounded size.
+
+    A brand that is too large for one task has parts from 0. Any other has the one part -1.
+    """
+    spark = listed.sparkSession
+    limit = max(ROWS_PER_TASK.get(spark), _FEWEST_USES_PER_TASK)
+    listed = listed.withColumn("key", F.xxhash64("brand"))
+    sizes = materialize(listed.groupBy("key").agg(F.sum(F.size("items")).alias("n")))
+    nb_uses = sizes.agg(F.sum("n")).first()[0] or 0
+    large = sizes.where(F.col("n") > limit).select("key", F.ceil(F.col("n") / limit).alias("parts"))
+    part = F.expr("coalesce(pmod(xxhash64(id), parts), -1)")
+    return (
+        listed.join(F.broadcast(large), "key", "left")
+        .withColumn("part", part)
+        .repartition(max(math.ceil(nb_uses / limit), shuffle_partitions(spark)), "brand", "part")
+        .select("brand", "part", F.explode("items").alias("ingredient"))
+    )
+
+
 def frequent_sets(products: DataFrame, min_support: Fraction = MIN_SUPPORT) -> DataFrame:
     """The sets of two or more ingredients that at least `min_support` of the products contain."""
     sets, nb_products = _mine(products, min_support)
