@@ -1,7 +1,9 @@
 """The product master and its cross-reference."""
 
+import random
+
 from tests.samples import export, product
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_and_shuffle, settings
 from vitrine.plans.master import CROSS_REFERENCE, consolidate
 
 
@@ -22,3 +24,18 @@ def test_gaps_are_filled_and_every_row_leads_to_its_master(spark, warehouse):
         warehouse.read(CROSS_REFERENCE),
         [("old", 1, "new", 2), ("old", 2, "old", 2), ("new", 1, "new", 1), ("new", 2, "new", 2)],
     )
+
+
+def test_long_texts_are_shuffled_once_and_repeats_count_once(spark, warehouse):
+    # The ingredient lists are made up of random digits, which do not compress.
+    rng = random.Random(1)
+    texts = [rng.randbytes(2000).hex() for _ in range(500)]
+    records = [product(name=f"n{n}" * (n % 2), ingredients=text) for n, text in enumerate(texts)]
+    exports = {"only": export(spark, *records, *records[:10])}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        masters, nb_bytes = rows_and_shuffle(
+            spark, lambda: consolidate(exports, warehouse)["row_id", "ingredients", "nb_rows"]
+        )
+    assert sorted(masters) == [(n, text, 1) for n, text in enumerate(texts, start=1)]
+    assert_same_rows(warehouse.read(CROSS_REFERENCE), [("only", n) * 2 for n in range(1, 501)])
+    assert nb_bytes < 1.5 * sum(map(len, texts))

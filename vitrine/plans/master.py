@@ -1,6 +1,6 @@
 """One master record per product from any number of exports, and the way to it from every row."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from vitrine.functions.text import fingerprint, strip
 from vitrine.operators.joins import LookupJoin
 from vitrine.storage.scratch import materialize, scratch_scope
 from vitrine.storage.warehouse import Warehouse
-from vitrine.transform.cleaning import clean
+from vitrine.transform.cleaning import clean, clean_records, record_fields, require_fields
 
 PRODUCT_MASTER = "mart.product_master"
 CROSS_REFERENCE = "mart.product_cross_reference"
@@ -20,6 +20,9 @@ CROSS_REFERENCE = "mart.product_cross_reference"
 _FROM_FIRST_ROW = ("source", "row_id", *PRODUCT_KEY, *MEASURES)
 _FILLED_TEXTS = ("label", "ingredients")
 
+# The halves of a product's fingerprint. Joined as one struct, they would cost another shuffle.
+_PRODUCT = ["high", "low"]
+
 
 def consolidate(exports: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFrame:
     """Replace the master table and its cross-reference, and return the master table.
@@ -30,39 +33,64 @@ def consolidate(exports: Mapping[str, DataFrame], warehouse: Warehouse) -> DataF
     its `source`, `row_id`, names and figures; every other field comes from the first that knows it.
     """
     with scratch_scope(warehouse.spark):
-        rows = materialize(_listings(exports))
-        masters = materialize(_masters(rows))
-        keys = masters.selectExpr("product", "source AS master_source", "row_id AS master_row_id")
-        links = LookupJoin(rows.select("product", "source", "row_id"), ["product"], keys).join(keys)
-        warehouse.store(CROSS_REFERENCE, links.drop("product"))
-        return warehouse.store(PRODUCT_MASTER, masters.drop("product"))
+        rows = materialize(_listings(exports, _clean_keys).select(*_PRODUCT, "age", "row_id"))
+        tallies = materialize(_tallies(rows))
+        keys = tallies.select(*_PRODUCT, "master")
+        links = LookupJoin(rows, _PRODUCT, keys).join(keys)
+        sources = F.lit(list(exports)[::-1])
+        links = links.select(
+            F.get(sources, "age").alias("source"),
+            "row_id",
+            F.get(sources, "master.age").alias("master_source"),
+            F.col("master.row_id").alias("master_row_id"),
+        )
+        warehouse.store(CROSS_REFERENCE, links)
+
+        # A repeat is never the first to know a value, so the long texts need just this one shuffle.
+        masters = _first_values(_listings(exports, clean_records)).join(tallies, _PRODUCT)
+        return warehouse.store(PRODUCT_MASTER, masters.drop(*_PRODUCT, "master"))
+
 
+def _clean_keys(raw: DataFrame) -> DataFrame:
+    """The cleaned rows without their optional fields, for which `_record` stands."""
+    return clean(raw.select("row_id", *PRODUCT_KEY, *MEASURES, "_record"))
 
-def _listings(exports: Mapping[str, DataFrame]) -> DataFrame:
-    """The cleaned rows of all exports, each with its `source`, its `age` and its `product`."""
+
+def _listings(
+    exports: Mapping[str, DataFrame], cleaning: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The rows of all exports after `cleaning`, each with its `source`, `age` and `_PRODUCT`."""
     parts = []
     for age, (source, raw) in enumerate(reversed(list(exports.items()))):
-        absent = (field for field in PRODUCT_FIELDS if field not in raw.columns)
+        require_fields(raw)
+        rows = cleaning(raw.withColumn("_record", fingerprint(*record_fields(raw))))
+        absent = (field for field in PRODUCT_FIELDS if field not in rows.columns)
         unknown = {
             field: F.lit(None).cast("int" if field in SKIN_FLAGS else "string") for field in absent
         }
-        rows = clean(raw).withColumns({"source": F.lit(source), "age": F.lit(age), **unknown})
-        parts.append(rows.select("source", "age", "row_id", *PRODUCT_FIELDS))
+        rows = rows.withColumns({"source": F.lit(source), "age": F.lit(age), **unknown})
+        parts.append(rows.select("source", "age", "row_id", "_record", *PRODUCT_FIELDS))
     keys = {f"{field}_key": spelling_key(field) for field in PRODUCT_KEY}
-    keys["own_key"] = F.expr("if(brand = '' OR name = '', struct(age, row_id), NULL)")
+    keys["own_key"] = F.expr("if(brand = '' OR name = '', struct(age, _record), NULL)")
     keyed = reduce(DataFrame.union, parts).withColumns(keys)
-    return keyed.withColumn("product", fingerprint(*keys)).drop(*keys)
+    return keyed.withColumns({half: fingerprint(*keys)[half] for half in _PRODUCT}).drop(*keys)
 
 
-def _masters(rows: DataFrame) -> DataFrame:
+def _tallies(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(_PRODUCT).agg(
+        F.min(F.struct("age", "row_id")).alias("master"),
+        F.count("*").alias("nb_rows"),
+        F.size(F.collect_set("age")).cast("bigint").alias("nb_sources"),
+    )
+
+
+def _first_values(rows: DataFrame) -> DataFrame:
     def first(value: Column | str, is_known: Column) -> Column:
         return F.min_by(value, F.when(is_known, F.struct("age", "row_id")))
 
-    masters = rows.groupBy("product").agg(
+    masters = rows.groupBy(_PRODUCT).agg(
         first(F.struct(*_FROM_FIRST_ROW), F.lit(True)).alias("first"),
         *(first(text, ~strip(text).isin("", MISSING_TEXT)).alias(text) for text in _FILLED_TEXTS),
         *(first(flag, F.col(flag).isin(0, 1)).cast("int").alias(flag) for flag in SKIN_FLAGS),
-        F.count("*").alias("nb_rows"),
-        F.size(F.collect_set("age")).cast("bigint").alias("nb_sources"),
     )
-    return masters.selectExpr("product", "first.*", "* EXCEPT (product, first)")
+    return masters.select(*_PRODUCT, "first.*", *_FILLED_TEXTS, *SKIN_FLAGS)
