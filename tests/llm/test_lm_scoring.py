@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.corpus import numbered, odd_rows, read_rows, words_of
 from tests.llm.gradients import assert_are_gradients, shaken
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_and_shuffle, rows_of, settings
 from vitrine.llm import queries, window_network
 from vitrine.llm.lm_scoring import train_language_model
 
@@ -107,3 +107,15 @@ def test_empty_table(spark, no_docs):
     model = train_language_model(no_docs)
     assert model.score(no_docs).isEmpty()
     assert math.isfinite(*scores(model, spark, ["never seen"]))
+
+
+def test_a_rare_word_is_looked_up_once_per_text_and_scored_at_every_use(spark, corpus):
+    counts = Counter(word for seed in range(800) for word in sentences(seed))
+    untrained = train_language_model(corpus, turns=0, common_words=3)
+    words = random.Random(1).choices(list(counts), k=300_000)
+    docs = numbered(spark, [" ".join(words)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        (row,), nb_bytes = rows_and_shuffle(spark, lambda: untrained.score(docs))
+    expected = sum(math.log(counts[word] / counts.total()) for word in words)
+    assert row[1:3] == (len(words), pytest.approx(expected, rel=1e-4))
+    assert nb_bytes < 10_000

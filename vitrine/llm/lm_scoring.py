@@ -136,19 +136,21 @@ class MaskedLanguageModel:
         lexicon, weights = self.lexicon, self.weights
         scored = map_texts(
             lambda texts: _score_texts(texts, lexicon(), weights),
-            "struct<n_words bigint, so_far double, rare_words array<bigint>>",
+            "struct<n_words bigint, so_far double, rare_words array<bigint>, uses array<int>>",
         )
         rows = pick(docs, "doc_id", "text").withColumn("scored", scored)
         rows = materialize(
             rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "scored.*")
         )
 
+        # A text looks each rare word up once, and gets one answer: `counts` has one row per word.
+        rare = rows.selectExpr("row", "inline(arrays_zip(rare_words, uses)) AS (word, uses)")
+        answers = rare.join(self.counts.where("count > 1"), "word", "left")
         # Decimals add up to the same in any order.
-        rare = rows.select("row", F.explode("rare_words").alias("word"))
-        rest = rare.join(self.counts.where("count > 1"), "word").groupBy("row")
-        rest = rest.agg(F.expr("double(sum(CAST(ln(count) AS DECIMAL(8, 6)))) AS rest"))
+        gain = "uses * CAST(ln(coalesce(count, 1)) AS DECIMAL(8, 6))"
+        rest = answers.groupBy("row").agg(F.expr(f"double(sum({gain})) AS rest"))
         total = "so_far + coalesce(rest, 0)"
-        return rows.drop("rare_words").join(rest, "row", "left").selectExpr(
+        return rows.drop("rare_words", "uses").join(rest, "row", "left").selectExpr(
             "doc_id",
             "n_words",
             f"{total} AS log_likelihood",
@@ -158,7 +160,7 @@ class MaskedLanguageModel:
 
 
 def _score_texts(texts: pa.StringArray, lexicon: Lexicon, weights: Weights) -> pa.StructArray:
-    """Each text's score as if its `rare_words` had been counted once."""
+    """Each text's score as if its `rare_words` had been counted once, and its `uses` of them."""
     reading = _Reading(texts, lexicon)
     words = reading.words
     of_class = [
@@ -168,10 +170,15 @@ def _score_texts(texts: pa.StringArray, lexicon: Lexicon, weights: Weights) -> p
     # Each class keeps one count for the words that it has not met.
     in_class = np.log(reading.counts / (lexicon.class_counts[reading.classes] + 1))
     is_rare = ~reading.is_common[words.codes]
+    nb_codes = max(len(words.distinct), 1)
+    rare = words.owners[is_rare].astype(np.int64) * nb_codes + words.codes[is_rare]
+    rare, uses = np.unique(rare, return_counts=True)
+    bounds = bounds_of(np.bincount(rare // nb_codes, minlength=len(words.counts)))
     return records(
         n_words=words.counts,
         so_far=words.sum_per_text(np.concatenate([[], *of_class]) + in_class[words.codes]),
-        rare_words=lists(bounds_of(is_rare)[words.bounds], reading.hashes[words.codes[is_rare]]),
+        rare_words=lists(bounds, reading.hashes[rare % nb_codes]),
+        uses=lists(bounds, uses.astype(np.int32)),
     )
 
 
