@@ -1,15 +1,19 @@
 """Helpers for comparing results."""
 
 import math
+import os
+import time
 from collections.abc import Callable, Iterable, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import UTC, datetime
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.samples import SCHEMAS
+from vitrine.storage.scratch import scratch_path
 
 
 @contextmanager
@@ -87,3 +91,29 @@ def rows_and_shuffle(spark: SparkSession, job: Callable[[], DataFrame]) -> tuple
     written = executor.getCounters()["shuffleBytesWritten"]
     before = written.getCount()
     return rows_of(job()), written.getCount() - before
+
+
+def _working_files(spark: SparkSession) -> dict[str, int]:
+    """The size of each of this application's shuffle files and scratch files."""
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    scratch = os.path.dirname(urlparse(scratch_path(spark, "table")).path)
+    sizes = {}
+    for top in [*blocks.localDirsString(), scratch]:
+        for path in (f"{folder}/{name}" for folder, _, names in os.walk(top) for name in names):
+            with suppress(FileNotFoundError):
+                sizes[path] = os.path.getsize(path)
+    return sizes
+
+
+@contextmanager
+def leaving_on_disk(spark: SparkSession, most_bytes: int):
+    """Assert that a block leaves at most so many bytes of shuffle files and scratch files."""
+    before = _working_files(spark)
+    yield
+    # Spark removes shuffle files in the background.
+    for _ in range(20):
+        nb_bytes = sum(size for path, size in _working_files(spark).items() if path not in before)
+        if nb_bytes <= most_bytes:
+            break
+        time.sleep(0.1)
+    assert nb_bytes <= most_bytes, f"{nb_bytes} bytes are left, more than {most_bytes}"

@@ -7,10 +7,11 @@ from itertools import combinations
 from statistics import fmean, median
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.samples import export, product, write_dataset
-from tests.support import assert_same_rows, rows_and_shuffle, rows_of, settings
+from tests.support import assert_same_rows, leaving_on_disk, rows_and_shuffle, rows_of, settings
 from vitrine.functions.ingredients import ingredient_set
 from vitrine.learning.category import suggest_categories
 from vitrine.learning.examples import choose_held_out
@@ -304,3 +305,54 @@ def test_categories_are_those_of_naive_bayes_however_much_is_broadcast(spark, ro
     for row, own in zip(rows, tokens):
         scores = {label: score(label, own) for label in sizes if own & set(counts[label])} or sizes
         assert scores[row.predicted_label] == pytest.approx(max(scores.values()), 1e-4, 0)
+
+
+def long_listed_records() -> list[dict]:
+    """Pairs of a cream and a balm with nearly the same long list of ingredients."""
+    rng = random.Random(6)
+    names = [rng.randbytes(10).hex() for _ in range(2000)]
+    formulas = [rng.sample(names, 60) for _ in range(1000)]
+    return [
+        product(row_id=n, label=label, name=f"n{n // 2}", ingredients=", ".join(formula[n % 2 :]))
+        for at, formula in enumerate(formulas)
+        for n, label in enumerate(["Cream", "Balm"], 2 * at)
+    ]
+
+
+def test_comparing_categories_of_families_keeps_no_working_data_on_disk(spark, tmp_path):
+    records = long_listed_records()
+    data_dir = write_dataset(tmp_path, {"raw_products": records})
+    with leaving_on_disk(spark, 100 * len(records)):
+        compared = formula_group_categories(spark, data_dir)
+    expected = [(first, label, 2) for first in range(0, 2000, 2) for label in ("Balm", "Cream")]
+    assert_same_rows(compared.select("family_id", "categorie", "family_products"), expected)
+
+
+def test_the_copies_of_formulas_are_never_all_on_disk_at_once(spark, monkeypatch):
+    rng = random.Random(7)
+    sets = [rng.sample(range(5000), 60) for _ in range(1000)]
+    formulas = small_frame(
+        spark,
+        [(n, sets[n // 2][n % 2 :]) for n in range(2000)],
+        "id bigint, members array<bigint>",
+    )
+    write, steps = DataFrameWriter.parquet, []
+
+    def write_and_measure(*args, **options):
+        steps.append(rows_and_shuffle(spark, lambda: write(*args, **options) or spark.range(0))[1])
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_measure)
+    with settings(spark, {ROWS_PER_TASK.key: 80_000 // spark.sparkContext.defaultParallelism}):
+        links = materialize(_find_links(formulas))
+    assert_same_rows(links, [(n, n ^ 1) for n in range(2000)])
+    assert max(steps) < sum(steps) / 3
+
+
+def test_screening_for_repeats_cleans_to_the_same_rows(spark, awkward_dir, either_size):
+    # Spark's hash skips nulls, so these different records share a hash.
+    flags = [{"dry": 1, "normal": None}, {"dry": None, "normal": 1}] * 2
+    colliding = export(spark, *(product(**own) for own in flags))
+    assert_same_rows(clean(colliding, screen=True).select("row_id"), [(1,), (2,)])
+    screened, plain = (clean_products(spark, awkward_dir, screen=on) for on in (True, False))
+    assert screened.dtypes == plain.dtypes
+    assert_same_rows(screened, plain)

@@ -14,7 +14,7 @@ from vitrine.functions.text import fingerprint
 from vitrine.operators.components import connected_components
 from vitrine.operators.joins import LookupJoin, join_lookup
 from vitrine.operators.similar_sets import similar_pairs
-from vitrine.storage.scratch import materialize
+from vitrine.storage.scratch import materialize, materialize_compactly, materialize_result
 
 # Shorter lists are mostly placeholders such as "See the box".
 MIN_INGREDIENTS = 3
@@ -31,30 +31,46 @@ def assign_families(products: DataFrame) -> DataFrame:
     `CORE_SIMILARITY`. The family has the `row_id` and the name of the core's first product. A
     formula like no other is a family of its own, and only a list that is too short has none.
     """
-    columns = ["row_id", F.col("label").alias("categorie"), "price", "rank"]
-    listed = materialize(products.select(*columns, "name", ingredient_hashes().alias("members")))
-    formulas = materialize(
-        listed.where(F.size("members") >= MIN_INGREDIENTS)
+    return materialize_result(products.sparkSession, lambda: _place_products(products))
+
+
+def _place_products(products: DataFrame) -> DataFrame:
+    columns = ["row_id", F.col("label").alias("categorie"), "price", "rank", "name"]
+    listed = materialize_compactly(products.select(*columns, ingredient_hashes().alias("members")))
+    listed = listed.withColumn("has_formula", F.size("members") >= MIN_INGREDIENTS)
+    families = materialize_result(products.sparkSession, lambda: _shared_families(listed))
+
+    keyed = listed.withColumn("formula", fingerprint("members")).drop("members")
+    placed = LookupJoin(keyed, ["formula"], families).join(families, "left")
+    is_core = F.col("has_formula") & F.isnull("family_id")
+    own = {"family_id": F.col("row_id"), "family_name": F.col("name"), "similarity": F.lit(1.0)}
+    filled = {name: F.when(is_core, value).otherwise(F.col(name)) for name, value in own.items()}
+    return placed.withColumns(filled).drop("formula", "name", "has_formula")
+
+
+def _shared_families(listed: DataFrame) -> DataFrame:
+    """The family of each `formula` that several products have, or that follows another core."""
+    formulas = materialize_compactly(
+        listed.where("has_formula")
         .groupBy("members")
-        .agg(F.min("row_id").alias("id"), F.min_by("name", "row_id").alias("name"))
+        .agg(
+            F.min("row_id").alias("id"),
+            F.min_by("name", "row_id").alias("name"),
+            F.count("*").alias("nb_products"),
+        )
     )
     links = materialize(_find_links(formulas))
     linked = materialize(join_lookup(formulas, links.select("id").distinct(), ["id"]))
     followers = _compare(_choose_cores(links, linked).where("id != other"), linked)
 
     formula = fingerprint("members").alias("formula")
-    families = (
-        formulas.select(formula, "id", "name")
-        .join(followers.select("id", "other", "other_name", "similarity"), "id", "left")
-        .selectExpr(
-            "formula",
-            "coalesce(other, id) AS family_id",
-            "if(other IS NULL, name, other_name) AS family_name",
-            "coalesce(similarity, 1D) AS similarity",
-        )
+    followers = materialize(followers.select("id", formula, "other", "other_name", "similarity"))
+    cores = formulas.where("nb_products > 1").select("id", formula, "name")
+    return (
+        cores.join(followers.select("id"), "id", "left_anti")
+        .selectExpr("formula", "id AS family_id", "name AS family_name", "1D AS similarity")
+        .union(followers.drop("id"))
     )
-    keyed = listed.select(formula, "*").drop("name", "members")
-    return materialize(join_lookup(keyed, families, ["formula"], "left").drop("formula"))
 
 
 def _compare(pairs: DataFrame, formulas: DataFrame) -> DataFrame:

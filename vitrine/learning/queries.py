@@ -37,9 +37,9 @@ def prediction_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def formula_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's family of similar formulas, with that family's prices and ratings."""
-    return with_comparison(assign_families(clean_products(spark, data_dir)))
+    return with_comparison(assign_families(clean_products(spark, data_dir, screen=True)))
 
 
 def formula_group_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each family of formulas costs, and how it is rated, under each declared category."""
-    return compare_categories(assign_families(clean_products(spark, data_dir)))
+    return compare_categories(assign_families(clean_products(spark, data_dir, screen=True)))

@@ -4,25 +4,32 @@ With every set ordered from its rarest member on, two sets that overlap enough h
 common member near the start of both. Members are dealt into cells, a set goes to the cells of its
 leading members, and sets are compared where they meet. Only pairs that hold ever leave a task. See
 Vernica, Carey and Li, "Efficient Parallel Set-Similarity Joins Using MapReduce", 2010.
+
+The copies take many times the room of the sets, so they are shuffled in passes, and the files of
+one pass are removed when it ends.
 """
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.operators.joins import every_salt, join_lookup
+from vitrine.operators.joins import every_salt, fits_broadcast, join_lookup
 from vitrine.operators.ordering import with_row_number
 from vitrine.operators.set_tile import ROUNDING, SetTile
 from vitrine.session import ROWS_PER_TASK, shuffle_partitions
-from vitrine.storage.scratch import materialize
+from vitrine.storage.scratch import materialize, materialize_compactly, materialize_result
 
 # These decide how the work is cut up, and never what is found.
 _SMALLEST_CELL = 250
 _CELLS_PER_TASK = 4
 _USUAL_MOST_CELLS = 64
+_COPIES_PER_PASS = 3
 
 
 def similar_pairs(sets: DataFrame, threshold: float) -> DataFrame:
@@ -30,15 +37,28 @@ def similar_pairs(sets: DataFrame, threshold: float) -> DataFrame:
 
     `sets` should be stored. It has a unique bigint `id`, and distinct `members`.
     """
+    return materialize_result(sets.sparkSession, lambda: _search(sets, threshold))
+
+
+def _search(sets: DataFrame, threshold: float) -> DataFrame:
     spark = sets.sparkSession
     nb_leading = F.size("members") - F.ceil(F.col("size") * threshold - ROUNDING) + 1
-    ranked = materialize(_rarest_first(sets).withColumn("nb_leading", nb_leading))
+    ranked = materialize_compactly(_rarest_first(sets).withColumn("nb_leading", nb_leading))
     ranked = ranked.where("nb_leading > 0")
 
     cell_size = max(ROWS_PER_TASK.get(spark), _SMALLEST_CELL)
-    load = ranked.selectExpr(f"sum(least(nb_leading, {_USUAL_MOST_CELLS}) * size(members))")
-    nb_cells = max(math.ceil((load.first()[0] or 0) / cell_size), shuffle_partitions(spark))
-    nb_tasks = max(nb_cells // _CELLS_PER_TASK, shuffle_partitions(spark))
+    task_size = _CELLS_PER_TASK * cell_size
+    nb_members, load = ranked.selectExpr(
+        "coalesce(sum(size(members)), 0)",
+        f"coalesce(sum(least(nb_leading, {_USUAL_MOST_CELLS}) * size(members)), 0)",
+    ).first()
+    nb_cells = max(math.ceil(load / cell_size), shuffle_partitions(spark))
+    copies, nb_copied = _in_tiles(_in_cells(ranked, nb_cells), task_size)
+
+    # A pass is never so small that it leaves cores without a task.
+    smallest_pass = task_size * spark.sparkContext.defaultParallelism
+    nb_passes = max(math.ceil(nb_copied / max(_COPIES_PER_PASS * nb_members, smallest_pass)), 1)
+    nb_tasks = max(nb_copied // (nb_passes * task_size), shuffle_partitions(spark))
 
     def compare(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
@@ -46,10 +66,13 @@ def similar_pairs(sets: DataFrame, threshold: float) -> DataFrame:
         held = SetTile(pa.Table.from_batches(batches), threshold)
         yield from held.similar_pairs(held.members % nb_cells == key[0].as_py())
 
-    tile = ["cell", "low_part", "high_part"]
-    copies = _in_tiles(_in_cells(ranked, nb_cells), _CELLS_PER_TASK * cell_size)
-    tiles = copies.repartition(nb_tasks, *tile).groupBy(tile)
-    return tiles.applyInArrow(compare, "id bigint, other bigint").distinct()
+    def run_pass(number: int) -> DataFrame:
+        tile = ["cell", "low_part", "high_part"]
+        due = copies.where(F.expr(" + ".join(tile)) % nb_passes == number)
+        tiles = due.repartition(nb_tasks, *tile).groupBy(tile)
+        return materialize(tiles.applyInArrow(compare, "id bigint, other bigint"))
+
+    return reduce(DataFrame.union, map(run_pass, range(nb_passes))).distinct()
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
@@ -59,10 +82,32 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
     ranks = with_row_number(repeated, "rank", ["count", "item"]).drop("count")
     # Ranks make up most of what is shuffled, so they take the narrowest type that holds them.
     kind = "smallint" if ranks.count() < 1 << 15 else "int"
+    if fits_broadcast(ranks):
+        return _ranked_in_place(sets, ranks, kind)
     ranked = join_lookup(members, ranks, ["item"]).groupBy("id", "size")
     return ranked.agg(F.expr(f"sort_array(collect_list({kind}(rank))) AS members"))
 
 
+def _ranked_in_place(sets: DataFrame, ranks: DataFrame, kind: str) -> DataFrame:
+    """`_rarest_first` by a broadcast, which spares sorting a row for every member of every set."""
+    by_rank = ranks.toArrow().sort_by("rank")["item"].combine_chunks()
+    items = sets.sparkSession.sparkContext.broadcast(by_rank)
+    dtype = np.int16 if kind == "smallint" else np.int32
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pc.index_in(batch["members"].flatten(), items.value, skip_nulls=True)
+            owners = pc.list_parent_indices(batch["members"]).filter(places.is_valid()).to_numpy()
+            keys = np.sort(owners << 32 | (places.drop_null().to_numpy() + 1))
+            bounds = np.searchsorted(owners, np.arange(len(batch) + 1))
+            members = pa.ListArray.from_arrays(bounds, (keys & 0xFFFFFFFF).astype(dtype))
+            yield batch.select(["id", "size"]).append_column("members", members)
+
+    sized = sets.select("id", F.size("members").alias("size"), "members")
+    ranked = sized.mapInArrow(rank, f"id bigint, size int, members array<{kind}>")
+    return ranked.where("size(members) > 0")
+
+
 def _in_cells(ranked: DataFrame, nb_cells: int) -> DataFrame:
     """A copy of a set for each `cell` of its leading members, from just before the first there."""
     cells = F.expr(f"transform(slice(members, 1, int(nb_leading)), rank -> rank % {nb_cells})")
@@ -74,14 +119,19 @@ def _in_cells(ranked: DataFrame, nb_cells: int) -> DataFrame:
     )
 
 
-def _in_tiles(copies: DataFrame, part_size: int) -> DataFrame:
-    """Cut a crowded cell into parts of `part_size` members, every two of which share a tile."""
-    nb_parts = F.ceil(F.sum(F.size("members")) / part_size).cast("int")
-    crowded = copies.groupBy("cell").agg(nb_parts.alias("nb_parts")).where("nb_parts > 1")
-    return (
+def _in_tiles(copies: DataFrame, part_size: int) -> tuple[DataFrame, int]:
+    """Cut a crowded cell into parts of `part_size` members, every two of which share a tile.
+
+    Also returns how many members all the tiles hold.
+    """
+    cells = copies.groupBy("cell").agg(F.sum(F.size("members")).alias("load"))
+    cells = materialize(cells.withColumn("nb_parts", F.ceil(F.col("load") / part_size).cast("int")))
+    crowded = cells.where("nb_parts > 1").drop("load")
+    tiles = (
         join_lookup(copies, crowded, ["cell"], "left")
         .withColumn("part", F.expr("int(pmod(xxhash64(id), coalesce(nb_parts, 1)))"))
         .withColumn("met", every_salt(F.col("nb_parts")))
         .withColumns({"low_part": F.least("part", "met"), "high_part": F.greatest("part", "met")})
         .drop("nb_parts", "met")
     )
+    return tiles, cells.selectExpr("coalesce(sum(load * nb_parts), 0)").first()[0]

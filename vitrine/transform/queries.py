@@ -11,9 +11,9 @@ from vitrine.transform.enrichment import enrich
 from vitrine.transform.repairs import find_repairable
 
 
-def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_products(spark: SparkSession, data_dir: str, *, screen: bool = False) -> DataFrame:
     """The export without repeated, nameless and invalid rows, stripped and typed."""
-    return cleaning.clean(read_table(spark, data_dir, "raw_products"))
+    return cleaning.clean(read_table(spark, data_dir, "raw_products"), screen=screen)
 
 
 def dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
