@@ -22,7 +22,7 @@ from vitrine.learning.formula_families import (
     with_comparison,
 )
 from vitrine.learning.price import estimate_prices
-from vitrine.learning.queries import formula_group_categories, prediction_quality
+from vitrine.learning.queries import formula_group_categories, predict_category, prediction_quality
 from vitrine.learning.sensitive_skin import estimate_sensitive_skin
 from vitrine.session import BROADCAST_BYTES, ROWS_PER_TASK, small_frame
 from vitrine.storage.scratch import materialize
@@ -356,3 +356,22 @@ def test_screening_for_repeats_cleans_to_the_same_rows(spark, awkward_dir, eithe
     screened, plain = (clean_products(spark, awkward_dir, screen=on) for on in (True, False))
     assert screened.dtypes == plain.dtypes
     assert_same_rows(screened, plain)
+
+
+def test_predicting_categories_keeps_no_working_data_on_disk(spark, tmp_path):
+    records = long_listed_records()
+    data_dir = write_dataset(tmp_path, {"raw_products": records})
+    with leaving_on_disk(spark, 50 * len(records)):
+        predicted = predict_category(spark, data_dir)
+    assert predicted.where("predicted_label IN ('Cream', 'Balm')").count() == len(records)
+
+
+@pytest.mark.parametrize("room", [80_000, BROADCAST_BYTES.default])
+def test_predicting_categories_shuffles_neither_lists_nor_their_tokens(spark, tmp_path, room):
+    records = long_listed_records()
+    repeats = [record | {"row_id": record["row_id"] + len(records)} for record in records[:20]]
+    data_dir = write_dataset(tmp_path, {"raw_products": records + repeats})
+    with settings(spark, {BROADCAST_BYTES.key: room}):
+        found, nb_bytes = rows_and_shuffle(spark, lambda: predict_category(spark, data_dir))
+    assert sorted(row[:2] for row in found) == [(r["row_id"], r["label"]) for r in records]
+    assert nb_bytes < 300 * len(records)

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from vitrine.domain import MISSING_TEXT
 from vitrine.functions.ingredients import ingredient_set
 from vitrine.learning.examples import Evaluation, Prediction, name_words, split_examples
-from vitrine.operators.joins import LookupJoin
+from vitrine.operators.joins import LookupJoin, join_lookup
 from vitrine.operators.ordering import with_row_number, with_running_total
 from vitrine.session import BROADCAST_BYTES
-from vitrine.storage.scratch import materialize
+from vitrine.storage.scratch import materialize, materialize_result
 
 _SMOOTHING = 0.1
 
@@ -47,13 +47,17 @@ def suggest_categories(products: DataFrame) -> Prediction:
 
     A product without any known token gets the commonest label.
     """
+    rows = materialize_result(products.sparkSession, lambda: _predict(products))
+    return Prediction(rows, _evaluate(rows.where("held_out")))
+
+
+def _predict(products: DataFrame) -> DataFrame:
     is_labelled = ~F.col("label").isin(MISSING_TEXT, "")
     tokens = F.transform(F.array_union(name_words(), ingredient_set()), lambda t: F.xxhash64(t))
     examples = split_examples(
         products.withColumn("tokens", tokens), is_labelled, ["label", "tokens"]
     )
-    rows = materialize(_classify(examples).select("row_id", "label", "predicted_label", "held_out"))
-    return Prediction(rows, _evaluate(rows.where("held_out")))
+    return _classify(examples).select("row_id", "label", "predicted_label", "held_out")
 
 
 def _classify(examples: DataFrame) -> DataFrame:
@@ -70,7 +74,7 @@ def _classify(examples: DataFrame) -> DataFrame:
     if commonest is None:
         return examples.withColumn("predicted_label", F.lit(MISSING_TEXT))
 
-    evidence = materialize(_evidence(training, classes))
+    evidence = materialize_result(examples.sparkSession, lambda: _evidence(training, classes))
     # A plain tuple, which executors can unpickle without this package.
     model = examples.sparkSession.sparkContext.broadcast(tuple(_gather_model(evidence, classes)))
     fallback = commonest["class"]
@@ -131,7 +135,8 @@ def _with_joined_evidence(rows: DataFrame, evidence: DataFrame) -> DataFrame:
     common = F.broadcast(evidence.where("is_broadcast").select("token"))
     uses = rows.selectExpr("row_id", "explode(tokens) AS token").join(common, "token", "left_anti")
     known = LookupJoin(uses, ["token"], rare).join(rare).groupBy("row_id")
-    return rows.join(known.agg(F.collect_list("classes").alias("joined")), "row_id", "left")
+    joined = known.agg(F.collect_list("classes").alias("joined"))
+    return join_lookup(rows, joined, ["row_id"], "left")
 
 
 def _bounds(lists: pa.ListArray) -> np.ndarray:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.domain import PRODUCT_KEY
-from vitrine.storage.scratch import materialize
+from vitrine.storage.scratch import materialize_compactly
 
 log = logging.getLogger(__name__)
 
@@ -87,7 +87,7 @@ def split_examples(products: DataFrame, is_labelled: Column, keep: Sequence[str]
     Labelled rows are one or the other, by a hash of their brand and name. The rest are neither.
     """
     slot = F.when(is_labelled, F.pmod(F.xxhash64(*PRODUCT_KEY), F.lit(_SLOTS)))
-    examples = materialize(products.select("row_id", *keep, slot.alias("slot")))
+    examples = materialize_compactly(products.select("row_id", *keep, slot.alias("slot")))
 
     sizes = examples.where("slot IS NOT NULL").groupBy("slot").count()
     slots = ", ".join(map(str, [-1, *choose_held_out(dict(sizes.take(_SLOTS)))]))

@@ -14,7 +14,7 @@ from vitrine.transform.queries import clean_products
 
 def predict_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested category for every product, above all for those that arrived without one."""
-    return suggest_categories(clean_products(spark, data_dir)).rows
+    return suggest_categories(clean_products(spark, data_dir, screen=True)).rows
 
 
 def predict_price(spark: SparkSession, data_dir: str) -> DataFrame:
