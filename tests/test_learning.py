@@ -1,10 +1,12 @@
 """The models: held-out quality, an honest split, repeatable results, and odd inputs."""
 
 import math
+import os
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
 from statistics import fmean, median
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -25,7 +27,7 @@ from vitrine.learning.price import estimate_prices
 from vitrine.learning.queries import formula_group_categories, predict_category, prediction_quality
 from vitrine.learning.sensitive_skin import estimate_sensitive_skin
 from vitrine.session import BROADCAST_BYTES, ROWS_PER_TASK, small_frame
-from vitrine.storage.scratch import materialize
+from vitrine.storage.scratch import materialize, temporary_table
 from vitrine.transform.cleaning import clean
 from vitrine.transform.queries import clean_products
 
@@ -375,3 +377,54 @@ def test_predicting_categories_shuffles_neither_lists_nor_their_tokens(spark, tm
         found, nb_bytes = rows_and_shuffle(spark, lambda: predict_category(spark, data_dir))
     assert sorted(row[:2] for row in found) == [(r["row_id"], r["label"]) for r in records]
     assert nb_bytes < 300 * len(records)
+
+
+def test_tokens_are_not_shuffled_for_rare_words_that_cannot_change_a_category(spark, tmp_path):
+    rng = random.Random(9)
+    names = {label: [f"{label}{n}" for n in range(800)] for label in ("Cream", "Balm")}
+    records = [
+        product(row_id=n, label=own, name=f"n{n}", ingredients=",".join(rng.sample(names[own], 99)))
+        for n, own in enumerate([*names] * 1500)
+    ]
+    data_dir = write_dataset(tmp_path, {"raw_products": records})
+    # There is room for the ingredients, but neither for the names nor for their evidence per row.
+    with settings(spark, {BROADCAST_BYTES.key: 40_000, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        found, nb_bytes = rows_and_shuffle(spark, lambda: predict_category(spark, data_dir))
+    assert sorted(row[::2] for row in found) == [(r["row_id"], r["label"]) for r in records]
+    assert nb_bytes < 150 * len(records)
+
+
+@pytest.mark.parametrize("room", [2500, 9000])
+def test_rare_words_decide_close_calls_as_if_they_were_broadcast(spark, room):
+    rng = random.Random(10)
+    records = [
+        product(
+            label=label,
+            name=" ".join(f"w{rng.randrange(900)}" for _ in range(rng.randrange(4))),
+            brand=f"b{at}",
+            ingredients=",".join(
+                f"i{5 * ord(label) + rng.randrange(12)}" for _ in range(rng.randrange(8))
+            ),
+        )
+        for at, label in enumerate(rng.choices("ABCDE", [30, 10, 5, 2, 1], k=900))
+    ]
+    products = materialize(clean(export(spark, *records)))
+    with settings(spark, {BROADCAST_BYTES.key: room}):
+        joined = suggest_categories(products).rows
+    assert_same_rows(joined, suggest_categories(products).rows)
+
+
+def test_predicting_categories_leaves_no_file_of_the_model(spark):
+    folder = spark.sparkContext._temp_dir
+    before = set(os.listdir(folder))
+    suggest_categories(clean(export(spark, *(product(name=f"n{n}") for n in range(20)))))
+    assert set(os.listdir(folder)) <= before
+
+
+def test_a_temporary_table_goes_while_what_was_made_of_it_stays(spark):
+    with temporary_table(spark, lambda: materialize(spark.range(3))) as numbers:
+        files = [urlparse(file).path for file in numbers.inputFiles()]
+        doubled = materialize(numbers.selectExpr("2 * id AS id"))
+        assert files and all(map(os.path.exists, files))
+    assert not any(map(os.path.exists, files))
+    assert_same_rows(doubled, [(0,), (2,), (4,)])

@@ -1,8 +1,9 @@
 """Suggests a category from a product's name and ingredients, with naive Bayes.
 
 The model is a table of the categories in which each token was seen. The most used tokens are
-broadcast, as far as there is room, and all others are joined. A product is scored in one task, for
-every category that it shares a token with, and only the best category leaves that task.
+broadcast, as far as there is room. A product is scored in one task, for every category that it
+shares a token with, and only the best category leaves that task. The other tokens are joined, and
+only onto those products whose best category they could change.
 """
 
 from collections.abc import Iterator
@@ -11,7 +12,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.domain import MISSING_TEXT
@@ -20,7 +22,12 @@ from vitrine.learning.examples import Evaluation, Prediction, name_words, split_
 from vitrine.operators.joins import LookupJoin, join_lookup
 from vitrine.operators.ordering import with_row_number, with_running_total
 from vitrine.session import BROADCAST_BYTES
-from vitrine.storage.scratch import materialize, materialize_result
+from vitrine.storage.scratch import (
+    materialize,
+    materialize_compactly,
+    materialize_result,
+    temporary_table,
+)
 
 _SMOOTHING = 0.1
 
@@ -28,11 +35,14 @@ _TOKEN_BYTES = 16
 _ENTRY_BYTES = 8
 _SCORES_AT_ONCE = 1 << 17
 
+_CARRIED = ["row_id", "label", "held_out"]
+
 
 class _Model(NamedTuple):
     """Each class's log `prior` and log-likelihood of an `unseen` token, and the broadcast tokens.
 
-    The `entries` of the sorted `tokens` lie between `bounds`, each a class and its gain.
+    The `entries` of the sorted `tokens` lie between `bounds`, each a class and its gain. A row
+    without any known token gets the `fallback` class.
     """
 
     prior: np.ndarray
@@ -40,6 +50,7 @@ class _Model(NamedTuple):
     tokens: np.ndarray
     bounds: np.ndarray
     entries: np.ndarray
+    fallback: int
 
 
 def suggest_categories(products: DataFrame) -> Prediction:
@@ -52,16 +63,42 @@ def suggest_categories(products: DataFrame) -> Prediction:
 
 
 def _predict(products: DataFrame) -> DataFrame:
+    spark = products.sparkSession
+    columns = ["row_id", "label", "predicted_label", "held_out"]
+    with temporary_table(spark, lambda: _examples(products)) as examples:
+        training = examples.where("is_training")
+        classes = _classes(training)
+        commonest = classes.orderBy(F.desc("nb_rows"), "label").first()
+        if commonest is None:
+            return materialize(examples.withColumn("predicted_label", F.lit(MISSING_TEXT))[columns])
+
+        evidence = materialize_result(spark, lambda: _evidence(training, classes))
+        evidence = evidence.select("token", "classes", _has_room(evidence).alias("is_broadcast"))
+        rare = evidence.where("NOT is_broadcast").drop("is_broadcast")
+        most_gain = rare.selectExpr("max(array_max(classes.gain))").first()[0]
+        # A plain tuple, which executors can unpickle without this package.
+        model = spark.sparkContext.broadcast(
+            tuple(_gather_model(evidence, classes, commonest["class"]))
+        )
+        best = materialize_compactly(_score(examples, model, most_gain))
+
+    if most_gain is not None:
+        undecided = _with_joined_evidence(best.where("size(others) > 0"), rare)
+        decided = best.where("size(others) = 0").select(*_CARRIED, "class")
+        best = decided.unionByName(materialize(_score_again(undecided, model)))
+    # Spark keeps a file of the model beside the application, and one on every executor.
+    model.destroy()
+    names = classes.selectExpr("class", "label AS predicted_label")
+    return LookupJoin(best.select(*_CARRIED, "class"), ["class"], names).join(names).select(columns)
+
+
+def _examples(products: DataFrame) -> DataFrame:
     is_labelled = ~F.col("label").isin(MISSING_TEXT, "")
     tokens = F.transform(F.array_union(name_words(), ingredient_set()), lambda t: F.xxhash64(t))
-    examples = split_examples(
-        products.withColumn("tokens", tokens), is_labelled, ["label", "tokens"]
-    )
-    return _classify(examples).select("row_id", "label", "predicted_label", "held_out")
+    return split_examples(products.withColumn("tokens", tokens), is_labelled, ["label", "tokens"])
 
 
-def _classify(examples: DataFrame) -> DataFrame:
-    training = examples.where("is_training")
+def _classes(training: DataFrame) -> DataFrame:
     labels = training.groupBy("label").agg(
         F.min("row_id").alias("first_row"),
         F.count("*").alias("nb_rows"),
@@ -69,26 +106,43 @@ def _classify(examples: DataFrame) -> DataFrame:
     )
     # Of equal scores the lowest class wins, which is the label that appeared last.
     classes = with_row_number(labels, "class", [F.desc("first_row"), "label"])
-    classes = materialize(classes.withColumn("class", F.expr("int(class - 1)")))
-    commonest = classes.orderBy(F.desc("nb_rows"), "label").first()
-    if commonest is None:
-        return examples.withColumn("predicted_label", F.lit(MISSING_TEXT))
+    return materialize(classes.withColumn("class", F.expr("int(class - 1)")))
+
 
-    evidence = materialize_result(examples.sparkSession, lambda: _evidence(training, classes))
-    # A plain tuple, which executors can unpickle without this package.
-    model = examples.sparkSession.sparkContext.broadcast(tuple(_gather_model(evidence, classes)))
-    fallback = commonest["class"]
+def _score(examples: DataFrame, model: Broadcast, most_gain: int | None) -> DataFrame:
+    """Each row's best `class` by the broadcast tokens.
+
+    A row whose `others` could still change that keeps them, and its broadcast `tokens`. In all
+    other rows both lists are empty.
+    """
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            best = pa.array(_best_classes(batch, _Model(*model.value), fallback))
-            yield batch.select(["row_id", "label", "held_out"]).append_column("class", best)
+            best, is_open, is_known = _best_classes(batch, _Model(*model.value), most_gain)
+            tokens = batch["tokens"]
+            is_kept = np.repeat(is_open, np.diff(_bounds(tokens)))
+            yield (
+                batch.select(_CARRIED)
+                .append_column("class", pa.array(best))
+                .append_column("tokens", _only(tokens, is_kept & is_known))
+                .append_column("others", _only(tokens, is_kept & ~is_known))
+            )
 
-    rows = examples.select("row_id", "label", "held_out", "tokens")
-    schema = rows.drop("tokens").withColumn("class", F.lit(None).cast("int")).schema
-    best = _with_joined_evidence(rows, evidence).mapInArrow(choose, schema)
-    names = classes.selectExpr("class", "label AS predicted_label")
-    return LookupJoin(best, ["class"], names).join(names)
+    nothing = F.array().cast("array<array<struct<class: int, gain: int>>>")
+    rows = examples.select(*_CARRIED, "tokens", nothing.alias("joined"))
+    scored = rows.selectExpr(*_CARRIED, "int(NULL) AS class", "tokens", "tokens AS others")
+    return rows.mapInArrow(choose, scored.schema)
+
+
+def _score_again(rows: DataFrame, model: Broadcast) -> DataFrame:
+    """Each row's best `class` by its broadcast `tokens` and the `joined` evidence of the others."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            best, _, _ = _best_classes(batch, _Model(*model.value))
+            yield batch.select(_CARRIED).append_column("class", pa.array(best))
+
+    return rows.mapInArrow(choose, rows.selectExpr(*_CARRIED, "int(NULL) AS class").schema)
 
 
 def _log_sql(value: str) -> str:
@@ -97,21 +151,29 @@ def _log_sql(value: str) -> str:
 
 
 def _evidence(training: DataFrame, classes: DataFrame) -> DataFrame:
-    """Per `token`: the `classes` that have it, each with its `gain`, and if it `is_broadcast`."""
+    """Per `token`: the `classes` that have it, each with its `gain`, and its `nb_uses`."""
     uses = training.selectExpr("label", "explode(tokens) AS token")
     counts = materialize(uses.groupBy("token", "label").count())
     entry = f"struct(class, int({_log_sql(f'1 + count / {_SMOOTHING}D')}) AS gain)"
     weighed = LookupJoin(counts, ["label"], classes).join(classes)
-    tokens = weighed.groupBy("token").agg(
+    return weighed.groupBy("token").agg(
         F.expr(f"collect_list({entry}) AS classes"), F.sum("count").alias("nb_uses")
     )
-    size = _TOKEN_BYTES + _ENTRY_BYTES * F.size("classes")
-    ranked = with_running_total(materialize(tokens), "bytes", size, [F.desc("nb_uses"), "token"])
-    fits = F.col("bytes") <= BROADCAST_BYTES.get(training.sparkSession)
-    return ranked.select("token", "classes", fits.alias("is_broadcast"))
 
 
-def _gather_model(evidence: DataFrame, classes: DataFrame) -> _Model:
+def _has_room(evidence: DataFrame) -> Column:
+    """Whether a token is among the most used ones, which fit a broadcast together."""
+    # Equally used tokens go in 256 parts. Those seen once are only worth it if none is left over.
+    rank = F.expr("if(nb_uses > 1, shiftright(token, 56), 0) - 256 * nb_uses")
+    size = F.sum(_TOKEN_BYTES + _ENTRY_BYTES * F.size("classes"))
+    parts = evidence.groupBy(rank.alias("rank")).agg(size.alias("size"))
+    totals = with_running_total(parts, "bytes", F.col("size"), ["rank"])
+    beyond = totals.where(F.col("bytes") > BROADCAST_BYTES.get(evidence.sparkSession))
+    first_beyond = beyond.agg(F.min("rank")).first()[0]
+    return F.lit(True) if first_beyond is None else rank < first_beyond
+
+
+def _gather_model(evidence: DataFrame, classes: DataFrame, fallback: int) -> _Model:
     spare = _SMOOTHING * max(evidence.count(), 1)
     unseen = _log_sql(f"{_SMOOTHING}D / (coalesce(nb_tokens, 0) + {spare}D)")
     odds = classes.selectExpr("class", f"{_log_sql('nb_rows')} AS prior", f"{unseen} AS unseen")
@@ -124,19 +186,16 @@ def _gather_model(evidence: DataFrame, classes: DataFrame) -> _Model:
         common["token"].to_numpy(),
         _bounds(lists),
         _entries(lists),
+        fallback,
     )
 
 
-def _with_joined_evidence(rows: DataFrame, evidence: DataFrame) -> DataFrame:
-    """Add `joined`: the `classes` of each of a row's known tokens that are not broadcast."""
-    rare = evidence.where("NOT is_broadcast").drop("is_broadcast")
-    if rare.isEmpty():
-        return rows.withColumn("joined", F.array().cast(f"array<{dict(rare.dtypes)['classes']}>"))
-    common = F.broadcast(evidence.where("is_broadcast").select("token"))
-    uses = rows.selectExpr("row_id", "explode(tokens) AS token").join(common, "token", "left_anti")
+def _with_joined_evidence(rows: DataFrame, rare: DataFrame) -> DataFrame:
+    """Replace a row's `others` by `joined`: the `classes` of each of them that is known."""
+    uses = rows.selectExpr("row_id", "explode(others) AS token")
     known = LookupJoin(uses, ["token"], rare).join(rare).groupBy("row_id")
     joined = known.agg(F.collect_list("classes").alias("joined"))
-    return join_lookup(rows, joined, ["row_id"], "left")
+    return join_lookup(rows.select(*_CARRIED, "tokens"), joined, ["row_id"], "left")
 
 
 def _bounds(lists: pa.ListArray) -> np.ndarray:
@@ -147,8 +206,19 @@ def _entries(lists: pa.ListArray) -> np.ndarray:
     return np.stack([field.to_numpy() for field in lists.flatten().flatten()], axis=1)
 
 
-def _best_classes(rows: pa.RecordBatch, model: _Model, fallback: int) -> np.ndarray:
-    """Each row's likeliest class among those that it shares a token with, else `fallback`."""
+def _only(lists: pa.ListArray, is_kept: np.ndarray) -> pa.ListArray:
+    bounds = np.insert(np.cumsum(is_kept), 0, 0)[_bounds(lists)]
+    return pa.ListArray.from_arrays(bounds, lists.flatten().filter(is_kept), lists.type)
+
+
+def _best_classes(
+    rows: pa.RecordBatch, model: _Model, most_gain: int | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's likeliest class among those that it shares a token with, else the fallback.
+
+    Also returns which rows could get another class if each token that `model` lacks brought up to
+    `most_gain`, and which of all the rows' tokens it has.
+    """
     tokens, joined = rows["tokens"].flatten().to_numpy(), rows["joined"].flatten()
     starts, ends = (
         model.bounds[np.searchsorted(model.tokens, tokens, side)] for side in ("left", "right")
@@ -159,10 +229,12 @@ def _best_classes(rows: pa.RecordBatch, model: _Model, fallback: int) -> np.ndar
         return np.diff(np.insert(np.cumsum(values), 0, 0)[token_bounds])
 
     nb_known = per_row(starts < ends) + np.diff(joined_bounds)
+    nb_missing = per_row(starts == ends)
     rare, rare_bounds = _entries(joined), _bounds(joined)[joined_bounds]
     nb_entries = np.stack([per_row(ends - starts), np.diff(rare_bounds)])
 
     nb_classes, best = len(model.prior), np.empty(len(rows), np.int32)
+    is_open = np.zeros(len(rows), bool)
     portions = np.cumsum(nb_entries.sum(axis=0) + nb_classes) // _SCORES_AT_ONCE
     for first, last in pairwise([*np.flatnonzero(np.diff(portions, prepend=-1)), len(rows)]):
         used = slice(token_bounds[first], token_bounds[last])
@@ -174,8 +246,14 @@ def _best_classes(rows: pa.RecordBatch, model: _Model, fallback: int) -> np.ndar
         gains = np.bincount(cells, gains, (last - first) * nb_classes).reshape(-1, nb_classes)
         scores = model.prior + nb_known[first:last, None] * model.unseen + gains
         winners = np.where(gains > 0, scores, -np.inf).argmax(axis=1)
-        best[first:last] = np.where(nb_known[first:last] > 0, winners, fallback)
-    return best
+        best[first:last] = np.where(nb_known[first:last] > 0, winners, model.fallback)
+        if most_gain is not None:
+            # At worst each missing token is known, and speaks for a rival but not for the winner.
+            swings = np.maximum(model.unseen + most_gain - model.unseen[winners, None], 0)
+            reach = scores + nb_missing[first:last, None] * swings
+            in_reach = reach >= np.take_along_axis(scores, winners[:, None], axis=1)
+            is_open[first:last] = (in_reach.sum(axis=1) > 1) | (nb_known[first:last] == 0)
+    return best, is_open & (nb_missing > 0), starts < ends
 
 
 def _evaluate(held_out: DataFrame) -> Evaluation:
